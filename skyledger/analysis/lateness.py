@@ -7,7 +7,7 @@ from skyledger.functions.times import seconds_between, utc_day
 from skyledger.functions.wind import wind_strength
 from skyledger.operators.cleaning import drop_repeats, timed_rows, usable_rows
 from skyledger.operators.medians import exact_median
-from skyledger.operators.ordering import stored_blocks, with_earlier_max
+from skyledger.operators.ordering import store_in_order, with_earlier_max
 from skyledger.schema import BY_STATION, STATION
 
 HOUR_S, DAY_S = 3_600, 86_400
@@ -20,7 +20,7 @@ def arrival_lateness(observations: DataFrame) -> DataFrame:
     """
     # Rows received together go by instant, so that none of them puts another out of order.
     arrival = ["received_at", "observed_at", "row_id"]
-    rows = stored_blocks(timed_rows(observations).select(STATION, *arrival), BY_STATION, arrival)
+    rows = store_in_order(timed_rows(observations).select(STATION, *arrival), BY_STATION, arrival)
     rows = rows.withColumn("delay", seconds_between(F.col("observed_at"), F.col("received_at")))
     delay = F.col("delay")
     bands = {
@@ -30,7 +30,7 @@ def arrival_lateness(observations: DataFrame) -> DataFrame:
         "later": delay > DAY_S,
     }
     counts = (
-        with_earlier_max(rows, "newest_before", "observed_at", BY_STATION, arrival)
+        with_earlier_max(rows, "newest_before", "observed_at", BY_STATION)
         .groupBy(STATION)
         .agg(
             *(F.count_if(holds).alias(name) for name, holds in bands.items()),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.cleaning import has_core_measures, parse_rows
 from skyledger.operators.joins import join_groups
-from skyledger.operators.ordering import with_row_numbers
+from skyledger.operators.ordering import store_in_order, with_row_numbers
 from skyledger.schema import STATION, VALUE_COLUMNS
 
 ADDRESS = (STATION, "observed_at")
@@ -66,12 +66,9 @@ def corrected_readings(readings: DataFrame, winners: DataFrame) -> DataFrame:
 
 def version_history(usable: DataFrame) -> DataFrame:
     """Number each instant's corrections and give each the interval in which it was in force."""
-    versions = with_row_numbers(
-        usable.select("correction_id", *ADDRESS, "issued_at", "change_kind", "temperature_c"),
-        "version_no",
-        ADDRESS,
-        ["issued_at", "correction_id"],
-    )
+    changes = usable.select("correction_id", *ADDRESS, "issued_at", "change_kind", "temperature_c")
+    in_order = store_in_order(changes, ADDRESS, ["issued_at", "correction_id"])
+    versions = with_row_numbers(in_order, "version_no", ADDRESS)
     successors = versions.select(
         *ADDRESS, (F.col("version_no") - 1).alias("version_no"), F.col("issued_at").alias("valid_to")
     )

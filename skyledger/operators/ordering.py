@@ -22,44 +22,43 @@ def _blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
 
 
-def stored_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """`rows` as a scratch table that is cut into blocks, and can be read any number of times."""
-    return materialise(_blocks(rows, keys, order))
+def store_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`rows` as a scratch table whose column `place` holds each row's block and position in it."""
+    place = F.struct(F.col(_BLOCK), F.monotonically_increasing_id().alias("position"))
+    ordered = _blocks(rows, keys, order).sortWithinPartitions(*keys, *order)
+    return materialise(ordered.withColumn("place", place).drop(_BLOCK))
 
 
 def _earlier_blocks(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_row_numbers(
-    rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Add column `name`, which counts each key's rows from 1 without gaps."""
-    placed = materialise(
-        _blocks(rows, keys, order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumn("_position", F.monotonically_increasing_id())
-    )
+def with_row_numbers(stored: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+    """Replace `place` from `store_in_order` by column `name`, which counts each key's rows from 1.
+
+    Only the blocks' sizes are shuffled. No row between two of a key's rows may have been dropped.
+    """
+    placed = stored.select("*", "place.*")
     sizes = placed.groupBy(*keys, _BLOCK).agg(
-        F.count("*").alias("size"), F.min("_position").alias("start")
+        F.count("*").alias("size"), F.min("position").alias("start")
     )
     rows_before = F.coalesce(F.sum("size").over(_earlier_blocks(keys)), F.lit(0))
-    shifts = sizes.select(*keys, _BLOCK, (rows_before + 1 - F.col("start")).alias("_shift"))
-    number = (F.col("_position") + F.col("_shift")).alias(name)
-    return join_groups(placed, shifts, [*keys, _BLOCK]).select(number, *rows.columns)
+    shifts = sizes.select(*keys, _BLOCK, (rows_before + 1 - F.col("start")).alias("shift"))
+    values = [column for column in stored.columns if column not in (*keys, "place")]
+    return join_groups(placed, shifts, [*keys, _BLOCK]).selectExpr(
+        *keys, f"position + shift AS {name}", *values
+    )
 
 
-def with_earlier_max(
-    placed: DataFrame, name: str, value: str, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Add to `stored_blocks` the largest `value` of the key's earlier rows, null for its first."""
+def with_earlier_max(stored: DataFrame, name: str, value: str, keys: Sequence[str]) -> DataFrame:
+    """Add to `store_in_order` the largest `value` of the key's earlier rows, null for its first."""
+    placed = stored.select("*", "place.*")
     peaks = placed.groupBy(*keys, _BLOCK).agg(F.max(value).alias("peak"))
-    carried = peaks.select(*keys, _BLOCK, F.max("peak").over(_earlier_blocks(keys)).alias("_peak"))
-    earlier_in_block = (
-        Window.partitionBy(*keys, _BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    largest = F.greatest("_peak", F.max(value).over(earlier_in_block)).alias(name)
-    return join_groups(placed, carried, [*keys, _BLOCK]).select(*placed.columns, largest)
+    carried = peaks.select(*keys, _BLOCK, F.max("peak").over(_earlier_blocks(keys)).alias("peak"))
+    in_block = Window.partitionBy(*keys, _BLOCK).orderBy("position")
+    earlier = F.max(value).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    largest = F.greatest("peak", earlier).alias(name)
+    return join_groups(placed, carried, [*keys, _BLOCK]).select(*stored.columns, largest)
 
 
 def where_neighbours(

@@ -15,9 +15,8 @@ from skyledger.functions.wind import wind_strength
 from skyledger.operators import rollups
 from skyledger.operators.cleaning import is_complete
 from skyledger.operators.joins import join_groups
-from skyledger.operators.ordering import with_row_numbers
+from skyledger.operators.ordering import store_in_order, with_row_numbers
 from skyledger.schema import DAILY, MONTHLY
-from skyledger.workspace import materialise
 
 Tables = Mapping[str, DataFrame]
 
@@ -28,44 +27,41 @@ def day_digest(
     order: str = "row_id",
     complete: Column | None = None,
 ) -> DataFrame:
-    """Reduce clean readings, in one pass, to a stored table from which both tables follow.
+    """Reduce clean readings, in one pass, to a digest from which both tables follow.
 
     It holds `rollups.totals` by day, except that each reading bound for the daily table is a group
     of its own, whose sums are its values and whose `source_order` is its `order`.
     """
     is_daily_row = is_midnight() & (is_complete() if complete is None else complete)
     source_order = F.when(is_daily_row, F.col(order)).alias("source_order")
-    return materialise(rollups.totals(readings, [*keys, utc_day(), source_order]))
+    return rollups.totals(readings, [*keys, utc_day(), source_order])
 
 
-def daily_rows(digest: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The daily table with `source_order` in place of ids."""
+def store_digest(digest: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Keep a digest so that it is computed once, and in the order that the daily ids follow."""
+    return store_in_order(digest, keys, ["source_order", "utc_day"])
+
+
+def _daily_rows(digest: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
     day = [*keys, "utc_day"]
     means = digest.groupBy(*day).agg(*rollups.means_of_totals(rollups.DAY_MEASURES))
-    return join_groups(digest.where(F.col("source_order").isNotNull()), means, day).select(
+    return join_groups(digest.where("source_order IS NOT NULL"), means, day).select(
         *keys,
-        "source_order",
-        F.col("utc_day").cast("timestamp_ntz").alias("formatted_date"),
+        *carried,
+        F.expr("CAST(utc_day AS TIMESTAMP_NTZ) AS formatted_date"),
         "precip_type",
-        *(F.col(f"sum_{name}").alias(name) for name in rollups.SUMMED_MEASURES),
+        *(F.expr(f"sum_{name} AS {name}") for name in rollups.SUMMED_MEASURES),
         wind_strength("avg_wind_speed_kmh"),
         *rollups.DAY_MEANS,
     )
 
 
-def monthly_rows(digest: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The monthly table without ids."""
+def _monthly_rows(digest: DataFrame, keys: Sequence[str]) -> DataFrame:
     month_totals = rollups.coarsen(digest, [*keys, month_start("utc_day")])
     months = rollups.summarise(month_totals, [*keys, "month"])
     return months.select(*keys, "month", *rollups.MONTH_VALUES)
 
 
-def number_daily(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Replace `source_order` by ids that run from 1 in that order."""
-    values = [name for name in rows.columns if name not in (*keys, "source_order")]
-    return with_row_numbers(rows, "id", keys, ["source_order"]).select(*keys, "id", *values)
-
-
 def number_monthly(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ids that run from 1 in month order. A window holds twelve rows per year."""
     values = [name for name in rows.columns if name not in keys]
@@ -73,24 +69,35 @@ def number_monthly(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return rows.select(*keys, number.cast("bigint").alias("id"), *values)
 
 
-def daily_table(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    return number_daily(daily_rows(day_digest(readings, keys), keys), keys)
+def unnumbered_tables(digest: DataFrame, keys: Sequence[str] = ()) -> Tables:
+    """Both tables by name, without ids. That is all that the gates need."""
+    return {DAILY: _daily_rows(digest, keys), MONTHLY: _monthly_rows(digest, keys)}
 
 
-def monthly_table(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    return number_monthly(rollups.month_summaries(readings, keys).drop("readings"), keys)
+def numbered_tables(stored_digest: DataFrame, keys: Sequence[str] = ()) -> Tables:
+    """Both tables by name, from the result of `store_digest`."""
+    return {
+        DAILY: with_row_numbers(_daily_rows(stored_digest, keys, ["place"]), "id", keys),
+        MONTHLY: number_monthly(_monthly_rows(stored_digest, keys), keys),
+    }
 
 
-def unnumbered_tables(digest: DataFrame, keys: Sequence[str] = ()) -> Tables:
-    """Both tables by name, before ids are given. That is all that the gates need."""
-    return {DAILY: daily_rows(digest, keys), MONTHLY: monthly_rows(digest, keys)}
+def build_tables(
+    readings: DataFrame,
+    keys: Sequence[str] = (),
+    order: str = "row_id",
+    complete: Column | None = None,
+) -> Tables:
+    """Both tables by name, from a single pass over the clean readings."""
+    return numbered_tables(store_digest(day_digest(readings, keys, order, complete), keys), keys)
 
 
-def numbered(tables: Tables, keys: Sequence[str] = ()) -> Tables:
-    return {
-        DAILY: number_daily(tables[DAILY], keys),
-        MONTHLY: number_monthly(tables[MONTHLY], keys),
-    }
+def daily_table(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    return build_tables(readings, keys)[DAILY]
+
+
+def monthly_table(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    return number_monthly(rollups.month_summaries(readings, keys).drop("readings"), keys)
 
 
 def period_start(table_name: str) -> Column:

@@ -5,22 +5,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import weather_tables
 from skyledger.operators.cleaning import clean_readings
 from skyledger.operators.gates import station_verdicts
 from skyledger.operators.joins import join_groups
-from skyledger.operators.weather_tables import Tables
+from skyledger.operators.weather_tables import (
+    day_digest,
+    numbered_tables,
+    store_digest,
+    unnumbered_tables,
+)
 from skyledger.schema import BY_STATION, STATION, TABLE_SCHEMAS
 from skyledger.sinks.partitioned import STATION_BUCKETS, PartitionedTable, Scope, station_bucket
 from skyledger.workspace import concurrently, materialise, scratch_scope
 
 
-def station_tables(readings: DataFrame) -> Tables:
-    """The unnumbered weather tables of every station, from one pass over the clean readings."""
-    digest = weather_tables.day_digest(readings, BY_STATION)
-    return weather_tables.unnumbered_tables(digest, BY_STATION)
-
-
 class StationPublisher:
     """Per-station weather tables under `folder`, and a quarantine of the rows that were refused.
 
@@ -43,19 +41,17 @@ class StationPublisher:
 
     def publish_observations(self, observations: DataFrame, run_no: int) -> None:
         with scratch_scope(self.spark):
-            self.publish(station_tables(clean_readings(observations)), run_no)
+            self.publish(day_digest(clean_readings(observations), BY_STATION), run_no)
 
-    def publish(self, candidates: Tables, run_no: int) -> DataFrame:
-        """Judge each station of the unnumbered tables, act on it, and return the verdicts.
+    def publish(self, digest: DataFrame, run_no: int) -> DataFrame:
+        """Judge each station of a `day_digest`, act on it, and return the verdicts.
 
         A station that passes has its rows replaced in both tables. One that fails keeps what it
         had, and its new rows are quarantined under this run with the first failed gate's message.
         """
-        verdicts, tables = concurrently(
-            self.spark,
-            partial(materialise, station_verdicts(candidates)),
-            partial(weather_tables.numbered, candidates, BY_STATION),
-        )
+        digest = store_digest(digest, BY_STATION)
+        verdicts = materialise(station_verdicts(unnumbered_tables(digest, BY_STATION)))
+        tables = numbered_tables(digest, BY_STATION)
         bucket = station_bucket(self.buckets)
         passed = Scope.of(verdicts.where("passed").select("*", bucket), BY_STATION, "station_bucket")
         failed = verdicts.where(~F.col("passed")).select(STATION, "message")

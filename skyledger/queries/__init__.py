@@ -1 +1,34 @@
 """Ready-made queries, each a function of a session and the folder that holds the input tables."""
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "publishing",
+    "ingest",
+    "steps",
+    "stations",
+    "quality",
+    "updates",
+    "climate",
+    "geography",
+    "streams",
+    "estimates",
+    "models",
+)
+
+
+def by_name() -> dict[str, Query]:
+    """Every query, which is every public function of the topic modules."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 from skyledger.operators import gates, weather_tables
 from skyledger.operators.joins import join_groups
 from skyledger.operators.outliers import REPORTS, outlier_report
-from skyledger.plans.station_publish import StationPublisher, station_tables
+from skyledger.plans.station_publish import StationPublisher
 from skyledger.queries.inputs import FIRST_RUN, readings, received_before
 from skyledger.schema import BY_STATION, DAILY, MONTHLY, STATION
 from skyledger.sources import tables
 from skyledger.workspace import materialise, new_folder
 
 
+def _digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather_tables.day_digest(readings(spark, data_dir), BY_STATION)
+
+
+def _candidates(spark: SparkSession, data_dir: str) -> weather_tables.Tables:
+    return weather_tables.unnumbered_tables(materialise(_digest(spark, data_dir)), BY_STATION)
+
+
 def station_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table of every station."""
     return weather_tables.daily_table(readings(spark, data_dir), BY_STATION)
@@ -27,15 +35,15 @@ def station_monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which gates each station fails, and the message of the first."""
-    return gates.station_verdicts(station_tables(readings(spark, data_dir)))
+    return gates.station_verdicts(_candidates(spark, data_dir))
 
 
 def station_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusual daily and monthly means of the stations that pass every gate."""
-    candidates = station_tables(readings(spark, data_dir))
-    passed = materialise(gates.station_verdicts(candidates).where("passed").select(STATION))
-    validated = {name: join_groups(rows, passed, BY_STATION) for name, rows in candidates.items()}
-    return outlier_report(weather_tables.numbered(validated, BY_STATION), keys=BY_STATION)
+    digest = weather_tables.store_digest(_digest(spark, data_dir), BY_STATION)
+    verdicts = gates.station_verdicts(weather_tables.unnumbered_tables(digest, BY_STATION))
+    outliers = outlier_report(weather_tables.numbered_tables(digest, BY_STATION), keys=BY_STATION)
+    return join_groups(outliers, verdicts.where("passed"), BY_STATION, "left_semi")
 
 
 def station_gated_publish(
@@ -56,7 +64,7 @@ def station_gated_publish(
 
 
 def _check(spark: SparkSession, data_dir: str, *chosen: gates.Gate) -> DataFrame:
-    return gates.gate_report(station_tables(readings(spark, data_dir)), chosen, BY_STATION)
+    return gates.gate_report(_candidates(spark, data_dir), chosen, BY_STATION)
 
 
 def violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from skyledger.functions.values import any_missing, nan_to_null, outside
 from skyledger.operators import cleaning, rollups, weather_tables
 from skyledger.operators.gates import TEMPERATURE_RANGE
 from skyledger.operators.joins import join_groups
-from skyledger.operators.ordering import with_row_numbers
+from skyledger.operators.ordering import store_in_order, with_row_numbers
 from skyledger.queries.inputs import readings
 from skyledger.schema import STATION
 from skyledger.sinks.staging import as_written
@@ -85,7 +85,8 @@ def wind_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which row of the feed stands behind each id of the daily table."""
     rows = readings(spark, data_dir).where(times.is_midnight() & cleaning.is_complete())
-    return with_row_numbers(rows.select("row_id", STATION, "observed_at"), "id", (), ["row_id"])
+    in_order = store_in_order(rows.select("row_id", STATION, "observed_at"), (), ["row_id"])
+    return with_row_numbers(in_order, "id", ())
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Parsing costs far more per byte than reading, so even small inputs are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A job compiles more classes than the default cache holds, and streams repeat them every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Almost every reading is its own group when repeats are dropped, so the small first-level
     # aggregation map would only ever miss.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",

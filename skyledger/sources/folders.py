@@ -19,6 +19,10 @@ from skyledger.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Files may land in subfolders. By default a stream would ignore one that is moved in with a
+# modification time more than a week old.
+WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 _LABEL = r"^(-?\d+)_(-?\d+)_"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # File systems limit a name to 255 bytes. Its end is kept, because the suffix decides its type.
@@ -35,16 +39,32 @@ def _describe(files: DataFrame, id_column: str) -> DataFrame:
     )
 
 
+def _empty_files(files: DataFrame) -> DataFrame:
+    """The files that a scan lists but yields no row for, because they have no bytes."""
+    uris = pa.table({"file_path": pa.array(files.inputFiles(), pa.string())})
+    listed, scanned = files.sparkSession.createDataFrame(uris), files.select("_metadata.file_path")
+    name = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS path"
+    empty = listed.selectExpr(name).join(scanned.selectExpr(name), "path", "left_anti")
+    return empty.withColumn("content", F.lit(b""))
+
+
+def holds_file(spark: SparkSession, folder: str, suffix: str) -> bool:
+    """Whether `folder` exists and has a file with this suffix that is not empty."""
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}")
+    return filesystem.exists(spark, folder) and not reader.load(folder).isEmpty()
+
+
 def read_folder(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
     """Every file in `folder`: `id_column`, `station_id`, `file_name` and `file_bytes`."""
-    files = spark.read.format("binaryFile").load(folder).select("path", "content")
-    return _describe(files, id_column)
+    files = spark.read.format("binaryFile").load(folder)
+    return _describe(files.select("path", "content").union(_empty_files(files)), id_column)
 
 
 def watch_folder(spark: SparkSession, folder: str, id_column: str, batch_bytes: int) -> DataFrame:
-    """`read_folder` as a stream of the files that land, at most about `batch_bytes` at a time."""
+    """`read_folder` as a stream of the non-empty files that land, about `batch_bytes` at a time."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _describe(reader.option("maxBytesPerTrigger", batch_bytes).load(folder), id_column)
+    reader.options(maxBytesPerTrigger=batch_bytes, **WATCH_OPTIONS)
+    return _describe(reader.load(folder), id_column)
 
 
 def write_folder(files: DataFrame, folder: str, id_column: str, content: Column) -> None:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import month_start, utc_day
-from skyledger.operators import weather_tables
 from skyledger.operators.cleaning import clean_readings, drop_repeats, usable_rows
 from skyledger.operators.rollups import TOTAL_FIELDS
+from skyledger.operators.weather_tables import day_digest
 from skyledger.plans.incremental import STATION_DAY
 from skyledger.plans.station_publish import StationPublisher
 from skyledger.schema import BY_STATION, DAILY, MONTHLY, STATION, VALUE_FIELDS
@@ -47,14 +47,13 @@ class GatedPublishStream(StreamJob):
         days = Scope.of(usable_rows(batch).select(*calendar), STATION_DAY, "month")
         # A later batch may bring a copy with a smaller row id, so each batch's first copy is kept.
         self.readings.append_new(clean_readings(batch).select(*calendar), ["row_id"], days)
-        digest = weather_tables.day_digest(drop_repeats(self.readings.read_within(days)), BY_STATION)
+        digest = day_digest(drop_repeats(self.readings.read_within(days)), BY_STATION)
         self.digest.replace(digest.select("*", month_start("utc_day")), days)
 
         bucket = station_bucket(self.publisher.buckets)
         stations = Scope.of(days.keys.select("*", bucket), BY_STATION, "station_bucket")
         histories = stations.within(self.digest.read().select("*", bucket))
-        candidates = weather_tables.unnumbered_tables(histories, BY_STATION)
-        verdicts = self.publisher.publish(candidates, batch_no)
+        verdicts = self.publisher.publish(histories, batch_no)
         status = F.when(F.col("passed"), "published").otherwise("held").alias("status")
         self.statuses.replace(verdicts.select(STATION, status, "message", bucket), stations)
 

@@ -1,7 +1,9 @@
 """Comparing Spark results with rows that were worked out another way."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable
+from itertools import zip_longest
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -24,6 +26,7 @@ def rows_of(table: DataFrame) -> list[tuple]:
 
 
 def _order(row: tuple) -> tuple:
+    """A sort key that does not hinge on the last digits of a double."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6f}" for value in row if isinstance(value, float)]
 
@@ -38,12 +41,13 @@ def _same(actual, expected) -> bool:
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """The same rows in any order, with doubles equal to nine digits."""
     actual, expected = (
-        sorted(rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows), key=_order)
+        Counter(rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows))
         for rows in (actual, expected)
     )
-    for found, wanted in zip(actual, expected):
+    surplus = sorted((actual - expected).elements(), key=_order)
+    lacking = sorted((expected - actual).elements(), key=_order)
+    for found, wanted in zip_longest(surplus, lacking, fillvalue=()):
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), (found, wanted)
-    assert len(actual) == len(expected), (len(actual), len(expected))
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> None:
