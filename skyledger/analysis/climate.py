@@ -21,7 +21,9 @@ from skyledger.workspace import materialise
 
 def _kind(name: str | Column, value: str, sign: int) -> Column:
     """A day seen as one kind of extreme, in which a larger `value * sign` is more extreme."""
-    return F.struct(F.lit(name).alias("kind"), F.col(value).alias("value"), F.lit(sign).alias("sign"))
+    return F.struct(
+        F.lit(name).alias("kind"), F.col(value).alias("value"), F.lit(sign).alias("sign")
+    )
 
 
 def readings_with_day_means(readings: DataFrame) -> DataFrame:
@@ -194,7 +196,10 @@ def precip_mix(readings: DataFrame) -> DataFrame:
 
 def diurnal_cycle(readings: DataFrame) -> DataFrame:
     """How far each UTC hour lies from its day's mean, over days with at least two readings."""
-    departures = {"temperature_c": "temperature_departure_c", "wind_speed_kmh": "wind_departure_kmh"}
+    departures = {
+        "temperature_c": "temperature_departure_c",
+        "wind_speed_kmh": "wind_departure_kmh",
+    }
     hourly = readings.groupBy(STATION, utc_day(), F.hour("observed_at").alias("utc_hour")).agg(
         F.count("*").alias("readings"), *(F.sum(name).alias(name) for name in departures)
     )
@@ -213,3 +218,32 @@ def diurnal_cycle(readings: DataFrame) -> DataFrame:
             *((F.sum(name) / F.sum("readings")).alias(out) for name, out in departures.items()),
         )
     )
+
+
+def climate_indices(readings: DataFrame) -> DataFrame:
+    """The customary yearly counts of extreme days at each station, and its longest dry spell.
+
+    A day is dry if every precipitation type that it reports is 'none'.
+    """
+    lowest, highest = F.col("lowest"), F.col("highest")
+    days = readings.groupBy(STATION, utc_day()).agg(
+        F.min("temperature_c").alias("lowest"),
+        F.max("temperature_c").alias("highest"),
+        F.bool_and(tidy_label("precip_type") == "none").alias("is_dry"),
+    )
+    alike = [STATION, "year", "is_dry"]
+    return (
+        days.withColumn("year", F.year("utc_day"))
+        .withColumn("streak", streak_label(alike))
+        .withColumn("spell", F.count_if("is_dry").over(Window.partitionBy(*alike, "streak")))
+        .groupBy(STATION, "year")
+        .agg(
+            F.count("*").alias("days"),
+            F.count_if(lowest < 0).alias("frost_days"),
+            F.count_if(highest < 0).alias("ice_days"),
+            F.count_if(highest > 25).alias("summer_days"),
+            F.count_if(lowest > 20).alias("tropical_nights"),
+            F.avg(highest - lowest).alias("avg_daily_range_c"),
+            F.max("spell").alias("longest_dry_spell"),
+        )
+    )

@@ -17,14 +17,16 @@ _TRACKED_NOTES = 4096
 
 def measure_quantiles(readings: DataFrame, stations: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Percentiles of the core measures per region and month, within 1/`accuracy` in rank."""
-    months = with_region(readings, stations).groupBy("region_code", month_start())
-    sketched = months.agg(
-        F.count("*").alias("readings"),
-        *(F.percentile_approx(m, list(QUANTILES.values()), accuracy).alias(m) for m in CORE_MEASURES),
-    )
-    long = sketched.unpivot(["region_code", "month", "readings"], CORE_MEASURES, "measure", "values")
+    shares = list(QUANTILES.values())
+    sketches = [F.percentile_approx(name, shares, accuracy).alias(name) for name in CORE_MEASURES]
     quantiles = [F.col("values")[index].alias(name) for index, name in enumerate(QUANTILES)]
-    return long.select("region_code", "month", "measure", "readings", *quantiles)
+    return (
+        with_region(readings, stations)
+        .groupBy("region_code", month_start())
+        .agg(F.count("*").alias("readings"), *sketches)
+        .unpivot(["region_code", "month", "readings"], CORE_MEASURES, "measure", "values")
+        .select("region_code", "month", "measure", "readings", *quantiles)
+    )
 
 
 def distinct_coverage(observations: DataFrame) -> DataFrame:

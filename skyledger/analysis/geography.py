@@ -21,9 +21,7 @@ def neighbour_medians(days: DataFrame, places: DataFrame, radius_km: float) -> D
     station out only moves the middle by one place, so three values serve all of them.
     """
     mean, rank, others = F.col("avg_temperature_c"), F.col("rank"), F.col("neighbours")
-    reach = places.join(spots_within(places, radius_km), "position").select(
-        STATION, "centre", (F.col("position") == F.col("centre")).alias("is_own")
-    )
+    reach = spots_within(places, radius_km).selectExpr("*", "spot = centre AS is_own")
     in_order = Window.partitionBy("centre", "utc_day").orderBy(mean)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lower_middle, upper_middle = F.floor((others + 1) / 2), F.floor(others / 2) + 1
@@ -62,9 +60,10 @@ def _grid_weights(spots: DataFrame, radius_km: float) -> DataFrame:
     angle = radius_km / EARTH_RADIUS_KM
     lat_reach = math.degrees(angle)
     lon_reach = F.degrees(F.asin(math.sin(angle) / F.cos(F.radians(lat))))
-    longitudes = F.when(
-        F.abs(lat) + lat_reach < 89.999, F.sequence(F.floor(lon - lon_reach), F.ceil(lon + lon_reach))
-    ).otherwise(F.sequence(F.lit(-180), F.lit(179)))
+    reaches_pole = F.abs(lat) + lat_reach > 89.999
+    longitudes = F.when(reaches_pole, F.sequence(F.lit(-180), F.lit(179))).otherwise(
+        F.sequence(F.floor(lon - lon_reach), F.ceil(lon + lon_reach))
+    )
     latitudes = F.sequence(F.floor(lat - lat_reach), F.ceil(lat + lat_reach))
     distance = distance_km(F.col("position"), F.struct("lat", "lon"))
     return (

@@ -15,11 +15,8 @@ from skyledger.workspace import materialise
 def audit_archives(files: DataFrame) -> DataFrame:
     """For each landed file: whether it can be ingested, what it holds, and what it is a copy of."""
     parsed = parse_archives(files.withColumn("digest", F.unhex(F.sha2("file_bytes", 256))))
-    facts = materialise(
-        parsed.groupBy("archive_id", STATION, "digest", "archive_status", "members", "csv_bytes").agg(
-            F.count_if(is_accepted()).alias("records")
-        )
-    )
+    file = ["archive_id", STATION, "digest", "archive_status", "members", "csv_bytes"]
+    facts = materialise(parsed.groupBy(*file).agg(F.count_if(is_accepted()).alias("records")))
     originals = facts.groupBy("digest").agg(F.min("archive_id").alias("original"))
     has_log = F.col("archive_status") == "ok"
     status = F.when(has_log & (F.col("records") == 0), "no_records")
@@ -46,7 +43,7 @@ def header_drift(files: DataFrame) -> DataFrame:
             F.max("landed_at").alias("last_landed"),
         )
     )
-    names = headers.withColumn("names", F.expr(csv_text.header_names("header"))).select(
+    names = headers.withColumn("names", F.expr(csv_text.split_fields("header"))).select(
         "*", F.posexplode("names").alias("position", "header_name")
     )
     name = F.col("header_name")

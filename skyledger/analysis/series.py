@@ -7,7 +7,15 @@ one station can hold, however densely that station reports.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import epoch_hour, hour_start, hours, seconds_between, utc_day
+from skyledger.functions.times import (
+    HOUR_MS,
+    epoch_hour,
+    epoch_millis,
+    hour_start,
+    hours,
+    seconds_between,
+    utc_day,
+)
 from skyledger.schema import STATION
 
 # A long outage is expanded in slices of this many hours, so that no array grows with its length.
@@ -23,8 +31,9 @@ def reporting_gaps(rows: DataFrame) -> DataFrame:
         F.min("observed_at").alias("first"), F.max("observed_at").alias("gap_start")
     )
     start, end = F.col("gap_start"), F.col("gap_end")
+    in_order = Window.partitionBy(STATION).orderBy("utc_day")
     return (
-        days.withColumn("gap_end", F.lead("first").over(Window.partitionBy(STATION).orderBy("first")))
+        days.withColumn("gap_end", F.lead("first").over(in_order))
         .where(end > start + hours(24))
         .select(
             STATION,
@@ -41,30 +50,60 @@ def hourly_grid(readings: DataFrame, longest_gap_hours: int = 6) -> DataFrame:
 
     `fill_kind` tells whether it was observed, interpolated across a short gap, or is missing.
     """
-    point = F.struct("observed_at", "temperature_c")
-    occupied_hours = (
-        readings.groupBy(STATION, "observed_at")
-        .agg(F.avg("temperature_c").alias("temperature_c"))
-        .groupBy(STATION, epoch_hour(F.col("observed_at")).alias("hour"))
-        .agg(F.min(point).alias("after"), F.max(point).alias("last"))
+    points = readings.groupBy(STATION, "observed_at").agg(F.avg("temperature_c").alias("value"))
+    occupied_hours = points.groupBy(STATION, epoch_hour(F.col("observed_at")).alias("hour")).agg(
+        epoch_millis(F.min("observed_at")).alias("end_ms"),
+        F.min_by("value", "observed_at").alias("end_c"),
+        epoch_millis(F.max("observed_at")).alias("last_ms"),
+        F.max_by("value", "observed_at").alias("last_c"),
     )
-    # An occupied hour answers for its own start and for the empty hours that lead up to it.
+    # An occupied hour answers for its own start and for the empty hours that lead up to it. All of
+    # them lie on the line from the last point before it to its own first point.
     in_order = Window.partitionBy(STATION).orderBy("hour")
-    first_hour = F.coalesce(F.lag("hour").over(in_order) + 1, "hour")
-    slice_end = F.least(F.col("slice") + _SLICE_HOURS - 1, "hour")
-    grid = (
-        occupied_hours.withColumns({"before": F.lag("last").over(in_order), "from": first_hour})
-        .withColumn("slice", F.explode(F.sequence("from", "hour", F.lit(_SLICE_HOURS))))
-        .withColumn("grid_hour", F.explode(F.sequence("slice", slice_end)))
-        .withColumn("hour_at", hour_start(F.col("grid_hour")))
+    lines = occupied_hours.withColumns(
+        {
+            "start_ms": F.lag("last_ms").over(in_order),
+            "start_c": F.lag("last_c").over(in_order),
+            "first_hour": F.coalesce(F.lag("hour").over(in_order) + 1, "hour"),
+        }
     )
-    start, end = F.col("before.observed_at"), F.col("after.observed_at")
-    start_c, end_c = F.col("before.temperature_c"), F.col("after.temperature_c")
-    is_observed = end == F.col("hour_at")
-    is_short = end <= start + hours(longest_gap_hours)
-    progress = seconds_between(start, F.col("hour_at")) / seconds_between(start, end)
-    temperature = F.when(is_observed, end_c).when(is_short, start_c + (end_c - start_c) * progress)
+    slice_starts = F.sequence("first_hour", "hour", F.lit(_SLICE_HOURS))
+    slice_end = F.least(F.col("slice") + _SLICE_HOURS - 1, "hour")
+    slices = lines.withColumn("slice", F.explode(slice_starts))
+    grid = slices.withColumn("grid_hour", F.explode(F.sequence("slice", slice_end)))
+
+    start, end, now = F.col("start_ms"), F.col("end_ms"), F.col("grid_hour").cast("long") * HOUR_MS
+    is_observed, is_short = end == now, end - start <= longest_gap_hours * HOUR_MS
+    on_line = F.col("start_c") + (F.col("end_c") - F.col("start_c")) * (now - start) / (end - start)
+    temperature = F.when(is_observed, F.col("end_c")).when(is_short, on_line)
     kind = F.when(is_observed, "observed").when(is_short, "interpolated").otherwise("missing")
     return grid.where(is_observed | start.isNotNull()).select(
-        STATION, "hour_at", temperature.alias("temperature_c"), kind.alias("fill_kind")
+        STATION,
+        hour_start(F.col("grid_hour")).alias("hour_at"),
+        temperature.alias("temperature_c"),
+        kind.alias("fill_kind"),
+    )
+
+
+def completeness(rows: DataFrame) -> DataFrame:
+    """Each station's usual interval between reports, and the share of expected reports it sent.
+
+    The interval is the commonest step between hours with a usable row, the shortest if tied.
+    """
+    step = F.col("hour") - F.lag("hour").over(Window.partitionBy(STATION).orderBy("hour"))
+    steps = (
+        rows.select(STATION, epoch_hour(F.col("observed_at")).alias("hour"))
+        .distinct()
+        .withColumn("step", step)
+        .groupBy(STATION, "step")
+        .agg(F.count("step").alias("times"))
+    )
+    interval = F.max_by("step", F.struct("times", -F.col("step")))
+    reported = F.sum("times") + 1
+    expected = F.coalesce(F.floor(F.sum(F.col("step") * F.col("times")) / interval), F.lit(0)) + 1
+    return steps.groupBy(STATION).agg(
+        interval.alias("interval_hours"),
+        reported.alias("reported_hours"),
+        expected.alias("expected_hours"),
+        (reported / expected).alias("completeness"),
     )

@@ -34,7 +34,8 @@ def _with_nodes(gales: DataFrame, side_km: float) -> DataFrame:
         placed.groupBy(*area, "utc_day")
         .agg(F.min(STATION).alias("first_station_id"))
         .withColumn("streak", streak_label(area))
-        .select(*area, "utc_day", F.min(name).over(Window.partitionBy(*area, "streak")).alias("node"))
+        .withColumn("node", F.min(name).over(Window.partitionBy(*area, "streak")))
+        .select(*area, "utc_day", "node")
     )
     return join_groups(placed, nodes, [*area, "utc_day"])
 

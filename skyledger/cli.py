@@ -14,7 +14,7 @@ from skyledger.plans.daily_job import DailyRun
 from skyledger.plans.ingest import RejectError, ingest_csv
 from skyledger.session import build_session
 from skyledger.sinks.targets import CatalogTarget, FolderTarget, JdbcTarget, Target
-from skyledger.streaming import alerts, ingest, matching, publishing, summaries
+from skyledger.streaming import alerts, ingest, matching, monitoring, publishing, summaries
 
 STREAMS = {
     "archives": ingest.ArchiveStream,
@@ -26,6 +26,7 @@ STREAMS = {
     "alerts": alerts.OutlierAlertStream,
     "gales": alerts.GaleStream,
     "correction-matches": matching.CorrectionMatchStream,
+    "feed-health": monitoring.FeedHealthStream,
 }
 
 
@@ -60,7 +61,8 @@ def _stream(options: argparse.Namespace) -> None:
     registry = []
     if job_type is summaries.LatestConditionsStream:
         registry = [spark.read.parquet(f"{options.inbox}/stations")]
-    job_type(spark, options.inbox, options.output, *registry).start(options.every).awaitTermination()
+    job = job_type(spark, options.inbox, options.output, *registry)
+    job.start(options.every).awaitTermination()
 
 
 def _query(options: argparse.Namespace) -> None:

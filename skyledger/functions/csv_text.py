@@ -51,19 +51,16 @@ def header_record(text: str) -> str:
     return f"regexp_extract({_without_mark(text)}, r'{RECORD}', 0)"
 
 
-def split_fields(record: str) -> str:
-    """The fields of a record, still in their quotes."""
-    with_quotes = f"regexp_extract_all({record} || ',', r'{_FIELD}', 1)"
-    return f"""if(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
-
-
-def unquote(field: str) -> str:
+def _unquote(field: str) -> str:
     inner = f"substr({field}, 2, length({field}) - 2)"
     return f"""if({field} LIKE '"%"', replace({inner}, '""', '"'), {field})"""
 
 
-def header_names(record: str) -> str:
-    return f"transform({split_fields(record)}, field -> {unquote('field')})"
+def split_fields(record: str) -> str:
+    """The fields of a record, without their quotes."""
+    in_quotes = f"regexp_extract_all({record} || ',', r'{_FIELD}', 1)"
+    unquoted = f"transform({in_quotes}, field -> {_unquote('field')})"
+    return f"""if(contains({record}, '"'), {unquoted}, split({record}, ','))"""
 
 
 def token_to_null(text: str) -> str:

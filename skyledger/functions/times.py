@@ -5,6 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HOUR_MS = 3_600_000
+_EPOCH = datetime(1970, 1, 1)
+
 # yyyy-MM-dd HH:mm:ss.SSS, optionally followed by a space and an offset such as +0100.
 _TIME_LAYOUT = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}(?: [+-](?:[01]\d|2[0-3])[0-5]\d)?\z"
 
@@ -18,7 +21,8 @@ def parse_utc(text: str) -> Column:
     signed_hours = f"try_cast(substr({text}, 25, 3) AS INT)"
     signed_minutes = f"try_cast(substr({text}, 25, 5) AS INT) % 100"
     offset = f"if(octet_length({text}) > 23, {signed_hours} * 60 + {signed_minutes}, 0)"
-    return F.expr(f"if({text} RLIKE r'{_TIME_LAYOUT}', {clock} - {offset} * INTERVAL 1 MINUTE, NULL)")
+    instant = f"{clock} - {offset} * INTERVAL 1 MINUTE"
+    return F.expr(f"if({text} RLIKE r'{_TIME_LAYOUT}', {instant}, NULL)")
 
 
 def written_day(text: Column) -> Column:
@@ -37,7 +41,7 @@ def hours(count: Column | int) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from `start` to `end`, with their fraction."""
-    return (end - start).cast("decimal(18,6)").cast("double")
+    return F.call_function("div", end - start, F.expr("INTERVAL 1 MICROSECOND")) / 1e6
 
 
 def utc_day(instant: str = "observed_at") -> Column:
@@ -53,6 +57,11 @@ def is_midnight(instant: str = "observed_at") -> Column:
     return F.col(instant) == F.col(instant).cast("date").cast("timestamp_ntz")
 
 
+def epoch_millis(instant: Column) -> Column:
+    """Whole milliseconds from 1970 to `instant`."""
+    return F.call_function("div", instant - utc_literal(_EPOCH), F.expr("INTERVAL 1 MILLISECOND"))
+
+
 def epoch_hour(instant: Column) -> Column:
     """The number of the hour that holds `instant`, counted from 1970."""
     return F.unix_date(instant.cast("date")) * 24 + F.hour(instant)
@@ -60,4 +69,4 @@ def epoch_hour(instant: Column) -> Column:
 
 def hour_start(number: Column) -> Column:
     """The instant at which the hour with this `epoch_hour` begins."""
-    return utc_literal(datetime(1970, 1, 1)) + hours(number)
+    return utc_literal(_EPOCH) + hours(number)

@@ -35,7 +35,7 @@ def _profiles(readings: DataFrame, min_readings: int) -> DataFrame:
 def _with_points(profiles: DataFrame) -> DataFrame:
     """Add the features as standard scores in `point`. Constant and infinite ones score 0."""
     finite = [F.when(is_finite(name), F.col(name)) for name in FEATURES]
-    moments = profiles.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in finite)).first()
+    moments = profiles.agg(*(F.array(F.avg(v), F.stddev_pop(v)) for v in finite)).first()
     scores = [
         F.coalesce((value - mean) / spread, F.lit(0.0))
         if spread and spread > 1e-12 * max(1.0, abs(mean))
@@ -60,7 +60,7 @@ def _assign(points: DataFrame, centres: Centres) -> DataFrame:
 
 
 def _add_seeds(points: DataFrame, centres: Centres, count: int) -> Centres:
-    """Add the point farthest from all centres until there are enough, or no distinct one is left."""
+    """Add the point farthest from all centres until there are enough, or all points are centres."""
     while len(centres) < count:
         assigned = _assign(points, centres or [[0.0] * len(FEATURES)])
         farthest = assigned.orderBy(F.round("distance", 9).desc(), STATION).first()

@@ -1,5 +1,6 @@
 """Tomorrow's mean temperature: today's, plus a learned pull towards the days before."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,8 @@ from skyledger.operators.rollups import day_means
 from skyledger.schema import STATION
 from skyledger.workspace import materialise
 
+log = logging.getLogger(__name__)
+
 # The trailing periods, in days, whose means the last day is compared with.
 LOOKBACK_DAYS = (2, 7, 30)
 # Larger differences are instrument faults rather than weather, and count as this much.
@@ -64,3 +67,9 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
         F.avg(F.abs(F.col("predicted_c") - F.col("actual_c"))).alias("model_error_c"),
         F.avg(F.abs(F.col("previous_c") - F.col("actual_c"))).alias("persistence_error_c"),
     )
+
+
+def report_errors(forecasts: DataFrame, path: str) -> None:
+    """Write `forecast_errors` to a new folder as JSON, and log them."""
+    forecast_errors(forecasts).write.json(path)
+    log.info("Wrote %s: %s", path, forecasts.sparkSession.read.text(path).first().value)

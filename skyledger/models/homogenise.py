@@ -4,12 +4,12 @@ Weather moves nearby stations together, so the difference between two of them is
 was moved or recalibrated. For each pair and day, the step is the mean difference over the days
 that follow minus that over the days before. A step belongs to the station for which most
 neighbours confirm it. Each pass takes every station's largest confirmed step, adjusts the days
-before it, and looks again.
+before it, and looks again at the stations around.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import clamp, is_finite
@@ -27,8 +27,8 @@ class ShiftTest:
     radius_km: float = 100.0
     min_neighbours: int = 2
     # Days in common that are compared on each side, and the fewest that will do.
-    side_days: int = 60
-    min_side_days: int = 20
+    side_days: int = 90
+    min_side_days: int = 30
     min_shift_c: float = 1.0
     min_standard_errors: float = 4.0
     # A day this far from a pair's usual difference is a passing fault, and is ignored.
@@ -44,56 +44,73 @@ def _with_adjustment(series: DataFrame) -> DataFrame:
     )
 
 
-def _differences(series: DataFrame, pairs: DataFrame, test: ShiftTest) -> DataFrame:
+def _differences(series: DataFrame, reach: DataFrame, test: ShiftTest) -> DataFrame:
     """Each station's adjusted days minus those of each other spot in range, without faults."""
-    days = series.where(F.col("position").isNotNull() & is_finite("adjusted_temperature_c"))
-    spot_days = days.groupBy(F.col("position").alias("centre"), "utc_day").agg(
+    days = series.where(F.col("spot").isNotNull() & is_finite("adjusted_temperature_c"))
+    spot_days = days.groupBy(F.col("spot").alias("centre"), "utc_day").agg(
         F.avg("adjusted_temperature_c").alias("theirs")
     )
+    pairs = reach.where("spot != centre").drop("spot")
     difference = F.col("adjusted_temperature_c") - F.col("theirs")
     usual = F.median(difference).over(Window.partitionBy(STATION, "centre"))
     return (
-        join_groups(days.join(pairs, "position"), spot_days, ["centre", "utc_day"])
+        join_groups(days.join(pairs, STATION), spot_days, ["centre", "utc_day"])
         .select(STATION, "centre", "utc_day", "shift_c", (difference - usual).alias("difference"))
         .where(F.abs("difference") <= test.fault_c)
     )
 
 
 def _steps(differences: DataFrame, test: ShiftTest) -> DataFrame:
-    """The step in each pair's difference at each day, or 0 if noise could explain it."""
+    """The step in each pair's difference at each day, or 0 if it is noise or does not last.
+
+    It lasts if at least half of it shows between the nearest thirds of the two sides, and again
+    between the farthest. Every mean is a difference of running sums, so no frame is rescanned.
+    """
     pair = Window.partitionBy(STATION, "centre").orderBy("utc_day")
     whole = pair.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = pair.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     difference = F.col("difference")
+    running = F.struct(
+        (F.count("*").over(so_far) - 1).alias("days"),
+        (F.sum(difference).over(so_far) - difference).alias("sum"),
+    )
+    total = F.struct(
+        F.count("*").over(whole).alias("days"), F.sum(difference).over(whole).alias("sum")
+    )
     summed = differences.withColumns(
-        {
-            "earlier": F.row_number().over(pair) - 1,
-            "days": F.count("*").over(whole),
-            "sum_earlier": F.sum(difference).over(so_far) - difference,
-            "sum_all": F.sum(difference).over(whole),
-            "jitter": difference - F.lag(difference).over(pair),
-        }
+        {"running": running, "total": total, "jitter": difference - F.lag(difference).over(pair)}
     )
-    before = F.least("earlier", F.lit(test.side_days))
-    after = F.least(F.col("days") - F.col("earlier"), F.lit(test.side_days))
-    here = F.col("sum_earlier")
-    back = F.lag(here, test.side_days, 0.0).over(pair)
-    ahead = F.coalesce(F.lead(here, test.side_days).over(pair), "sum_all")
-    step = (F.col("ahead") - here) / after - (here - F.col("back")) / before
+    nothing = F.expr("named_struct('days', 0L, 'sum', 0D)")
+    marks = [
+        F.coalesce(F.lead("running", thirds * test.side_days // 3).over(pair), beyond_the_end)
+        for thirds, beyond_the_end in zip(range(-3, 4), [nothing] * 4 + [F.col("total")] * 3)
+    ]
     # Day-to-day jitter measures the noise without being inflated by the shifts themselves.
     variance = F.avg(F.col("jitter") * F.col("jitter")).over(whole) / 2
+
+    def between(start: int, end: int, field: str) -> Column:
+        return F.expr(f"marks[{end + 3}].{field} - marks[{start + 3}].{field}")
+
+    def mean(start: int, end: int) -> Column:
+        return F.try_divide(between(start, end, "sum"), between(start, end, "days"))
+
+    before, after, step = between(-3, 0, "days"), between(0, 3, "days"), mean(0, 3) - mean(-3, 0)
+    near = mean(0, 1) - mean(-1, 0)
+    far = F.coalesce(mean(2, 3), mean(0, 3)) - F.coalesce(mean(-3, -2), mean(-3, 0))
     noise = test.min_standard_errors * F.sqrt(F.col("variance") * (1 / before + 1 / after))
+    is_real = (F.abs(step) > noise) & (F.least(near * step, far * step) >= step * step / 2)
     return (
-        summed.withColumns({"back": back, "ahead": ahead, "variance": variance})
+        summed.withColumns({"marks": F.array(*marks), "variance": variance})
         .where((F.least(before, after) >= test.min_side_days) & F.col("shift_c").isNull())
-        .select(STATION, "utc_day", F.when(F.abs(step) > noise, step).otherwise(0.0).alias("step"))
+        .select(STATION, "utc_day", F.when(is_real, step).otherwise(0.0).alias("step"))
     )
 
 
 def _largest_shifts(steps: DataFrame, test: ShiftTest) -> DataFrame:
     """For each station, the largest step that more than half of its neighbours show."""
     lower, upper = (
-        F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY step {way})") for way in ("ASC", "DESC")
+        F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY step {direction})")
+        for direction in ("ASC", "DESC")
     )
     standing = F.struct(F.round(F.abs("new_shift_c"), 9).alias("size"), "utc_day", "new_shift_c")
     return (
@@ -107,23 +124,29 @@ def _largest_shifts(steps: DataFrame, test: ShiftTest) -> DataFrame:
     )
 
 
-def homogenise(readings: DataFrame, stations: DataFrame, test: ShiftTest = ShiftTest()) -> DataFrame:
+def homogenise(
+    readings: DataFrame, stations: DataFrame, test: ShiftTest = ShiftTest()
+) -> DataFrame:
     """Every station's daily mean temperatures, as measured and adjusted to its latest level.
 
     `shift_c` is set on the first day of each new level. A day takes at most one shift, so the
     passes come to an end. Stations with too few neighbours are returned as they are.
     """
-    places = located(stations)
-    pairs = materialise(spots_within(places, test.radius_km).where("position != centre"))
+    reach = materialise(spots_within(located(stations), test.radius_km))
+    own_spots = reach.where("spot = centre").drop("centre")
     days = day_means(readings).select(
         STATION, "utc_day", "avg_temperature_c", F.lit(None).cast("double").alias("shift_c")
     )
-    series = materialise(_with_adjustment(days.join(places, STATION, "left")))
+    series = materialise(_with_adjustment(days.join(own_spots, STATION, "left")))
+    unsettled = reach
     while True:
-        shifts = materialise(_largest_shifts(_steps(_differences(series, pairs, test), test), test))
+        steps = _steps(_differences(series, unsettled, test), test)
+        shifts = materialise(_largest_shifts(steps, test))
         if shifts.isEmpty():
-            return series.drop("position")
+            return series.drop("spot")
         marked = series.join(shifts, [STATION, "utc_day"], "left").withColumn(
             "shift_c", F.coalesce("shift_c", "new_shift_c")
         )
         series = materialise(_with_adjustment(marked.drop("new_shift_c")))
+        moved = own_spots.join(shifts, STATION, "left_semi").selectExpr("spot AS centre")
+        unsettled = reach.join(reach.join(moved, "centre", "left_semi"), STATION, "left_semi")

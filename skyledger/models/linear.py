@@ -43,7 +43,7 @@ class LinearModel:
         spark.range(1, numPartitions=1).select(
             F.lit(self.intercept).cast("double").alias("intercept"),
             F.create_map(*entries).cast("map<string,double>").alias("weights"),
-        ).write.parquet(path, mode="overwrite")
+        ).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":

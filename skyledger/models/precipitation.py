@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import utc_literal
 from skyledger.functions.values import clamp, tidy_label
 from skyledger.schema import PRECIP_TYPES
+from skyledger.workspace import materialise
 
 # For each measure: the range that it is limited to, and the width of the steps that it is cut into.
 FEATURE_STEPS = {
@@ -46,23 +47,23 @@ def train(readings: DataFrame, until: datetime, model_path: str) -> bool:
     label. Their number is bounded, however many readings there are.
     """
     label = (F.array_position(F.lit(list(PRECIP_TYPES)), _label()) - 1).alias("label")
-    cases = (
+    cases = materialise(
         readings.where(F.col("observed_at") < utc_literal(until))
         .groupBy(*_steps(), "precip_type")
         .count()
         .select(*FEATURE_STEPS, label, "count")
         .where(F.col("label").isNotNull())
     )
-    # The tree samples rows to place its thresholds; a fixed layout makes that repeatable.
-    tasks = readings.sparkSession.sparkContext.defaultParallelism
-    cases = cases.repartition(tasks, *FEATURE_STEPS).sortWithinPartitions(cases.columns).checkpoint()
     if cases.isEmpty():
         return False
+    # The tree samples rows to place its thresholds; a fixed layout makes that repeatable.
+    tasks = readings.sparkSession.sparkContext.defaultParallelism
+    laid_out = cases.repartition(tasks, *FEATURE_STEPS).sortWithinPartitions(cases.columns)
     tree = DecisionTreeClassifier(
         weightCol="count", maxDepth=7, maxBins=_MAX_STEPS, minWeightFractionPerNode=0.001, seed=0
     )
-    model = tree.fit(cases.withColumn("features", array_to_vector(F.array(*FEATURE_STEPS))))
-    model.write().overwrite().save(model_path)
+    model = tree.fit(laid_out.withColumn("features", array_to_vector(F.array(*FEATURE_STEPS))))
+    model.save(model_path)
     return True
 
 

@@ -3,7 +3,7 @@
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.rollups import day_means
@@ -12,6 +12,10 @@ from skyledger.schema import STATION
 DAYS_PER_YEAR = 365.25
 
 
+def _dot(left: str, right: str) -> Column:
+    return F.sum(F.expr(f"{left} * {right}")).over(Window.partitionBy(STATION))
+
+
 def seasonal_trend_fit(readings: DataFrame, origin: date, min_days: int = 60) -> DataFrame:
     """Least-squares fits for the stations whose days span a year and all four quarters.
 
@@ -19,7 +23,6 @@ def seasonal_trend_fit(readings: DataFrame, origin: date, min_days: int = 60) ->
     each term in turn is projected out of the later ones and of the temperature, which ends up as
     the residual. All windows share one shuffle of one row per station and day.
     """
-    station = Window.partitionBy(STATION)
     years = F.datediff("utc_day", F.lit(origin)) / DAYS_PER_YEAR
     terms = {
         "level": F.lit(1.0),
@@ -31,9 +34,8 @@ def seasonal_trend_fit(readings: DataFrame, origin: date, min_days: int = 60) ->
     remaining, shares = [*terms, "residual"], []
     for term in terms:
         remaining.remove(term)
-        norm = F.sum(F.col(term) * F.col(term)).over(station)
         share_of = {
-            f"{term}_in_{later}": F.try_divide(F.sum(F.col(term) * F.col(later)).over(station), norm)
+            f"{term}_in_{later}": F.try_divide(_dot(term, later), _dot(term, term))
             for later in remaining
         }
         shares += share_of

@@ -44,6 +44,9 @@ def _day_features() -> dict[str, list[Column]]:
         return F.when(F.count(name) > 2, F.log(F.max(name) - F.min(name) + 0.01))
 
     bearing = F.radians("wind_bearing_deg")
+    # A pressure of 0 is a dropout. Averaged in, a single one would outrank every lasting fault.
+    pressure = F.col("pressure_millibars")
+    dropout_tenths = 10 * F.avg((pressure == 0).cast("int"))
     return {
         "temperature_c": [F.avg("temperature_c"), log_range("temperature_c")],
         "apparent_temperature_c": [F.avg(F.col("apparent_temperature_c") - F.col("temperature_c"))],
@@ -51,7 +54,7 @@ def _day_features() -> dict[str, list[Column]]:
         "wind_speed_kmh": [F.avg(F.asinh("wind_speed_kmh")), log_range("wind_speed_kmh")],
         "wind_bearing_deg": [F.avg(F.sin(bearing)), F.avg(F.cos(bearing))],
         "visibility_km": [F.avg("visibility_km")],
-        "pressure_millibars": [F.avg("pressure_millibars")],
+        "pressure_millibars": [F.avg(F.when(pressure != 0, pressure)), dropout_tenths],
     }
 
 

@@ -40,11 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     That smallest node has no row of its own. Nodes may be of any type that can be ordered.
     """
-    links = materialise(
-        edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent"))
-        .where(F.col("node") != F.col("parent"))
-        .distinct()
-    )
+    larger, smaller = F.greatest(*edges.columns), F.least(*edges.columns)
+    directed = edges.where(larger != smaller).select(larger.alias("node"), smaller.alias("parent"))
+    links = materialise(directed.distinct())
     while not _are_stars(links):
         links = materialise(_small_star(_large_star(links)).distinct())
     return links.withColumnRenamed("parent", "component")

@@ -69,8 +69,8 @@ def version_history(usable: DataFrame) -> DataFrame:
     changes = usable.select("correction_id", *ADDRESS, "issued_at", "change_kind", "temperature_c")
     in_order = store_in_order(changes, ADDRESS, ["issued_at", "correction_id"])
     versions = with_row_numbers(in_order, "version_no", ADDRESS)
-    successors = versions.select(
-        *ADDRESS, (F.col("version_no") - 1).alias("version_no"), F.col("issued_at").alias("valid_to")
+    successors = versions.selectExpr(
+        *ADDRESS, "version_no - 1 AS version_no", "issued_at AS valid_to"
     )
     return versions.join(successors, [*ADDRESS, "version_no"], "left").select(
         "correction_id",

@@ -36,15 +36,24 @@ class Gate:
     message: str
 
 
+DAILY_NULLS = Gate(1, DAILY, missing_day_mean, "Missing values in daily data!")
+DAILY_TEMPERATURE = Gate(2, DAILY, bad_temperature, "Temperature out of range!")
+DAILY_HUMIDITY = Gate(3, DAILY, bad_humidity, "Humidity out of range!")
+DAILY_WIND = Gate(4, DAILY, negative_wind, "Negative wind speed!")
+MONTHLY_NULLS = Gate(5, MONTHLY, missing_month_mean, "Missing values in monthly data!")
+MONTHLY_TEMPERATURE = Gate(6, MONTHLY, bad_temperature, "Temperature out of range!")
+MONTHLY_APPARENT = Gate(7, MONTHLY, bad_apparent, "Monthly apparent temperature out of range!")
+MONTHLY_HUMIDITY = Gate(8, MONTHLY, bad_humidity, "Humidity out of range!")
+
 GATES = (
-    DAILY_NULLS := Gate(1, DAILY, missing_day_mean, "Missing values in daily data!"),
-    DAILY_TEMPERATURE := Gate(2, DAILY, bad_temperature, "Temperature out of range!"),
-    DAILY_HUMIDITY := Gate(3, DAILY, bad_humidity, "Humidity out of range!"),
-    DAILY_WIND := Gate(4, DAILY, negative_wind, "Negative wind speed!"),
-    MONTHLY_NULLS := Gate(5, MONTHLY, missing_month_mean, "Missing values in monthly data!"),
-    MONTHLY_TEMPERATURE := Gate(6, MONTHLY, bad_temperature, "Temperature out of range!"),
-    MONTHLY_APPARENT := Gate(7, MONTHLY, bad_apparent, "Monthly apparent temperature out of range!"),
-    MONTHLY_HUMIDITY := Gate(8, MONTHLY, bad_humidity, "Humidity out of range!"),
+    DAILY_NULLS,
+    DAILY_TEMPERATURE,
+    DAILY_HUMIDITY,
+    DAILY_WIND,
+    MONTHLY_NULLS,
+    MONTHLY_TEMPERATURE,
+    MONTHLY_APPARENT,
+    MONTHLY_HUMIDITY,
 )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.values import clamp
 from skyledger.operators.joins import join_groups
+from skyledger.workspace import materialise
 
 
 def exact_median(
@@ -21,9 +22,9 @@ def exact_median(
     """
     values = rows.select(*keys, value).where(F.col(value).isNotNull())
     margin = min(0.5, 4 / accuracy)
-    brackets = values.groupBy(*keys).agg(
-        F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("bracket")
-    )
+    bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
+    # A sketch depends on the order of its input, so a retried task must not draw it anew.
+    brackets = materialise(values.groupBy(*keys).agg(bracket.alias("bracket")))
     counts = (
         join_groups(values, brackets, keys)
         .groupBy(*keys, clamp(value, F.col("bracket")[0], F.col("bracket")[1]).alias(value))

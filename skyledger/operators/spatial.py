@@ -41,14 +41,18 @@ def with_cells_in_reach(
 
 
 def spots_within(places: DataFrame, radius_km: float) -> DataFrame:
-    """Each distinct `position` with each `centre` at most `radius_km` away, itself included."""
-    spots = places.select("position").distinct()
-    centres = spots.select(grid_cell(radius_km), F.col("position").alias("centre"))
+    """Each station and its own `spot`, with each spot in the radius as `centre`, its own included.
+
+    A spot goes by the smallest id among its stations.
+    """
+    spots = places.groupBy("position").agg(F.min(STATION).alias("spot"))
+    centres = spots.select(grid_cell(radius_km), "position", "spot").toDF("cell", "other", "centre")
     return (
         with_cells_in_reach(spots, radius_km, radius_km)
         .join(centres, "cell")
-        .where(distance_km(F.col("position"), F.col("centre")) <= radius_km)
-        .select("position", "centre")
+        .where(distance_km(F.col("position"), F.col("other")) <= radius_km)
+        .join(places, "position")
+        .select(STATION, "spot", "centre")
     )
 
 
@@ -91,7 +95,7 @@ def nearest_neighbours(places: DataFrame, count: int) -> DataFrame:
     )
     closeness = ["distance_km", "neighbour_id"]
     offered = places.join(_best(candidates, "position", closeness, wanted), "position")
-    nearest = _best(offered.where(F.col("neighbour_id") != F.col(STATION)), STATION, closeness, count)
+    nearest = _best(offered.where("neighbour_id != station_id"), STATION, closeness, count)
     return nearest.select(
         STATION, F.col("place").alias("neighbour_no"), "neighbour_id", "distance_km"
     )

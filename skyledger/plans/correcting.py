@@ -50,7 +50,7 @@ class CorrectedReadings:
     def load(self, observations: DataFrame) -> None:
         """Store the clean readings that corrections will be merged into."""
         readings = observed_readings(clean_readings(observations))
-        self.readings.overwrite(readings.select("*", month_start()))
+        self.readings.create(readings.select("*", month_start()))
 
     def apply(self, corrections: DataFrame) -> None:
         """Merge a delivery of corrections and quarantine those that cannot be applied."""
@@ -84,7 +84,7 @@ class BackfilledMonths:
     def load(self, observations: DataFrame) -> None:
         """Store the months as they are before any correction."""
         months = month_summaries(clean_readings(observations))
-        self.table.overwrite(months.withColumn("rebuilt", F.lit(False)))
+        self.table.create(months.withColumn("rebuilt", F.lit(False)))
 
     def backfill(self, observations: DataFrame, corrections: DataFrame) -> None:
         """Recompute each station month that holds one of `corrections`, all issued so far.

@@ -131,8 +131,7 @@ class TrackedDayMeans(DayMeans):
 
     def store(self, fresh: DataFrame, touched: Scope, delivery_no: int) -> None:
         stored = self.table.read(touched.partitions)
-        changed = materialise(_changed_rows(fresh, stored, self.keys, delivery_no))
-        self.table.replace(changed, Scope.of(changed, self.keys, "month"))
+        self.table.upsert(_changed_rows(fresh, stored, self.keys, delivery_no), self.keys)
 
 
 class TrackedMonthlyTable(MonthSummaries):
@@ -143,11 +142,9 @@ class TrackedMonthlyTable(MonthSummaries):
     def store(self, fresh: DataFrame, touched: Scope, delivery_no: int) -> None:
         """A month that comes late also renumbers its station's later months."""
         stored = self.table.read()
-        grown = _changed_rows(fresh, stored, self.keys, delivery_no)
+        grown = materialise(_changed_rows(fresh, stored, self.keys, delivery_no))
         same_stations = stored.join(touched.keys, STATION, "left_semi")
         others = join_groups(same_stations, grown.select(*self.keys), self.keys, "left_anti")
         months = others.withColumnRenamed("id", "old_id").unionByName(grown, True)
-        changed = materialise(
-            number_monthly(months, BY_STATION).where(~F.col("id").eqNullSafe(F.col("old_id")))
-        )
-        self.table.replace(changed, Scope.of(changed, self.keys, "month"))
+        changed = number_monthly(months, BY_STATION).where("id IS DISTINCT FROM old_id")
+        self.table.upsert(changed, self.keys)

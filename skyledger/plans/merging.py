@@ -59,7 +59,7 @@ def merge_sources(feed: DataFrame, archived: DataFrame, uploaded: DataFrame) ->
 
 
 def write_history(spark: SparkSession, merged: DataFrame, path: str) -> PartitionedTable:
-    """Store the merged history, partitioned by month."""
+    """Store the merged history as a new table, partitioned by month."""
     history = PartitionedTable(spark, path, _HISTORY_SCHEMA)
-    history.overwrite(merged.select("*", month_start()))
+    history.create(merged.select("*", month_start()))
     return history

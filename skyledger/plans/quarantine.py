@@ -18,7 +18,7 @@ READING_RANGES = {
 
 
 def split_by_range(readings: DataFrame, accepted_path: str, quarantine_path: str) -> None:
-    """Write each clean reading to exactly one of two tables.
+    """Write each clean reading to exactly one of two new tables.
 
     A quarantined reading lists its `failures`: the measure, its value, and the side it fell on.
     Both filters reach the scan, so between them the two writes shuffle each reading once.
@@ -39,6 +39,6 @@ def split_by_range(readings: DataFrame, accepted_path: str, quarantine_path: str
     failing = readings.where(~passes).withColumn("failures", F.array_compact(F.array(*failures)))
     concurrently(
         readings.sparkSession,
-        partial(readings.where(passes).write.parquet, accepted_path, mode="overwrite"),
-        partial(failing.write.parquet, quarantine_path, mode="overwrite"),
+        partial(readings.where(passes).write.parquet, accepted_path),
+        partial(failing.write.parquet, quarantine_path),
     )

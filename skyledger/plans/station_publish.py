@@ -53,7 +53,7 @@ class StationPublisher:
         verdicts = materialise(station_verdicts(unnumbered_tables(digest, BY_STATION)))
         tables = numbered_tables(digest, BY_STATION)
         bucket = station_bucket(self.buckets)
-        passed = Scope.of(verdicts.where("passed").select("*", bucket), BY_STATION, "station_bucket")
+        passed = Scope.of_stations(verdicts.where("passed"), self.buckets)
         failed = verdicts.where(~F.col("passed")).select(STATION, "message")
 
         def replace(name: str) -> None:

@@ -14,7 +14,7 @@ def daily_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station's temperature on an hourly grid, interpolated across gaps of up to six hours."""
+    """Every station's temperature by the hour, interpolated across gaps of up to six hours."""
     return series.hourly_grid(readings(spark, data_dir))
 
 
@@ -71,3 +71,8 @@ def diurnal_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def sigma_clipped_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean temperatures that resist spikes."""
     return clipping.sigma_clipped_means(readings(spark, data_dir))
+
+
+def climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frost days, ice days, summer days, tropical nights and longest dry spell, by station year."""
+    return climate.climate_indices(readings(spark, data_dir))

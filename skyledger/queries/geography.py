@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analysis import geography, regions, storms
+from skyledger.analysis import geography, regions, repairs, storms
 from skyledger.operators.spatial import located, nearest_neighbours
 from skyledger.queries.inputs import readings
 from skyledger.sources.tables import stations
@@ -36,3 +36,13 @@ def gridded_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def storm_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gale days that touch in space and time, grouped into storms across the network."""
     return storms.storm_systems(readings(spark, data_dir), stations(spark, data_dir))
+
+
+def outage_infill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean temperatures for each station's empty days, estimated from its three stand-ins."""
+    return repairs.outage_infill(readings(spark, data_dir), stations(spark, data_dir))
+
+
+def fahrenheit_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a station reported Fahrenheit, with the mean that it should have sent."""
+    return repairs.fahrenheit_spells(readings(spark, data_dir), stations(spark, data_dir))

@@ -1,6 +1,5 @@
 """Models trained on the readings, and what they predict."""
 
-import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +17,6 @@ from skyledger.queries.inputs import TEST_FROM, readings
 from skyledger.sources.tables import observations, stations
 from skyledger.workspace import new_folder
 
-log = logging.getLogger(__name__)
-
 
 def apparent_temperature_model(
     spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM
@@ -42,9 +39,9 @@ def precip_type_classifier(
 def next_day_temperature_forecast(
     spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM
 ) -> DataFrame:
-    """Forecast each held-out station day, and log the error beside that of the previous day."""
+    """Forecast each held-out station day, and report the error beside that of the previous day."""
     forecasts = forecast.next_day_forecasts(readings(spark, data_dir), test_from.date())
-    log.info("Next-day forecast: %s", forecast.forecast_errors(forecasts).first().asDict())
+    forecast.report_errors(forecasts, new_folder(spark, "forecast-errors"))
     return forecasts
 
 

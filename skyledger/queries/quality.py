@@ -73,3 +73,8 @@ def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def robust_reading_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures that are unusual for their own station and season."""
     return faults.robust_outliers(readings(spark, data_dir))
+
+
+def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each station is meant to report, and what share of those reports it sent."""
+    return series.completeness(usable_rows(observations(spark, data_dir)))

@@ -1,0 +1,12 @@
+-- uses: neighbour_medians
+SELECT station_id, min(utc_day) AS first_day, max(utc_day) AS last_day, count(*) AS days,
+       avg(avg_temperature_c) AS reported_mean, avg(converted) AS converted_mean_c
+FROM (
+    SELECT *, (avg_temperature_c - 32) / 1.8e0 AS converted,
+           utc_day - (row_number() OVER (PARTITION BY station_id ORDER BY utc_day))::INTEGER
+               AS spell
+    FROM neighbour_medians
+    WHERE abs(avg_temperature_c - neighbour_median_c) > 10
+      AND abs(converted - neighbour_median_c) <= 5
+)
+GROUP BY station_id, spell

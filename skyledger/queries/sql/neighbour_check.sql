@@ -1,9 +1,4 @@
--- uses: station_days, station_distances
-SELECT own.station_id, own.utc_day, own.avg_temperature_c, count(*) AS neighbours,
-       median(other.avg_temperature_c) AS neighbour_median_c,
-       own.avg_temperature_c - neighbour_median_c AS difference_c
-FROM station_days own
-JOIN station_distances d ON d.station_id = own.station_id AND km <= 100
-JOIN station_days other ON other.station_id = neighbour_id AND other.utc_day = own.utc_day
-GROUP BY own.station_id, own.utc_day, own.avg_temperature_c
-HAVING neighbours >= 2 AND round(abs(difference_c), 6) > 5
+-- uses: neighbour_medians
+SELECT *, avg_temperature_c - neighbour_median_c AS difference_c
+FROM neighbour_medians
+WHERE neighbours >= 2 AND round(abs(difference_c), 6) > 5

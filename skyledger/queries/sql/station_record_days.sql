@@ -6,7 +6,8 @@ SELECT station_id, kind,
        utc_day, mean_value, readings
 FROM (
     SELECT *, unnest(['hottest', 'coldest', 'windiest']) AS kind,
-           round(unnest([avg_temperature_c, avg_temperature_c, avg_wind_speed_kmh]), 9) AS mean_value
+           round(unnest([avg_temperature_c, avg_temperature_c, avg_wind_speed_kmh]), 9)
+               AS mean_value
     FROM station_days
 )
 QUALIFY place <= 3

@@ -60,7 +60,8 @@ def station_gated_publish(
     publisher.publish_observations(observations, run_no=2)
     daily, monthly = (publisher.published[name].read() for name in (DAILY, MONTHLY))
     daily_rows = daily.groupBy(STATION).agg(F.count("*").alias("daily_rows"))
-    return monthly.drop("station_bucket").join(daily_rows, STATION, "left").fillna(0, ["daily_rows"])
+    counted = monthly.join(daily_rows, STATION, "left").fillna(0, ["daily_rows"])
+    return counted.drop("station_bucket")
 
 
 def _check(spark: SparkSession, data_dir: str, *chosen: gates.Gate) -> DataFrame:

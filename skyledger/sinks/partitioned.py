@@ -23,21 +23,29 @@ def station_bucket(buckets: int) -> Column:
     return F.pmod(F.hash(STATION), F.lit(buckets)).alias("station_bucket")
 
 
+def _partition_sizes(rows: DataFrame, partition: str) -> dict[str, int]:
+    """Row counts by partition value, spelled as in folder names. These are months or buckets."""
+    return dict(rows.groupBy(F.col(partition).cast("string")).count().collect())
+
+
 @dataclass(frozen=True)
 class Scope:
     """The keys that a change concerns, and the partitions in which they lie."""
 
     keys: DataFrame
-    partitions: list
+    partitions: list[str]
     size: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], partition: str) -> "Scope":
-        """Only the partition values, which are months or buckets, are collected."""
         distinct = materialise(rows.select(*dict.fromkeys([*keys, partition])).distinct())
-        sizes = dict(distinct.groupBy(partition).count().collect())
+        sizes = _partition_sizes(distinct, partition)
         return cls(distinct, list(sizes), sum(sizes.values()))
 
+    @classmethod
+    def of_stations(cls, rows: DataFrame, buckets: int) -> "Scope":
+        return cls.of(rows.select(STATION, station_bucket(buckets)), [STATION], "station_bucket")
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         keys = F.broadcast(self.keys) if self.size <= BROADCAST_KEYS else self.keys
         return join_groups(rows, keys, self.keys.columns, how)
@@ -84,9 +92,9 @@ class PartitionedTable:
     def read_within(self, scope: Scope) -> DataFrame:
         return scope.within(self.read(scope.partitions))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        self.finish_replacement()
-        self._writer(rows).parquet(self.path, mode="overwrite")
+    def create(self, rows: DataFrame) -> None:
+        """Write the table's first content. It is an error if the table exists."""
+        self._writer(rows).parquet(self.path)
 
     def append_new(self, rows: DataFrame, identity: Sequence[str], scope: Scope) -> None:
         """Add those of `rows`, all within `scope`, whose `identity` is not stored yet.
@@ -116,10 +124,15 @@ class PartitionedTable:
         self.finish_replacement()
 
         # Spark only overwrites partitions that receive a row.
-        filled = {row[0] for row in self._pending_rows().select(self.partition).distinct().collect()}
-        for folder in self._folders(set(scope.partitions) - filled):
+        filled = _partition_sizes(self._pending_rows(), self.partition)
+        for folder in self._folders(scope.partitions - filled.keys()):
             self._scan([]).drop(self.partition).write.parquet(folder, mode="overwrite")
 
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Insert `rows`, in the place of any stored rows with the same keys."""
+        rows = materialise(rows.select(self.columns))
+        self.replace(rows, Scope.of(rows, keys, self.partition))
+
     @property
     def _pending(self) -> str:
         return f"{self.path}.pending"

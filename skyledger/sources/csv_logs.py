@@ -20,22 +20,25 @@ def _defect(reason: str, header_name: str | None = None, bad_value: str = "NULL"
 def _with_layout(texts: DataFrame) -> DataFrame:
     """Split each file into records, and work out once what its header says about them.
 
-    `<column>_at` is the position of a source column, or -1 if the file lacks it.
+    `sources_at` holds the position of each source column, or -1 if the file lacks it.
     """
     absences = " ".join(
         f"WHEN NOT array_contains(header, '{name}') THEN {_defect('missing_column', name)}"
         for name in REQUIRED_HEADERS
     )
-    unknown = f"array_except(header, array{tuple(CSV_HEADERS.values())})"
+    known = f"array{tuple(CSV_HEADERS.values())}"
+    unknown = f"array_except(header, {known})"
+    position = "name -> int(array_position(header, name)) - 1"
     return (
         texts.withColumn("records", evaluate_once(F.expr(csv_text.split_records("csv_text"))))
-        .withColumn("header", evaluate_once(F.expr(csv_text.header_names("get(records, 0)"))))
+        .withColumn("header", evaluate_once(F.expr(csv_text.split_fields("get(records, 0)"))))
         .selectExpr(
             "*",
             "size(header) AS width",
-            *(f"int(array_position(header, '{h}')) - 1 AS {n}_at" for n, h in CSV_HEADERS.items()),
+            "size(array_distinct(header)) AS names",
+            f"transform({known}, {position}) AS sources_at",
             f"{unknown} AS other_names",
-            f"transform({unknown}, name -> int(array_position(header, name)) - 1) AS others_at",
+            f"transform({unknown}, {position}) AS others_at",
             f"CASE WHEN header IS NULL THEN {_defect('no_header')} {absences} END AS file_defect",
         )
     )
@@ -50,12 +53,13 @@ def _with_fields(files: DataFrame) -> DataFrame:
         )
         .where(f"position > 0 OR {before} = 0")
         .withColumn("record_no", F.expr(f"{before} + position"))
-        .withColumn("fields", evaluate_once(F.expr(csv_text.split_fields("record"))))
+        .withColumn("fields", F.expr(csv_text.split_fields("record")))
     )
 
 
-def _text_at(position: str) -> str:
-    return csv_text.token_to_null(csv_text.unquote(f"get(fields, {position})"))
+def _texts_at(positions: str) -> str:
+    """A loop, because code for one expression per column is too long for the JIT compiler."""
+    return f"transform({positions}, place -> {csv_text.token_to_null('get(fields, place)')})"
 
 
 def parse_logs(texts: DataFrame) -> DataFrame:
@@ -66,7 +70,6 @@ def parse_logs(texts: DataFrame) -> DataFrame:
     pieces that each repeat the header and give `records_before`.
     """
     file_columns = [name for name in texts.columns if name not in ("csv_text", "records_before")]
-    bound = ", ".join(_text_at(f"{name}_at") for name in CSV_HEADERS)
     text = {name: f"texts[{index}]" for index, name in enumerate(CSV_HEADERS)}
     not_numbers = " ".join(
         f"WHEN NOT {csv_text.is_number(text[name])} "
@@ -78,18 +81,17 @@ def parse_logs(texts: DataFrame) -> DataFrame:
              WHEN size(fields) > width THEN {_defect("too_many_fields")}
              {not_numbers} END"""
     values = {**text, **{name: f"try_cast({text[name]} AS DOUBLE)" for name in MEASURES}}
-    other_texts = f"transform(others_at, place -> {_text_at('place')})"
-    is_filled = " AND ".join(f"({text[name]} IS NOT NULL OR {name}_at < 0)" for name in text)
+    other_texts = _texts_at("others_at")
     return (
         _with_fields(_with_layout(texts))
-        .withColumn("texts", evaluate_once(F.expr(f"array({bound})")))
+        .withColumn("texts", evaluate_once(F.expr(_texts_at("sources_at"))))
         .withColumn("defect", evaluate_once(F.expr(defect)))
         .selectExpr(
             *file_columns,
             "record_no",
             *(f"{value} AS {name}" for name, value in values.items()),
             f"map_from_arrays(other_names, {other_texts}) AS other_columns",
-            f"{is_filled} AND forall({other_texts}, other -> other IS NOT NULL) AS is_complete",
+            f"size(array_compact(texts || {other_texts})) = names AS is_complete",
             *(f"defect[{index}] AS {name}" for index, name in enumerate(REJECT_COLUMNS)),
         )
     )

@@ -45,7 +45,7 @@ def _empty_files(files: DataFrame) -> DataFrame:
     listed, scanned = files.sparkSession.createDataFrame(uris), files.select("_metadata.file_path")
     name = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS path"
     empty = listed.selectExpr(name).join(scanned.selectExpr(name), "path", "left_anti")
-    return empty.withColumn("content", F.lit(b""))
+    return empty.hint("rebalance").withColumn("content", F.lit(b""))
 
 
 def holds_file(spark: SparkSession, folder: str, suffix: str) -> bool:
@@ -57,7 +57,10 @@ def holds_file(spark: SparkSession, folder: str, suffix: str) -> bool:
 def read_folder(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
     """Every file in `folder`: `id_column`, `station_id`, `file_name` and `file_bytes`."""
     files = spark.read.format("binaryFile").load(folder)
-    return _describe(files.select("path", "content").union(_empty_files(files)), id_column)
+    # Spark puts only a few dozen files into a task, however small they are.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    contents = files.select("path", "content").coalesce(tasks)
+    return _describe(contents.union(_empty_files(files)), id_column)
 
 
 def watch_folder(spark: SparkSession, folder: str, id_column: str, batch_bytes: int) -> DataFrame:

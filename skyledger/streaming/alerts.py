@@ -9,7 +9,7 @@ from skyledger.functions.wind import is_gale, wind_strength
 from skyledger.operators.cleaning import usable_rows
 from skyledger.operators.outliers import COLD_LIMIT_C, HEAT_LIMIT_C, unusual_humidity, unusual_wind
 from skyledger.plans.incremental import STATION_DAY, IncrementalSummary
-from skyledger.schema import BY_STATION, STATION
+from skyledger.schema import STATION
 from skyledger.sinks.partitioned import STATION_BUCKETS, PartitionedTable, Scope, station_bucket
 from skyledger.streaming.job import StreamJob
 
@@ -64,7 +64,8 @@ class OutlierAlertStream(StreamJob):
         return Alerts(self.spark, self.folder)
 
     def stream(self) -> DataFrame:
-        return self.watch("observations").where(any_of(raised for _, raised in _offences().values()))
+        offends = any_of(raised for _, raised in _offences().values())
+        return self.watch("observations").where(offends)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         self.alerts.merge(usable_rows(batch), batch_no)
@@ -101,7 +102,7 @@ class GaleEpisodes(IncrementalSummary):
     def store(self, fresh: DataFrame, touched: Scope, delivery_no: int) -> None:
         super().store(fresh, touched, delivery_no)
         bucket = station_bucket(STATION_BUCKETS)
-        stations = Scope.of(touched.keys.select("*", bucket), BY_STATION, "station_bucket")
+        stations = Scope.of_stations(touched.keys, STATION_BUCKETS)
         in_order = Window.partitionBy(STATION).orderBy("first_at")
         follows_gap = F.col("first_at") > F.lag("last_at").over(in_order) + hours(EPISODE_GAP_HOURS)
         episodes = (

@@ -51,7 +51,7 @@ class GatedPublishStream(StreamJob):
         self.digest.replace(digest.select("*", month_start("utc_day")), days)
 
         bucket = station_bucket(self.publisher.buckets)
-        stations = Scope.of(days.keys.select("*", bucket), BY_STATION, "station_bucket")
+        stations = Scope.of_stations(days.keys, self.publisher.buckets)
         histories = stations.within(self.digest.read().select("*", bucket))
         verdicts = self.publisher.publish(histories, batch_no)
         status = F.when(F.col("passed"), "published").otherwise("held").alias("status")
@@ -62,7 +62,8 @@ class GatedPublishStream(StreamJob):
 
     def result(self) -> DataFrame:
         """Each station's status and, unless it is held, what the published tables hold for it."""
-        daily, monthly = (self.publisher.published[n].read().groupBy(STATION) for n in (DAILY, MONTHLY))
+        published = self.publisher.published
+        daily, monthly = (published[name].read().groupBy(STATION) for name in (DAILY, MONTHLY))
         daily_facts = daily.agg(F.count("*").alias("daily_rows"))
         monthly_facts = monthly.agg(
             F.count("*").alias("monthly_rows"), F.max("avg_temperature_c").alias("warmest_month_c")

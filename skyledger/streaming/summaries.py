@@ -11,9 +11,9 @@ from skyledger.operators.cleaning import usable_rows
 from skyledger.operators.rollups import DAY_MEASURES, MONTH_VALUES
 from skyledger.plans.incremental import DayMeans, MonthSummaries
 from skyledger.schema import BY_STATION, STATION
-from skyledger.sinks.partitioned import STATION_BUCKETS, PartitionedTable, Scope, station_bucket
+from skyledger.sinks.partitioned import STATION_BUCKETS, PartitionedTable, station_bucket
 from skyledger.streaming.job import StreamJob
-from skyledger.workspace import concurrently, materialise
+from skyledger.workspace import concurrently
 
 
 class DailyMeansStream(StreamJob):
@@ -86,12 +86,10 @@ class LatestConditionsStream(StreamJob):
         return newest.select(STATION, "newest.*")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        changed = materialise(
-            batch.join(self.registry, STATION, "left").select(
-                "*", wind_strength("wind_speed_kmh"), station_bucket(STATION_BUCKETS)
-            )
+        changed = batch.join(self.registry, STATION, "left").select(
+            "*", wind_strength("wind_speed_kmh"), station_bucket(STATION_BUCKETS)
         )
-        self.board.replace(changed, Scope.of(changed, BY_STATION, "station_bucket"))
+        self.board.upsert(changed, BY_STATION)
 
     def result(self) -> DataFrame:
         return self.board.read().drop("station_bucket")

@@ -37,7 +37,11 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 STORM = ("snow", -32.0, -36.0, 0.5, 160.0, 2.0, 1000.0, "Violent Storm", -33.0, 0.75, 155.0)
 THAW = ("snow", 2.0, 0.0, 0.5, 4.0, 10.0, 1010.0, "Light Air", 4.0, 0.625, 6.0)
 SAMPLE_TABLES = {
-    DAILY: [(1, at("2006-02-01"), *STORM), (2, at("2006-01-31"), *THAW), (3, at("2006-01-31"), *THAW)],
+    DAILY: [
+        (1, at("2006-02-01"), *STORM),
+        (2, at("2006-01-31"), *THAW),
+        (3, at("2006-01-31"), *THAW),
+    ],
     MONTHLY: [
         (1, date(2006, 1, 1), 4.0, 2.0, 0.625, 10.0, 1012.0, "snow"),
         (2, date(2006, 2, 1), -33.0, -37.0, 0.75, 3.0, 1001.0, "rain"),
@@ -75,7 +79,7 @@ def run(spark, tmp_path, target):
 @pytest.fixture(scope="module")
 def awkward_tables(spark):
     rows = [
-        observation(f"2023-{month:02}-01", precip_type=text, humidity=0.1 + 0.2, visibility_km=1e-300)
+        observation(f"2023-{month:02}-01", precip_type=text, humidity=1 / 3, visibility_km=1e-300)
         for month, text in enumerate([*AWKWARD_TEXTS, None], 1)
     ]
     return build_tables(cleaned(spark, [*rows, observation("2023-12-01", visibility_km=None)]))

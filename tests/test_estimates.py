@@ -52,7 +52,8 @@ def test_frequent_notes_stand_out_from_a_tail_longer_than_the_sketch(spark):
     notes = [note for note, count in counts.items() for _ in range(count)]
     notes += [f"entry {number}" for number in range(30_000 - len(notes))] + [None] * 50
     random.Random(1).shuffle(notes)
-    found = frequent_notes(feed(spark, (observation("2023-01-01", note=n) for n in notes))).collect()
+    rows = feed(spark, (observation("2023-01-01", note=note) for note in notes))
+    found = frequent_notes(rows).collect()
     assert {row.note for row in found} == set(counts) - {"rare"}
     for row in found:
         assert row.noted_rows == 30_000

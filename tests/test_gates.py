@@ -16,9 +16,10 @@ from tests import brute_force
 from tests.building import NAN, feed, frame, observation, write_tables
 from tests.comparing import assert_same_rows, database
 
+APPARENT = "avg_apparent_temperature_c"
 SOUND_MEANS = {
     "avg_temperature_c": 0.0,
-    "avg_apparent_temperature_c": 0.0,
+    APPARENT: 0.0,
     "avg_humidity": 0.5,
     "avg_wind_speed_kmh": 1.0,
 }
@@ -43,9 +44,9 @@ def means(spark, *changes: dict):
         (DAILY, "avg_temperature_c", 50.01, [2], "Temperature out of range!"),
         (DAILY, "avg_humidity", 1.01, [3], "Humidity out of range!"),
         (DAILY, "avg_wind_speed_kmh", -0.01, [4], "Negative wind speed!"),
-        (MONTHLY, "avg_apparent_temperature_c", NAN, [5, 7], "Missing values in monthly data!"),
+        (MONTHLY, APPARENT, NAN, [5, 7], "Missing values in monthly data!"),
         (MONTHLY, "avg_temperature_c", -50.01, [6], "Temperature out of range!"),
-        (MONTHLY, "avg_apparent_temperature_c", 55, [7], "Monthly apparent temperature out of range!"),
+        (MONTHLY, APPARENT, 55, [7], "Monthly apparent temperature out of range!"),
         (MONTHLY, "avg_humidity", -0.01, [8], "Humidity out of range!"),
     ],
 )
@@ -57,7 +58,8 @@ def test_a_bad_mean_fails_its_gates_only(spark, name, column, value, failed, mes
 
 
 def test_the_ends_of_each_range_pass_and_so_does_an_empty_table(spark):
-    lowest, highest = (dict(zip(SOUND_MEANS, ends)) for ends in ([-50, -50, 0, 0], [50, 50, 1, 999]))
+    lowest = dict(zip(SOUND_MEANS, [-50, -50, 0, 0]))
+    highest = dict(zip(SOUND_MEANS, [50, 50, 1, 999]))
     for table, size in ((means(spark, lowest, highest), 2), (means(spark), 0)):
         report = gate_report({DAILY: table, MONTHLY: table})
         expected = [(number, size, True) for number in range(1, 9)]

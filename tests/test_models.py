@@ -1,4 +1,4 @@
-"""Models are accurate on held-out rows, never learn from them, and find faults that were planted."""
+"""Models are accurate on held-out rows, never learn from them, and find planted faults."""
 
 import math
 import random
@@ -55,7 +55,8 @@ def test_precipitation_type_beats_the_commonest_label(spark, request, data):
 def test_held_out_labels_never_affect_a_prediction(spark, small_dir, tmp_path, query, label, wrong):
     rows = brute_force.files_of(small_dir, "observations")
     relabelled = [
-        {**row, label: wrong} if (row["formatted_date"] or "") > "2024-01-02" else row for row in rows
+        {**row, label: wrong} if (row["formatted_date"] or "") > "2024-01-02" else row
+        for row in rows
     ]
     before, after = (
         {row[0]: row[-1] for row in query(spark, folder).collect()}
@@ -93,7 +94,8 @@ def test_a_forecast_is_finite_and_blind_to_its_own_day(spark, small_dir):
     day = honest.agg(F.percentile_approx("utc_day", 0.5)).first()[0]
     is_later = F.col("observed_at").cast("date") >= F.lit(day)
     temperature = F.when(is_later, INF).otherwise(F.col("temperature_c"))
-    altered = next_day_forecasts(readings.withColumn("temperature_c", temperature), date(2024, 1, 1))
+    spoiled = readings.withColumn("temperature_c", temperature)
+    altered = next_day_forecasts(spoiled, date(2024, 1, 1))
     up_to_day = F.col("utc_day") <= F.lit(day)
     assert_same_rows(*(rows.where(up_to_day).drop("actual_c") for rows in (altered, honest)))
     assert np.isfinite(altered.toPandas()["predicted_c"]).all()
@@ -101,14 +103,14 @@ def test_a_forecast_is_finite_and_blind_to_its_own_day(spark, small_dir):
 
 def test_seasonal_fits_equal_least_squares(spark, medium_dir):
     expected = []
-    for station_id, days in database(medium_dir).sql(statement("station_days")).df().groupby(
-        "station_id"
-    ):
+    all_days = database(medium_dir).sql(statement("station_days")).df()
+    for station_id, days in all_days.groupby("station_id"):
         offsets = (days["utc_day"] - START).dt.days
         if len(days) >= 60 and days["utc_day"].dt.quarter.nunique() == 4 and np.ptp(offsets) >= 365:
             years = offsets / 365.25
             terms = np.c_[years**0, years, np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)]
-            (level, trend, *cycle), (squares,), *_ = np.linalg.lstsq(terms, days["avg_temperature_c"])
+            means = days["avg_temperature_c"]
+            (level, trend, *cycle), (squares,), *_ = np.linalg.lstsq(terms, means)
             error = math.sqrt(squares / len(days))
             expected.append((station_id, len(days), level, trend, math.hypot(*cycle), error))
     assert expected
@@ -160,7 +162,8 @@ def test_shifts_are_charged_to_the_station_that_moved(spark):
         for number in range(6)
         for day in range(280 if number == 3 else 0, 500)
     ]
-    places = [station(number, 50 + number / 10, 8.0) for number in range(5)] + [station(5, 0.0, 0.0)]
+    places = [station(number, 50 + number / 10, 8.0) for number in range(5)]
+    places.append(station(5, 0.0, 0.0))
     result = homogenise(cleaned(spark, rows), table(spark, "stations", places)).toPandas()
     result["day"] = (pd.to_datetime(result["utc_day"]) - START).dt.days
     found = result.dropna().sort_values(["station_id", "day"])

@@ -17,7 +17,7 @@ from tests.comparing import assert_same_rows
 @pytest.fixture
 def stored(spark, tmp_path):
     stored = PartitionedTable(spark, str(tmp_path / "table"), "part bigint, key bigint", "part")
-    stored.overwrite(frame(spark, part=[1, 1, 2, 3], key=[1, 2, 3, 4]))
+    stored.create(frame(spark, part=[1, 1, 2, 3], key=[1, 2, 3, 4]))
     return stored
 
 
