@@ -59,7 +59,8 @@ def _clip_histograms(histograms: pa.Array) -> pa.Array:
 
 def _clip_in_tasks(histogram: DataFrame) -> DataFrame:
     clip = F.arrow_udf(_clip_histograms, ", ".join(map(" ".join, _OUTCOME.items())))
-    packed = histogram.groupBy(*_GROUP).agg(F.collect_list(F.struct("value", "count")).alias("bins"))
+    bins = F.collect_list(F.struct("value", "count"))
+    packed = histogram.groupBy(*_GROUP).agg(bins.alias("bins"))
     return packed.select(*_GROUP, clip("bins").alias("outcome")).select(*_GROUP, "outcome.*")
 
 

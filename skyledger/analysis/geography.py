@@ -90,10 +90,12 @@ def gridded_monthly_means(
         .groupBy("position", "month")
         .agg(F.count("*").alias("stations"), F.sum("mean").alias("sum_of_means"))
     )
+    # Spark's size estimate ignores exploded rows, so it must not choose to broadcast these.
+    weights = _grid_weights(places.select("position").distinct(), radius_km).hint("merge")
     weight = F.col("weight")
     temperature = F.sum(weight * F.col("sum_of_means")) / F.sum(weight * F.col("stations"))
     return (
-        spot_months.join(_grid_weights(places.select("position").distinct(), radius_km), "position")
+        spot_months.join(weights, "position")
         .groupBy("grid_lat", "grid_lon", "month")
         .agg(F.sum("stations").alias("stations"), temperature.alias("temperature_c"))
     )

@@ -4,13 +4,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from skyledger import queries
 from skyledger.operators.gates import GateError
-from skyledger.plans.daily_job import DailyRun
+from skyledger.plans.daily_job import new_run
 from skyledger.plans.ingest import RejectError, ingest_csv
 from skyledger.session import build_session
 from skyledger.sinks.targets import CatalogTarget, FolderTarget, JdbcTarget, Target
@@ -41,8 +40,8 @@ def _target(spark: SparkSession, options: argparse.Namespace) -> Target:
 def _daily(options: argparse.Namespace) -> None:
     """Publish the daily and monthly tables from a folder of ZIP archives."""
     spark = build_session()
-    run = DailyRun(spark, f"{options.output}/runs/{options.run_id}", _target(spark, options))
-    print(f"Run {options.run_id}; reports go to {run.reports}")
+    run = new_run(spark, options.output, options.run_id, _target(spark, options))
+    print(f"Stage outputs and reports are kept in {run.folder}")
     if options.csv:
         run.from_export(options.input, options.file_columns)
     else:
@@ -92,11 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     daily = command("daily", _daily)
     daily.add_argument("input")
     daily.add_argument("output")
-    daily.add_argument(
-        "--run-id",
-        default=f"{datetime.now(UTC):%Y%m%dT%H%M%S}",
-        help="give the id of a stopped run to finish it",
-    )
+    daily.add_argument("--run-id", help="give the folder name of a stopped run to finish it")
     daily.add_argument("--csv", action="store_true", help="the input is CSV with a single header")
     daily.add_argument(
         "--file-columns",

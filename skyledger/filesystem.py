@@ -1,11 +1,11 @@
 """The few file operations that jobs need, on whichever file system Spark itself would use."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system and path object behind `path`."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -20,6 +20,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def usage(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or under `path`, and their bytes."""
+    system, location = resolve(spark, path)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at `path`, or no rows if nothing has been written there yet."""
+    paths = [path] if exists(spark, path) else []
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside `folder`; none if it does not exist."""
     system, location = resolve(spark, folder)

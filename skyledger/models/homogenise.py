@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.values import clamp, is_finite
+from skyledger.functions.values import is_finite
 from skyledger.operators.joins import join_groups
 from skyledger.operators.rollups import day_means
 from skyledger.operators.spatial import located, spots_within
@@ -35,13 +35,25 @@ class ShiftTest:
     fault_c: float = 8.0
 
 
-def _with_adjustment(series: DataFrame) -> DataFrame:
-    """Bring each day to the station's latest level by adding all the shifts that came after it."""
-    newest_first = Window.partitionBy(STATION).orderBy(F.desc("utc_day"))
-    later_shifts = F.sum("shift_c").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
-    return series.withColumn("adjustment_c", F.coalesce(later_shifts, F.lit(0.0))).withColumn(
-        "adjusted_temperature_c", F.col("avg_temperature_c") + F.col("adjustment_c")
+def _with_adjustment(series: DataFrame, test: ShiftTest) -> DataFrame:
+    """Bring each day to the station's latest level by adding all the shifts that came after it.
+
+    A day `is_open` to a new shift if no known one is near enough to lie in its sides.
+    """
+    station = Window.partitionBy(STATION)
+    up_to = station.orderBy("utc_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = station.orderBy(F.desc("utc_day")).rowsBetween(Window.unboundedPreceding, -1)
+    shift_day = F.when(F.col("shift_c").isNotNull(), F.col("utc_day"))
+    days_from_shift = F.least(
+        F.datediff("utc_day", F.max(shift_day).over(up_to)),
+        F.datediff(F.min(shift_day).over(later), "utc_day"),
     )
+    return series.withColumns(
+        {
+            "adjustment_c": F.coalesce(F.sum("shift_c").over(later), F.lit(0.0)),
+            "is_open": F.coalesce(days_from_shift > test.side_days, F.lit(True)),
+        }
+    ).withColumn("adjusted_temperature_c", F.col("avg_temperature_c") + F.col("adjustment_c"))
 
 
 def _differences(series: DataFrame, reach: DataFrame, test: ShiftTest) -> DataFrame:
@@ -55,7 +67,7 @@ def _differences(series: DataFrame, reach: DataFrame, test: ShiftTest) -> DataFr
     usual = F.median(difference).over(Window.partitionBy(STATION, "centre"))
     return (
         join_groups(days.join(pairs, STATION), spot_days, ["centre", "utc_day"])
-        .select(STATION, "centre", "utc_day", "shift_c", (difference - usual).alias("difference"))
+        .select(STATION, "centre", "utc_day", "is_open", (difference - usual).alias("difference"))
         .where(F.abs("difference") <= test.fault_c)
     )
 
@@ -69,55 +81,60 @@ def _steps(differences: DataFrame, test: ShiftTest) -> DataFrame:
     pair = Window.partitionBy(STATION, "centre").orderBy("utc_day")
     whole = pair.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = pair.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    difference = F.col("difference")
-    running = F.struct(
-        (F.count("*").over(so_far) - 1).alias("days"),
-        (F.sum(difference).over(so_far) - difference).alias("sum"),
-    )
-    total = F.struct(
-        F.count("*").over(whole).alias("days"), F.sum(difference).over(whole).alias("sum")
-    )
+    difference, third = F.col("difference"), test.side_days // 3
     summed = differences.withColumns(
-        {"running": running, "total": total, "jitter": difference - F.lag(difference).over(pair)}
+        {
+            "earlier": F.row_number().over(pair) - 1,
+            "running": F.sum(difference).over(so_far) - difference,
+            "jitter": difference - F.lag(difference).over(pair),
+        }
     )
-    nothing = F.expr("named_struct('days', 0L, 'sum', 0D)")
-    marks = [
-        F.coalesce(F.lead("running", thirds * test.side_days // 3).over(pair), beyond_the_end)
-        for thirds, beyond_the_end in zip(range(-3, 4), [nothing] * 4 + [F.col("total")] * 3)
-    ]
-    # Day-to-day jitter measures the noise without being inflated by the shifts themselves.
-    variance = F.avg(F.col("jitter") * F.col("jitter")).over(whole) / 2
-
-    def between(start: int, end: int, field: str) -> Column:
-        return F.expr(f"marks[{end + 3}].{field} - marks[{start + 3}].{field}")
-
-    def mean(start: int, end: int) -> Column:
-        return F.try_divide(between(start, end, "sum"), between(start, end, "days"))
-
-    before, after, step = between(-3, 0, "days"), between(0, 3, "days"), mean(0, 3) - mean(-3, 0)
-    near = mean(0, 1) - mean(-1, 0)
-    far = F.coalesce(mean(2, 3), mean(0, 3)) - F.coalesce(mean(-3, -2), mean(-3, 0))
-    noise = test.min_standard_errors * F.sqrt(F.col("variance") * (1 / before + 1 / after))
-    is_real = (F.abs(step) > noise) & (F.least(near * step, far * step) >= step * step / 2)
-    return (
-        summed.withColumns({"marks": F.array(*marks), "variance": variance})
-        .where((F.least(before, after) >= test.min_side_days) & F.col("shift_c").isNull())
-        .select(STATION, "utc_day", F.when(is_real, step).otherwise(0.0).alias("step"))
+    sums_before = [F.lag("running", n * third, 0.0).over(pair) for n in (3, 2, 1)]
+    total = F.sum(difference).over(whole)
+    sums_after = [F.coalesce(F.lead("running", n * third).over(pair), total) for n in (1, 2, 3)]
+    marked = summed.withColumns(
+        {
+            "sums": F.array(*sums_before, "running", *sums_after),
+            "days": F.count("*").over(whole),
+            # Day-to-day jitter measures the noise without being inflated by the shifts themselves.
+            "variance": F.avg(F.pow("jitter", 2)).over(whole) / 2,
+        }
     )
 
+    def days(start: int, end: int) -> str:
+        return f"(least(earlier + {end * third}, days) - greatest(earlier + {start * third}, 0))"
+
+    def mean(start: int, end: int) -> str:
+        return f"try_divide(sums[{end + 3}] - sums[{start + 3}], greatest({days(start, end)}, 0))"
+
+    measured = marked.where(
+        f"is_open AND least({days(-3, 0)}, {days(0, 3)}) >= {test.min_side_days}"
+    ).selectExpr(
+        STATION,
+        "utc_day",
+        f"{mean(0, 3)} - {mean(-3, 0)} AS step",
+        f"{mean(0, 1)} - {mean(-1, 0)} AS near",
+        f"coalesce({mean(2, 3)}, {mean(0, 3)}) - coalesce({mean(-3, -2)}, {mean(-3, 0)}) AS far",
+        f"sqrt(variance / {days(-3, 0)} + variance / {days(0, 3)}) AS standard_error",
+    )
+    is_clear = F.abs("step") > test.min_standard_errors * F.col("standard_error")
+    lasts = F.expr("least(near * step, far * step) >= step * step / 2")
+    return measured.withColumn("step", F.when(is_clear & lasts, F.col("step")).otherwise(0.0))
+
 
 def _largest_shifts(steps: DataFrame, test: ShiftTest) -> DataFrame:
     """For each station, the largest step that more than half of its neighbours show."""
-    lower, upper = (
-        F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY step {direction})")
-        for direction in ("ASC", "DESC")
-    )
+
+    def if_confirmed(sign: int) -> Column:
+        agreeing = F.when(F.col("step") * sign >= test.min_shift_c, F.col("step"))
+        votes = F.count(agreeing)
+        return F.when((votes >= test.min_neighbours) & (2 * votes > F.count("*")), F.avg(agreeing))
+
     standing = F.struct(F.round(F.abs("new_shift_c"), 9).alias("size"), "utc_day", "new_shift_c")
     return (
         steps.groupBy(STATION, "utc_day")
-        .agg(F.count("*").alias("neighbours"), clamp(F.lit(0.0), lower, upper).alias("new_shift_c"))
-        .where(F.col("neighbours") >= test.min_neighbours)
-        .where(F.abs("new_shift_c") >= test.min_shift_c)
+        .agg(F.coalesce(if_confirmed(1), if_confirmed(-1)).alias("new_shift_c"))
+        .where(F.col("new_shift_c").isNotNull())
         .groupBy(STATION)
         .agg(F.max(standing).alias("largest"))
         .select(STATION, "largest.utc_day", "largest.new_shift_c")
@@ -129,24 +146,24 @@ def homogenise(
 ) -> DataFrame:
     """Every station's daily mean temperatures, as measured and adjusted to its latest level.
 
-    `shift_c` is set on the first day of each new level. A day takes at most one shift, so the
-    passes come to an end. Stations with too few neighbours are returned as they are.
+    `shift_c` is set on the first day of each new level. A station's shifts lie more than
+    `side_days` apart, so the passes come to an end. With too few neighbours it has none.
     """
     reach = materialise(spots_within(located(stations), test.radius_km))
     own_spots = reach.where("spot = centre").drop("centre")
     days = day_means(readings).select(
         STATION, "utc_day", "avg_temperature_c", F.lit(None).cast("double").alias("shift_c")
     )
-    series = materialise(_with_adjustment(days.join(own_spots, STATION, "left")))
+    series = materialise(_with_adjustment(days.join(own_spots, STATION, "left"), test))
     unsettled = reach
     while True:
         steps = _steps(_differences(series, unsettled, test), test)
         shifts = materialise(_largest_shifts(steps, test))
         if shifts.isEmpty():
-            return series.drop("spot")
+            return series.drop("spot", "is_open")
         marked = series.join(shifts, [STATION, "utc_day"], "left").withColumn(
             "shift_c", F.coalesce("shift_c", "new_shift_c")
         )
-        series = materialise(_with_adjustment(marked.drop("new_shift_c")))
+        series = materialise(_with_adjustment(marked.drop("new_shift_c"), test))
         moved = own_spots.join(shifts, STATION, "left_semi").selectExpr("spot AS centre")
         unsettled = reach.join(reach.join(moved, "centre", "left_semi"), STATION, "left_semi")

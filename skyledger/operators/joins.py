@@ -16,6 +16,6 @@ def join_groups(
     aggregate on the very same keys does not. Joining on the keys packed into a struct restores
     that shape.
     """
-    values = [name for name in groups.columns if name not in keys]
-    packed = groups.select(F.struct(*keys).alias("_group"), *values)
-    return rows.join(packed, F.struct(*keys) == F.col("_group"), how).drop("_group")
+    key = f"struct({', '.join(keys)})"
+    packed = groups.withColumn("_group", F.expr(key)).drop(*keys)
+    return rows.join(packed, F.expr(f"{key} = _group"), how).drop("_group")

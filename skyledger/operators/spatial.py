@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.geo import cartesian_km, distance_km
 from skyledger.operators.joins import join_groups
 from skyledger.schema import STATION
+from skyledger.tasks import spread
+from skyledger.workspace import materialise
 
 _AXES = ("x", "y", "z")
 # Cells are 2**level km wide: from about a metre up to one cell that holds the whole Earth.
@@ -34,6 +36,7 @@ def with_cells_in_reach(
     rows: DataFrame, reach_km: Column | float, side_km: Column | float
 ) -> DataFrame:
     """Repeat each row for every `cell` that may hold a point within reach of its `position`."""
+    rows = spread(rows, "position")
     for name, axis in zip(_AXES, cartesian_km(F.col("position"))):
         ends = (F.floor((axis - reach_km) / side_km), F.floor((axis + reach_km) / side_km))
         rows = rows.withColumn(name, F.explode(F.sequence(*ends)))
@@ -72,8 +75,8 @@ def nearest_neighbours(places: DataFrame, count: int) -> DataFrame:
     # A station is not its own neighbour, so each spot needs one candidate to spare.
     wanted = count + 1
     side = F.pow(2.0, "level")
-    gridded = (
-        _best(places, "position", [STATION], wanted)
+    gridded = materialise(
+        spread(_best(places, "position", [STATION], wanted), STATION)
         .withColumn("level", F.explode(F.sequence(F.lit(_FINEST_LEVEL), F.lit(_EARTH_LEVEL))))
         .select(STATION, "position", "level", grid_cell(side))
     )

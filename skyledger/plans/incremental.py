@@ -66,7 +66,7 @@ class IncrementalSummary(ABC):
         """The summary's rows for whole groups of readings."""
 
     def store(self, fresh: DataFrame, touched: Scope, delivery_no: int) -> None:
-        self.table.replace(fresh, touched)
+        self.table.refresh(fresh, touched)
 
     def merge(self, usable_rows: DataFrame, delivery_no: int) -> None:
         """Take in a delivery, with its late and resent rows. Merging it again has no effect."""

@@ -8,19 +8,14 @@ from pyspark.sql import functions as F
 from skyledger.operators.cleaning import clean_readings
 from skyledger.operators.gates import station_verdicts
 from skyledger.operators.joins import join_groups
-from skyledger.operators.weather_tables import (
-    day_digest,
-    numbered_tables,
-    store_digest,
-    unnumbered_tables,
-)
+from skyledger.operators.weather_tables import day_digest, numbered_tables, store_digest
 from skyledger.schema import BY_STATION, STATION, TABLE_SCHEMAS
 from skyledger.sinks.partitioned import STATION_BUCKETS, PartitionedTable, Scope, station_bucket
 from skyledger.workspace import concurrently, materialise, scratch_scope
 
 
 class StationPublisher:
-    """Per-station weather tables under `folder`, and a quarantine of the rows that were refused.
+    """Per-station weather tables under `folder`, with each station's status and refused rows.
 
     Tables are partitioned into `buckets` groups of stations, which is fixed for their lifetime.
     """
@@ -30,47 +25,56 @@ class StationPublisher:
         self.folder = folder
         self.buckets = buckets
         self.published = {
-            name: PartitionedTable(
-                spark,
-                f"{folder}/{name}",
-                f"station_id bigint, {schema}, run_no int, station_bucket int",
-                "station_bucket",
-            )
+            name: self._table(name, f"{schema}, run_no int")
             for name, schema in TABLE_SCHEMAS.items()
         }
+        self.statuses = self._table("statuses", "status string, message string")
 
     def publish_observations(self, observations: DataFrame, run_no: int) -> None:
         with scratch_scope(self.spark):
             self.publish(day_digest(clean_readings(observations), BY_STATION), run_no)
 
-    def publish(self, digest: DataFrame, run_no: int) -> DataFrame:
-        """Judge each station of a `day_digest`, act on it, and return the verdicts.
+    def publish(self, digest: DataFrame, run_no: int) -> None:
+        """Build the tables of each station in a `day_digest`, judge them, and act on the verdict.
 
         A station that passes has its rows replaced in both tables. One that fails keeps what it
         had, and its new rows are quarantined under this run with the first failed gate's message.
         """
-        digest = store_digest(digest, BY_STATION)
-        verdicts = materialise(station_verdicts(unnumbered_tables(digest, BY_STATION)))
-        tables = numbered_tables(digest, BY_STATION)
+        tables = numbered_tables(store_digest(digest, BY_STATION), BY_STATION)
+        staged = concurrently(self.spark, *(partial(materialise, rows) for rows in tables.values()))
+        candidates = dict(zip(tables, staged))
+
         bucket = station_bucket(self.buckets)
-        passed = Scope.of_stations(verdicts.where("passed"), self.buckets)
-        failed = verdicts.where(~F.col("passed")).select(STATION, "message")
+        status = F.when(F.col("passed"), "published").otherwise("held").alias("status")
+        verdicts = materialise(station_verdicts(candidates).select("*", status, bucket))
+        passed = Scope.of_stored(verdicts.where("passed"), BY_STATION, "station_bucket")
+        held = verdicts.where("NOT passed").select(STATION, "message")
 
         def replace(name: str) -> None:
-            rows = tables[name].select("*", F.lit(run_no).alias("run_no"), bucket)
+            rows = candidates[name].select("*", F.lit(run_no).alias("run_no"), bucket)
             self.published[name].replace(passed.within(rows), passed)
 
         def quarantine(name: str) -> None:
-            refused = join_groups(tables[name], failed, BY_STATION)
+            refused = join_groups(candidates[name], held, BY_STATION)
             refused.write.parquet(f"{self._quarantine(name)}/run_no={run_no}", mode="overwrite")
 
-        steps = (partial(step, name) for step in (replace, quarantine) for name in tables)
-        concurrently(self.spark, *steps)
-        return verdicts
+        def record_statuses() -> None:
+            self.statuses.refresh(verdicts, Scope.of_stored(verdicts, BY_STATION, "station_bucket"))
 
-    def _quarantine(self, name: str) -> str:
-        return f"{self.folder}/quarantine/{name}"
+        steps = (partial(step, name) for step in (replace, quarantine) for name in candidates)
+        concurrently(self.spark, record_statuses, *steps)
 
     def quarantined(self, name: str) -> DataFrame:
         """The refused rows of a table, from all runs."""
         return self.spark.read.parquet(self._quarantine(name))
+
+    def held_stations(self) -> DataFrame:
+        """The stations that failed a gate when they were last judged, with its message."""
+        return self.statuses.read().where("status = 'held'").select(STATION, "message")
+
+    def _table(self, name: str, fields: str) -> PartitionedTable:
+        schema = f"station_id bigint, {fields}, station_bucket int"
+        return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, "station_bucket")
+
+    def _quarantine(self, name: str) -> str:
+        return f"{self.folder}/quarantine/{name}"

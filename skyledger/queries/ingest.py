@@ -9,7 +9,7 @@ from skyledger.schema import SOURCE_COLUMNS, STATION
 from skyledger.sources import tables
 from skyledger.sources.archives import parse_archives
 from skyledger.sources.csv_logs import REJECT_COLUMNS, is_accepted, is_rejected, parse_logs
-from skyledger.workspace import new_folder
+from skyledger.workspace import new_folder, scratch_scope
 
 _RECORD = ("record_no", STATION, *SOURCE_COLUMNS)
 
@@ -28,15 +28,17 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the extract stage on the download folder, and return the records that it kept."""
-    folder = download_folder(spark, data_dir)
-    extracted = ingest.extract_archives(spark, folder, new_folder(spark, "extracted"))
+    output = new_folder(spark, "extracted")
+    with scratch_scope(spark):
+        extracted = ingest.extract_archives(spark, download_folder(spark, data_dir), output)
     return extracted.records().select("archive_id", *_RECORD)
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the folder of uploaded CSV logs, and return the typed table."""
-    folder = upload_folder(spark, data_dir)
-    ingested = ingest.ingest_csv(spark, folder, new_folder(spark, "ingested"))
+    output = new_folder(spark, "ingested")
+    with scratch_scope(spark):
+        ingested = ingest.ingest_csv(spark, upload_folder(spark, data_dir), output)
     return ingested.records().select("file_id", *_RECORD)
 
 

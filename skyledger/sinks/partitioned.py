@@ -3,6 +3,7 @@
 import random
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,14 @@ from skyledger.workspace import materialise
 # Keys are a few numbers and dates wide, so this many make a broadcast of some tens of megabytes.
 BROADCAST_KEYS = 500_000
 STATION_BUCKETS = 8
+# A partition may have this many more files than its size calls for.
+SPARE_FILES = 100
+_WORTHWHILE_FILE_BYTES = 4 << 20
 
 
-def station_bucket(buckets: int) -> Column:
+def station_bucket(buckets: int = STATION_BUCKETS) -> Column:
     """A partition column for tables that change station by station."""
-    return F.pmod(F.hash(STATION), F.lit(buckets)).alias("station_bucket")
+    return F.expr(f"pmod(hash({STATION}), {buckets}) AS station_bucket")
 
 
 def _partition_sizes(rows: DataFrame, partition: str) -> dict[str, int]:
@@ -30,7 +34,7 @@ def _partition_sizes(rows: DataFrame, partition: str) -> dict[str, int]:
 
 @dataclass(frozen=True)
 class Scope:
-    """The keys that a change concerns, and the partitions in which they lie."""
+    """The keys that a change concerns, how many they are, and the partitions they lie in."""
 
     keys: DataFrame
     partitions: list[str]
@@ -38,17 +42,21 @@ class Scope:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], partition: str) -> "Scope":
-        distinct = materialise(rows.select(*dict.fromkeys([*keys, partition])).distinct())
-        sizes = _partition_sizes(distinct, partition)
-        return cls(distinct, list(sizes), sum(sizes.values()))
+        """The keys that occur in `rows`, which are computed once."""
+        columns = dict.fromkeys([*keys, partition])
+        return cls.of_stored(materialise(rows.select(*columns).distinct()), keys, partition)
 
     @classmethod
-    def of_stations(cls, rows: DataFrame, buckets: int) -> "Scope":
-        return cls.of(rows.select(STATION, station_bucket(buckets)), [STATION], "station_bucket")
+    def of_stored(cls, rows: DataFrame, keys: Sequence[str], partition: str) -> "Scope":
+        """The keys of `rows` that are cheap to read again and have one row per key."""
+        sizes = _partition_sizes(rows, partition)
+        own_keys = rows.select(*dict.fromkeys([*keys, partition]))
+        return cls(own_keys, list(sizes), sum(sizes.values()))
 
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        keys = F.broadcast(self.keys) if self.size <= BROADCAST_KEYS else self.keys
-        return join_groups(rows, keys, self.keys.columns, how)
+    def stations(self, buckets: int = STATION_BUCKETS) -> "Scope":
+        """The whole of each station that has a key in this scope."""
+        stations = self.keys.select(STATION, station_bucket(buckets)).distinct()
+        return Scope.of_stored(stations, [STATION], "station_bucket")
 
     def within(self, rows: DataFrame) -> DataFrame:
         return self._join(rows, "left_semi")
@@ -56,38 +64,30 @@ class Scope:
     def outside(self, rows: DataFrame) -> DataFrame:
         return self._join(rows, "left_anti")
 
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        keys = F.broadcast(self.keys) if self.size <= BROADCAST_KEYS else self.keys
+        return join_groups(rows, keys, self.keys.columns, how)
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A Parquet table at `path`, partitioned by the column `partition` of `schema`."""
+    """A Parquet table at `path`, partitioned by the column `partition` of `schema`.
+
+    Every change can be repeated, also after being cut short, and then has its effect once.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     partition: str = "month"
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _folders(self, partitions: Collection | None) -> list[str]:
-        names = set(filesystem.child_names(self.spark, self.path))
-        if partitions is not None:
-            names &= {f"{self.partition}={value}" for value in partitions}
-        return [f"{self.path}/{name}" for name in names if name.startswith(f"{self.partition}=")]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        return (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives each partition few files, yet splits a large one over many tasks."""
-        own_columns = rows.select(self.columns)
-        return own_columns.hint("rebalance", self.partition).write.partitionBy(self.partition)
-
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The table, or the given partitions without even listing the others. Empty at first."""
-        return self._scan(self._folders(partitions)).select(self.columns)
+        return self._scan(self._folders(partitions))
 
     def read_within(self, scope: Scope) -> DataFrame:
         return scope.within(self.read(scope.partitions))
@@ -97,41 +97,65 @@ class PartitionedTable:
         self._writer(rows).parquet(self.path)
 
     def append_new(self, rows: DataFrame, identity: Sequence[str], scope: Scope) -> None:
-        """Add those of `rows`, all within `scope`, whose `identity` is not stored yet.
-
-        Doing so again, even after being cut short, leaves every row stored exactly once.
-        """
-        stored = self.read_within(scope).select(*identity)
-        writer = self._writer(join_groups(rows, stored, identity, "left_anti"))
+        """Add those of `rows`, all within `scope`, whose `identity` is not stored yet."""
+        self.finish_replacement()
+        if folders := self._folders(scope.partitions):
+            self._merge_small_files(folders)
+            stored = scope.within(self._scan(folders)).select(*identity)
+            rows = join_groups(rows, stored, identity, "left_anti")
+        writer = self._writer(rows)
         # Under a shared attempt number, the commit would adopt files left by a killed job.
         writer.option("mapreduce.job.application.attempt.id", random.getrandbits(30))
         writer.parquet(self.path, mode="append")
 
-    def replace(self, rows: DataFrame, scope: Scope) -> None:
-        """Put `rows` in the place of all stored rows within `scope`.
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Insert `rows`, which have distinct keys, in the place of any stored under those keys."""
+        rows = materialise(rows.selectExpr(*self.columns))
+        self.refresh(rows, Scope.of_stored(rows, keys, self.partition))
+
+    def refresh(self, rows: DataFrame, scope: Scope) -> None:
+        """Put `rows`, which cover every key of `scope`, in the place of those stored within it.
 
-        Only the partitions of `scope` are rewritten. Their new content is first saved beside the
-        table, so a job that dies while swapping them loses nothing: the next change finishes it.
+        Only the partitions of `scope` are rewritten.
         """
         self.finish_replacement()
-        folders = self._folders(scope.partitions)
-        if not folders:
+        if folders := self._folders(scope.partitions):
+            self._swap_in(scope.outside(self._scan(folders)).union(rows.selectExpr(*self.columns)))
+        elif scope.size:
             self._overwrite_partitions(rows)
-            return
-        kept = scope.outside(self._scan(folders))
-        kept.unionByName(rows.select(kept.columns)).write.parquet(self._pending, mode="overwrite")
+
+    def replace(self, rows: DataFrame, scope: Scope) -> None:
+        """Like `refresh`, but a key of `scope` that has none of `rows` is deleted."""
+        self.finish_replacement()
+        had_rows = bool(self._folders(scope.partitions))
+        self.refresh(rows, scope)
+        if had_rows:
+            # Spark only overwrites the partitions that receive a row.
+            filled = _partition_sizes(self._pending_rows(), self.partition)
+            for folder in self._folders(scope.partitions - filled.keys()):
+                self._scan([]).drop(self.partition).write.parquet(folder, mode="overwrite")
+
+    def finish_replacement(self) -> None:
+        """Complete a change that was cut short. A writer calls this before it reads."""
+        if filesystem.exists(self.spark, f"{self._pending}/_OPEN"):
+            self._overwrite_partitions(self._pending_rows())
+            filesystem.rename(self.spark, f"{self._pending}/_OPEN", f"{self._pending}/_APPLIED")
+
+    def _swap_in(self, partition_rows: DataFrame) -> None:
+        """Overwrite whole partitions from a copy, so that dying half way through loses nothing."""
+        partition_rows.write.parquet(self._pending, mode="overwrite")
         filesystem.touch(self.spark, f"{self._pending}/_OPEN")
         self.finish_replacement()
 
-        # Spark only overwrites partitions that receive a row.
-        filled = _partition_sizes(self._pending_rows(), self.partition)
-        for folder in self._folders(scope.partitions - filled.keys()):
-            self._scan([]).drop(self.partition).write.parquet(folder, mode="overwrite")
+    def _merge_small_files(self, folders: Sequence[str]) -> None:
+        """Rewrite the partitions that many small appends have left in fragments."""
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert `rows`, in the place of any stored rows with the same keys."""
-        rows = materialise(rows.select(self.columns))
-        self.replace(rows, Scope.of(rows, keys, self.partition))
+        def is_fragmented(folder: str) -> bool:
+            files, size = filesystem.usage(self.spark, folder)
+            return files > SPARE_FILES + size // _WORTHWHILE_FILE_BYTES
+
+        if fragmented := list(filter(is_fragmented, folders)):
+            self._swap_in(self._scan(fragmented))
 
     @property
     def _pending(self) -> str:
@@ -140,12 +164,23 @@ class PartitionedTable:
     def _pending_rows(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._pending)
 
+    def _folders(self, partitions: Collection | None) -> list[str]:
+        names = set(filesystem.child_names(self.spark, self.path))
+        if partitions is not None:
+            names &= {f"{self.partition}={value}" for value in partitions}
+        return [f"{self.path}/{name}" for name in names if name.startswith(f"{self.partition}=")]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        if folders:
+            reader.option("basePath", self.path)
+        return reader.parquet(*folders).selectExpr(*self.columns)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Rebalancing gives each partition few files, yet splits a large one over many tasks."""
+        own_columns = rows.selectExpr(*self.columns)
+        return own_columns.hint("rebalance", self.partition).write.partitionBy(self.partition)
+
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite")
-
-    def finish_replacement(self) -> None:
-        """Complete a `replace` that was cut short. A writer calls this before it reads."""
-        if filesystem.exists(self.spark, f"{self._pending}/_OPEN"):
-            self._overwrite_partitions(self._pending_rows())
-            filesystem.rename(self.spark, f"{self._pending}/_OPEN", f"{self._pending}/_APPLIED")

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger import filesystem
+from skyledger.filesystem import read_if_written
 from skyledger.operators.weather_tables import Tables
 from skyledger.schema import TABLE_SCHEMAS
 from skyledger.sinks.staging import as_computed, as_written, written_schema
@@ -44,9 +44,7 @@ class FolderTarget(Target):
         as_written(table).write.parquet(f"{self.folder}/{name}", mode="overwrite")
 
     def read(self, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}"
-        paths = [path] if filesystem.exists(self.spark, path) else []
-        return self.spark.read.schema(written_schema(name)).parquet(*paths)
+        return read_if_written(self.spark, f"{self.folder}/{name}", written_schema(name))
 
 
 @dataclass(frozen=True)

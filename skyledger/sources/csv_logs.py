@@ -1,17 +1,23 @@
 """Station logs in CSV, each with a header of its own, parsed into typed records."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import csv_text
 from skyledger.functions.values import all_of, evaluate_once
 from skyledger.schema import CSV_HEADERS, MEASURES, REQUIRED_HEADERS, SOURCE_COLUMNS
+from skyledger.tasks import spread
 
 # `other_columns` maps a file's unknown headers to their text. `is_complete` tells whether the
 # record has a value in every column that its file has, known or not.
 RECORD_COLUMNS = (*SOURCE_COLUMNS, "other_columns", "is_complete")
 REJECT_COLUMNS = ("reason", "header_name", "bad_value")
 
+PIECE_SIZE = 1 << 20
+_USUAL_RECORD_SIZE = 100
+
 
 def _defect(reason: str, header_name: str | None = None, bad_value: str = "NULL") -> str:
     return f"array('{reason}', {repr(header_name) if header_name else 'NULL'}, {bad_value})"
@@ -46,13 +52,12 @@ def _with_layout(texts: DataFrame) -> DataFrame:
 
 def _with_fields(files: DataFrame) -> DataFrame:
     """A row with `record_no` 0 for each file, then one per record if its header is sound."""
-    before = "records_before" if "records_before" in files.columns else "0L"
     return (
         files.selectExpr(
             "*", "posexplode(if(file_defect IS NULL, records, array(''))) AS (position, record)"
         )
-        .where(f"position > 0 OR {before} = 0")
-        .withColumn("record_no", F.expr(f"{before} + position"))
+        .where("position > 0 OR records_before = 0")
+        .withColumn("record_no", F.expr("records_before + position"))
         .withColumn("fields", F.expr(csv_text.split_fields("record")))
     )
 
@@ -62,13 +67,8 @@ def _texts_at(positions: str) -> str:
     return f"transform({positions}, place -> {csv_text.token_to_null('get(fields, place)')})"
 
 
-def parse_logs(texts: DataFrame) -> DataFrame:
-    """Parse the `csv_text` of each row; its other columns are repeated on all of its records.
-
-    Each file gives one row with `record_no` 0, and one for each record, counted from 1. `reason`
-    says why a file or record cannot be used, and is null otherwise. A long file may come in
-    pieces that each repeat the header and give `records_before`.
-    """
+def parse_pieces(texts: DataFrame) -> DataFrame:
+    """`parse_logs` for pieces of files, which each repeat the header and give `records_before`."""
     file_columns = [name for name in texts.columns if name not in ("csv_text", "records_before")]
     text = {name: f"texts[{index}]" for index, name in enumerate(CSV_HEADERS)}
     not_numbers = " ".join(
@@ -97,6 +97,30 @@ def parse_logs(texts: DataFrame) -> DataFrame:
     )
 
 
+def _cut(files: DataFrame, piece_records: int) -> DataFrame:
+    piece = f"array(get(records, 0)) || slice(records, int(records_before) + 2, {piece_records})"
+    starts = f"sequence(0L, greatest(size(records) - 2, 0), {piece_records})"
+    return (
+        files.withColumn("records", F.expr(csv_text.split_records("csv_text")))
+        .withColumn("records_before", F.explode(F.expr(starts)))
+        .withColumn("csv_text", F.array_join(F.expr(piece), "\n"))
+        .drop("records")
+    )
+
+
+def parse_logs(files: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
+    """Parse the `csv_text` of each file; its other columns are repeated on all of its records.
+
+    Each file gives one row with `record_no` 0, and one for each record, counted from 1. `reason`
+    says why a file or record cannot be used, and is null otherwise. Only files with a `file_size`
+    above `piece_size` are shuffled, in pieces, so that no task has to parse one of them alone.
+    """
+    is_large = F.col("file_size") > piece_size
+    whole = files.where(~is_large).withColumn("records_before", F.expr("0L"))
+    pieces = _cut(files.where(is_large), math.ceil(piece_size / _USUAL_RECORD_SIZE))
+    return parse_pieces(whole.unionByName(spread(pieces)))
+
+
 def is_accepted() -> Column:
     """Whether a row of `parse_logs` is a sound record."""
     return (F.col("record_no") > 0) & F.col("reason").isNull()

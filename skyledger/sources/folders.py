@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger import filesystem
 from skyledger.schema import STATION
-from skyledger.tasks import ship_with_tasks
+from skyledger.tasks import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
@@ -35,6 +35,7 @@ def _describe(files: DataFrame, id_column: str) -> DataFrame:
         F.regexp_extract(name, _LABEL, 1).try_cast("bigint").alias(id_column),
         F.regexp_extract(name, _LABEL, 2).try_cast("bigint").alias(STATION),
         F.regexp_replace(name, _LABEL, "").alias("file_name"),
+        F.col("length").alias("file_size"),
         F.col("content").alias("file_bytes"),
     )
 
@@ -45,7 +46,7 @@ def _empty_files(files: DataFrame) -> DataFrame:
     listed, scanned = files.sparkSession.createDataFrame(uris), files.select("_metadata.file_path")
     name = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS path"
     empty = listed.selectExpr(name).join(scanned.selectExpr(name), "path", "left_anti")
-    return empty.hint("rebalance").withColumn("content", F.lit(b""))
+    return empty.hint("rebalance").withColumns({"length": F.lit(0), "content": F.lit(b"")})
 
 
 def holds_file(spark: SparkSession, folder: str, suffix: str) -> bool:
@@ -55,11 +56,10 @@ def holds_file(spark: SparkSession, folder: str, suffix: str) -> bool:
 
 
 def read_folder(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
-    """Every file in `folder`: `id_column`, `station_id`, `file_name` and `file_bytes`."""
+    """Each file's `id_column`, `station_id`, `file_name`, `file_size` and `file_bytes`."""
     files = spark.read.format("binaryFile").load(folder)
     # Spark puts only a few dozen files into a task, however small they are.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    contents = files.select("path", "content").coalesce(tasks)
+    contents = files.select("path", "length", "content").coalesce(shuffle_partitions(spark))
     return _describe(contents.union(_empty_files(files)), id_column)
 
 

@@ -1,9 +1,12 @@
 """The five input tables, each read from `<data_dir>/<name>.parquet` with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger import filesystem
 from skyledger.schema import VALUE_FIELDS
 
+_ROW_GROUP_BYTES = 128 << 20
 _SOURCE_FIELDS = f"formatted_date string, {VALUE_FIELDS}"
 _LANDED_FIELDS = "station_id bigint, landed_at timestamp_ntz, file_name string"
 
@@ -28,10 +31,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def _spread(files: DataFrame, id_column: str) -> DataFrame:
-    """Deal whole files out to all tasks: a row group of them is far more work than its size."""
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return files.repartition(tasks, id_column)
+def _read_files(spark: SparkSession, data_dir: str, name: str, content: str) -> DataFrame:
+    """A table of whole files, with their `file_size`.
+
+    Parsing a row group of files is far more work than reading it, so a table that is too small to
+    give every core a row group is dealt out by id first.
+    """
+    files = read_table(spark, data_dir, name).withColumn("file_size", F.octet_length(content))
+    cores = spark.sparkContext.defaultParallelism
+    _, size = filesystem.usage(spark, f"{data_dir}/{name}.parquet")
+    return files.repartition(cores, files.columns[0]) if size < cores * _ROW_GROUP_BYTES else files
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +60,9 @@ def corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downloaded files, one per row, most of them ZIP archives of a station's log."""
-    return _spread(read_table(spark, data_dir, "landed_archives"), "archive_id")
+    return _read_files(spark, data_dir, "landed_archives", "file_bytes")
 
 
 def csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded CSV logs, one per row."""
-    return _spread(read_table(spark, data_dir, "csv_files"), "file_id")
+    return _read_files(spark, data_dir, "csv_files", "csv_text")

@@ -10,7 +10,7 @@ from skyledger.operators.cleaning import usable_rows
 from skyledger.operators.outliers import COLD_LIMIT_C, HEAT_LIMIT_C, unusual_humidity, unusual_wind
 from skyledger.plans.incremental import STATION_DAY, IncrementalSummary
 from skyledger.schema import STATION
-from skyledger.sinks.partitioned import STATION_BUCKETS, PartitionedTable, Scope, station_bucket
+from skyledger.sinks.partitioned import PartitionedTable, Scope, station_bucket
 from skyledger.streaming.job import StreamJob
 
 EPISODE_GAP_HOURS = 12
@@ -101,12 +101,11 @@ class GaleEpisodes(IncrementalSummary):
 
     def store(self, fresh: DataFrame, touched: Scope, delivery_no: int) -> None:
         super().store(fresh, touched, delivery_no)
-        bucket = station_bucket(STATION_BUCKETS)
-        stations = Scope.of_stations(touched.keys, STATION_BUCKETS)
+        stations = touched.stations()
         in_order = Window.partitionBy(STATION).orderBy("first_at")
         follows_gap = F.col("first_at") > F.lag("last_at").over(in_order) + hours(EPISODE_GAP_HOURS)
         episodes = (
-            stations.within(self.table.read().select("*", bucket))
+            stations.within(self.table.read().select("*", station_bucket()))
             .withColumn("follows_gap", follows_gap)
             .withColumn("episode", F.count_if("follows_gap").over(in_order))
             .groupBy(STATION, "station_bucket", "episode")

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import month_start, utc_day
 from skyledger.operators.cleaning import clean_readings, drop_repeats, usable_rows
+from skyledger.operators.joins import join_groups
 from skyledger.operators.rollups import TOTAL_FIELDS
 from skyledger.operators.weather_tables import day_digest
 from skyledger.plans.incremental import STATION_DAY
 from skyledger.plans.station_publish import StationPublisher
 from skyledger.schema import BY_STATION, DAILY, MONTHLY, STATION, VALUE_FIELDS
-from skyledger.sinks.partitioned import PartitionedTable, Scope, station_bucket
+from skyledger.sinks.partitioned import PartitionedTable, Scope
 from skyledger.streaming.job import StreamJob
 
 
@@ -35,12 +36,6 @@ class GatedPublishStream(StreamJob):
             f"{folder}/digest",
             f"station_id bigint, utc_day date, source_order bigint, {TOTAL_FIELDS}, month date",
         )
-        self.statuses = PartitionedTable(
-            spark,
-            f"{folder}/statuses",
-            "station_id bigint, status string, message string, station_bucket int",
-            "station_bucket",
-        )
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         calendar = ("*", utc_day(), month_start())
@@ -48,17 +43,10 @@ class GatedPublishStream(StreamJob):
         # A later batch may bring a copy with a smaller row id, so each batch's first copy is kept.
         self.readings.append_new(clean_readings(batch).select(*calendar), ["row_id"], days)
         digest = day_digest(drop_repeats(self.readings.read_within(days)), BY_STATION)
-        self.digest.replace(digest.select("*", month_start("utc_day")), days)
-
-        bucket = station_bucket(self.publisher.buckets)
-        stations = Scope.of_stations(days.keys, self.publisher.buckets)
-        histories = stations.within(self.digest.read().select("*", bucket))
-        verdicts = self.publisher.publish(histories, batch_no)
-        status = F.when(F.col("passed"), "published").otherwise("held").alias("status")
-        self.statuses.replace(verdicts.select(STATION, status, "message", bucket), stations)
-
-    def held_stations(self) -> DataFrame:
-        return self.statuses.read().where(F.col("status") == "held").select(STATION, "message")
+        self.digest.refresh(digest.select("*", month_start("utc_day")), days)
+        stations = days.keys.select(STATION).distinct()
+        histories = join_groups(self.digest.read(), stations, BY_STATION, "left_semi")
+        self.publisher.publish(histories, batch_no)
 
     def result(self) -> DataFrame:
         """Each station's status and, unless it is held, what the published tables hold for it."""
@@ -73,7 +61,7 @@ class GatedPublishStream(StreamJob):
             for name in ("daily_rows", "monthly_rows", "warmest_month_c")
         ]
         return (
-            self.statuses.read()
+            self.publisher.statuses.read()
             .join(daily_facts, STATION, "left")
             .join(monthly_facts, STATION, "left")
             .fillna(0, ["daily_rows"])

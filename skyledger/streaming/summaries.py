@@ -11,7 +11,7 @@ from skyledger.operators.cleaning import usable_rows
 from skyledger.operators.rollups import DAY_MEASURES, MONTH_VALUES
 from skyledger.plans.incremental import DayMeans, MonthSummaries
 from skyledger.schema import BY_STATION, STATION
-from skyledger.sinks.partitioned import STATION_BUCKETS, PartitionedTable, station_bucket
+from skyledger.sinks.partitioned import PartitionedTable, station_bucket
 from skyledger.streaming.job import StreamJob
 from skyledger.workspace import concurrently
 
@@ -87,7 +87,7 @@ class LatestConditionsStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         changed = batch.join(self.registry, STATION, "left").select(
-            "*", wind_strength("wind_speed_kmh"), station_bucket(STATION_BUCKETS)
+            "*", wind_strength("wind_speed_kmh"), station_bucket()
         )
         self.board.upsert(changed, BY_STATION)
 

@@ -1,10 +1,20 @@
-"""Support for the few helpers that run in Python on the executors."""
+"""Getting work, and the few Python helpers that do some of it, out to the tasks."""
 
 import sys
 
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send this module's functions along with each task, so executors need nothing installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all tasks. Spark would judge their work by their size, and use too few."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -67,7 +67,8 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
-    inherit = inheritable_thread_target(spark)
+    # Each thread needs a wrapper of its own, or they would share one mutable set of job properties.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in running]

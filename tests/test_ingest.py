@@ -8,12 +8,13 @@ from collections import defaultdict
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from skyledger.plans.ingest import RejectError, extract_archives, ingest_csv
 from skyledger.queries import ingest, streams
 from skyledger.queries.sql import statement
 from skyledger.schema import CORE_MEASURES, CSV_HEADERS, SOURCE_COLUMNS, VALUE_COLUMNS
-from skyledger.sources.archives import MEMBER, unpack_archives
+from skyledger.sources.archives import MEMBER, parse_archives
 from skyledger.sources.csv_logs import is_accepted, parse_logs
 from tests import brute_force
 from tests.building import HEADER, SAMPLE_LOG, frame, numbered, write_files, write_tables, zipped
@@ -27,6 +28,10 @@ def as_csv(lines) -> str:
     return text.getvalue()
 
 
+def upload(spark, text: str):
+    return frame(spark, csv_text=[text], file_size=[len(text)])
+
+
 @pytest.mark.parametrize("query", [ingest.archive_scan, ingest.extract_archives])
 def test_archives_give_the_records_of_their_logs(spark, odd_dir, query):
     expected = brute_force.archived_records(odd_dir)
@@ -53,7 +58,7 @@ def test_rejects_name_the_place_and_the_reason(spark, odd_dir):
 @given(st.lists(st.text('ab ,"\r\n\\é🌨', min_size=1), min_size=20, max_size=60))
 def test_any_note_survives_quoting(spark, notes):
     text = as_csv([CSV_HEADERS.values(), *(["t", note, note] for note in notes)])
-    records = parse_logs(frame(spark, csv_text=[text])).where(is_accepted())
+    records = parse_logs(upload(spark, text)).where(is_accepted())
     expected = [(number, note, note) for number, note in enumerate(notes, 1)]
     assert_same_rows(records.select("record_no", "note", "precip_type"), expected)
 
@@ -61,18 +66,20 @@ def test_any_note_survives_quoting(spark, notes):
 def test_a_very_long_quoted_note_is_read_whole(spark):
     note = 'line with "quotes", and commas\n' * 40_000
     text = as_csv([CSV_HEADERS.values(), ["t", note]])
-    assert parse_logs(frame(spark, csv_text=[text])).where(is_accepted()).first().note == note
+    assert parse_logs(upload(spark, text)).where(is_accepted()).first().note == note
 
 
 @pytest.mark.parametrize("piece_size", [211, 1000])
-def test_a_log_read_in_pieces_equals_the_log_read_whole(spark, piece_size):
+def test_a_large_log_is_parsed_by_many_tasks_with_the_same_result(spark, piece_size):
     notes = [f'say ""{n}""\n\r\n"x",{"y" * (n % 40)}\n' if n % 3 else "plain" for n in range(400)]
     text = as_csv([CSV_HEADERS.values(), *(["t", note, "rain", n] for n, note in enumerate(notes))])
-    files = frame(spark, file_name=["a.zip"], file_bytes=[zipped({MEMBER: "\ufeff" + text})])
-    pieces = unpack_archives(files, piece_size)
-    assert pieces.count() > 10
-    records = parse_logs(pieces).where(is_accepted()).select("record_no", *SOURCE_COLUMNS)
-    assert_same_rows(records, map(dict.values, brute_force.read_log(text)[0]))
+    content = zipped({MEMBER: "\ufeff" + text})
+    archive = frame(spark, file_name=["a.zip"], file_bytes=[content], file_size=[len(content)])
+    for rows in (parse_archives(archive, piece_size), parse_logs(upload(spark, text), piece_size)):
+        assert rows.select(F.spark_partition_id()).distinct().count() == 8
+        assert rows.where("record_no = 0").count() == 1
+        records = rows.where(is_accepted()).select("record_no", *SOURCE_COLUMNS)
+        assert_same_rows(records, map(dict.values, brute_force.read_log(text)[0]))
 
 
 def test_audit_gives_every_file_a_status_and_finds_copies(spark, odd_dir):

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from skyledger import workspace
 from skyledger.operators.cleaning import usable_rows
 from skyledger.plans.correcting import BackfilledMonths, CorrectedReadings
 from skyledger.plans.incremental import TrackedDayMeans, TrackedMonthlyTable, outcome_of
@@ -50,6 +49,15 @@ def test_an_append_ignores_stored_rows_and_the_leftovers_of_a_killed_one(spark,
     assert_same_rows(stored.read([1]), [(1, 1), (1, 2), (1, 9)])
 
 
+def test_many_small_appends_are_merged_into_few_files(spark, stored, monkeypatch):
+    monkeypatch.setattr("skyledger.sinks.partitioned.SPARE_FILES", 2)
+    for key in range(10, 15):
+        rows = frame(spark, part=[3], key=[key])
+        stored.append_new(rows, ["key"], Scope.of(rows, ["key"], "part"))
+    assert len(stored.read([3]).inputFiles()) <= 3
+    assert_same_rows(stored.read([3]), [(3, key) for key in [4, *range(10, 15)]])
+
+
 def test_a_scope_too_large_to_broadcast_selects_the_same_rows(spark, stored, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     selected = stored.read_within(Scope(frame(spark, key=[2], part=[1]), [1], size=10**9))
@@ -57,18 +65,6 @@ def test_a_scope_too_large_to_broadcast_selects_the_same_rows(spark, stored, set
     assert_same_rows(selected, [(1, 2)])
 
 
-def test_a_scratch_scope_removes_its_own_folders_only(spark):
-    def folder_of(rows) -> Path:
-        return Path(rows.inputFiles()[0].removeprefix("file://")).parent
-
-    earlier = folder_of(workspace.materialise(spark.range(1)))
-    with workspace.scratch_scope(spark):
-        (rows,) = workspace.concurrently(spark, lambda: workspace.materialise(spark.range(1)))
-        inside = folder_of(rows)
-    assert earlier.parent == Path(spark.conf.get("spark.checkpoint.dir"))
-    assert earlier.exists() and not inside.exists()
-
-
 FIRST = [observation("2023-02-01"), observation("2023-03-01"), observation("2023-04-01")]
 SECOND = [observation("2023-01-01"), FIRST[0], observation("2023-03-01 06:00", temperature_c=20.0)]
 

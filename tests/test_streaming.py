@@ -136,7 +136,7 @@ def test_a_held_station_keeps_its_rows_until_it_passes_again(new_job):
     damp = observation("2023-01-02", humidity=1.25)
     land(job, [damp], first_id=20)
     job.catch_up()
-    assert_same_rows(job.held_stations(), [(1, "Humidity out of range!")])
+    assert_same_rows(job.publisher.held_stations(), [(1, "Humidity out of range!")])
     assert_same_rows(daily.read().select("id", "formatted_date"), [(1, at("2023-01-01"))])
 
     land(job, [damp, observation("2023-01-02 06:00", humidity=0.25)])
