@@ -1,7 +1,6 @@
 """The command line: `python -m skyledger <command>`, or the same through spark-submit."""
 
 import argparse
-import inspect
 import logging
 from collections.abc import Sequence
 
@@ -43,7 +42,7 @@ def _daily(options: argparse.Namespace) -> None:
     run = new_run(spark, options.output, options.run_id, _target(spark, options))
     print(f"Stage outputs and reports are kept in {run.folder}")
     if options.csv:
-        run.from_export(options.input, options.file_columns)
+        run.from_export(options.input, options.file_columns, options.multiline)
     else:
         run.from_archives(options.input, options.file_columns)
 
@@ -75,8 +74,8 @@ def _query(options: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     """List the named queries."""
-    for name, query in queries.by_name().items():
-        print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+    purposes = {name: query.__doc__.splitlines()[0] for name, query in queries.by_name().items()}
+    print("\n".join(f"{name:32}{purpose}" for name, purpose in purposes.items()))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -93,10 +92,12 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("output")
     daily.add_argument("--run-id", help="give the folder name of a stopped run to finish it")
     daily.add_argument("--csv", action="store_true", help="the input is CSV with a single header")
+    daily.add_argument("--multiline", action="store_true", help="that CSV has quoted line breaks")
     daily.add_argument(
-        "--file-columns",
-        action="store_true",
-        help="judge repeats and completeness on the columns that the files really have",
+        "--source-columns",
+        dest="file_columns",
+        action="store_false",
+        help="judge repeats and completeness on the ten source columns, not on each file's own",
     )
     destination = daily.add_mutually_exclusive_group()
     destination.add_argument("--jdbc-url", help="publish to this SQL database")

@@ -3,7 +3,7 @@
 A window partitioned by station would put the busiest station into a single task. These operators
 range-partition on key and order instead, which gives blocks of about equal size however the rows
 are distributed. The work is done inside each block, and only a row or two per block and key is
-compared across blocks. `order` must tell all rows of a key apart.
+compared across blocks. Keys must not be null, and `order` must tell the rows of a key apart.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import join_groups
 from skyledger.workspace import materialise
 
 _BLOCK = "_block"
@@ -33,10 +32,15 @@ def _earlier_blocks(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _join_blocks(placed: DataFrame, per_block: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Without keys, `per_block` has no more rows than there are shuffle partitions."""
+    return placed.join(per_block if keys else F.broadcast(per_block), [*keys, _BLOCK])
+
+
 def with_row_numbers(stored: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
     """Replace `place` from `store_in_order` by column `name`, which counts each key's rows from 1.
 
-    Only the blocks' sizes are shuffled. No row between two of a key's rows may have been dropped.
+    Rows may have been dropped since they were stored, but none from between two rows of one key.
     """
     placed = stored.select("*", "place.*")
     sizes = placed.groupBy(*keys, _BLOCK).agg(
@@ -45,9 +49,8 @@ def with_row_numbers(stored: DataFrame, name: str, keys: Sequence[str]) -> DataF
     rows_before = F.coalesce(F.sum("size").over(_earlier_blocks(keys)), F.lit(0))
     shifts = sizes.select(*keys, _BLOCK, (rows_before + 1 - F.col("start")).alias("shift"))
     values = [column for column in stored.columns if column not in (*keys, "place")]
-    return join_groups(placed, shifts, [*keys, _BLOCK]).selectExpr(
-        *keys, f"position + shift AS {name}", *values
-    )
+    number = f"position + shift AS {name}"
+    return _join_blocks(placed, shifts, keys).selectExpr(*keys, number, *values)
 
 
 def with_earlier_max(stored: DataFrame, name: str, value: str, keys: Sequence[str]) -> DataFrame:
@@ -58,7 +61,7 @@ def with_earlier_max(stored: DataFrame, name: str, value: str, keys: Sequence[st
     in_block = Window.partitionBy(*keys, _BLOCK).orderBy("position")
     earlier = F.max(value).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
     largest = F.greatest("peak", earlier).alias(name)
-    return join_groups(placed, carried, [*keys, _BLOCK]).select(*stored.columns, largest)
+    return _join_blocks(placed, carried, keys).select(*stored.columns, largest)
 
 
 def where_neighbours(

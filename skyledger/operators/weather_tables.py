@@ -45,6 +45,9 @@ def store_digest(digest: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def _daily_rows(digest: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
     day = [*keys, "utc_day"]
     means = digest.groupBy(*day).agg(*rollups.means_of_totals(rollups.DAY_MEASURES))
+    if not keys:
+        # One short row per calendar day: 365 a year, and under four million for all valid years.
+        means = F.broadcast(means)
     return join_groups(digest.where("source_order IS NOT NULL"), means, day).select(
         *keys,
         *carried,

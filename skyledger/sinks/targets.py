@@ -4,10 +4,11 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.filesystem import read_if_written
+from skyledger import filesystem
 from skyledger.operators.weather_tables import Tables
 from skyledger.schema import TABLE_SCHEMAS
 from skyledger.sinks.staging import as_computed, as_written, written_schema
@@ -41,10 +42,16 @@ class FolderTarget(Target):
     folder: str
 
     def replace(self, name: str, table: DataFrame) -> None:
-        as_written(table).write.parquet(f"{self.folder}/{name}", mode="overwrite")
+        """The old table stays in place until the new one is whole, then is kept in `history`."""
+        current = f"{self.folder}/{name}"
+        change = f"{self.folder}/history/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        as_written(table).write.parquet(f"{change}/incoming")
+        if filesystem.exists(self.spark, current):
+            filesystem.rename(self.spark, current, f"{change}/replaced")
+        filesystem.rename(self.spark, f"{change}/incoming", current)
 
     def read(self, name: str) -> DataFrame:
-        return read_if_written(self.spark, f"{self.folder}/{name}", written_schema(name))
+        return filesystem.read_if_written(self.spark, f"{self.folder}/{name}", written_schema(name))
 
 
 @dataclass(frozen=True)

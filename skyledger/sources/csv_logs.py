@@ -131,15 +131,13 @@ def is_rejected() -> Column:
     return F.col("reason").isNotNull()
 
 
-def read_export(spark: SparkSession, path: str, line_breaks_in_fields: bool = False) -> DataFrame:
+def read_export(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read CSV files of any size that share one header, with `source_order` as their row order.
 
-    Unless fields hold line breaks, each file is split over many tasks. Short records are padded
-    with nulls, and a measure that is not a number fails the job.
+    Each file is split over many tasks, unless `multiline` says that fields hold line breaks.
+    Records are padded or cut to the header's length; a measure that is not a number fails the job.
     """
-    rows = spark.read.csv(
-        path, header=True, enforceSchema=False, escape='"', multiLine=line_breaks_in_fields
-    )
+    rows = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=multiline)
     if absent := [name for name in REQUIRED_HEADERS if name not in rows.columns]:
         raise ValueError(f"{path} lacks the column {absent[0]!r}")
     text = {

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from skyledger import filesystem
 from skyledger.schema import STATION
 from skyledger.tasks import ship_with_tasks, shuffle_partitions
+from skyledger.workspace import materialise
 
 ship_with_tasks(__name__)
 
@@ -46,7 +47,7 @@ def _empty_files(files: DataFrame) -> DataFrame:
     listed, scanned = files.sparkSession.createDataFrame(uris), files.select("_metadata.file_path")
     name = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS path"
     empty = listed.selectExpr(name).join(scanned.selectExpr(name), "path", "left_anti")
-    return empty.hint("rebalance").withColumns({"length": F.lit(0), "content": F.lit(b"")})
+    return materialise(empty).withColumns({"length": F.lit(0), "content": F.lit(b"")})
 
 
 def holds_file(spark: SparkSession, folder: str, suffix: str) -> bool:
@@ -60,7 +61,10 @@ def read_folder(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(folder)
     # Spark puts only a few dozen files into a task, however small they are.
     contents = files.select("path", "length", "content").coalesce(shuffle_partitions(spark))
-    return _describe(contents.union(_empty_files(files)), id_column)
+    file_count, _ = filesystem.usage(spark, folder)
+    if contents.count() < file_count:
+        contents = contents.union(_empty_files(files))
+    return _describe(contents, id_column)
 
 
 def watch_folder(spark: SparkSession, folder: str, id_column: str, batch_bytes: int) -> DataFrame:

@@ -58,10 +58,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them as a scan of a scratch table, with no lineage."""
+    """Compute `rows` once and return them as a scan of a scratch table, with no lineage.
+
+    The table lasts until the enclosing `scratch_scope` ends, or else until the application does.
+    """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
+    if _made_in_scope.get() is None:
+        system, location = filesystem.resolve(spark, folder)
+        system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

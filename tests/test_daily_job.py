@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skyledger import cli
@@ -99,7 +100,7 @@ def test_a_log_split_reordered_and_resent_gives_the_worked_tables(spark, tmp_pat
         "c.zip": zipped({MEMBER: "\n".join([header, *reversed(records)])}),
     }
     folder = write_files(tmp_path / "in", archives)
-    cli.main(["daily", folder, target.folder, "--file-columns", "--run-id", "first"])
+    cli.main(["daily", folder, target.folder, "--run-id", "first"])
     assert_tables(target.tables(), SAMPLE_TABLES)
     assert_same_rows(
         spark.read.parquet(f"{target.folder}/runs/first/reports/outliers"),
@@ -115,10 +116,17 @@ def test_a_log_split_reordered_and_resent_gives_the_worked_tables(spark, tmp_pat
 def test_an_export_split_over_many_tasks_keeps_its_order(tmp_path, run, target, settings):
     settings({"spark.sql.files.maxPartitionBytes": "200"})
     folder = write_files(tmp_path / "in", {"export.csv": SAMPLE_LOG})
-    run.from_export(folder, file_columns=True)
+    run.from_export(folder)
     assert_tables(target.tables(), SAMPLE_TABLES)
 
 
+def test_on_the_source_columns_a_log_without_notes_has_no_complete_row(tmp_path, run, target):
+    folder = write_files(tmp_path / "in", {"export.csv": SAMPLE_LOG.replace(",b,", ',"b\nc",')})
+    run.from_export(folder, file_columns=False, multiline=True)
+    assert target.read(DAILY).isEmpty()
+    assert target.read(MONTHLY).where("id = 1").first().avg_temperature_c == 5.0
+
+
 def test_all_landed_archives_are_published_as_one_series(spark, odd_dir, tmp_path):
     records = [{**row, "station_id": 0} for row in brute_force.archived_records(odd_dir)]
     as_feed = write_tables(tmp_path, observations=numbered(records))
@@ -161,6 +169,13 @@ def test_a_stage_is_retried_once_and_a_restart_skips_what_finished(spark, run, t
     assert [table.count() for table in target.tables().values()] == [1, 1]
 
 
+def test_a_load_that_fails_half_way_leaves_the_old_table_in_place(spark, target):
+    target.replace(MONTHLY, spark.range(3))
+    with pytest.raises(PySparkException, match="disk full"):
+        target.replace(MONTHLY, spark.range(100).where("assert_true(id < 99, 'disk full') IS NULL"))
+    assert target.read(MONTHLY).count() == 3
+
+
 def test_half_written_output_is_not_taken_for_finished(spark, run, target):
     write_files(Path(run.staging, DAILY), {"part-0.csv": "id,formatted_date\n9,"})
     run.from_observations(feed(spark, [observation("2023-01-01")]))

@@ -104,9 +104,10 @@ def test_a_hot_key_is_split_when_the_groups_are_too_large_to_broadcast(spark, se
         }
     )
     rows = spark.range(100_000).selectExpr("if(id % 4 > 0, 0, id % 1000) AS key", "id")
-    joined = join_groups(rows, rows.groupBy("key").count(), KEYS).groupBy("key").sum("id", "count")
+    counted = join_groups(rows, rows.groupBy("key").count(), KEYS)
+    joined = join_groups(counted, rows.groupBy("key").max("id"), KEYS).groupBy("key").sum()
     joined.collect()
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined._jdf.queryExecution().executedPlan().toString().count("skew=true") == 2
 
 
 def test_components_follow_long_chains_and_large_stars(spark):
