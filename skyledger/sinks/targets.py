@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger import filesystem
 from skyledger.operators.weather_tables import Tables
@@ -15,6 +16,7 @@ from skyledger.sinks.staging import as_computed, as_written, written_schema
 from skyledger.workspace import runs_in_one_process
 
 JDBC_URL_SETTING = "spark.skyledger.jdbc.url"
+_LOAD_CHECKS = 10
 
 
 @dataclass(frozen=True)
@@ -82,24 +84,24 @@ class JdbcTarget(Target):
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 4
 
-    def _options(self, table: str) -> dict:
-        return {"url": self.url, "dbtable": table, "preferTimestampNTZ": True, **self.properties}
-
-    def _row_count(self, name: str) -> int:
-        counted = self._options(f"(SELECT COUNT(*) AS row_count FROM {name}) counted")
-        return int(self.spark.read.format("jdbc").load(**counted).first()[0])
-
     def replace(self, name: str, table: DataFrame) -> None:
-        """Drop and recreate the table, then check its size.
+        """Drop and recreate the table, and see to it that each row is there once.
 
         An executor that is lost just after its commit has its rows inserted again by the retry.
-        The check turns that into a failure, upon which the job replaces the table once more.
+        The range of ids that holds such rows is deleted and loaded anew.
         """
-        writer = as_written(table).write.format("jdbc").mode("overwrite")
-        writer.save(numPartitions=self.connections, batchsize=10_000, **self._options(name))
-        stored, expected = self._row_count(name), table.count()
-        if stored != expected:
-            raise RuntimeError(f"{name} holds {stored} rows after loading {expected}")
+        expected = table.count()
+        self._write(name, table, "overwrite")
+        for _ in range(_LOAD_CHECKS):
+            if self._row_count(name) == expected:
+                return
+            doubled = self.read(name).groupBy("id").count().where("count > 1")
+            first, last = doubled.agg(F.min("id"), F.max("id")).first()
+            if first is None:
+                break
+            self._delete_ids(name, first, last)
+            self._write(name, table.where(F.col("id").between(first, last)), "append")
+        raise RuntimeError(f"{name} could not be brought to its {expected} rows")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.format("jdbc").load(
@@ -111,6 +113,24 @@ class JdbcTarget(Target):
             **self._options(name),
         )
 
+    def _options(self, table: str) -> dict:
+        return {"url": self.url, "dbtable": table, "preferTimestampNTZ": True, **self.properties}
+
+    def _write(self, name: str, rows: DataFrame, mode: str) -> None:
+        writer = as_written(rows).write.format("jdbc").mode(mode)
+        writer.save(numPartitions=self.connections, batchsize=10_000, **self._options(name))
+
+    def _row_count(self, name: str, **options: str) -> int:
+        counted = self._options(f"(SELECT COUNT(*) AS row_count FROM {name}) counted")
+        return int(self.spark.read.format("jdbc").load(**counted | options).first()[0])
+
+    def _delete_ids(self, name: str, first: int, last: int) -> None:
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        key = dialect.quoteIdentifier("id")
+        deletion = f"DELETE FROM {name} WHERE {key} BETWEEN {first} AND {last}"
+        # Spark runs a statement other than a query only as the opening of a read.
+        self._row_count(name, sessionInitStatement=deletion)
+
 
 def database_url(spark: SparkSession) -> str:
     """The database that the session names, or in local mode a new one inside Spark's own JVM.

@@ -211,6 +211,17 @@ def test_a_database_returns_every_value_and_keeps_its_other_tables(spark, awkwar
     assert database.read("unrelated").count() == 3
 
 
+def test_rows_that_a_retried_task_inserts_twice_end_up_once(spark, awkward_tables):
+    class LosingExecutors(JdbcTarget):
+        def _write(self, name, rows, mode):
+            retried = rows.where("id IN (2, 3, 6)" if mode == "overwrite" else "false")
+            super()._write(name, rows.union(retried), mode)
+
+    database = LosingExecutors(spark, database_url(spark))
+    database.replace(DAILY, awkward_tables[DAILY])
+    assert_same_rows(database.read(DAILY), awkward_tables[DAILY])
+
+
 def test_the_command_line_ends_with_the_reason_for_a_refusal(spark, tmp_path):
     with pytest.raises(SystemExit, match="Zip file not found"):
         cli.main(["daily", str(tmp_path), str(tmp_path / "out")])
