@@ -1,10 +1,14 @@
-"""A many-to-one join that survives a hot key."""
+"""Many-to-one joins that survive a hot key, and broadcasts behind a check of their size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.tasks import shuffle_partitions
+
+BROADCAST_ROWS = "spark.skyledger.broadcastRows"
+
 
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -19,3 +23,26 @@ def join_groups(
     key = f"struct({', '.join(keys)})"
     packed = groups.withColumn("_group", F.expr(key)).drop(*keys)
     return rows.join(packed, F.expr(f"{key} = _group"), how).drop("_group")
+
+
+def join_salted(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Like `join_groups`, but a hot key is always dealt out to all tasks by column `spread_by`.
+
+    A group is copied only to the salts that its rows use, so rare keys cost nothing extra. `rows`
+    is read twice and should be cheap to scan.
+    """
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
+    salted = rows.withColumn("_salt", salt)
+    copies = join_groups(salted.select(*keys, "_salt").distinct(), groups, keys)
+    return join_groups(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark narrow `rows` for broadcast if they are few enough, else leave them to be shuffled.
+
+    The setting `BROADCAST_ROWS` holds the limit. `rows` is counted and should be cheap to scan.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS, "500000"))
+    return F.broadcast(rows) if rows.count() <= limit else rows

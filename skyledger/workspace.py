@@ -7,7 +7,7 @@ executors that computed them.
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -57,18 +57,33 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them as a scan of a scratch table, with no lineage.
-
-    The table lasts until the enclosing `scratch_scope` ends, or else until the application does.
-    """
-    spark = rows.sparkSession
+def _table_folder(spark: SparkSession) -> str:
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
     if _made_in_scope.get() is None:
         system, location = filesystem.resolve(spark, folder)
+        system.mkdirs(location)
         system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return folder
+
+
+def _store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialise(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute `rows` once and return them as a scan of a scratch table, with no lineage.
+
+    The table lasts until the enclosing `scratch_scope` ends, or else until the application does.
+    """
+    return _store(rows, _table_folder(rows.sparkSession), partition_by)
+
+
+def materialise_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what `build` returns, and remove the scratch tables that it made on the way."""
+    folder = _table_folder(spark)
+    with scratch_scope(spark):
+        return _store(build(), folder)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
