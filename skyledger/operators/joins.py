@@ -39,10 +39,11 @@ def join_salted(
     return join_groups(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, made_of: DataFrame | None = None) -> DataFrame:
     """Mark narrow `rows` for broadcast if they are few enough, else leave them to be shuffled.
 
-    The setting `BROADCAST_ROWS` holds the limit. `rows` is counted and should be cheap to scan.
+    The setting `BROADCAST_ROWS` holds the limit. If `rows` gathers the rows of a table into arrays,
+    pass that as `made_of`. Whichever is counted should be cheap to scan.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS, "500000"))
-    return F.broadcast(rows) if rows.count() <= limit else rows
+    return F.broadcast(rows) if (rows if made_of is None else made_of).count() <= limit else rows
