@@ -76,17 +76,14 @@ def _pack(lengths: np.ndarray, packing: Packing) -> tuple[np.ndarray, ...]:
     return bins, offsets, filled[bins], climbs[bins]
 
 
-def _pack_locally(
-    docs: DataFrame, tokenizer_file: str, by_word: bool, packing: Packing
-) -> DataFrame:
+def _pack_locally(docs: DataFrame, tokenizer_file: str, packing: Packing) -> DataFrame:
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    encode = tokens.encode_by_word if by_word else tokens.encode_whole
 
     def pack(parts: Iterator[pa.RecordBatch]) -> batches.Outputs:
         tokenizer, next_bin = None, TaskContext.get().partitionId() << _BIN_BITS
         for batch in parts:
             tokenizer = tokenizer or Tokenizer.from_str(definition.value)
-            ids, bounds = encode(tokenizer, batch["text"])
+            ids, bounds = tokens.encode(tokenizer, batch["text"])
             ids, sizes = np.insert(ids, bounds[1:], packing.end_id), np.diff(bounds) + 1
             piece_bounds = batches.bounds_of(-(-sizes // packing.capacity))
             doc, piece = batches.owners(piece_bounds), batches.places(piece_bounds)
@@ -130,21 +127,18 @@ def _merge_upwards(placed: DataFrame, packing: Packing, span: int) -> DataFrame:
     return placed.where(~F.col("climbs")).unionByName(moved.select(placed.columns))
 
 
-def pack_documents(
-    docs: DataFrame, tokenizer_file: str, packing: Packing = Packing(), by_word: bool = False
-) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Packing()) -> DataFrame:
     """Tokenise `docs` and give every piece of them its `sequence_id` and `offset` there.
 
     Only a document longer than a sequence is cut: into full pieces and a rest. `piece` counts them
     from 0, `start` is the number of the document's ids before it, and `ids` holds its `length` ids
-    as little-endian unsigned 32-bit integers. A sequence has no gaps. Set `by_word` if the
-    tokenizer drops white space, to tokenise much faster.
+    as little-endian unsigned 32-bit integers. A sequence has no gaps.
 
     A null or empty text is the end id alone. Every row is packed, so a repeated row is packed as
     often as it occurs, and `doc_id` may be null. Of equally long pieces the earlier row is placed
     first. No documents give no pieces.
     """
-    pieces = materialise(_pack_locally(docs, tokenizer_file, by_word, packing))
+    pieces = materialise(_pack_locally(docs, tokenizer_file, packing))
     placed = _merge_upwards(pieces, packing, packing.fan_in)
     return placed.withColumnRenamed("bin", "sequence_id").drop("filled", "climbs")
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from skyledger.llm.batches import bounds_of
 from skyledger.tasks import ship_with_tasks
@@ -11,35 +11,67 @@ from skyledger.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 ID_TYPE = np.dtype("<u4")
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 1024
+_WORD_AND_STOP = "^([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]+)$"
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
+def _works_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether it lower-cases, drops white space and parts words from their punctuation."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+    probe = tokenizer.normalizer.normalize_str("Two  Words,\nand\tone?!")
+    parts = [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(probe)]
+    added = tokenizer.get_added_tokens_decoder().values()
+    return parts == ["two", "words", ",", "and", "one", "?!"] and all(t.special for t in added)
+
+
+def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
     ids, sizes = [np.zeros(0, ID_TYPE)], [np.zeros(0, np.int64)]
     for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        some = words[first : first + _WORDS_PER_CALL]
+        joined = " ".join(some.to_numpy(zero_copy_only=False))
+        encoded = tokenizer.encode(joined, add_special_tokens=False)
+        word_starts = bounds_of(pc.utf8_length(some).to_numpy() + 1)
         ids.append(np.array(encoded.ids, ID_TYPE))
-        sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+        sizes.append(np.diff(np.searchsorted([at for at, _ in encoded.offsets], word_starts)))
     return pa.LargeListArray.from_arrays(bounds_of(np.concatenate(sizes)), np.concatenate(ids))
 
 
-def encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Like `encode_whole`, but each distinct word of the batch is tokenised only once.
+def _encode_fragments(tokenizer: Tokenizer, fragments: pa.Array) -> pa.LargeListArray:
+    """Runs of a to z need no normalising, which is most of the cost, and go straight to the model."""
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    plain = pc.ascii_is_alpha(fragments).to_numpy(zero_copy_only=False)
+    ids = _encode_each(bare, fragments.filter(plain)), _encode_each(tokenizer, fragments.filter(~plain))
+    return pa.concat_arrays(ids).take(np.argsort(np.argsort(~plain, kind="stable")))
+
+
+def _joined(ids: pa.LargeListArray, coded: pa.DictionaryArray, bounds: pa.Array):
+    """The ids of each run of `coded` within `bounds`, given those of its dictionary."""
+    spelled = ids.take(coded.indices)
+    return pa.LargeListArray.from_arrays(spelled.offsets.take(bounds), spelled.values)
+
+
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeListArray:
+    words = pc.ascii_split_whitespace(texts)
+    word_bounds, words = words.offsets, words.flatten().dictionary_encode()
+    parted = pc.replace_substring_regex(words.dictionary, _WORD_AND_STOP, r"\1 \2")
+    parts = pc.split_pattern(parted, " ")
+    cased = parts.flatten()
+    fragments = pc.if_else(pc.utf8_is_alpha(cased), pc.ascii_lower(cased), cased).dictionary_encode()
+    word_ids = _joined(_encode_fragments(tokenizer, fragments.dictionary), fragments, parts.offsets)
+    return _joined(word_ids, words, word_bounds)
+
+
+def encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all `texts` in one array, and the bounds of each text there. Null is empty.
 
-    That is several times faster, and the same for a tokenizer that drops all white space.
+    A tokenizer that works word by word sees each distinct word of the batch only once.
     """
-    words = pc.ascii_split_whitespace(texts.fill_null(""))
-    word_bounds, coded = words.offsets.to_numpy(), words.flatten().dictionary_encode()
-    del words
-    ids = _encode_words(tokenizer, coded.dictionary).take(coded.indices)
-    return ids.values.to_numpy(), ids.offsets.to_numpy()[word_bounds]
-
-
-def encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all `texts` in one array, and the bounds of each text there. Null is empty."""
-    ids = [
-        np.array(tokenizer.encode(text.as_py() or "", add_special_tokens=False).ids, ID_TYPE)
-        for text in texts
-    ]
+    texts = texts.fill_null("")
+    if _works_by_word(tokenizer):
+        ids = _encode_by_word(tokenizer, texts)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()
+    encodings = (tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+    ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
     return np.concatenate(ids), bounds_of([len(part) for part in ids])
