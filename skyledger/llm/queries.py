@@ -6,8 +6,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import language, mixing, packing, quality
+from skyledger.llm import language, mixing, near_duplicates, packing, passages, quality
+from skyledger.llm.chosen_path import Similarity
 from skyledger.llm.words import split_words
+from skyledger.operators.joins import broadcast_if_small
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -31,7 +33,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack(docs: DataFrame) -> DataFrame:
     """`docs` in sequences of 2048 tokens, by the tokenizer in the folder `TOKENIZER_DIR`."""
     tokenizer_file = Path(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    pieces = packing.pack_documents(docs, str(tokenizer_file), by_word=True)
+    pieces = packing.pack_documents(docs, str(tokenizer_file))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
@@ -66,3 +68,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix(read_table(spark, data_dir, "documents")).select(
         "row.doc_id", "size", "source_size", "target", taken, "copies", "row.source"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every document, where texts that share 85% of their 5-word shingles are linked."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_classes(docs, Similarity(percent=85))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the `passages` of 50 words or more that an earlier one has too.
+
+    `n_reuses` counts the passages that were cut from later documents because this one has them.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = passages.find_repeated_passages(docs)
+    reuses = found.groupBy(F.col("source_id").alias("doc_id")).agg(F.count("*").alias("n_reuses"))
+    removed = F.aggregate("passages", F.lit(0), lambda n, cut: n + cut.end_word - cut.first_word)
+    shortened = passages.cut_passages(docs, found).select(
+        "row.doc_id", removed.cast("long").alias("removed_words"), "passages", "row.text"
+    )
+    return shortened.join(broadcast_if_small(reuses), "doc_id", "left").fillna(0, ["n_reuses"])
