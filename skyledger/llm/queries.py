@@ -6,13 +6,24 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import language, mixing, near_duplicates, packing, passages, quality
+from skyledger.llm import (
+    embeddings,
+    language,
+    language_model,
+    mixing,
+    near_duplicates,
+    packing,
+    passages,
+    quality,
+    toxicity,
+)
 from skyledger.llm.chosen_path import Similarity
 from skyledger.llm.words import split_words
 from skyledger.operators.joins import broadcast_if_small
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
+TOXIC_FROM = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,3 +100,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "row.doc_id", removed.cast("long").alias("removed_words"), "passages", "row.text"
     )
     return shortened.join(broadcast_if_small(reuses), "doc_id", "left").fillna(0, ["n_reuses"])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels of those not `held_out`."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
+    model = toxicity.train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out, "score", predicted)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document, under a model of those that are not `held_out`."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 7)
+    model = language_model.train_language_model(docs.where(~held_out))
+    scores = language_model.score_documents(docs, model)
+    return scores.select("doc_id", held_out, *scores.columns[1:])
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class and the number of links of every vector, where a cosine of 0.95 is a link."""
+    return embeddings.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
