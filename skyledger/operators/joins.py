@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.tasks import shuffle_partitions
@@ -39,11 +39,25 @@ def join_salted(
     return join_groups(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most rows to broadcast. They are a few numbers wide, so the default is tens of megabytes."""
+    return int(spark.conf.get(BROADCAST_ROWS, "500000"))
+
+
 def broadcast_if_small(rows: DataFrame, made_of: DataFrame | None = None) -> DataFrame:
     """Mark narrow `rows` for broadcast if they are few enough, else leave them to be shuffled.
 
-    The setting `BROADCAST_ROWS` holds the limit. If `rows` gathers the rows of a table into arrays,
-    pass that as `made_of`. Whichever is counted should be cheap to scan.
+    If `rows` gathers the rows of a table into arrays, pass that as `made_of`. Whichever is counted
+    should be cheap to scan.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS, "500000"))
+    limit = broadcast_limit(rows.sparkSession)
     return F.broadcast(rows) if (rows if made_of is None else made_of).count() <= limit else rows
+
+
+def join_stored(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """`join_salted` for `groups` that are cheap to count: if they are few they are broadcast."""
+    if groups.count() <= broadcast_limit(rows.sparkSession):
+        return join_groups(rows, F.broadcast(groups), keys, how)
+    return join_salted(rows, groups, keys, spread_by, how)
