@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.licence_templates import PROPRIETARY, TEMPLATES
-from skyledger.operators.joins import join_salted
+from skyledger.operators.joins import join_stored
 from skyledger.workspace import materialise
 
 UNRECOGNISED = "NOASSERTION"
@@ -50,7 +50,8 @@ def _template_vectors(spark: SparkSession, templates: Templates) -> DataFrame:
         for licence, texts in templates.items()
         for text in texts
     ]
-    texts = spark.range(1).select(F.posexplode(F.array(*wordings))).selectExpr("pos AS template", "col.*")
+    texts = spark.range(1).coalesce(1).select(F.posexplode(F.array(*wordings)))
+    texts = texts.selectExpr("pos AS template", "col.*")
     licences = F.size(F.collect_set("licence").over(Window.partitionBy("term")))
     weight = F.col("tf") * F.col("idf")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
@@ -119,22 +120,22 @@ def _own_matches(files: DataFrame, templates: Templates, min_similarity: float)
     )
     found = materialise(found.withColumn("notice", F.unhex(F.md5("text"))))
     distinct = found.select("notice", "text").dropna().distinct()
-    matches = _best_templates(distinct, templates, min_similarity)
-    matched = join_salted(found.drop("text"), matches, ["notice"], "path", "left")
+    matches = materialise(_best_templates(distinct, templates, min_similarity))
+    matched = join_stored(found.drop("text"), matches, ["notice"], "path", "left")
     return matched.groupBy(*key).agg(F.max("match").alias("match"))
 
 
 def _nearest_licence_files(files: DataFrame) -> DataFrame:
     """For each directory, the best licence file of the `nearest` ancestor that has one."""
     key, directory = ["repository", "ancestor"], F.col("directory")
-    declared = (
+    declared = materialise(
         files.where("is_licence_file")
         .groupBy("repository", directory.alias("ancestor"))
         .agg(F.max(F.struct("match", "path")).alias("nearest"))
     )
     ancestors = F.transform(F.sequence(F.lit(0), F.size(directory)), lambda n: F.slice(directory, 1, n))
     directories = files.select("repository", "directory").distinct()
-    above = join_salted(directories.withColumn("ancestor", F.explode(ancestors)), declared, key, "directory")
+    above = join_stored(directories.withColumn("ancestor", F.explode(ancestors)), declared, key, "directory")
     return above.groupBy("repository", "directory").agg(
         F.max_by("nearest", F.size("ancestor")).alias("nearest")
     )
@@ -153,7 +154,8 @@ def scan_licences(
     other, and repeated rows give one. Other columns are ignored.
     """
     own = materialise(_own_matches(files, templates, min_similarity))
-    placed = join_salted(own, _nearest_licence_files(own), ["repository", "directory"], "path", "left")
+    nearest = materialise(_nearest_licence_files(own))
+    placed = join_stored(own, nearest, ["repository", "directory"], "path", "left")
     has_own = F.col("is_licence_file") | F.col("match").isNotNull()
     source = F.when(has_own, F.struct("match", "path")).otherwise(F.col("nearest"))
     origin = (

@@ -3,13 +3,23 @@
 _WORDS = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')"
 _TEXT = "coalesce(text, '')"
 _LOWERED = f"translate({_TEXT}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_PLACED = "SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts"
+
+
+def _windows(width: int) -> str:
+    """Each word's place with the `run` of words from it on, and whether that has the full width."""
+    following = [f"lead(word, {shift}) OVER in_order" for shift in range(width)]
+    return f"""
+        SELECT doc_id, place, concat_ws(' ', {", ".join(following)}) AS run,
+               {following[-1]} IS NOT NULL AS is_full
+        FROM ({_PLACED}) WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)"""
+
 
 TEXT_STATISTICS_SQL = f"""
 WITH texts AS (SELECT doc_id, {_TEXT} AS body, {_WORDS.format(_TEXT)} AS words FROM documents),
-starts AS (SELECT doc_id, words, unnest(range(1, len(words) - 6)) AS place FROM texts),
 repeats AS (
-    SELECT doc_id, place FROM starts
-    QUALIFY count(*) OVER (PARTITION BY doc_id, words[place:place + 7]) > 1
+    SELECT doc_id, place FROM ({_windows(8)})
+    WHERE is_full QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
 ),
 covered AS (SELECT DISTINCT doc_id, unnest(range(place, place + 8)) FROM repeats),
 lines AS (SELECT doc_id, unnest(string_split(body, chr(10))) AS line FROM texts),
@@ -40,11 +50,7 @@ GROUP BY doc_id, held_out
 
 NEAR_DUPLICATE_CLASSES_SQL = f"""
 WITH RECURSIVE texts AS (SELECT doc_id, {_WORDS.format(_LOWERED)} AS words FROM documents),
-starts AS (
-    SELECT doc_id, words, unnest(range(1, greatest(len(words) - 3, 2))) AS place
-    FROM texts WHERE len(words) > 0
-),
-shingles AS (SELECT DISTINCT doc_id, array_to_string(words[place:place + 4], ' ') AS shingle FROM starts),
+shingles AS (SELECT DISTINCT doc_id, run AS shingle FROM ({_windows(5)}) WHERE is_full OR place = 1),
 sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
 shared AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common

@@ -27,9 +27,9 @@ def scan(spark, files):
 
 
 def test_every_licence_is_told_apart_as_a_commented_header(spark):
-    files = [("r", name, textwrap.indent(full_text(name), "# ") + "\n" + CODE) for name in TEMPLATES]
+    files = [("r", f"{name}.py", textwrap.indent(full_text(name), "# ") + "\n" + CODE) for name in TEMPLATES]
     found = scan(spark, files).select("path", "licence", "origin")
-    assert_same_rows(found, [(name, name, "notice") for name in TEMPLATES])
+    assert_same_rows(found, [(f"{name}.py", name, "notice") for name in TEMPLATES])
 
 
 def test_files_inherit_from_the_nearest_ancestor_of_their_own_repository(spark):

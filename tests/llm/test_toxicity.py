@@ -46,7 +46,7 @@ def test_unknown_insults_are_learned_and_odd_rows_get_scores(spark, as_at_scale)
         insults = [f"zrax{ending}" for ending in prose(chance, 3 * toxic)]
         return " ".join(chance.choices(vocabulary, k=length) + insults)
 
-    texts = [text(number % 5 == 0) for number in range(400)]
+    texts = [text(number % 5 == 0, chance.randrange(200)) for number in range(400)]
     labels = [(number, int(number % 5 == 0)) for number in range(400)]
     labels += [(0, 1), (1, None), (None, 1), (400, 0), (999, 1)]
     docs = documents(spark, [*texts, None, {"doc_id": 0, "text": texts[0]}])
