@@ -34,9 +34,15 @@ FOLDS = 5
 STEM_BYTES = (4, 5, 6, 7)
 WEIGHT_TIERS = (0.3, 0.5, 0.7)
 NEAR_WORDS = 5
+# A text supports a term more the more often it has it, up to this many times. That stays below what
+# the lowest tier takes, so that no single text can put a term into the lexicon.
+FULL_SUPPORT = 4
+# The weighted density is taken as if every text had this many harmless words more.
+_PADDING_WORDS = 50
 FEATURES = (
     "log_words",
     "insult_density",
+    "weighted_density",
     "strongest_weight",
     "second_weight",
     "third_weight",
@@ -100,7 +106,7 @@ def _words(texts: pa.Array) -> _Words:
 
 
 def _count_terms(parts: Iterator[pa.RecordBatch]) -> batches.Outputs:
-    """In how many texts of each fold and label a term occurs; those take its hash's lowest bits."""
+    """Each term's support in the texts of each fold and label, which take its hash's lowest bits."""
 
     def keys(part: pa.RecordBatch) -> np.ndarray:
         words, found = _words(part["text"]), []
@@ -108,7 +114,8 @@ def _count_terms(parts: Iterator[pa.RecordBatch]) -> batches.Outputs:
         groups = part["fold"].to_numpy() * 2 + part["label"].to_numpy()
         for first, stop, group in zip(words.bounds, words.bounds[1:], groups.tolist()):
             own = np.sort(terms[first:stop], axis=None)
-            found.append(own[batches.run_bounds(own)[:-1]] | group)
+            later = own[FULL_SUPPORT:]
+            found += [own[:FULL_SUPPORT] | group, later[later != own[: len(later)]] | group]
         return np.concatenate(found)
 
     for batch in parts:
@@ -119,11 +126,11 @@ def _count_terms(parts: Iterator[pa.RecordBatch]) -> batches.Outputs:
         yield (found[bounds[:-1]] >> 4).view(np.int64), *table
 
 
-def learn_lexicon(examples: DataFrame, toxic_share: float, size: int, prior: float = 3.0) -> Lexicon:
+def learn_lexicon(examples: DataFrame, toxic_share: float, size: int, prior: float = 10.0) -> Lexicon:
     """The `size` terms that most surely mark label 1, from all `examples` (`text`, `label`, `fold`).
 
-    A weight is how far the term raises the share of toxic texts from `toxic_share` towards 1, as if
-    it had also been seen in `prior` ordinary texts.
+    A weight is how far the term raises the share of toxic support from `toxic_share` towards 1, as
+    if it had also been seen `prior` times in ordinary texts.
     """
     names = [f"{label}_{fold}" for fold in range(FOLDS) for label in ("clean", "toxic")]
     schema = "term long, " + ", ".join(f"{name} int" for name in names)
@@ -201,6 +208,7 @@ class FeatureMaker:
             [
                 np.log(n_words),
                 total(insults) / n_words,
+                total(hits, weights[hits] ** 2) / (n_words + _PADDING_WORDS),
                 *strongest,
                 *tiers,
                 *(tier / n_words for tier in tiers),
