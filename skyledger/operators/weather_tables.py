@@ -6,6 +6,7 @@ table has one row per month. With `keys`, each key is a series of its own, with
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from skyledger.operators.cleaning import is_complete
 from skyledger.operators.joins import join_groups
 from skyledger.operators.ordering import store_in_order, with_row_numbers
 from skyledger.schema import DAILY, MONTHLY
+from skyledger.workspace import concurrently, materialise
 
 Tables = Mapping[str, DataFrame]
 
@@ -85,6 +87,12 @@ def numbered_tables(stored_digest: DataFrame, keys: Sequence[str] = ()) -> Table
     }
 
 
+def materialise_tables(tables: Tables) -> Tables:
+    """Compute both tables once, side by side, for a job that reads them several times."""
+    writes = (partial(materialise, rows) for rows in tables.values())
+    return dict(zip(tables, concurrently(tables[DAILY].sparkSession, *writes)))
+
+
 def build_tables(
     readings: DataFrame,
     keys: Sequence[str] = (),

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import month_start
+from skyledger.functions.times import month_start, utc_day
 from skyledger.operators.cleaning import clean_readings, drop_repeats, usable_rows
 from skyledger.operators.corrections import (
     ADDRESS,
@@ -23,9 +23,10 @@ from skyledger.sources.tables import SCHEMAS
 from skyledger.workspace import concurrently, scratch_scope
 
 _ADDRESS_FIELDS = "station_id bigint, observed_at timestamp_ntz"
+_CALENDAR_FIELDS = "utc_day date, month date"
 LEDGER_SCHEMA = (
     f"correction_id bigint, {_ADDRESS_FIELDS}, issued_at timestamp_ntz, change_kind string, "
-    f"{VALUE_FIELDS}, month date"
+    f"{VALUE_FIELDS}, {_CALENDAR_FIELDS}"
 )
 
 
@@ -40,7 +41,9 @@ class CorrectedReadings:
         self.readings = PartitionedTable(
             spark,
             f"{folder}/readings",
-            f"origin string, origin_id bigint, {_ADDRESS_FIELDS}, {VALUE_FIELDS}, month date",
+            f"origin string, origin_id bigint, {_ADDRESS_FIELDS}, {VALUE_FIELDS}, "
+            f"{_CALENDAR_FIELDS}",
+            keys=ADDRESS,
         )
         self.ledger = PartitionedTable(spark, f"{folder}/ledger", LEDGER_SCHEMA)
         self.quarantine = PartitionedTable(
@@ -50,7 +53,7 @@ class CorrectedReadings:
     def load(self, observations: DataFrame) -> None:
         """Store the clean readings that corrections will be merged into."""
         readings = observed_readings(clean_readings(observations))
-        self.readings.create(readings.select("*", month_start()))
+        self.readings.create(readings.select("*", utc_day(), month_start()))
 
     def apply(self, corrections: DataFrame) -> None:
         """Merge a delivery of corrections and quarantine those that cannot be applied."""
@@ -62,11 +65,12 @@ class CorrectedReadings:
             )
 
     def _merge(self, usable: DataFrame) -> None:
-        delivered = usable.select("*", month_start())
-        addressed = Scope.of(delivered, ADDRESS, "month")
+        calendar = ("*", utc_day(), month_start())
+        delivered = usable.select(*calendar)
+        addressed = Scope.of(delivered, ADDRESS, "utc_day", "month")
         self.ledger.append_new(delivered, ["correction_id"], addressed)
         winners = winning_corrections(self.ledger.read_within(addressed))
-        self.readings.replace(upserted_readings(winners).select("*", month_start()), addressed)
+        self.readings.replace(upserted_readings(winners).select(*calendar), addressed)
 
     def _set_aside(self, unusable: DataFrame) -> None:
         delivered = Scope.of(unusable, ["correction_id"], "defect")
@@ -79,7 +83,7 @@ class BackfilledMonths:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         schema = f"station_id bigint, {MONTHLY_FIELDS}, rebuilt boolean"
-        self.table = PartitionedTable(spark, path, schema)
+        self.table = PartitionedTable(spark, path, schema, keys=(*BY_STATION, "month"))
 
     def load(self, observations: DataFrame) -> None:
         """Store the months as they are before any correction."""

@@ -1,9 +1,8 @@
 """Stored summaries that are kept current delivery by delivery, without recomputing history.
 
 A copy of a reading can come any time after the first, so the readings seen so far must be kept.
-They are kept as a Parquet table partitioned by month, of which a delivery reads only the months
-and keys that it touches. Each touched group is then summarised afresh from that table, which
-makes every step safe to repeat.
+A delivery reads only the station days of them that it touches. Each of those days is summarised
+afresh, which makes every step safe to repeat, and months are added up from their stored days.
 """
 
 from abc import ABC, abstractmethod
@@ -25,13 +24,28 @@ from skyledger.schema import (
     STATION,
     VALUE_FIELDS,
 )
-from skyledger.sinks.partitioned import PartitionedTable, Scope
+from skyledger.sinks.partitioned import PartitionedTable, Scope, station_bucket
 from skyledger.workspace import materialise, scratch_scope
 
 STATION_DAY = (STATION, "utc_day")
 STATION_MONTH = (STATION, "month")
 
 
+def with_calendar(rows: DataFrame) -> DataFrame:
+    """Add the day, month and station bucket by which stored tables are laid out."""
+    return rows.select("*", utc_day(), month_start(), station_bucket())
+
+
+def touched_days(rows: DataFrame) -> Scope:
+    """The station days of rows `with_calendar`."""
+    return Scope.of(rows, STATION_DAY, "month", "station_bucket")
+
+
+def station_table(spark: SparkSession, path: str, fields: str, keys: Sequence[str]):
+    """A table of summaries, from which a station's whole history is read without the others'."""
+    return PartitionedTable(spark, path, f"{fields}, station_bucket int", "station_bucket", keys)
+
+
 class ReadingLog:
     """Every distinct clean reading delivered so far, once."""
 
@@ -39,10 +53,10 @@ class ReadingLog:
         fields = f"station_id bigint, observed_at timestamp_ntz, {VALUE_FIELDS}"
         self.table = PartitionedTable(spark, path, f"{fields}, utc_day date, month date")
 
-    def add(self, usable_rows: DataFrame, keys: Sequence[str] = STATION_DAY) -> Scope:
-        """Store the readings that are new, and return the groups that the delivery touches."""
-        rows = usable_rows.select(*READING_IDENTITY, utc_day(), month_start())
-        touched = Scope.of(rows, keys, "month")
+    def add(self, usable_rows: DataFrame) -> Scope:
+        """Store the readings that are new, and return the station days that the delivery touches."""
+        rows = with_calendar(usable_rows.select(*READING_IDENTITY))
+        touched = touched_days(rows)
         self.table.append_new(rows.distinct(), READING_IDENTITY, touched)
         return touched
 
@@ -51,53 +65,67 @@ class ReadingLog:
 
 
 class IncrementalSummary(ABC):
-    """A summary of clean readings, stored under `folder`, whose groups lie within one month."""
+    """A summary of each station's days of clean readings, stored under `folder`."""
 
-    keys: Sequence[str]
     schema: str
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.log = ReadingLog(spark, f"{folder}/readings")
-        self.table = PartitionedTable(spark, f"{folder}/summary", self.schema)
+        self.days = station_table(spark, f"{folder}/days", self.schema, STATION_DAY)
 
     @abstractmethod
     def summarise(self, readings: DataFrame) -> DataFrame:
-        """The summary's rows for whole groups of readings."""
+        """The summary's rows for whole station days of readings."""
 
     def store(self, fresh: DataFrame, touched: Scope, delivery_no: int) -> None:
-        self.table.refresh(fresh, touched)
+        self.days.replace(fresh, touched)
 
     def merge(self, usable_rows: DataFrame, delivery_no: int) -> None:
         """Take in a delivery, with its late and resent rows. Merging it again has no effect."""
-        self.table.finish_replacement()
         with scratch_scope(self.spark):
-            touched = self.log.add(usable_rows, self.keys)
-            self.store(self.summarise(self.log.table.read_within(touched)), touched, delivery_no)
+            touched = self.log.add(usable_rows)
+            fresh = self.summarise(self.log.table.read_within(touched))
+            self.store(fresh.select("*", station_bucket()), touched, delivery_no)
+
+    def read(self) -> DataFrame:
+        return self.days.read().drop("station_bucket")
 
 
 class DayMeans(IncrementalSummary):
     """Count, means and wind class of each station's days."""
 
-    keys = STATION_DAY
-    schema = (
-        f"station_id bigint, utc_day date, readings bigint, {DAY_MEAN_FIELDS}, "
-        "wind_strength string, month date"
-    )
+    schema = f"station_id bigint, utc_day date, readings bigint, {DAY_MEAN_FIELDS}, wind_strength string"
 
     def summarise(self, readings: DataFrame) -> DataFrame:
-        days = rollups.day_means(readings)
-        return days.select("*", wind_strength("avg_wind_speed_kmh"), month_start("utc_day"))
+        return rollups.day_means(readings).select("*", wind_strength("avg_wind_speed_kmh"))
 
 
 class MonthSummaries(IncrementalSummary):
-    """Count, means and precipitation mode of each station's months."""
+    """Count, means and precipitation mode of each station's months, from the totals of its days."""
 
-    keys = STATION_MONTH
-    schema = f"station_id bigint, readings bigint, {MONTHLY_FIELDS}"
+    schema = f"station_id bigint, utc_day date, month date, {rollups.TOTAL_FIELDS}"
+    month_schema = f"station_id bigint, readings bigint, {MONTHLY_FIELDS}"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.months = station_table(spark, f"{folder}/months", self.month_schema, STATION_MONTH)
 
     def summarise(self, readings: DataFrame) -> DataFrame:
-        return rollups.month_summaries(readings)
+        return rollups.totals(readings, [*STATION_DAY, "month"])
+
+    def store(self, fresh: DataFrame, touched: Scope, delivery_no: int) -> None:
+        super().store(fresh, touched, delivery_no)
+        grain = [*STATION_MONTH, "station_bucket"]
+        months = touched.coarser(*grain)
+        totals = rollups.coarsen(self.days.read_within(months), grain)
+        self.store_months(rollups.summarise(totals, grain), months, delivery_no)
+
+    def store_months(self, fresh: DataFrame, touched: Scope, delivery_no: int) -> None:
+        self.months.replace(fresh, touched)
+
+    def read(self) -> DataFrame:
+        return self.months.read().drop("station_bucket")
 
 
 def _changed_rows(
@@ -130,21 +158,19 @@ class TrackedDayMeans(DayMeans):
     schema = f"{DayMeans.schema}, inserted_by int, changed_by int"
 
     def store(self, fresh: DataFrame, touched: Scope, delivery_no: int) -> None:
-        stored = self.table.read(touched.partitions)
-        self.table.upsert(_changed_rows(fresh, stored, self.keys, delivery_no), self.keys)
+        stored = self.days.read_within(touched)
+        self.days.upsert(_changed_rows(fresh, stored, STATION_DAY, delivery_no))
 
 
 class TrackedMonthlyTable(MonthSummaries):
     """The per-station monthly table with its ids, tracked like `TrackedDayMeans`."""
 
-    schema = f"{MonthSummaries.schema}, id bigint, inserted_by int, changed_by int"
+    month_schema = f"{MonthSummaries.month_schema}, id bigint, inserted_by int, changed_by int"
 
-    def store(self, fresh: DataFrame, touched: Scope, delivery_no: int) -> None:
+    def store_months(self, fresh: DataFrame, touched: Scope, delivery_no: int) -> None:
         """A month that comes late also renumbers its station's later months."""
-        stored = self.table.read()
-        grown = materialise(_changed_rows(fresh, stored, self.keys, delivery_no))
-        same_stations = stored.join(touched.keys, STATION, "left_semi")
-        others = join_groups(same_stations, grown.select(*self.keys), self.keys, "left_anti")
+        stored = self.months.read_within(touched.coarser(STATION, "station_bucket"))
+        grown = materialise(_changed_rows(fresh, stored, STATION_MONTH, delivery_no))
+        others = join_groups(stored, grown.select(*STATION_MONTH), STATION_MONTH, "left_anti")
         months = others.withColumnRenamed("id", "old_id").unionByName(grown, True)
-        changed = number_monthly(months, BY_STATION).where("id IS DISTINCT FROM old_id")
-        self.table.upsert(changed, self.keys)
+        self.months.upsert(number_monthly(months, BY_STATION).where("id IS DISTINCT FROM old_id"))

@@ -8,22 +8,24 @@ from pyspark.sql import functions as F
 from skyledger.operators.cleaning import clean_readings
 from skyledger.operators.gates import station_verdicts
 from skyledger.operators.joins import join_groups
-from skyledger.operators.weather_tables import day_digest, numbered_tables, store_digest
+from skyledger.operators.weather_tables import (
+    day_digest,
+    materialise_tables,
+    numbered_tables,
+    store_digest,
+)
+from skyledger.plans.incremental import station_table
 from skyledger.schema import BY_STATION, STATION, TABLE_SCHEMAS
-from skyledger.sinks.partitioned import STATION_BUCKETS, PartitionedTable, Scope, station_bucket
+from skyledger.sinks.partitioned import PartitionedTable, Scope, station_bucket
 from skyledger.workspace import concurrently, materialise, scratch_scope
 
 
 class StationPublisher:
-    """Per-station weather tables under `folder`, with each station's status and refused rows.
+    """Per-station weather tables under `folder`, with each station's status and refused rows."""
 
-    Tables are partitioned into `buckets` groups of stations, which is fixed for their lifetime.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = STATION_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.buckets = buckets
         self.published = {
             name: self._table(name, f"{schema}, run_no int")
             for name, schema in TABLE_SCHEMAS.items()
@@ -40,11 +42,9 @@ class StationPublisher:
         A station that passes has its rows replaced in both tables. One that fails keeps what it
         had, and its new rows are quarantined under this run with the first failed gate's message.
         """
-        tables = numbered_tables(store_digest(digest, BY_STATION), BY_STATION)
-        staged = concurrently(self.spark, *(partial(materialise, rows) for rows in tables.values()))
-        candidates = dict(zip(tables, staged))
+        candidates = materialise_tables(numbered_tables(store_digest(digest, BY_STATION), BY_STATION))
 
-        bucket = station_bucket(self.buckets)
+        bucket = station_bucket()
         status = F.when(F.col("passed"), "published").otherwise("held").alias("status")
         verdicts = materialise(station_verdicts(candidates).select("*", status, bucket))
         passed = Scope.of_stored(verdicts.where("passed"), BY_STATION, "station_bucket")
@@ -59,7 +59,7 @@ class StationPublisher:
             refused.write.parquet(f"{self._quarantine(name)}/run_no={run_no}", mode="overwrite")
 
         def record_statuses() -> None:
-            self.statuses.refresh(verdicts, Scope.of_stored(verdicts, BY_STATION, "station_bucket"))
+            self.statuses.replace(verdicts, Scope.of_stored(verdicts, BY_STATION, "station_bucket"))
 
         steps = (partial(step, name) for step in (replace, quarantine) for name in candidates)
         concurrently(self.spark, record_statuses, *steps)
@@ -73,8 +73,8 @@ class StationPublisher:
         return self.statuses.read().where("status = 'held'").select(STATION, "message")
 
     def _table(self, name: str, fields: str) -> PartitionedTable:
-        schema = f"station_id bigint, {fields}, station_bucket int"
-        return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, "station_bucket")
+        path = f"{self.folder}/{name}"
+        return station_table(self.spark, path, f"station_id bigint, {fields}", BY_STATION)
 
     def _quarantine(self, name: str) -> str:
         return f"{self.folder}/quarantine/{name}"

@@ -41,9 +41,9 @@ def station_gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusual daily and monthly means of the stations that pass every gate."""
     digest = weather_tables.store_digest(_digest(spark, data_dir), BY_STATION)
-    verdicts = gates.station_verdicts(weather_tables.unnumbered_tables(digest, BY_STATION))
-    outliers = outlier_report(weather_tables.numbered_tables(digest, BY_STATION), keys=BY_STATION)
-    return join_groups(outliers, verdicts.where("passed"), BY_STATION, "left_semi")
+    stored = weather_tables.materialise_tables(weather_tables.numbered_tables(digest, BY_STATION))
+    passed = gates.station_verdicts(stored).where("passed")
+    return join_groups(outlier_report(stored, keys=BY_STATION), passed, BY_STATION, "left_semi")
 
 
 def station_gated_publish(

@@ -23,7 +23,7 @@ from skyledger.workspace import new_folder
 def _merge_two_deliveries(summary: IncrementalSummary, feed: DataFrame, cut: datetime) -> DataFrame:
     summary.merge(usable_rows(feed.where(received_before(cut))), delivery_no=1)
     summary.merge(usable_rows(feed.where(~received_before(cut))), delivery_no=2)
-    return summary.table.read().select("*", outcome_of(delivery_no=2))
+    return summary.read().select("*", outcome_of(delivery_no=2))
 
 
 def incremental_daily_upsert(
@@ -49,7 +49,7 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     store = CorrectedReadings(spark, new_folder(spark, "corrected"))
     store.load(observations(spark, data_dir))
     store.apply(corrections(spark, data_dir))
-    return store.readings.read().drop("month")
+    return store.readings.read().drop("utc_day", "month")
 
 
 def correction_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,12 @@
-"""Partitioned Parquet tables that are changed in place, one writer at a time."""
+"""Partitioned Parquet tables that are changed by appending, one writer at a time.
+
+A change writes only its own rows, once, and for each key that it replaces a marker that hides the
+key's earlier rows from readers. Its cost therefore follows its own size and not the table's. Files
+are sorted by day and station, so that a read skips the pages of all others.
+"""
 
 import random
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,76 +15,97 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import filesystem
-from skyledger.operators.joins import join_groups
+from skyledger.operators.joins import broadcast_limit, join_groups
 from skyledger.schema import STATION
 from skyledger.workspace import materialise
 
-# Keys are a few numbers and dates wide, so this many make a broadcast of some tens of megabytes.
-BROADCAST_KEYS = 500_000
-STATION_BUCKETS = 8
+# How many partitions a table of stations has. It must stay the same for the table's lifetime.
+BUCKETS_SETTING = "spark.skyledger.stationBuckets"
+# After every so many changes, the partitions of the last one are compacted if they need it.
+COMPACT_EVERY = 16
 # A partition may have this many more files than its size calls for.
 SPARE_FILES = 100
 _WORTHWHILE_FILE_BYTES = 4 << 20
+_FILE_ORDER = ("utc_day", STATION, "observed_at")
 
 
-def station_bucket(buckets: int = STATION_BUCKETS) -> Column:
+def station_bucket() -> Column:
     """A partition column for tables that change station by station."""
+    buckets = int(SparkSession.active().conf.get(BUCKETS_SETTING, "8"))
     return F.expr(f"pmod(hash({STATION}), {buckets}) AS station_bucket")
 
 
-def _partition_sizes(rows: DataFrame, partition: str) -> dict[str, int]:
-    """Row counts by partition value, spelled as in folder names. These are months or buckets."""
-    return dict(rows.groupBy(F.col(partition).cast("string")).count().collect())
-
-
 @dataclass(frozen=True)
 class Scope:
-    """The keys that a change concerns, how many they are, and the partitions they lie in."""
+    """The keys that a change concerns and how many they are.
+
+    `values` lists the days, months or buckets among them, and `ranges` bounds their ids.
+    """
 
     keys: DataFrame
-    partitions: list[str]
     size: int
+    values: Mapping[str, list[str]]
+    ranges: Mapping[str, list[int]]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], partition: str) -> "Scope":
-        """The keys that occur in `rows`, which are computed once."""
-        columns = dict.fromkeys([*keys, partition])
-        return cls.of_stored(materialise(rows.select(*columns).distinct()), keys, partition)
+    def of(cls, rows: DataFrame, keys: Sequence[str], *coarse: str) -> "Scope":
+        """The keys that occur in `rows`, computed once, with the `coarse` columns that they fix."""
+        columns = dict.fromkeys([*keys, *coarse])
+        return cls.of_stored(materialise(rows.select(*columns).distinct()), keys, *coarse)
 
     @classmethod
-    def of_stored(cls, rows: DataFrame, keys: Sequence[str], partition: str) -> "Scope":
+    def of_stored(cls, rows: DataFrame, keys: Sequence[str], *coarse: str) -> "Scope":
         """The keys of `rows` that are cheap to read again and have one row per key."""
-        sizes = _partition_sizes(rows, partition)
-        own_keys = rows.select(*dict.fromkeys([*keys, partition]))
-        return cls(own_keys, list(sizes), sum(sizes.values()))
-
-    def stations(self, buckets: int = STATION_BUCKETS) -> "Scope":
-        """The whole of each station that has a key in this scope."""
-        stations = self.keys.select(STATION, station_bucket(buckets)).distinct()
-        return Scope.of_stored(stations, [STATION], "station_bucket")
+        own = rows.select(*dict.fromkeys([*keys, *coarse]))
+        listed = [name for name, kind in own.dtypes if name in coarse or kind == "date"]
+        ranged = [name for name, kind in own.dtypes if name not in listed and kind == "bigint"]
+        found = own.selectExpr(
+            "count(*)",
+            *(f"CAST(collect_set({name}) AS ARRAY<STRING>) AS {name}" for name in listed),
+            *(f"array(min({name}), max({name})) AS {name}" for name in ranged),
+        ).first()
+        return cls(own, found[0], *({n: found[n] for n in names} for names in (listed, ranged)))
+
+    def coarser(self, *columns: str) -> "Scope":
+        """The whole of each group of `columns` that has a key in this scope; its size is a bound."""
+        values, ranges = (
+            {name: facts[name] for name in columns if name in facts}
+            for facts in (self.values, self.ranges)
+        )
+        return Scope(self.keys.select(*columns).distinct(), self.size, values, ranges)
+
+    def around(self, rows: DataFrame) -> DataFrame:
+        """A cheap superset of `within`, by filters that reach the scan."""
+        if not self.size:
+            return rows.limit(0)
+        for name, kind in rows.dtypes:
+            if name in self.ranges:
+                rows = rows.where(F.col(name).between(*self.ranges[name]))
+            elif name in self.values and kind == "date":
+                days = ", ".join(f"DATE '{day}'" for day in self.values[name])
+                rows = rows.where(f"{name} IN ({days})")
+        return rows
 
     def within(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, "left_semi")
-
-    def outside(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, "left_anti")
-
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        keys = F.broadcast(self.keys) if self.size <= BROADCAST_KEYS else self.keys
-        return join_groups(rows, keys, self.keys.columns, how)
+        shared = [name for name in self.keys.columns if name in rows.columns]
+        keys = self.keys.select(shared)
+        is_small = self.size <= broadcast_limit(rows.sparkSession)
+        return join_groups(rows, F.broadcast(keys) if is_small else keys, shared, "left_semi")
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A Parquet table at `path`, partitioned by the column `partition` of `schema`.
+    """A table at `path`, partitioned by column `partition`, whose rows are replaced by `keys`.
 
-    Every change can be repeated, also after being cut short, and then has its effect once.
+    A table without keys is only added to. Readers see a change only once it is whole. Every change
+    can be repeated, also after being cut short, and then has its effect once.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition: str = "month"
+    keys: Sequence[str] = ()
 
     @cached_property
     def columns(self) -> list[str]:
@@ -87,82 +113,106 @@ class PartitionedTable:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The table, or the given partitions without even listing the others. Empty at first."""
-        return self._scan(self._folders(partitions))
+        return self._current(self._scan(partitions)).select(self.columns)
 
     def read_within(self, scope: Scope) -> DataFrame:
-        return scope.within(self.read(scope.partitions))
+        nearby = scope.around(self._scan(scope.values[self.partition]))
+        return scope.within(self._current(nearby).select(self.columns))
 
     def create(self, rows: DataFrame) -> None:
-        """Write the table's first content. It is an error if the table exists."""
-        self._writer(rows).parquet(self.path)
+        """Write the table's first content. It is an error if the table has had a change."""
+        if self._changes("done"):
+            raise FileExistsError(self.path)
+        self._append(self._as_stored(rows))
 
     def append_new(self, rows: DataFrame, identity: Sequence[str], scope: Scope) -> None:
         """Add those of `rows`, all within `scope`, whose `identity` is not stored yet."""
-        self.finish_replacement()
-        if folders := self._folders(scope.partitions):
-            self._merge_small_files(folders)
-            stored = scope.within(self._scan(folders)).select(*identity)
+        if self._folders(scope.values[self.partition]):
+            stored = self.read_within(scope).select(*identity)
             rows = join_groups(rows, stored, identity, "left_anti")
-        writer = self._writer(rows)
-        # Under a shared attempt number, the commit would adopt files left by a killed job.
-        writer.option("mapreduce.job.application.attempt.id", random.getrandbits(30))
-        writer.parquet(self.path, mode="append")
+        self._append(self._as_stored(rows), scope.values[self.partition])
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, which have distinct keys, in the place of any stored under those keys."""
-        rows = materialise(rows.selectExpr(*self.columns))
-        self.refresh(rows, Scope.of_stored(rows, keys, self.partition))
-
-    def refresh(self, rows: DataFrame, scope: Scope) -> None:
-        """Put `rows`, which cover every key of `scope`, in the place of those stored within it.
-
-        Only the partitions of `scope` are rewritten.
-        """
-        self.finish_replacement()
-        if folders := self._folders(scope.partitions):
-            self._swap_in(scope.outside(self._scan(folders)).union(rows.selectExpr(*self.columns)))
-        elif scope.size:
-            self._overwrite_partitions(rows)
+        rows = materialise(rows.select(self.columns))
+        self.replace(rows, Scope.of_stored(rows, self.keys, self.partition))
 
     def replace(self, rows: DataFrame, scope: Scope) -> None:
-        """Like `refresh`, but a key of `scope` that has none of `rows` is deleted."""
-        self.finish_replacement()
-        had_rows = bool(self._folders(scope.partitions))
-        self.refresh(rows, scope)
-        if had_rows:
-            # Spark only overwrites the partitions that receive a row.
-            filled = _partition_sizes(self._pending_rows(), self.partition)
-            for folder in self._folders(scope.partitions - filled.keys()):
-                self._scan([]).drop(self.partition).write.parquet(folder, mode="overwrite")
-
-    def finish_replacement(self) -> None:
-        """Complete a change that was cut short. A writer calls this before it reads."""
-        if filesystem.exists(self.spark, f"{self._pending}/_OPEN"):
-            self._overwrite_partitions(self._pending_rows())
-            filesystem.rename(self.spark, f"{self._pending}/_OPEN", f"{self._pending}/_APPLIED")
-
-    def _swap_in(self, partition_rows: DataFrame) -> None:
-        """Overwrite whole partitions from a copy, so that dying half way through loses nothing."""
-        partition_rows.write.parquet(self._pending, mode="overwrite")
-        filesystem.touch(self.spark, f"{self._pending}/_OPEN")
-        self.finish_replacement()
-
-    def _merge_small_files(self, folders: Sequence[str]) -> None:
-        """Rewrite the partitions that many small appends have left in fragments."""
-
-        def is_fragmented(folder: str) -> bool:
-            files, size = filesystem.usage(self.spark, folder)
-            return files > SPARE_FILES + size // _WORTHWHILE_FILE_BYTES
-
-        if fragmented := list(filter(is_fragmented, folders)):
-            self._swap_in(self._scan(fragmented))
+        """Put `rows` in the place of all those stored under the keys of `scope`."""
+        change = self._as_stored(rows)
+        if self._folders(scope.values[self.partition]):
+            known = [name for name in scope.keys.columns if name in self.columns]
+            markers = scope.keys.select(*known, F.lit(True).alias("_hides"))
+            change = change.unionByName(markers, allowMissingColumns=True)
+        if scope.size:
+            self._append(change, scope.values[self.partition])
+
+    def compact(self, partitions: Collection | None = None) -> None:
+        """Rewrite those of `partitions` that lie in fragments or are mostly hidden rows."""
+        self._finish_compaction()
+        stored, name = self._scan(partitions), F.col(self.partition).cast("string")
+        total, current = (
+            dict(rows.groupBy(name).count().collect()) for rows in (stored, self._current(stored))
+        )
+
+        def is_wasteful(value: str) -> bool:
+            files, size = filesystem.usage(self.spark, f"{self.path}/{self.partition}={value}")
+            is_fragmented = files > SPARE_FILES + size // _WORTHWHILE_FILE_BYTES
+            return is_fragmented or total[value] > 2 * current[value]
+
+        if wasteful := list(filter(is_wasteful, current)):
+            # Partitions are overwritten from a copy, so that dying half way through loses nothing.
+            rows = self._current(self._scan(wasteful))
+            rows.write.parquet(self._copy, mode="overwrite")
+            filesystem.touch(self.spark, f"{self._copy}/_WHOLE")
+            self._finish_compaction()
+
+    @property
+    def _copy(self) -> str:
+        return f"{self.path}.compacting"
 
     @property
-    def _pending(self) -> str:
-        return f"{self.path}.pending"
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, _hides boolean, _change bigint"
+
+    def _whole_copy(self) -> DataFrame | None:
+        if not filesystem.exists(self.spark, f"{self._copy}/_WHOLE"):
+            return None
+        return self.spark.read.schema(self._stored_schema).parquet(self._copy)
+
+    def _finish_compaction(self) -> None:
+        if (copy := self._whole_copy()) is not None:
+            self._overwrite_partitions(copy)
+            filesystem.rename(self.spark, f"{self._copy}/_WHOLE", f"{self._copy}/_APPLIED")
+            self._scan([]).write.parquet(self._copy, mode="overwrite")
+
+    def _overwrite_partitions(self, rows: DataFrame) -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite")
 
-    def _pending_rows(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._pending)
+    def _changes(self, state: str) -> list[int]:
+        """The number of the last change that is `done`, or those of the changes left `open`."""
+        markers = filesystem.child_names(self.spark, f"{self.path}/_changes")
+        return [int(name.partition("-")[2]) for name in markers if name.startswith(state)]
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.columns, "false AS _hides")
+
+    def _append(self, change: DataFrame, partitions: Collection = ()) -> None:
+        self._finish_compaction()
+        done, markers = self._changes("done"), f"{self.path}/_changes"
+        number = max([0, *done, *self._changes("open")]) + 1
+        if done:
+            filesystem.rename(self.spark, f"{markers}/done-{done[0]}", f"{markers}/open-{number}")
+        else:
+            filesystem.touch(self.spark, f"{markers}/open-{number}")
+        writer = self._writer(change.withColumn("_change", F.lit(number).cast("bigint")))
+        # Under a shared attempt number, the commit would adopt files left by a killed job.
+        writer.option("mapreduce.job.application.attempt.id", random.getrandbits(30))
+        writer.parquet(self.path, mode="append")
+        filesystem.rename(self.spark, f"{markers}/open-{number}", f"{markers}/done-{number}")
+        if number % COMPACT_EVERY == 0:
+            self.compact(partitions)
 
     def _folders(self, partitions: Collection | None) -> list[str]:
         names = set(filesystem.child_names(self.spark, self.path))
@@ -170,17 +220,27 @@ class PartitionedTable:
             names &= {f"{self.partition}={value}" for value in partitions}
         return [f"{self.path}/{name}" for name in names if name.startswith(f"{self.partition}=")]
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        if folders:
-            reader.option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*self.columns)
+    def _scan(self, partitions: Collection | None) -> DataFrame:
+        """The stored rows of whole changes. Partitions that are being compacted come from their copy."""
+        reader, folders = self.spark.read.schema(self._stored_schema), self._folders(partitions)
+        stored = (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
+        if (copy := self._whole_copy()) is not None:
+            stored = stored.join(copy.select(self.partition).distinct(), self.partition, "left_anti")
+            wanted = F.lit(True) if partitions is None else F.col(self.partition).isin(*partitions)
+            stored = stored.unionByName(copy.where(wanted))
+        unfinished = self._changes("open")
+        return stored.where(~F.col("_change").isin(unfinished)) if unfinished else stored
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        if not self.keys:
+            return stored
+        key = f"struct({', '.join(self.keys)})"
+        markers = stored.where("_hides").selectExpr(f"{key} AS _key", "_change AS _hidden_by")
+        is_hidden = F.expr(f"{key} = _key AND _change < _hidden_by")
+        return stored.where("NOT _hides").join(markers, is_hidden, "left_anti")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives each partition few files, yet splits a large one over many tasks."""
-        own_columns = rows.selectExpr(*self.columns)
-        return own_columns.hint("rebalance", self.partition).write.partitionBy(self.partition)
-
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        order = [name for name in _FILE_ORDER if name in self.columns]
+        balanced = rows.hint("rebalance", self.partition)
+        return balanced.sortWithinPartitions(self.partition, *order).write.partitionBy(self.partition)

@@ -8,9 +8,9 @@ from skyledger.functions.values import above, any_of, below
 from skyledger.functions.wind import is_gale, wind_strength
 from skyledger.operators.cleaning import usable_rows
 from skyledger.operators.outliers import COLD_LIMIT_C, HEAT_LIMIT_C, unusual_humidity, unusual_wind
-from skyledger.plans.incremental import STATION_DAY, IncrementalSummary
-from skyledger.schema import STATION
-from skyledger.sinks.partitioned import PartitionedTable, Scope, station_bucket
+from skyledger.plans.incremental import STATION_DAY, IncrementalSummary, station_table
+from skyledger.schema import BY_STATION, STATION
+from skyledger.sinks.partitioned import Scope
 from skyledger.streaming.job import StreamJob
 
 EPISODE_GAP_HOURS = 12
@@ -39,19 +39,18 @@ def _offences() -> dict[str, tuple[str, Column]]:
 class Alerts(IncrementalSummary):
     """One alert per station, day and kind."""
 
-    keys = STATION_DAY
     schema = (
         f"station_id bigint, utc_day date, kind string, {_SPAN_FIELDS}, "
-        "lowest double, highest double, month date"
+        "lowest double, highest double"
     )
 
     def summarise(self, readings: DataFrame) -> DataFrame:
         values = {kind: F.when(raised, F.col(name)) for kind, (name, raised) in _offences().items()}
         return (
             readings.withColumns(values)
-            .unpivot([*self.keys, "month", "observed_at"], list(values), "kind", "value")
+            .unpivot([*STATION_DAY, "observed_at"], list(values), "kind", "value")
             .where(F.col("value").isNotNull())
-            .groupBy(*self.keys, "month", "kind")
+            .groupBy(*STATION_DAY, "kind")
             .agg(*_span(), F.min("value").alias("lowest"), F.max("value").alias("highest"))
         )
 
@@ -71,7 +70,7 @@ class OutlierAlertStream(StreamJob):
         self.alerts.merge(usable_rows(batch), batch_no)
 
     def result(self) -> DataFrame:
-        return self.alerts.table.read().drop("month")
+        return self.alerts.read()
 
 
 class GaleEpisodes(IncrementalSummary):
@@ -80,32 +79,26 @@ class GaleEpisodes(IncrementalSummary):
     No gap can open within a half day, so episodes never need the single readings again.
     """
 
-    keys = STATION_DAY
-    schema = f"station_id bigint, utc_day date, {_SPAN_FIELDS}, peak_wind_kmh double, month date"
+    schema = f"station_id bigint, utc_day date, {_SPAN_FIELDS}, peak_wind_kmh double"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.episodes = PartitionedTable(
-            spark,
-            f"{folder}/episodes",
-            f"station_id bigint, {_SPAN_FIELDS}, peak_wind_kmh double, wind_strength string, "
-            "station_bucket int",
-            "station_bucket",
-        )
+        fields = f"station_id bigint, {_SPAN_FIELDS}, peak_wind_kmh double, wind_strength string"
+        self.episodes = station_table(spark, f"{folder}/episodes", fields, BY_STATION)
 
     def summarise(self, readings: DataFrame) -> DataFrame:
         half_day = F.floor(F.hour("observed_at") / EPISODE_GAP_HOURS)
-        return readings.groupBy(*self.keys, "month", half_day).agg(
+        return readings.groupBy(*STATION_DAY, half_day).agg(
             *_span(), F.max("wind_speed_kmh").alias("peak_wind_kmh")
         )
 
     def store(self, fresh: DataFrame, touched: Scope, delivery_no: int) -> None:
         super().store(fresh, touched, delivery_no)
-        stations = touched.stations()
+        stations = touched.coarser(STATION, "station_bucket")
         in_order = Window.partitionBy(STATION).orderBy("first_at")
         follows_gap = F.col("first_at") > F.lag("last_at").over(in_order) + hours(EPISODE_GAP_HOURS)
         episodes = (
-            stations.within(self.table.read().select("*", station_bucket()))
+            self.days.read_within(stations)
             .withColumn("follows_gap", follows_gap)
             .withColumn("episode", F.count_if("follows_gap").over(in_order))
             .groupBy(STATION, "station_bucket", "episode")

@@ -11,7 +11,7 @@ from skyledger.operators.corrections import ADDRESS, usable_corrections
 from skyledger.plans.incremental import STATION_DAY
 from skyledger.sinks.partitioned import PartitionedTable, Scope
 from skyledger.streaming.job import StreamJob
-from skyledger.workspace import concurrently
+from skyledger.workspace import concurrently, materialise
 
 # A correction amends rows received from this long before it was issued to this long after.
 DAYS_BEFORE, DAYS_AFTER = 30, 1
@@ -71,6 +71,7 @@ class CorrectionMatchStream(StreamJob):
             f"correction_id bigint, row_id bigint, {_ADDRESS_FIELDS}, change_kind string, "
             "matched boolean, old_temperature_c double, new_temperature_c double, "
             f"{_CALENDAR_FIELDS}",
+            keys=STATION_DAY,
         )
 
     def stream(self) -> DataFrame:
@@ -79,9 +80,12 @@ class CorrectionMatchStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         calendar = ("*", utc_day(), month_start())
-        days = Scope.of(timed_rows(batch).select(*calendar), STATION_DAY, "month")
-        rows = timed_rows(batch.where(F.col("row_id").isNotNull())).select(*calendar)
-        corrections = usable_corrections(batch.where(F.col("row_id").isNull())).select(*calendar)
+        feed = timed_rows(batch.where(F.col("row_id").isNotNull())).select(*calendar)
+        issued = usable_corrections(batch.where(F.col("row_id").isNull())).select(*calendar)
+        narrow = feed.select(self.rows.columns), issued.select(self.corrections.columns)
+        parsed = materialise(DataFrame.unionByName(*narrow, allowMissingColumns=True))
+        days = Scope.of(parsed, STATION_DAY, "month")
+        rows, corrections = parsed.where("row_id IS NOT NULL"), parsed.where("row_id IS NULL")
         concurrently(
             self.spark,
             partial(self.rows.append_new, rows, ["row_id"], days),

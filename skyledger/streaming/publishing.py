@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import month_start, utc_day
 from skyledger.operators.cleaning import clean_readings, drop_repeats, usable_rows
-from skyledger.operators.joins import join_groups
 from skyledger.operators.rollups import TOTAL_FIELDS
 from skyledger.operators.weather_tables import day_digest
-from skyledger.plans.incremental import STATION_DAY
+from skyledger.plans.incremental import STATION_DAY, station_table, touched_days, with_calendar
 from skyledger.plans.station_publish import StationPublisher
 from skyledger.schema import BY_STATION, DAILY, MONTHLY, STATION, VALUE_FIELDS
-from skyledger.sinks.partitioned import PartitionedTable, Scope
+from skyledger.sinks.partitioned import PartitionedTable, station_bucket
 from skyledger.streaming.job import StreamJob
 
 
@@ -31,21 +29,16 @@ class GatedPublishStream(StreamJob):
             f"row_id bigint, station_id bigint, observed_at timestamp_ntz, {VALUE_FIELDS}, "
             "utc_day date, month date",
         )
-        self.digest = PartitionedTable(
-            spark,
-            f"{folder}/digest",
-            f"station_id bigint, utc_day date, source_order bigint, {TOTAL_FIELDS}, month date",
-        )
+        fields = f"station_id bigint, utc_day date, source_order bigint, {TOTAL_FIELDS}"
+        self.digest = station_table(spark, f"{folder}/digest", fields, STATION_DAY)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        calendar = ("*", utc_day(), month_start())
-        days = Scope.of(usable_rows(batch).select(*calendar), STATION_DAY, "month")
+        days = touched_days(with_calendar(usable_rows(batch)))
         # A later batch may bring a copy with a smaller row id, so each batch's first copy is kept.
-        self.readings.append_new(clean_readings(batch).select(*calendar), ["row_id"], days)
+        self.readings.append_new(with_calendar(clean_readings(batch)), ["row_id"], days)
         digest = day_digest(drop_repeats(self.readings.read_within(days)), BY_STATION)
-        self.digest.refresh(digest.select("*", month_start("utc_day")), days)
-        stations = days.keys.select(STATION).distinct()
-        histories = join_groups(self.digest.read(), stations, BY_STATION, "left_semi")
+        self.digest.replace(digest.select("*", station_bucket()), days)
+        histories = self.digest.read_within(days.coarser(STATION, "station_bucket"))
         self.publisher.publish(histories, batch_no)
 
     def result(self) -> DataFrame:

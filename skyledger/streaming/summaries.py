@@ -9,9 +9,9 @@ from skyledger.functions.times import hours, utc_day
 from skyledger.functions.wind import wind_strength
 from skyledger.operators.cleaning import usable_rows
 from skyledger.operators.rollups import DAY_MEASURES, MONTH_VALUES
-from skyledger.plans.incremental import DayMeans, MonthSummaries
+from skyledger.plans.incremental import DayMeans, MonthSummaries, station_table
 from skyledger.schema import BY_STATION, STATION
-from skyledger.sinks.partitioned import PartitionedTable, station_bucket
+from skyledger.sinks.partitioned import station_bucket
 from skyledger.streaming.job import StreamJob
 from skyledger.workspace import concurrently
 
@@ -41,7 +41,7 @@ class DailyMeansStream(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.means.table.read().drop("month")
+        return self.means.read()
 
     def too_late(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/too_late")
@@ -58,7 +58,7 @@ class MonthlyTableStream(StreamJob):
         self.months.merge(usable_rows(batch), batch_no)
 
     def result(self) -> DataFrame:
-        return self.months.table.read().select(STATION, "month", "readings", *MONTH_VALUES)
+        return self.months.read().select(STATION, "month", "readings", *MONTH_VALUES)
 
 
 class LatestConditionsStream(StreamJob):
@@ -69,13 +69,13 @@ class LatestConditionsStream(StreamJob):
     def __init__(self, spark: SparkSession, inbox: str, folder: str, stations: DataFrame):
         super().__init__(spark, inbox, folder)
         self.registry = stations.select(STATION, "station_name", "region_code")
-        self.board = PartitionedTable(
+        self.board = station_table(
             spark,
             f"{folder}/board",
             "station_id bigint, station_name string, region_code string, row_id bigint, "
             "observed_at timestamp_ntz, precip_type string, temperature_c double, "
-            "humidity double, wind_speed_kmh double, wind_strength string, station_bucket int",
-            "station_bucket",
+            "humidity double, wind_speed_kmh double, wind_strength string",
+            BY_STATION,
         )
 
     def stream(self) -> DataFrame:
@@ -89,7 +89,7 @@ class LatestConditionsStream(StreamJob):
         changed = batch.join(self.registry, STATION, "left").select(
             "*", wind_strength("wind_speed_kmh"), station_bucket()
         )
-        self.board.upsert(changed, BY_STATION)
+        self.board.upsert(changed)
 
     def result(self) -> DataFrame:
         return self.board.read().drop("station_bucket")

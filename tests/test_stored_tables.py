@@ -1,13 +1,23 @@
 """Tables that are changed in place: replays, crashes, late rows and corrections."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from skyledger import filesystem
 from skyledger.operators.cleaning import usable_rows
 from skyledger.plans.correcting import BackfilledMonths, CorrectedReadings
-from skyledger.plans.incremental import TrackedDayMeans, TrackedMonthlyTable, outcome_of
+from skyledger.plans.incremental import (
+    MonthSummaries,
+    TrackedDayMeans,
+    TrackedMonthlyTable,
+    outcome_of,
+    touched_days,
+    with_calendar,
+)
 from skyledger.sinks.partitioned import PartitionedTable, Scope
 from tests.building import correction, feed, frame, observation, table
 from tests.comparing import assert_same_rows
@@ -15,42 +25,72 @@ from tests.comparing import assert_same_rows
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    stored = PartitionedTable(spark, str(tmp_path / "table"), "part bigint, key bigint", "part")
+    schema = "part bigint, key bigint"
+    stored = PartitionedTable(spark, str(tmp_path / "table"), schema, "part", ["key"])
     stored.create(frame(spark, part=[1, 1, 2, 3], key=[1, 2, 3, 4]))
     return stored
 
 
-def test_replace_rewrites_only_its_partitions_and_can_empty_one(spark, stored):
-    untouched = set(Path(stored.path, "part=3").iterdir())
+def data_files(folder) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def rows_in(files: set[Path]) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def test_replace_writes_only_its_own_rows_and_can_empty_a_partition(spark, stored):
+    before = data_files(stored.path)
     scope = Scope.of(frame(spark, part=[1, 2, 4], key=[1, 3, 5]), ["key"], "part")
     stored.replace(frame(spark, part=[4], key=[5]), scope)
     assert_same_rows(stored.read(), [(1, 2), (3, 4), (4, 5)])
-    assert set(Path(stored.path, "part=3").iterdir()) == untouched
+    assert before < data_files(stored.path) and rows_in(data_files(stored.path) - before) == 1 + 3
+
+
+def test_a_change_that_dies_before_its_end_is_never_seen(spark, stored, monkeypatch):
+    rename = filesystem.rename
+
+    def die_at_the_end(session, source, destination):
+        if "/done-" in destination:
+            raise OSError("killed")
+        rename(session, source, destination)
+
+    scope = Scope.of(frame(spark, part=[1, 1], key=[1, 9]), ["key"], "part")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
+        patch.setattr(filesystem, "rename", die_at_the_end)
+        stored.replace(frame(spark, part=[1], key=[9]), scope)
+    stored.upsert(frame(spark, part=[1], key=[8]))
+    assert_same_rows(stored.read([1]), [(1, 1), (1, 2), (1, 8)])
+    stored.replace(frame(spark, part=[1], key=[9]), scope)
+    assert_same_rows(stored.read([1]), [(1, 2), (1, 8), (1, 9)])
 
 
-def test_a_replace_that_dies_while_swapping_loses_no_row(spark, stored, monkeypatch):
+def test_a_compaction_that_dies_while_swapping_loses_no_row(spark, stored, monkeypatch):
     def die_half_way(self, rows):
         rows.limit(0).drop("part").write.parquet(f"{self.path}/part=1", mode="overwrite")
         raise OSError("killed")
 
-    rows = frame(spark, part=[1], key=[9])
+    monkeypatch.setattr("skyledger.sinks.partitioned.COMPACT_EVERY", 1)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
         patch.setattr(PartitionedTable, "_overwrite_partitions", die_half_way)
-        stored.replace(rows, Scope.of(rows, ["key"], "part"))
-    stored.replace(rows, Scope.of(rows, ["key"], "part"))
+        stored.upsert(frame(spark, part=[1, 1, 1], key=[1, 2, 9]))
     assert_same_rows(stored.read([1]), [(1, 1), (1, 2), (1, 9)])
+    stored.upsert(frame(spark, part=[4], key=[5]))
+    assert_same_rows(stored.read([1, 4]), [(1, 1), (1, 2), (1, 9), (4, 5)])
+    assert rows_in(data_files(Path(stored.path).parent)) == stored.read().count()
 
 
 def test_an_append_ignores_stored_rows_and_the_leftovers_of_a_killed_one(spark, stored):
     rows = frame(spark, part=[1, 1], key=[2, 9])
     leftovers = f"{stored.path}/_temporary/0/task_1_0000_m_000000"
-    rows.write.parquet(leftovers, partitionBy="part")
+    rows.selectExpr("*", "false AS _hides", "1L AS _change").write.parquet(leftovers, partitionBy="part")
     stored.append_new(rows, ["key"], Scope.of(rows, ["key"], "part"))
     assert_same_rows(stored.read([1]), [(1, 1), (1, 2), (1, 9)])
 
 
 def test_many_small_appends_are_merged_into_few_files(spark, stored, monkeypatch):
     monkeypatch.setattr("skyledger.sinks.partitioned.SPARE_FILES", 2)
+    monkeypatch.setattr("skyledger.sinks.partitioned.COMPACT_EVERY", 4)
     for key in range(10, 15):
         rows = frame(spark, part=[3], key=[key])
         stored.append_new(rows, ["key"], Scope.of(rows, ["key"], "part"))
@@ -60,11 +100,40 @@ def test_many_small_appends_are_merged_into_few_files(spark, stored, monkeypatch
 
 def test_a_scope_too_large_to_broadcast_selects_the_same_rows(spark, stored, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    selected = stored.read_within(Scope(frame(spark, key=[2], part=[1]), [1], size=10**9))
+    scope = Scope.of(frame(spark, key=[2], part=[1]), ["key"], "part")
+    selected = stored.read_within(replace(scope, size=10**9))
     assert "Broadcast" not in selected._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(selected, [(1, 2)])
 
 
+MONTH = [observation(f"2023-03-{day:02}", number) for day in range(1, 32) for number in range(20)]
+
+
+def test_one_correction_writes_only_its_ledger_row_its_reading_and_a_marker(spark, tmp_path):
+    store = CorrectedReadings(spark, str(tmp_path))
+    store.load(feed(spark, MONTH))
+    before = data_files(tmp_path)
+    store.apply(table(spark, "corrections", [correction(1, "2023-03-09", "2023-06-01")]))
+    assert before < data_files(tmp_path) and rows_in(data_files(tmp_path) - before) == 3
+    assert store.readings.read().count() == len(MONTH)
+
+
+def test_one_late_row_reads_and_writes_only_its_own_station_day(spark, tmp_path, settings):
+    settings({"spark.sql.maxMetadataStringLength": 2000})
+    summary = MonthSummaries(spark, str(tmp_path))
+    summary.merge(usable_rows(feed(spark, MONTH + FIRST[::2])), 1)
+    before, late = data_files(tmp_path), usable_rows(feed(spark, [observation("2023-03-09 06:00", 7)]))
+    summary.merge(late, 2)
+    # The reading, and one row with its marker for each of its day and its month.
+    assert before < data_files(tmp_path) and rows_in(data_files(tmp_path) - before) == 1 + 2 + 2
+    assert summary.read().where("station_id = 7").first().readings == 32
+    for stored in (summary.log.table, summary.days):
+        needed = stored.read_within(touched_days(with_calendar(late)))
+        assert len({Path(file).parent for file in needed.inputFiles() if stored.path in file}) == 1
+        plan = needed._jdf.queryExecution().executedPlan().toString()
+        assert "EqualTo(utc_day,2023-03-09)" in plan and "LessThanOrEqual(station_id,7)" in plan
+
+
 FIRST = [observation("2023-02-01"), observation("2023-03-01"), observation("2023-04-01")]
 SECOND = [observation("2023-01-01"), FIRST[0], observation("2023-03-01 06:00", temperature_c=20.0)]
 
@@ -72,7 +141,7 @@ SECOND = [observation("2023-01-01"), FIRST[0], observation("2023-03-01 06:00", t
 def merge_with_replay(spark, summary):
     for number, rows in [(1, FIRST), (2, SECOND), (2, SECOND), (3, SECOND)]:
         summary.merge(usable_rows(feed(spark, rows)), number)
-    return summary.table.read().select("*", outcome_of(2))
+    return summary.read().select("*", outcome_of(2))
 
 
 def test_day_means_take_in_late_rows_and_ignore_a_replay(spark, tmp_path):
