@@ -1,52 +1,36 @@
 """A running account of the feed's volume and dirt, by the hour in which rows were received."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import HOUR_MS, epoch_millis, hour_start, hours, month_start
+from skyledger.filesystem import read_if_written
+from skyledger.functions.times import epoch_hour, hour_start, hours
 from skyledger.operators.cleaning import has_core_measures, parse_rows
-from skyledger.sinks.partitioned import PartitionedTable
 from skyledger.streaming.job import StreamJob
 
+_COUNTS = ("raw_rows", "bad_time", "missing_measure", "over_a_day_late")
+
 
 class FeedHealthStream(StreamJob):
     """Counts rows, bad times, missing measures and rows over a day old, for each hour of arrival.
 
-    The collector's clock only moves forward, so a watermark on it can close old hours and keep the
-    state small. A file that lands more than `collector_delay` behind the newest is not counted.
+    Each batch stores its own counts, and readers add them up. There is no state and no watermark,
+    so neither a late file nor a row from the future can keep any row from being counted.
     """
 
-    output_mode = "update"
-    collector_delay = "7 days"
-
-    def __init__(self, spark: SparkSession, inbox: str, folder: str):
-        super().__init__(spark, inbox, folder)
-        self.table = PartitionedTable(
-            spark,
-            f"{folder}/hours",
-            "hour_at timestamp_ntz, raw_rows bigint, bad_time bigint, missing_measure bigint, "
-            "over_a_day_late bigint, month date",
-        )
-
-    def stream(self) -> DataFrame:
+    def process(self, batch: DataFrame, batch_no: int) -> None:
         received = F.col("received_at")
-        counts = (
-            parse_rows(self.watch("observations"))
-            .withColumn("arrival", F.timestamp_millis(epoch_millis(received)))
-            .withWatermark("arrival", self.collector_delay)
-            .groupBy(F.window("arrival", "1 hour"))
-            .agg(
-                F.count("*").alias("raw_rows"),
-                F.count_if(F.isnull("observed_at")).alias("bad_time"),
-                F.count_if(~has_core_measures()).alias("missing_measure"),
-                F.count_if(received > F.col("observed_at") + hours(24)).alias("over_a_day_late"),
-            )
+        by_hour = parse_rows(batch).groupBy(hour_start(epoch_hour(received)))
+        counts = by_hour.agg(
+            F.count("*"),
+            F.count_if(F.isnull("observed_at")),
+            F.count_if(~has_core_measures()),
+            F.count_if(received > F.col("observed_at") + hours(24)),
         )
-        hour_at = hour_start(F.floor(F.unix_millis("window.start") / HOUR_MS))
-        return counts.withColumn("hour_at", hour_at).select("*", month_start("hour_at"))
-
-    def process(self, batch: DataFrame, batch_no: int) -> None:
-        self.table.upsert(batch, ["hour_at"])
+        own_partition = f"{self.folder}/hours/batch_no={batch_no}"
+        counts.toDF("hour_at", *_COUNTS).write.parquet(own_partition, mode="overwrite")
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("month")
+        schema = "hour_at timestamp_ntz, " + ", ".join(f"{name} bigint" for name in _COUNTS)
+        stored = read_if_written(self.spark, f"{self.folder}/hours", schema)
+        return stored.groupBy("hour_at").agg(*(F.sum(name).alias(name) for name in _COUNTS))
