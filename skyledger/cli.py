@@ -8,8 +8,10 @@ from pyspark.sql import SparkSession
 
 from skyledger import queries
 from skyledger.operators.gates import GateError
+from skyledger.operators.time_layouts import DEFAULT_LAYOUT, DETECT, TIME_LAYOUTS
 from skyledger.plans.daily_job import new_run
 from skyledger.plans.ingest import RejectError, ingest_csv
+from skyledger.plans.station_logs import publish_station_logs
 from skyledger.session import build_session
 from skyledger.sinks.targets import CatalogTarget, FolderTarget, JdbcTarget, Target
 from skyledger.streaming import alerts, ingest, matching, monitoring, publishing, summaries
@@ -42,9 +44,14 @@ def _daily(options: argparse.Namespace) -> None:
     run = new_run(spark, options.output, options.run_id, _target(spark, options))
     print(f"Stage outputs and reports are kept in {run.folder}")
     if options.csv:
-        run.from_export(options.input, options.file_columns, options.multiline)
+        run.from_export(options.input, options.time_layout, options.strict)
     else:
-        run.from_archives(options.input, options.file_columns)
+        run.from_archives(options.input, options.time_layout)
+
+
+def _stations(options: argparse.Namespace) -> None:
+    """Publish both tables for every station from a folder of their CSV logs."""
+    publish_station_logs(build_session(), options.input, options.output, options.time_layout).show()
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -91,18 +98,18 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("input")
     daily.add_argument("output")
     daily.add_argument("--run-id", help="give the folder name of a stopped run to finish it")
-    daily.add_argument("--csv", action="store_true", help="the input is CSV with a single header")
-    daily.add_argument("--multiline", action="store_true", help="that CSV has quoted line breaks")
-    daily.add_argument(
-        "--source-columns",
-        dest="file_columns",
-        action="store_false",
-        help="judge repeats and completeness on the ten source columns, not on each file's own",
-    )
+    daily.add_argument("--csv", action="store_true", help="the input is plain CSV of any size")
+    daily.add_argument("--strict", action="store_true", help="fail on any bad record of that CSV")
+    daily.add_argument("--time-layout", choices=[*TIME_LAYOUTS, DETECT], default=DEFAULT_LAYOUT)
     destination = daily.add_mutually_exclusive_group()
     destination.add_argument("--jdbc-url", help="publish to this SQL database")
     destination.add_argument("--database", help="publish to this database of the Spark catalog")
 
+    stations = command("stations", _stations)
+    stations.add_argument("input")
+    stations.add_argument("output")
+    stations.add_argument("--time-layout", choices=[*TIME_LAYOUTS, DETECT], default=DETECT)
+
     ingestion = command("ingest", _ingest)
     ingestion.add_argument("input")
     ingestion.add_argument("output")

@@ -34,6 +34,8 @@ BYTE_ORDER_MARK = "\ufeff"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
+# A line whose last field opens a quote and does not close it.
+OPEN_LINE = rf'(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+'
 _NUMBER = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 
 
@@ -51,6 +53,12 @@ def header_record(text: str) -> str:
     return f"regexp_extract({_without_mark(text)}, r'{RECORD}', 0)"
 
 
+def ends_inside_quotes(line: str, starts_inside: bool) -> str:
+    """Whether a quoted field goes on after this line."""
+    whole = f"""'"' || {line}""" if starts_inside else line
+    return rf"""if(contains({line}, '"'), rlike({whole}, r'^{OPEN_LINE}\z'), {starts_inside})"""
+
+
 def _unquote(field: str) -> str:
     inner = f"substr({field}, 2, length({field}) - 2)"
     return f"""if({field} LIKE '"%"', replace({inner}, '""', '"'), {field})"""

@@ -4,7 +4,6 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from skyledger import filesystem
 from skyledger.operators.weather_tables import Tables
 from skyledger.schema import TABLE_SCHEMAS
 from skyledger.sinks.staging import as_computed, as_written, written_schema
+from skyledger.sinks.versions import latest_version, new_version
 from skyledger.workspace import runs_in_one_process
 
 JDBC_URL_SETTING = "spark.skyledger.jdbc.url"
@@ -44,16 +44,13 @@ class FolderTarget(Target):
     folder: str
 
     def replace(self, name: str, table: DataFrame) -> None:
-        """The old table stays in place until the new one is whole, then is kept in `history`."""
-        current = f"{self.folder}/{name}"
-        change = f"{self.folder}/history/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-        as_written(table).write.parquet(f"{change}/incoming")
-        if filesystem.exists(self.spark, current):
-            filesystem.rename(self.spark, current, f"{change}/replaced")
-        filesystem.rename(self.spark, f"{change}/incoming", current)
+        """Nothing is moved: readers get the old version until the new one is whole."""
+        with new_version(self.spark, f"{self.folder}/{name}") as version:
+            as_written(table).write.parquet(version)
 
     def read(self, name: str) -> DataFrame:
-        return filesystem.read_if_written(self.spark, f"{self.folder}/{name}", written_schema(name))
+        version = latest_version(self.spark, f"{self.folder}/{name}")
+        return filesystem.read_if_written(self.spark, version, written_schema(name))
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,12 @@
 """Download folders, read as tables with one row per file.
 
 A file called `<id>_<station>_<name>` carries its place in the landing order and its sender. Any
-other file is read too, with both null.
+other file is read too, with both null. Files may lie in subfolders.
 """
 
+import logging
+import math
+import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -15,62 +18,97 @@ from pyspark.sql import functions as F
 
 from skyledger import filesystem
 from skyledger.schema import STATION
-from skyledger.tasks import ship_with_tasks, shuffle_partitions
+from skyledger.tasks import ship_with_tasks
 from skyledger.workspace import materialise
 
 ship_with_tasks(__name__)
+log = logging.getLogger(__name__)
 
-# Files may land in subfolders. By default a stream would ignore one that is moved in with a
-# modification time more than a week old.
+# By default a stream would ignore a file that is moved in with a modification time over a week old.
 WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+# How many bytes of landed files one task inflates and parses.
+TASK_BYTES = 16 << 20
 
+# Without the filter Spark would read a name like `_a=b`, which it takes for a partition.
+_LISTING_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "[!_]*"}
 _LABEL = r"^(-?\d+)_(-?\d+)_"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# File systems limit a name to 255 bytes. Its end is kept, because the suffix decides its type.
-_NAME_LENGTH = 200
+# What writers leave beside the files themselves: markers, checksums and unfinished files.
+_BOOKKEEPING = re.compile(r"/(_SUCCESS|\.[^/]*\.(crc|partial))$|/_temporary/")
+# A name that no file system would take is percent-encoded behind this mark, and a long one goes on
+# in a subfolder after every so many characters.
+_ENCODED, _CONTINUED, _NAME_LENGTH = "%%", "+/+", 200
+
+
+def sender_of(path: Column) -> Column:
+    """The station in the label of a file's name, or null."""
+    return F.regexp_extract(F.substring_index(path, "/", -1), _LABEL, 2).try_cast("bigint")
 
 
 def _describe(files: DataFrame, id_column: str) -> DataFrame:
-    name = F.substring_index("path", "/", -1)
+    labelled = F.substring_index(F.replace("path", F.lit(_CONTINUED), F.lit("")), "/", -1)
+    name = F.regexp_replace(labelled, _LABEL, "")
+    decoded = F.when(name.startswith(_ENCODED), F.try_url_decode(F.substr(name, F.lit(3))))
     return files.select(
-        F.regexp_extract(name, _LABEL, 1).try_cast("bigint").alias(id_column),
-        F.regexp_extract(name, _LABEL, 2).try_cast("bigint").alias(STATION),
-        F.regexp_replace(name, _LABEL, "").alias("file_name"),
+        F.regexp_extract(labelled, _LABEL, 1).try_cast("bigint").alias(id_column),
+        sender_of(labelled).alias(STATION),
+        F.coalesce(decoded, name).alias("file_name"),
         F.col("length").alias("file_size"),
         F.col("content").alias("file_bytes"),
     )
 
 
-def _empty_files(files: DataFrame) -> DataFrame:
-    """The files that a scan lists but yields no row for, because they have no bytes."""
-    uris = pa.table({"file_path": pa.array(files.inputFiles(), pa.string())})
-    listed, scanned = files.sparkSession.createDataFrame(uris), files.select("_metadata.file_path")
-    name = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS path"
-    empty = listed.selectExpr(name).join(scanned.selectExpr(name), "path", "left_anti")
-    return materialise(empty).withColumns({"length": F.lit(0), "content": F.lit(b"")})
+def _safe_name(name: str) -> str:
+    encoded = quote(name, safe="")
+    starts = range(0, len(encoded), _NAME_LENGTH)
+    return _ENCODED * (encoded != name) + _CONTINUED.join(encoded[n : n + _NAME_LENGTH] for n in starts)
+
 
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return filesystem.qualified(spark, folder).replace("s3a://", "s3://", 1)
 
-def holds_file(spark: SparkSession, folder: str, suffix: str) -> bool:
-    """Whether `folder` exists and has a file with this suffix that is not empty."""
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}")
-    return filesystem.exists(spark, folder) and not reader.load(folder).isEmpty()
+
+def overlooked_files(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
+    """The files that Spark's reader passes over: empty ones, and names that start with `_` or `.`.
+
+    A task lists the folder, with pyarrow. On a file system that pyarrow lacks there is a warning.
+    """
+    uri, listings = _arrow_uri(spark, folder), 1
+    try:
+        fs.FileSystem.from_uri(uri)
+    except (pa.ArrowException, OSError) as error:
+        log.warning("Empty and hidden files in %s cannot be listed: %s", folder, error)
+        listings = 0
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            system, root = fs.FileSystem.from_uri(uri)
+            for file in system.get_file_info(fs.FileSelector(root, recursive=True)):
+                below = file.path.removeprefix(root.rstrip("/"))
+                is_overlooked = file.is_file and (not file.size or re.search("/[_.]", below))
+                if is_overlooked and not _BOOKKEEPING.search(below):
+                    with system.open_input_stream(file.path, compression=None) as stream:
+                        found = {"path": file.path, "length": file.size, "content": stream.read()}
+                    yield pa.RecordBatch.from_pylist([found])
+
+    schema = "path string, length bigint, content binary"
+    return _describe(spark.range(listings, numPartitions=1).mapInArrow(find, schema), id_column)
 
 
 def read_folder(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
     """Each file's `id_column`, `station_id`, `file_name`, `file_size` and `file_bytes`."""
-    files = spark.read.format("binaryFile").load(folder)
+    files = spark.read.format("binaryFile").options(**_LISTING_OPTIONS).load(folder)
     # Spark puts only a few dozen files into a task, however small they are.
-    contents = files.select("path", "length", "content").coalesce(shuffle_partitions(spark))
-    file_count, _ = filesystem.usage(spark, folder)
-    if contents.count() < file_count:
-        contents = contents.union(_empty_files(files))
-    return _describe(contents, id_column)
+    size = int(files._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / TASK_BYTES))
+    others = materialise(overlooked_files(spark, folder, id_column))
+    return _describe(files.coalesce(tasks), id_column).union(others)
 
 
 def watch_folder(spark: SparkSession, folder: str, id_column: str, batch_bytes: int) -> DataFrame:
-    """`read_folder` as a stream of the non-empty files that land, about `batch_bytes` at a time."""
+    """A stream of the files that land, about `batch_bytes` at a time, without `overlooked_files`."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader.options(maxBytesPerTrigger=batch_bytes, **WATCH_OPTIONS)
+    reader.options(maxBytesPerTrigger=batch_bytes, **WATCH_OPTIONS | _LISTING_OPTIONS)
     return _describe(reader.load(folder), id_column)
 
 
@@ -80,18 +118,20 @@ def write_folder(files: DataFrame, folder: str, id_column: str, content: Column)
     A file appears under its final name only when whole, so a retried task or a stream watching
     the folder never meets half of one.
     """
-    spark = files.sparkSession
-    filesystem.make_folder(spark, folder)
-    uri = filesystem.qualified(spark, folder).replace("s3a://", "s3://", 1)
+    filesystem.make_folder(files.sparkSession, folder)
+    uri = _arrow_uri(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for label, name, data in zip(*batch.columns):
-                hidden = f"{root}/.{uuid.uuid4().hex}"
+                hidden = f"{root}/.{uuid.uuid4().hex}.partial"
                 with system.open_output_stream(hidden) as stream:
                     stream.write(data.as_buffer())
-                system.move(hidden, f"{root}/{label}_{quote(str(name), safe='')[-_NAME_LENGTH:]}")
+                path = f"{root}/{label}_{_safe_name(str(name))}"
+                if _CONTINUED in path:
+                    system.create_dir(path.rpartition("/")[0])
+                system.move(hidden, path)
             yield batch.select(["label"])
 
     labelled = files.select(

@@ -4,6 +4,7 @@ import csv
 import io
 import re
 import zipfile
+from itertools import zip_longest
 
 import pyarrow.parquet as pq
 
@@ -72,3 +73,24 @@ def archived_records(data_dir: str) -> list[dict]:
 def uploaded_records(data_dir: str) -> list[dict]:
     files = files_of(data_dir, "csv_files")
     return [record for file in files for record in _records(file, "file_id", file["csv_text"])]
+
+
+def archives_as_feed(data_dir: str) -> list[dict]:
+    """The archived records as one station's feed, in which only the ten source columns count.
+
+    An optional column that a file lacks gets a stand-in value, and its unknown columns join the
+    note, which is null if any of them is.
+    """
+    rows = []
+    for file in sorted(files_of(data_dir, "landed_archives"), key=lambda file: file["archive_id"]):
+        text = (open_archive(file)[2] or b"").decode()
+        lines = lines_of(text)
+        for record in read_log(text)[0]:
+            fields = dict(zip_longest(lines[0], lines[record["record_no"]], fillvalue=""))
+            texts = [fields[name] for name in sorted(fields.keys() - CSV_HEADERS.values())]
+            texts.append(fields.get("Note", "absent"))
+            record["note"] = None if set(texts) & set(MISSING_TOKENS) else repr(texts)
+            if "Wind Bearing (deg)" not in fields:
+                record["wind_bearing_deg"] = -1.0
+            rows.append({**record, "station_id": 0})
+    return rows

@@ -1,5 +1,6 @@
 """The daily job from end to end: worked examples, refusals, retries and restarts."""
 
+import re
 from dataclasses import dataclass, field
 from datetime import date
 from pathlib import Path
@@ -11,12 +12,15 @@ from pyspark.sql import functions as F
 from skyledger import cli
 from skyledger.operators.gates import GateError
 from skyledger.operators.weather_tables import build_tables
-from skyledger.plans.daily_job import DailyRun
+from skyledger.plans.daily_job import DailyRun, validate_staged
+from skyledger.plans.ingest import RejectError, ingested_logs
+from skyledger.plans.station_logs import publish_station_logs
 from skyledger.queries.publishing import archives_to_published_tables, load_replace_tables
 from skyledger.queries.sql import statement
 from skyledger.schema import DAILY, MONTHLY
 from skyledger.sinks import staging
 from skyledger.sinks.targets import FolderTarget, JdbcTarget, database_url
+from skyledger.sinks.versions import latest_version
 from skyledger.sources.archives import MEMBER
 from tests import brute_force
 from tests.building import (
@@ -103,7 +107,7 @@ def test_a_log_split_reordered_and_resent_gives_the_worked_tables(spark, tmp_pat
     cli.main(["daily", folder, target.folder, "--run-id", "first"])
     assert_tables(target.tables(), SAMPLE_TABLES)
     assert_same_rows(
-        spark.read.parquet(f"{target.folder}/runs/first/reports/outliers"),
+        spark.read.parquet(f"{target.folder}/runs/first/reports/version-000001/outliers"),
         [
             ("daily_temperature", 1, date(2006, 2, 1), -33.0),
             ("daily_wind", 1, date(2006, 2, 1), 155.0),
@@ -120,20 +124,75 @@ def test_an_export_split_over_many_tasks_keeps_its_order(tmp_path, run, target,
     assert_tables(target.tables(), SAMPLE_TABLES)
 
 
-def test_on_the_source_columns_a_log_without_notes_has_no_complete_row(tmp_path, run, target):
-    folder = write_files(tmp_path / "in", {"export.csv": SAMPLE_LOG.replace(",b,", ',"b\nc",')})
-    run.from_export(folder, file_columns=False, multiline=True)
-    assert target.read(DAILY).isEmpty()
-    assert target.read(MONTHLY).where("id = 1").first().avg_temperature_c == 5.0
+def test_an_overlong_record_is_quarantined_or_fails_a_strict_run(spark, tmp_path, run, target):
+    overlong = SAMPLE_LOG.splitlines()[1].replace("2006", "2007") + ",overflow"
+    folder = write_files(tmp_path / "in", {"a.csv": SAMPLE_LOG.replace(",b,", ',"b\nc",') + overlong})
+    with pytest.raises(RejectError, match="record 12: too_many_fields"):
+        run.from_export(f"{folder}/a.csv", strict=True)
+    run.from_export(f"{folder}/a.csv")
+    assert_tables(target.tables(), SAMPLE_TABLES)
+    assert [row.record_no for row in ingested_logs(spark, run.folder).quarantine().collect()] == [12]
+
+
+ISO_LOG = re.sub(r" (\S+) ([+-]\d\d)(\d\d),", r"T\1\2:\3,", SAMPLE_LOG)
+
+
+def test_a_log_in_another_layout_is_refused_until_that_is_named(spark, tmp_path, target):
+    command = ["daily", write_files(tmp_path / "in", {"a.zip": zipped({MEMBER: ISO_LOG})}), target.folder]
+    cli.main([*command, "--time-layout", "iso-offset"])
+    with pytest.raises(SystemExit, match="No time fits the layout 'station'"):
+        cli.main(command)
+    assert_tables(target.tables(), SAMPLE_TABLES)
+
+
+def test_the_first_real_time_decides_the_layout_of_a_log(spark, tmp_path):
+    times = {
+        1: ["2023-02-30 00:00:00", "01/02/2023 00:00", "2023-01-03T00:00:00Z", "01/02/2023 00:00"],
+        2: ["2023-01-31T23:00:00Z", "2023-02-01T00:00:00Z"],
+        3: ["yesterday"],
+    }
+    logs = {
+        f"{number}_{number}_log.csv": HEADER + "".join(f"\n{time},n,rain,1,2,0.5,3,4,5,6" for time in own)
+        for number, own in times.items()
+    }
+    output = str(tmp_path / "out")
+    assert_same_rows(
+        publish_station_logs(spark, write_files(tmp_path / "in", logs), output),
+        [
+            (1, 4, 4, 2, 1, 1, 1, at("2023-01-02"), at("2023-01-02")),
+            (2, 3, 2, 0, 2, 1, 2, at("2023-01-31 23:00"), at("2023-02-01")),
+            (3, None, 1, 1, 0, 0, 0, None, None),
+        ],
+    )
+    (lost,) = spark.read.parquet(f"{latest_version(spark, output)}/losses").where("lost_all").collect()
+    assert lost.file_name.endswith("/3_3_log.csv")
+
+
+def test_the_first_copy_is_complete_by_the_columns_of_its_own_file(tmp_path, run, target):
+    first, second = (f"2023-01-0{day} 00:00:00.000,n,rain,1,2,0.5,3,4,5,6" for day in (1, 2))
+    logs = [f"{HEADER},Battery\n{first},NA", f"{HEADER}\n{first}\n{second}", f"{HEADER},Battery\n{second},"]
+    archives = {f"{number}_7_a.zip": zipped({MEMBER: log}) for number, log in enumerate(logs)}
+    run.from_archives(write_files(tmp_path / "in", archives))
+    assert_same_rows(target.read(DAILY).select("id", "formatted_date"), [(1, at("2023-01-02"))])
 
 
 def test_all_landed_archives_are_published_as_one_series(spark, odd_dir, tmp_path):
-    records = [{**row, "station_id": 0} for row in brute_force.archived_records(odd_dir)]
-    as_feed = write_tables(tmp_path, observations=numbered(records))
+    as_feed = write_tables(tmp_path, observations=numbered(brute_force.archives_as_feed(odd_dir)))
     published = archives_to_published_tables(spark, odd_dir)
     assert_matches_sql(published, statement("both_tables"), as_feed)
 
 
+def test_a_later_failed_validation_leaves_no_outlier_report(spark, tmp_path, awkward_tables):
+    staged, reports = str(tmp_path / "staged"), str(tmp_path / "reports")
+    blank = F.when(F.col("id") > 1, F.col("avg_humidity"))
+    damaged = {name: rows.withColumn("avg_humidity", blank) for name, rows in awkward_tables.items()}
+    for tables, failed_gates in ((awkward_tables, []), (damaged, [1, 3, 5, 8])):
+        staging.stage_tables(spark, tables, staged)
+        failures = validate_staged(spark, staged, reports).where("violations > 0")
+        assert_same_rows(failures.select("gate_no", "violations"), [(n, 1) for n in failed_gates])
+        assert Path(latest_version(spark, reports), "outliers").exists() == (not failed_gates)
+
+
 def test_a_log_without_records_publishes_empty_tables(tmp_path, run, target):
     run.from_archives(write_files(tmp_path / "in", {"a.zip": zipped({MEMBER: HEADER})}))
     assert Path(target.folder, DAILY).exists()
@@ -173,6 +232,7 @@ def test_a_load_that_fails_half_way_leaves_the_old_table_in_place(spark, target)
     target.replace(MONTHLY, spark.range(3))
     with pytest.raises(PySparkException, match="disk full"):
         target.replace(MONTHLY, spark.range(100).where("assert_true(id < 99, 'disk full') IS NULL"))
+    spark.range(5).write.parquet(f"{target.folder}/{MONTHLY}/version-000009")
     assert target.read(MONTHLY).count() == 3
 
 

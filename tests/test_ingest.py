@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import zipfile
 from collections import defaultdict
 
@@ -15,11 +16,14 @@ from skyledger.queries import ingest, streams
 from skyledger.queries.sql import statement
 from skyledger.schema import CORE_MEASURES, CSV_HEADERS, SOURCE_COLUMNS, VALUE_COLUMNS
 from skyledger.sources.archives import MEMBER, parse_archives
-from skyledger.sources.csv_logs import is_accepted, parse_logs
+from skyledger.sources.csv_logs import is_accepted, is_rejected, parse_logs
+from skyledger.sources.exports import parse_exports
+from skyledger.sources.folders import read_folder, write_folder
+from skyledger.workspace import materialise
 from tests import brute_force
 from tests.building import HEADER, SAMPLE_LOG, frame, numbered, write_files, write_tables, zipped
 from tests.comparing import assert_same_rows, database
-from tests.odd_network import RECORD
+from tests.odd_network import ODD_LOGS, RECORD
 
 
 def as_csv(lines) -> str:
@@ -63,10 +67,54 @@ def test_any_note_survives_quoting(spark, notes):
     assert_same_rows(records.select("record_no", "note", "precip_type"), expected)
 
 
-def test_a_very_long_quoted_note_is_read_whole(spark):
-    note = 'line with "quotes", and commas\n' * 40_000
-    text = as_csv([CSV_HEADERS.values(), ["t", note]])
-    assert parse_logs(upload(spark, text)).where(is_accepted()).first().note == note
+@pytest.mark.parametrize("piece_size", [1000, 1 << 20])
+def test_a_very_long_quoted_note_is_read_whole_from_any_source(spark, tmp_path, piece_size):
+    note = 'line with "quotes", and commas\n' * 100_000
+    text = as_csv([CSV_HEADERS.values(), ["t", note], ["t", "short"]])
+    content = zipped({MEMBER: text})
+    archive = frame(spark, file_name=["a.zip"], file_bytes=[content], file_size=[len(content)])
+    for rows in (
+        parse_logs(upload(spark, text), piece_size),
+        parse_archives(archive, piece_size),
+        parse_exports(spark, write_files(tmp_path, {"a.csv": text}), piece_size),
+    ):
+        assert_same_rows(rows.where(is_accepted()).select("record_no", "note"), [(1, note), (2, "short")])
+
+
+def test_exports_are_cut_anywhere_without_losing_or_reordering_a_record(spark, tmp_path, request):
+    request.getfixturevalue("settings")({"spark.sql.files.maxPartitionBytes": "997"})
+    chance = random.Random(1)
+    notes = ["".join(chance.choices('ab,"\n\né', k=chance.choice([1, 9, 40]))) for _ in range(400)]
+    notes[200] = '"\n,"' * 700
+    lines = [as_csv([["t", note, "rain", number]]) for number, note in enumerate(notes)]
+    stray_quote, too_long = 't,5" of snow,snow\n\n', f"{RECORD},overflow\n"
+    logs = dict(enumerate(ODD_LOGS[2:]))
+    logs[99] = "".join([f"\ufeff{HEADER}\n", *lines[:99], stray_quote, too_long, *lines[99:]])
+    folder = write_files(tmp_path, {f"0_{number}_log.csv": text for number, text in logs.items()})
+    parsed = materialise(parse_exports(spark, folder, piece_size=150))
+    read = {number: brute_force.read_log(text) for number, text in logs.items()}
+    assert parsed.where("record_no = 0").count() == len(logs)
+    assert_same_rows(
+        parsed.where(is_accepted()).select("station_id", "record_no", *SOURCE_COLUMNS),
+        [(number, *record.values()) for number in logs for record in read[number][0]],
+    )
+    assert_same_rows(
+        parsed.where(is_rejected()).select("station_id", "record_no", "reason"),
+        [(number, *reject[:2]) for number in logs for reject in read[number][1]],
+    )
+
+
+def test_files_keep_their_names_and_more_bytes_get_more_tasks(spark, tmp_path, monkeypatch):
+    names = ["_log: a/b %20+é.zip", "_." * 300 + ".zip", "%%41", *(f"{n}.csv" for n in range(97))]
+    files = frame(spark, file_id=range(100), station_id=[7] * 100, file_name=names)
+    write_folder(files, str(tmp_path), "file_id", F.lit("x" * 1000))
+    assert_same_rows(read_folder(spark, str(tmp_path), "file_id").select(files.columns), files)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    few = read_folder(session, str(tmp_path), "file_id").rdd.getNumPartitions()
+    monkeypatch.setattr("skyledger.sources.folders.TASK_BYTES", 1000)
+    assert few < 100 <= read_folder(session, str(tmp_path), "file_id").rdd.getNumPartitions()
 
 
 @pytest.mark.parametrize("piece_size", [211, 1000])
@@ -159,8 +207,9 @@ def test_streamed_archives_give_the_same_records_with_their_instants(spark, odd_
         ({}, "Zip file not found"),
         ({"a.ZIP": zipped({MEMBER: SAMPLE_LOG})}, "Zip file not found"),
         ({"a.zip": zipped({"other.csv": SAMPLE_LOG}), "b.zip": b"junk"}, "CSV file not found"),
+        ({"a.zip": b""}, "CSV file not found"),
     ],
-    ids=["no folder", "empty folder", "wrong suffix", "no log"],
+    ids=["no folder", "empty folder", "wrong suffix", "no log", "no bytes"],
 )
 def test_extract_fails_when_there_is_nothing_to_read(spark, tmp_path, files, message):
     if files is not None:
@@ -176,9 +225,13 @@ def test_extract_reads_any_compression_and_lists_what_it_skipped(spark, tmp_path
         "3_7_c.zip": zipped({MEMBER: "Humidity\n1"}),
         "4_7_d.zip": b"",
         "notes.txt": "text",
+        "_e.zip": zipped({MEMBER: SAMPLE_LOG}),
+        "_f=g.zip": b"junk",
+        ".h.zip": b"junk",
+        "_SUCCESS": b"",
     }
     extracted = extract_archives(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
-    assert extracted.records().count() == 11
+    assert extracted.records().count() == 2 * 11
     assert_same_rows(
         extracted.skipped_files(),
         [
@@ -186,6 +239,8 @@ def test_extract_reads_any_compression_and_lists_what_it_skipped(spark, tmp_path
             (3, 7, "c.zip", "missing_column"),
             (4, 7, "d.zip", "unreadable"),
             (None, None, "notes.txt", "not_zip"),
+            (None, None, "_f=g.zip", "unreadable"),
+            (None, None, ".h.zip", "unreadable"),
         ],
     )
 

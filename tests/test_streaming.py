@@ -12,8 +12,13 @@ from skyledger.sources.archives import MEMBER
 from skyledger.streaming.alerts import GaleStream, OutlierAlertStream
 from skyledger.streaming.ingest import ArchiveStream, CleaningStream
 from skyledger.streaming.matching import CorrectionMatchStream
+from skyledger.streaming.monitoring import FeedHealthStream
 from skyledger.streaming.publishing import GatedPublishStream
-from skyledger.streaming.summaries import DailyMeansStream, LatestConditionsStream
+from skyledger.streaming.summaries import (
+    DailyMeansStream,
+    LatestConditionsStream,
+    MonthlyTableStream,
+)
 from tests.building import (
     SAMPLE_LOG,
     arrow_table,
@@ -64,9 +69,10 @@ def test_archives_are_appended_once_and_bad_ones_are_listed(new_job):
     write_files(Path(job.inbox, "landed_archives"), {"2_7_a.zip": archive, "3_7_b.zip": b"junk"})
     job.catch_up()
     write_files(Path(job.inbox, "landed_archives"), {"1_7_a.zip": archive})
+    write_files(Path(job.inbox, "landed_archives"), {"_c.zip": archive, "4_7_d.zip": b""})
     crash_and_resume(job)
     assert_same_rows(job.result().groupBy("archive_id").count(), [(1, 11), (2, 11)])
-    assert_same_rows(job.skipped_files(), [(3, 7, "b.zip", "unreadable")])
+    assert_same_rows(job.skipped_files(), [(3, 7, "b.zip", "unreadable"), (None, None, "_c.zip", "hidden_name"), (4, 7, "d.zip", "unreadable")])
 
 
 def test_a_copy_is_dropped_years_later_but_a_late_row_is_kept(new_job):
@@ -155,3 +161,26 @@ def test_an_unmatched_correction_is_withdrawn_when_its_rows_arrive(new_job):
     land(job, [observation("2023-01-01", received_at=at(moment)) for moment in arrivals])
     crash_and_resume(job)
     assert_same_rows(job.result().select("row_id", "matched"), [(2, True), (3, True)])
+
+
+def test_feed_health_counts_every_row_after_a_clock_error_a_late_file_and_a_crash(new_job):
+    job = new_job(FeedHealthStream)
+    land(job, [observation("2023-01-01"), observation("2023-01-01", received_at=at("2999-01-01"))])
+    job.catch_up()
+    land(job, [observation("2023-01-01 00:59", humidity=None)] * 99 + [observation("2020-01-01")])
+    crash_and_resume(job)
+    assert_same_rows(
+        job.result(),
+        [(at("2020-01-01"), 1, 0, 0, 0), (at("2023-01-01"), 100, 0, 99, 0), (at("2999-01-01"), 1, 0, 0, 1)],
+    )
+
+
+def test_late_rows_change_the_mode_of_an_old_month_once(new_job):
+    job, rain = new_job(MonthlyTableStream), observation("2020-01-31", precip_type="rain")
+    land(job, [rain, observation("2024-01-01")])
+    job.catch_up()
+    snow = [observation(f"2020-01-0{day}", precip_type="snow", temperature_c=1.0) for day in (1, 2)]
+    land(job, [rain, *snow], first_id=10)
+    crash_and_resume(job)
+    months = job.result().select("readings", "avg_temperature_c", "mode_precip_type")
+    assert_same_rows(months, [(3, 4.0, "snow"), (1, 10.0, "none")])
