@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analysis import landings
-from skyledger.plans import ingest, merging
-from skyledger.queries.inputs import download_folder, upload_folder
+from skyledger.analysis import landings, reconciling
+from skyledger.plans import ingest, merging, quality_control
+from skyledger.queries.inputs import download_folder, readings, upload_folder
 from skyledger.schema import SOURCE_COLUMNS, STATION
 from skyledger.sources import tables
 from skyledger.sources.archives import parse_archives
@@ -61,11 +61,25 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return landings.header_drift(tables.csv_files(spark, data_dir))
 
 
+def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    logs = archive_scan(spark, data_dir), csv_scan(spark, data_dir)
+    return merging.merge_sources(tables.observations(spark, data_dir), *logs)
+
+
 def merge_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one history from feed, archives and uploads: one reading per station and instant."""
-    merged = merging.merge_sources(
-        tables.observations(spark, data_dir),
-        archive_scan(spark, data_dir),
-        csv_scan(spark, data_dir),
-    )
-    return merging.write_history(spark, merged, new_folder(spark, "history")).read().drop("month")
+    history = merging.write_history(spark, _merged(spark, data_dir), new_folder(spark, "history"))
+    return history.read().drop("month")
+
+
+def quality_controlled_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct and flag the merged history, and give each station month's flags and good means."""
+    merged, corrections = _merged(spark, data_dir), tables.corrections(spark, data_dir)
+    output = new_folder(spark, "controlled")
+    return quality_control.publish_controlled_history(spark, merged, corrections, output)
+
+
+def reconcile_logs_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each landed log, what it adds to the feed and how far their temperatures disagree."""
+    logs = archive_scan(spark, data_dir), csv_scan(spark, data_dir)
+    return reconciling.reconcile_logs(readings(spark, data_dir), *logs)
