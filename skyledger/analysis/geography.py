@@ -14,14 +14,14 @@ from skyledger.operators.spatial import located, spots_within
 from skyledger.schema import STATION
 
 
-def neighbour_medians(days: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
-    """Each station day's mean temperature beside the median of the other stations in the radius.
+def neighbour_medians(days: DataFrame, reach: DataFrame, value: str) -> DataFrame:
+    """Each station day's `value` beside the median of the other stations in `spots_within`.
 
     A neighbourhood is sorted once per spot and day, with the spot's own stations in it. Leaving a
     station out only moves the middle by one place, so three values serve all of them.
     """
-    mean, rank, others = F.col("avg_temperature_c"), F.col("rank"), F.col("neighbours")
-    reach = spots_within(places, radius_km).selectExpr("*", "spot = centre AS is_own")
+    mean, rank, others = F.col(value), F.col("rank"), F.col("neighbours")
+    reach = reach.selectExpr("*", "spot = centre AS is_own")
     in_order = Window.partitionBy("centre", "utc_day").orderBy(mean)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lower_middle, upper_middle = F.floor((others + 1) / 2), F.floor(others / 2) + 1
@@ -47,7 +47,8 @@ def neighbour_check(
     readings: DataFrame, stations: DataFrame, radius_km: float = 100.0, tolerance_c: float = 5.0
 ) -> DataFrame:
     """The station days whose mean temperature is far from that of two or more neighbours."""
-    compared = neighbour_medians(day_means(readings), located(stations), radius_km).withColumn(
+    reach = spots_within(located(stations), radius_km)
+    compared = neighbour_medians(day_means(readings), reach, "avg_temperature_c").withColumn(
         "difference_c", F.col("avg_temperature_c") - F.col("neighbour_median_c")
     )
     is_far = F.round(F.abs(nan_to_null("difference_c")), 6) > tolerance_c

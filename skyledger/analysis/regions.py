@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import month_start
 from skyledger.functions.wind import band_label, wind_band
 from skyledger.operators import rollups
+from skyledger.operators.joins import join_stored
 from skyledger.schema import STATION
 from skyledger.workspace import materialise
 
@@ -15,7 +16,8 @@ SECTORS = 16
 def with_region(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the station's `region_code`, which is 'unknown' if it has none or is not registered."""
     regions = stations.select(STATION, "region_code")
-    return rows.join(regions, STATION, "left").fillna("unknown", ["region_code"])
+    salt_by = "observed_at" if "observed_at" in rows.columns else STATION
+    return join_stored(rows, regions, [STATION], salt_by, "left").fillna("unknown", ["region_code"])
 
 
 def period_labels(month: Column) -> dict[str, Column]:

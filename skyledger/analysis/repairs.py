@@ -1,14 +1,15 @@
 """What a station's neighbours can tell about its empty days and its wrong units."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.analysis.geography import neighbour_medians
+from skyledger.functions.times import utc_day
+from skyledger.functions.values import is_finite
 from skyledger.operators.gates import bad_temperature
-from skyledger.operators.ordering import streak_label
 from skyledger.operators.rollups import day_means, fill_calendar
-from skyledger.operators.spatial import located, nearest_neighbours
-from skyledger.schema import BY_STATION, STATION
+from skyledger.operators.spatial import located, nearest_neighbours, spots_within
+from skyledger.schema import STATION
 from skyledger.workspace import materialise
 
 
@@ -44,27 +45,59 @@ def outage_infill(
     )
 
 
+def _celsius(fahrenheit: Column) -> Column:
+    return (fahrenheit - 32) / 1.8
+
+
+def _vote(expected: Column, tolerance_c: float) -> Column:
+    """1 if a day's median fits what is `expected` only as Fahrenheit, -1 if only as Celsius, else 0."""
+    as_sent, converted = (F.abs(m - expected) for m in (F.col("median"), _celsius(F.col("median"))))
+    better, worse = F.least(as_sent, converted), F.greatest(as_sent, converted)
+    is_clear = (better <= 2 * tolerance_c) & (worse > F.greatest(better, F.lit(tolerance_c)) + tolerance_c)
+    return F.when(is_clear, F.signum(as_sent - converted)).otherwise(0)
+
+
 def fahrenheit_spells(
-    readings: DataFrame, stations: DataFrame, radius_km: float = 100.0, tolerance_c: float = 5.0
+    readings: DataFrame,
+    stations: DataFrame,
+    radius_km: float = 100.0,
+    tolerance_c: float = 5.0,
+    min_days: int = 4,
 ) -> DataFrame:
-    """Runs of days on which a station agrees with its neighbours only if read as Fahrenheit.
+    """The periods in which a station's temperatures make sense only if read as Fahrenheit.
 
-    Such a day is more than twice `tolerance_c` from their median, and within it once converted.
+    Each day's median, which a spike does not move, is held against the station's own normal for the
+    month, and against its neighbours' median plus its usual difference from them. Three neighbours
+    or more decide. Fewer may be faulty themselves, so then either comparison can show the fault. A
+    day takes the majority of the judged days around it, which evens out runs under `min_days`. Days
+    without a verdict or a reading do not break a spell. `days` counts those with a reading.
     """
-    reported, around = F.col("avg_temperature_c"), F.col("neighbour_median_c")
-    converted = (reported - 32) / 1.8
+    by_day = readings.where(is_finite("temperature_c")).groupBy(STATION, utc_day())
+    median = F.percentile_approx("temperature_c", 0.5).alias("median")
+    days = materialise(by_day.agg(F.avg("temperature_c").alias("mean"), median))
+    around = neighbour_medians(days, spots_within(located(stations), radius_km), "median").drop("median")
+
+    normal = F.median("median").over(Window.partitionBy(STATION, F.month("utc_day")))
+    theirs = F.col("neighbour_median_c")
+    expected = theirs + F.median(F.col("median") - theirs).over(Window.partitionBy(STATION))
+    own, other = (_vote(F.col(witness), tolerance_c) for witness in ("normal", "expected"))
+    either = F.when(F.greatest(own, other) > 0, 1).otherwise(F.least(own, other))
+    verdict, is_wrong = F.col("verdict"), F.col("is_wrong")
+    judged = Window.partitionBy(STATION, verdict != 0).orderBy("utc_day")
+    majority = F.sum(verdict).over(judged.rowsBetween(1 - min_days, min_days - 1)) > 0
+    in_order = Window.partitionBy(STATION).orderBy("utc_day")
+    stretch, wrong_day = Window.partitionBy(STATION, "stretch"), F.when(is_wrong, F.col("utc_day"))
     return (
-        neighbour_medians(day_means(readings), located(stations), radius_km)
-        .where(F.abs(reported - around) > 2 * tolerance_c)
-        .where(F.abs(converted - around) <= tolerance_c)
-        .withColumn("streak", streak_label(BY_STATION))
-        .groupBy(STATION, "streak")
-        .agg(
-            F.min("utc_day").alias("first_day"),
-            F.max("utc_day").alias("last_day"),
-            F.count("*").alias("days"),
-            F.avg(reported).alias("reported_mean"),
-            F.avg(converted).alias("converted_mean_c"),
-        )
-        .drop("streak")
+        days.join(around, [STATION, "utc_day"], "left")
+        .withColumns({"normal": normal, "expected": expected})
+        .withColumn("verdict", F.when((F.col("neighbours") >= 3) & (other != 0), other).otherwise(either))
+        .withColumn("is_wrong", F.when(verdict != 0, majority))
+        .withColumn("stretch", F.count_if(~is_wrong).over(in_order))
+        .withColumn("first_day", F.min(wrong_day).over(stretch))
+        .withColumn("last_day", F.max(wrong_day).over(stretch))
+        .where(F.col("utc_day").between(F.col("first_day"), F.col("last_day")))
+        .groupBy(STATION, "first_day", "last_day")
+        .agg(F.count("*").alias("days"), F.avg("mean").alias("reported_mean"))
+        .where(F.col("days") >= min_days)
+        .withColumn("converted_mean_c", _celsius(F.col("reported_mean")))
     )

@@ -1,7 +1,7 @@
 """Gaps in each station's time series, and a regular grid across them.
 
-Readings are first reduced to one row per day or hour. The calendar then bounds what a window over
-one station can hold, however densely that station reports.
+A window over one station holds one row per day or hour, so the calendar bounds it however densely
+that station reports.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -16,10 +16,10 @@ from skyledger.functions.times import (
     seconds_between,
     utc_day,
 )
-from skyledger.schema import STATION
-
-# A long outage is expanded in slices of this many hours, so that no array grows with its length.
-_SLICE_HOURS = 10_000
+from skyledger.operators.joins import join_stored
+from skyledger.operators.ordering import expand_range, where_neighbours
+from skyledger.schema import BY_STATION, STATION
+from skyledger.workspace import materialise
 
 
 def reporting_gaps(rows: DataFrame) -> DataFrame:
@@ -67,10 +67,7 @@ def hourly_grid(readings: DataFrame, longest_gap_hours: int = 6) -> DataFrame:
             "first_hour": F.coalesce(F.lag("hour").over(in_order) + 1, "hour"),
         }
     )
-    slice_starts = F.sequence("first_hour", "hour", F.lit(_SLICE_HOURS))
-    slice_end = F.least(F.col("slice") + _SLICE_HOURS - 1, "hour")
-    slices = lines.withColumn("slice", F.explode(slice_starts))
-    grid = slices.withColumn("grid_hour", F.explode(F.sequence("slice", slice_end)))
+    grid = expand_range(lines, F.col("first_hour"), F.col("hour"), "grid_hour", BY_STATION)
 
     start, end, now = F.col("start_ms"), F.col("end_ms"), F.col("grid_hour").cast("long") * HOUR_MS
     is_observed, is_short = end == now, end - start <= longest_gap_hours * HOUR_MS
@@ -85,25 +82,31 @@ def hourly_grid(readings: DataFrame, longest_gap_hours: int = 6) -> DataFrame:
     )
 
 
-def completeness(rows: DataFrame) -> DataFrame:
-    """Each station's usual interval between reports, and the share of expected reports it sent.
+def completeness(rows: DataFrame, slack: float = 0.125) -> DataFrame:
+    """Each station's usual interval between reports, and the share of its slots that it filled.
 
-    The interval is the commonest step between hours with a usable row, the shortest if tied.
+    The interval is the commonest step between its instants, the shortest if tied, and null for a
+    single instant. Slots lie that far apart, in step with the first such step, from its first
+    instant to its last. A row fills a slot if it is within the share `slack` of an interval of it.
     """
-    step = F.col("hour") - F.lag("hour").over(Window.partitionBy(STATION).orderBy("hour"))
+    at, step, place = F.col("at"), F.col("step"), F.col("place")
+    instants = materialise(rows.select(STATION, epoch_millis(F.col("observed_at")).alias("at")).distinct())
     steps = (
-        rows.select(STATION, epoch_hour(F.col("observed_at")).alias("hour"))
-        .distinct()
-        .withColumn("step", step)
-        .groupBy(STATION, "step")
-        .agg(F.count("step").alias("times"))
+        where_neighbours(instants, BY_STATION, ["at"], ["at"], F.lit(True))
+        .groupBy(STATION, (F.col("next.at") - at).alias("step"))
+        .agg(F.count("next").alias("times"), F.min(at).alias("anchor"))
     )
-    interval = F.max_by("step", F.struct("times", -F.col("step")))
-    reported = F.sum("times") + 1
-    expected = F.coalesce(F.floor(F.sum(F.col("step") * F.col("times")) / interval), F.lit(0)) + 1
-    return steps.groupBy(STATION).agg(
-        interval.alias("interval_hours"),
-        reported.alias("reported_hours"),
-        expected.alias("expected_hours"),
-        (reported / expected).alias("completeness"),
+    usual = F.max_by(F.struct(step, "anchor"), F.struct("times", -step)).alias("usual")
+    schedules = materialise(steps.groupBy(STATION).agg(usual).select(STATION, "usual.*"))
+    filled = F.count_distinct(F.when(F.abs(place - F.rint(place)) <= slack, F.rint(place)))
+    expected = F.floor(F.max(place) + slack) - F.ceil(F.min(place) - slack) + 1
+    return (
+        join_stored(instants, schedules, BY_STATION, "at")
+        .withColumn("place", F.coalesce((at - F.col("anchor")) / step, F.lit(0.0)))
+        .groupBy(STATION, (step / 60_000).alias("interval_minutes"))
+        .agg(
+            filled.alias("filled_slots"),
+            expected.alias("expected_slots"),
+            (filled / expected).alias("completeness"),
+        )
     )

@@ -1,169 +1,113 @@
 """Lasting shifts in a station's temperature, found against its neighbours and taken out.
 
-Weather moves nearby stations together, so the difference between two of them is flat unless one
-was moved or recalibrated. For each pair and day, the step is the mean difference over the days
-that follow minus that over the days before. A step belongs to the station for which most
-neighbours confirm it. Each pass takes every station's largest confirmed step, adjusts the days
-before it, and looks again at the stations around.
+Weather moves nearby stations together, so a station differs from its reference series only by a
+level and a yearly cycle, unless it was moved or recalibrated. The reference is the median of all
+its neighbours, each less its own known differences. A shift also shows, more weakly, in the
+references of those neighbours. So each pass accepts new steps only at the stations where they are
+strongest in the neighbourhood, and passes follow until none is found. A task holds one station's
+days, which the calendar bounds.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.analysis.geography import neighbour_medians
 from skyledger.functions.values import is_finite
-from skyledger.operators.joins import join_groups
+from skyledger.models.steps import ShiftTest, StepFit, is_steady, lasting_steps, more_steps
 from skyledger.operators.rollups import day_means
 from skyledger.operators.spatial import located, spots_within
 from skyledger.schema import STATION
+from skyledger.tasks import ship_with_tasks
 from skyledger.workspace import materialise
 
+ship_with_tasks(__name__)
 
-@dataclass(frozen=True)
-class ShiftTest:
-    """What counts as a lasting shift."""
+_KEY = [STATION, "utc_day"]
+_KEY_FIELDS = "station_id bigint, utc_day date"
 
-    radius_km: float = 100.0
-    min_neighbours: int = 2
-    # Days in common that are compared on each side, and the fewest that will do.
-    side_days: int = 90
-    min_side_days: int = 30
-    min_shift_c: float = 1.0
-    min_standard_errors: float = 4.0
-    # A day this far from a pair's usual difference is a passing fault, and is ignored.
-    fault_c: float = 8.0
 
+def _by_day(rows: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
+    ordered = rows.sort_values("utc_day", ignore_index=True)
+    return ordered, np.array([day.toordinal() for day in ordered["utc_day"]])
 
-def _with_adjustment(series: DataFrame, test: ShiftTest) -> DataFrame:
-    """Bring each day to the station's latest level by adding all the shifts that came after it.
 
-    A day `is_open` to a new shift if no known one is near enough to lie in its sides.
-    """
-    station = Window.partitionBy(STATION)
-    up_to = station.orderBy("utc_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    later = station.orderBy(F.desc("utc_day")).rowsBetween(Window.unboundedPreceding, -1)
-    shift_day = F.when(F.col("shift_c").isNotNull(), F.col("utc_day"))
-    days_from_shift = F.least(
-        F.datediff("utc_day", F.max(shift_day).over(up_to)),
-        F.datediff(F.min(shift_day).over(later), "utc_day"),
-    )
-    return series.withColumns(
-        {
-            "adjustment_c": F.coalesce(F.sum("shift_c").over(later), F.lit(0.0)),
-            "is_open": F.coalesce(days_from_shift > test.side_days, F.lit(True)),
-        }
-    ).withColumn("adjusted_temperature_c", F.col("avg_temperature_c") + F.col("adjustment_c"))
-
-
-def _differences(series: DataFrame, reach: DataFrame, test: ShiftTest) -> DataFrame:
-    """Each station's adjusted days minus those of each other spot in range, without faults."""
-    days = series.where(F.col("spot").isNotNull() & is_finite("adjusted_temperature_c"))
-    spot_days = days.groupBy(F.col("spot").alias("centre"), "utc_day").agg(
-        F.avg("adjusted_temperature_c").alias("theirs")
-    )
-    pairs = reach.where("spot != centre").drop("spot")
-    difference = F.col("adjusted_temperature_c") - F.col("theirs")
-    usual = F.median(difference).over(Window.partitionBy(STATION, "centre"))
-    return (
-        join_groups(days.join(pairs, STATION), spot_days, ["centre", "utc_day"])
-        .select(STATION, "centre", "utc_day", "is_open", (difference - usual).alias("difference"))
-        .where(F.abs("difference") <= test.fault_c)
-    )
+def _anomalies(rows: pd.DataFrame) -> pd.DataFrame:
+    """Take a station's own level and yearly cycle out of its `value`; that is its first alignment."""
+    rows, days = _by_day(rows)
+    values = rows["value"].to_numpy()
+    anomalies = values - np.median(values)
+    for _ in range(3):
+        usual = np.abs(anomalies) <= 3 * np.median(np.abs(anomalies))
+        anomalies = values - StepFit(days[usual], values[usual], [])(days)
+    return rows.assign(value=anomalies, aligned=anomalies, is_start=False)
 
 
-def _steps(differences: DataFrame, test: ShiftTest) -> DataFrame:
-    """The step in each pair's difference at each day, or 0 if it is noise or does not last.
+def _compare(series: DataFrame, reach: DataFrame, test: ShiftTest) -> DataFrame:
+    """Fit each station to its reference, with its known steps and with `new_` ones as well."""
 
-    It lasts if at least half of it shows between the nearest thirds of the two sides, and again
-    between the farthest. Every mean is a difference of running sums, so no frame is rescanned.
-    """
-    pair = Window.partitionBy(STATION, "centre").orderBy("utc_day")
-    whole = pair.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = pair.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    difference, third = F.col("difference"), test.side_days // 3
-    summed = differences.withColumns(
-        {
-            "earlier": F.row_number().over(pair) - 1,
-            "running": F.sum(difference).over(so_far) - difference,
-            "jitter": difference - F.lag(difference).over(pair),
-        }
-    )
-    sums_before = [F.lag("running", n * third, 0.0).over(pair) for n in (3, 2, 1)]
-    total = F.sum(difference).over(whole)
-    sums_after = [F.coalesce(F.lead("running", n * third).over(pair), total) for n in (1, 2, 3)]
-    marked = summed.withColumns(
-        {
-            "sums": F.array(*sums_before, "running", *sums_after),
-            "days": F.count("*").over(whole),
-            # Day-to-day jitter measures the noise without being inflated by the shifts themselves.
-            "variance": F.avg(F.pow("jitter", 2)).over(whole) / 2,
-        }
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows, all_days = _by_day(rows)
+        result = rows[[*_KEY, "value", "aligned", "is_start"]].assign(
+            new_aligned=rows["aligned"], new_is_start=rows["is_start"], strength=0.0, shift_c=np.nan
+        )
+        differences = (rows["value"] - rows["reference"]).dropna()
+        if len(differences) < 2 * test.min_level_days:
+            return result
+        differences = differences[is_steady(differences.to_numpy(), test)]
+        days, values = all_days[differences.index], differences.to_numpy()
+        known = all_days[rows["is_start"]].tolist()
+        found, strength = more_steps(days, values, known, test)
+        for prefix, starts in (("", known), ("new_", found)):
+            result[f"{prefix}aligned"] = rows["value"] - StepFit(days, values, starts)(all_days)
+            result[f"{prefix}is_start"] = np.isin(all_days, starts)
+        lasting = lasting_steps(days, values, known, test)
+        result.loc[np.searchsorted(all_days, lasting.starts), "shift_c"] = lasting.sizes
+        return result.assign(strength=strength)
+
+    references = (
+        neighbour_medians(series, reach, "aligned")
+        .where(F.col("neighbours") >= test.min_neighbours)
+        .select(*_KEY, F.col("neighbour_median_c").alias("reference"))
     )
-
-    def days(start: int, end: int) -> str:
-        return f"(least(earlier + {end * third}, days) - greatest(earlier + {start * third}, 0))"
-
-    def mean(start: int, end: int) -> str:
-        return f"try_divide(sums[{end + 3}] - sums[{start + 3}], greatest({days(start, end)}, 0))"
-
-    measured = marked.where(
-        f"is_open AND least({days(-3, 0)}, {days(0, 3)}) >= {test.min_side_days}"
-    ).selectExpr(
-        STATION,
-        "utc_day",
-        f"{mean(0, 3)} - {mean(-3, 0)} AS step",
-        f"{mean(0, 1)} - {mean(-1, 0)} AS near",
-        f"coalesce({mean(2, 3)}, {mean(0, 3)}) - coalesce({mean(-3, -2)}, {mean(-3, 0)}) AS far",
-        f"sqrt(variance / {days(-3, 0)} + variance / {days(0, 3)}) AS standard_error",
+    schema = (
+        f"{_KEY_FIELDS}, value double, aligned double, is_start boolean, new_aligned double, "
+        "new_is_start boolean, strength double, shift_c double"
     )
-    is_clear = F.abs("step") > test.min_standard_errors * F.col("standard_error")
-    lasts = F.expr("least(near * step, far * step) >= step * step / 2")
-    return measured.withColumn("step", F.when(is_clear & lasts, F.col("step")).otherwise(0.0))
-
-
-def _largest_shifts(steps: DataFrame, test: ShiftTest) -> DataFrame:
-    """For each station, the largest step that more than half of its neighbours show."""
+    return series.join(references, _KEY, "left").groupBy(STATION).applyInPandas(compare, schema)
 
-    def if_confirmed(sign: int) -> Column:
-        agreeing = F.when(F.col("step") * sign >= test.min_shift_c, F.col("step"))
-        votes = F.count(agreeing)
-        return F.when((votes >= test.min_neighbours) & (2 * votes > F.count("*")), F.avg(agreeing))
 
-    standing = F.struct(F.round(F.abs("new_shift_c"), 9).alias("size"), "utc_day", "new_shift_c")
-    return (
-        steps.groupBy(STATION, "utc_day")
-        .agg(F.coalesce(if_confirmed(1), if_confirmed(-1)).alias("new_shift_c"))
-        .where(F.col("new_shift_c").isNotNull())
-        .groupBy(STATION)
-        .agg(F.max(standing).alias("largest"))
-        .select(STATION, "largest.utc_day", "largest.new_shift_c")
-    )
+def _strongest_nearby(compared: DataFrame, reach: DataFrame) -> DataFrame:
+    """The stations with new steps that no neighbour outdoes, marked as `accepted`."""
+    strengths = compared.where("strength > 0").select(STATION, "strength").distinct()
+    best = F.max(F.struct("strength", STATION, "spot")).alias("best")
+    leaders = strengths.join(reach, STATION).groupBy("centre").agg(best)
+    return leaders.where("best.spot = centre").select("best.station_id", F.lit(True).alias("accepted"))
 
 
-def homogenise(
-    readings: DataFrame, stations: DataFrame, test: ShiftTest = ShiftTest()
-) -> DataFrame:
+def homogenise(readings: DataFrame, stations: DataFrame, test: ShiftTest = ShiftTest()) -> DataFrame:
     """Every station's daily mean temperatures, as measured and adjusted to its latest level.
 
-    `shift_c` is set on the first day of each new level. A station's shifts lie more than
-    `side_days` apart, so the passes come to an end. With too few neighbours it has none.
+    `shift_c` is set on the first day of each new level. With too few neighbours a station has none.
+    Each pass adds a step and none is taken back before the end, so the passes come to an end.
     """
     reach = materialise(spots_within(located(stations), test.radius_km))
-    own_spots = reach.where("spot = centre").drop("centre")
-    days = day_means(readings).select(
-        STATION, "utc_day", "avg_temperature_c", F.lit(None).cast("double").alias("shift_c")
-    )
-    series = materialise(_with_adjustment(days.join(own_spots, STATION, "left"), test))
-    unsettled = reach
+    days = materialise(day_means(readings).select(*_KEY, "avg_temperature_c"))
+    finite = days.where(is_finite("avg_temperature_c")).toDF(*_KEY, "value")
+    fields = f"{_KEY_FIELDS}, value double, aligned double, is_start boolean"
+    series = materialise(finite.groupBy(STATION).applyInPandas(_anomalies, fields))
     while True:
-        steps = _steps(_differences(series, unsettled, test), test)
-        shifts = materialise(_largest_shifts(steps, test))
-        if shifts.isEmpty():
-            return series.drop("spot", "is_open")
-        marked = series.join(shifts, [STATION, "utc_day"], "left").withColumn(
-            "shift_c", F.coalesce("shift_c", "new_shift_c")
-        )
-        series = materialise(_with_adjustment(marked.drop("new_shift_c"), test))
-        moved = own_spots.join(shifts, STATION, "left_semi").selectExpr("spot AS centre")
-        unsettled = reach.join(reach.join(moved, "centre", "left_semi"), STATION, "left_semi")
+        compared = materialise(_compare(series, reach, test))
+        accepted = materialise(_strongest_nearby(compared, reach))
+        if accepted.isEmpty():
+            break
+        updates = (f"if(accepted, new_{name}, {name}) AS {name}" for name in ("aligned", "is_start"))
+        series = compared.join(accepted, STATION, "left").selectExpr(*_KEY, "value", *updates)
+
+    later = f"PARTITION BY {STATION} ORDER BY utc_day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return (
+        days.join(compared.select(*_KEY, "shift_c").dropna(), _KEY, "left")
+        .withColumn("adjustment_c", F.expr(f"coalesce(sum(shift_c) OVER ({later}), 0D)"))
+        .withColumn("adjusted_temperature_c", F.col("avg_temperature_c") + F.col("adjustment_c"))
+    )

@@ -11,9 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from skyledger.tasks import spread
 from skyledger.workspace import materialise
 
 _BLOCK = "_block"
+_SLICE_LENGTH = 4096
 
 
 def _blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -141,3 +143,15 @@ def repeated_runs(
 def streak_label(keys: Sequence[str], day: str = "utc_day") -> Column:
     """A label shared by a key's consecutive days, for tables with one row per key and day."""
     return F.unix_date(day) - F.row_number().over(Window.partitionBy(*keys).orderBy(day))
+
+
+def expand_range(
+    rows: DataFrame, first: Column, last: Column, name: str, keys: Sequence[str]
+) -> DataFrame:
+    """Repeat each row for every integer `name` from `first` to `last`.
+
+    A range is cut into slices that are dealt out first, so a very long one uses many tasks.
+    """
+    sliced = rows.withColumn("_slice", F.explode(F.sequence(first, last, F.lit(_SLICE_LENGTH))))
+    own = F.sequence("_slice", F.least(F.col("_slice") + _SLICE_LENGTH - 1, last))
+    return spread(sliced, *keys, "_slice").withColumn(name, F.explode(own)).drop("_slice")

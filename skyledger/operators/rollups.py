@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import month_start, utc_day
+from skyledger.operators.ordering import expand_range
 from skyledger.schema import BY_STATION, CORE_MEASURES
 
 SUMMED_MEASURES = (*CORE_MEASURES, "visibility_km", "pressure_millibars")
@@ -30,14 +31,13 @@ def day_means(
 
 def fill_calendar(days: DataFrame, keys: Sequence[str] = BY_STATION) -> DataFrame:
     """Add the empty days between each key's first and last, with 0 readings and null values."""
-    following = F.lead("utc_day").over(Window.partitionBy(*keys).orderBy("utc_day"))
-    covered = days.withColumn("_empty_days", F.datediff(following, "utc_day") - 1).withColumn(
-        "_step", F.explode(F.sequence(F.lit(0), F.coalesce("_empty_days", F.lit(0))))
-    )
-    is_own_day = F.col("_step") == 0
+    own = F.unix_date("utc_day")
+    last = F.coalesce(F.lead(own).over(Window.partitionBy(*keys).orderBy("utc_day")) - 1, own)
+    covered = expand_range(days.withColumn("_last", last), own, F.col("_last"), "_day", keys)
+    is_own_day = F.col("_day") == own
     filled = {name: F.when(is_own_day, F.col(name)) for name in days.columns if name not in keys}
     filled["readings"] = filled["readings"].otherwise(0)
-    filled["utc_day"] = F.date_add("utc_day", "_step")
+    filled["utc_day"] = F.date_from_unix_date("_day")
     return covered.withColumns(filled).select(days.columns)
 
 

@@ -1,15 +1,20 @@
 -- uses: usable_rows
-WITH occupied AS (
-    SELECT DISTINCT station_id, date_trunc('hour', observed_at) AS hour_at FROM usable_rows
+WITH instants AS (
+    SELECT DISTINCT station_id, epoch_ms(observed_at) AS ms FROM usable_rows
 ), steps AS (
-    SELECT station_id,
-           date_diff('hour', lag(hour_at) OVER (PARTITION BY station_id ORDER BY hour_at), hour_at)
-               AS step
-    FROM occupied
+    SELECT *, lead(ms) OVER (PARTITION BY station_id ORDER BY ms) - ms AS step FROM instants
+), schedules AS (
+    SELECT station_id, first(step ORDER BY votes DESC, step) AS every,
+           first(ms ORDER BY votes DESC, step, ms) AS anchor
+    FROM (SELECT *, count(step) OVER (PARTITION BY station_id, step) AS votes FROM steps)
+    GROUP BY station_id
+), places AS (
+    SELECT station_id, every, coalesce((ms - anchor) / every, 0) AS place
+    FROM instants JOIN schedules USING (station_id)
 )
-SELECT station_id, first(step ORDER BY votes DESC, step)::INTEGER AS interval_hours,
-       count(*) AS reported_hours,
-       coalesce(sum(step) // interval_hours, 0)::BIGINT + 1 AS expected_hours,
-       reported_hours / expected_hours AS completeness
-FROM (SELECT *, count(step) OVER (PARTITION BY station_id, step) AS votes FROM steps)
-GROUP BY station_id
+SELECT station_id, every / 60000 AS interval_minutes,
+       count(DISTINCT round(place)) FILTER (abs(place - round(place)) <= 0.125) AS filled_slots,
+       (floor(max(place) + 0.125) - ceil(min(place) - 0.125) + 1)::BIGINT AS expected_slots,
+       filled_slots / expected_slots AS completeness
+FROM places
+GROUP BY station_id, every

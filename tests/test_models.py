@@ -174,6 +174,27 @@ def test_shifts_are_charged_to_the_station_that_moved(spark):
     assert np.std(moved["adjusted_temperature_c"] - weather) < 0.4
 
 
+def test_large_and_close_shifts_are_found_and_a_yearly_difference_is_none(spark):
+    chance = random.Random(5)
+    weather = [10 * math.sin(day / 58) + chance.gauss(0, 4) for day in range(1000)]
+    planted = {(0, 500): 10.0, (1, 300): 3.0, (1, 360): 3.0}
+
+    def temperature(number: int, day: int) -> float:
+        drift = sum(size for (n, since), size in planted.items() if n == number and day >= since)
+        own_cycle = 3 * math.cos(2 * math.pi * day / 365.25) * (number == 2)
+        return weather[day] + drift + own_cycle + chance.gauss(0, 0.3)
+
+    rows = [
+        observation(START + timedelta(days=day), number, temperature_c=temperature(number, day))
+        for number in range(4)
+        for day in range(len(weather))
+    ]
+    places = table(spark, "stations", [station(number, 50 + number / 10, 8.0) for number in range(4)])
+    found = homogenise(cleaned(spark, rows), places).dropna().collect()
+    shifts = {(row.station_id, (row.utc_day - START.date()).days): row.shift_c for row in found}
+    assert shifts == pytest.approx(planted, abs=0.3)
+
+
 def test_planted_faults_rank_first_and_name_their_instrument(spark):
     chance = random.Random(4)
     faults = dict.fromkeys(range(100, 150), "temperature_c")
