@@ -11,14 +11,13 @@ from skyledger.models.linear import Features, LinearModel
 from skyledger.operators.cleaning import timed_rows
 from skyledger.operators.gates import HUMIDITY_RANGE, LOWEST_WIND, TEMPERATURE_RANGE
 
-# Stronger winds are taken as this one, so that a wild reading can neither steer nor overflow a fit.
-_STRONGEST_WIND_KMH = 300.0
+STRONGEST_WIND_KMH = 300.0
 
 
-def _features() -> Features:
+def _features(strongest_wind_kmh: float) -> Features:
     """The three measures, and the terms by which vapour warms and wind chills."""
     temperature, humidity = F.col("temperature_c"), F.col("humidity")
-    wind = F.least("wind_speed_kmh", F.lit(_STRONGEST_WIND_KMH))
+    wind = F.least("wind_speed_kmh", F.lit(strongest_wind_kmh))
     saturation_hpa = 6.105 * F.exp(17.27 * temperature / (237.7 + temperature))
     return {
         "temperature": temperature,
@@ -39,16 +38,20 @@ def _eligible_rows(observations: DataFrame) -> DataFrame:
     )
 
 
-def train(observations: DataFrame, until: datetime, model_path: str) -> None:
-    """Fit the model on plausible rows observed before `until`, and store it."""
+def train(observations: DataFrame, until: datetime, model_path: str, strongest_wind_kmh: float = STRONGEST_WIND_KMH) -> None:
+    """Fit the model on plausible rows observed before `until`, and store it.
+
+    A wind above `strongest_wind_kmh` counts as that, so that a wild reading can neither steer nor
+    overflow the fit. `predict` must be given the same limit.
+    """
     label = F.col("apparent_temperature_c")
     rows = _eligible_rows(observations).where(
         (F.col("observed_at") < utc_literal(until)) & label.between(*TEMPERATURE_RANGE)
     )
-    LinearModel.fit(rows, _features(), label).save(observations.sparkSession, model_path)
+    LinearModel.fit(rows, _features(strongest_wind_kmh), label).save(observations.sparkSession, model_path)
 
 
-def predict(observations: DataFrame, test_from: datetime, model_path: str) -> DataFrame:
+def predict(observations: DataFrame, test_from: datetime, model_path: str, strongest_wind_kmh: float = STRONGEST_WIND_KMH) -> DataFrame:
     """The stored model's values for rows to 'fill', and for held-out rows to 'test' it on."""
     model = LinearModel.load(observations.sparkSession, model_path)
     label = F.col("apparent_temperature_c")
@@ -60,6 +63,6 @@ def predict(observations: DataFrame, test_from: datetime, model_path: str) -> Da
             "row_id",
             F.when(label.isNull(), "fill").otherwise("test").alias("row_use"),
             label.alias("actual_c"),
-            model.predict(_features()).alias("predicted_c"),
+            model.predict(_features(strongest_wind_kmh)).alias("predicted_c"),
         )
     )

@@ -16,22 +16,20 @@ log = logging.getLogger(__name__)
 
 # The trailing periods, in days, whose means the last day is compared with.
 LOOKBACK_DAYS = (2, 7, 30)
-# Larger differences are instrument faults rather than weather, and count as this much.
-_LARGEST_CHANGE_C = 8.0
 
 
-def _limited(change: Column) -> Column:
-    return clamp(F.coalesce(change, F.lit(0.0)), -_LARGEST_CHANGE_C, _LARGEST_CHANGE_C)
+def _limited(change: Column, limit_c: float) -> Column:
+    return clamp(F.coalesce(change, F.lit(0.0)), -limit_c, limit_c)
 
 
-def _targets(readings: DataFrame) -> DataFrame:
+def _targets(readings: DataFrame, limit_c: float) -> DataFrame:
     """Station days that follow a day with a mean, with what was known the evening before."""
     by_day = Window.partitionBy(STATION).orderBy("day_no")
     earlier = by_day.rangeBetween(Window.unboundedPreceding, -1)
     finite = F.when(is_finite("avg_temperature_c"), F.col("avg_temperature_c"))
     latest = F.coalesce(F.last(finite, ignorenulls=True).over(earlier), F.lit(0.0))
     excesses = [
-        _limited(latest - F.avg(finite).over(by_day.rangeBetween(-days, -1))).alias(f"over_{days}")
+        _limited(latest - F.avg(finite).over(by_day.rangeBetween(-days, -1)), limit_c).alias(f"over_{days}")
         for days in LOOKBACK_DAYS
     ]
     return (
@@ -49,12 +47,15 @@ def _targets(readings: DataFrame) -> DataFrame:
     )
 
 
-def next_day_forecasts(readings: DataFrame, test_from: date) -> DataFrame:
-    """Train on the days before `test_from`, and forecast each later day from its own past."""
-    targets = materialise(_targets(readings))
+def next_day_forecasts(readings: DataFrame, test_from: date, largest_change_c: float = 8.0) -> DataFrame:
+    """Train on the days before `test_from`, and forecast each later day from its own past.
+
+    A difference beyond `largest_change_c` is a fault rather than weather, and counts as that much.
+    """
+    targets = materialise(_targets(readings, largest_change_c))
     features = {f"over_{days}": F.col(f"over_{days}") for days in LOOKBACK_DAYS}
     is_test = F.col("utc_day") >= F.lit(test_from)
-    change = _limited(F.col("actual_c") - F.col("latest"))
+    change = _limited(F.col("actual_c") - F.col("latest"), largest_change_c)
     model = LinearModel.fit(targets.where(~is_test), features, change)
     predicted = (F.col("latest") + model.predict(features)).alias("predicted_c")
     return targets.where(is_test).select(STATION, "utc_day", "actual_c", "previous_c", predicted)

@@ -18,21 +18,23 @@ FEATURE_STEPS = {
     "apparent_temperature_c": (-20.0, 20.0, 20.0),
     "humidity": (0.5, 1.0, 0.02),
     "wind_speed_kmh": (0.0, 60.0, 30.0),
-    "wind_bearing_deg": (0.0, 180.0, 180.0),
+    "wind_bearing_deg": (0.0, 360.0, 180.0),
     "visibility_km": (0.0, 16.0, 1.0),
     "pressure_millibars": (1000.0, 1020.0, 10.0),
 }
 _MAX_STEPS = 128
 
+Steps = dict[str, tuple[float, float, float]]
 
-def _steps() -> list[Column]:
+
+def _steps(steps: Steps) -> list[Column]:
     """Each measure as the number of its step, or -1 where it is missing."""
     return [
         F.when(F.col(name).isNull(), -1)
         .otherwise(F.floor((clamp(name, low, high) - low) / width + 1e-9))
         .cast("double")
         .alias(name)
-        for name, (low, high, width) in FEATURE_STEPS.items()
+        for name, (low, high, width) in steps.items()
     ]
 
 
@@ -40,7 +42,7 @@ def _label() -> Column:
     return F.when(tidy_label("precip_type").isin(*PRECIP_TYPES), tidy_label("precip_type"))
 
 
-def train(readings: DataFrame, until: datetime, model_path: str) -> bool:
+def train(readings: DataFrame, until: datetime, model_path: str, steps: Steps = FEATURE_STEPS) -> bool:
     """Fit a decision tree on the labelled readings before `until`; False if there are none.
 
     The tree makes several passes, so it is given one weighted row per combination of steps and
@@ -49,28 +51,28 @@ def train(readings: DataFrame, until: datetime, model_path: str) -> bool:
     label = (F.array_position(F.lit(list(PRECIP_TYPES)), _label()) - 1).alias("label")
     cases = materialise(
         readings.where(F.col("observed_at") < utc_literal(until))
-        .groupBy(*_steps(), "precip_type")
+        .groupBy(*_steps(steps), "precip_type")
         .count()
-        .select(*FEATURE_STEPS, label, "count")
+        .select(*steps, label, "count")
         .where(F.col("label").isNotNull())
     )
     if cases.isEmpty():
         return False
     # The tree samples rows to place its thresholds; a fixed layout makes that repeatable.
     tasks = readings.sparkSession.sparkContext.defaultParallelism
-    laid_out = cases.repartition(tasks, *FEATURE_STEPS).sortWithinPartitions(cases.columns)
+    laid_out = cases.repartition(tasks, *steps).sortWithinPartitions(cases.columns)
     tree = DecisionTreeClassifier(
         weightCol="count", maxDepth=7, maxBins=_MAX_STEPS, minWeightFractionPerNode=0.001, seed=0
     )
-    model = tree.fit(laid_out.withColumn("features", array_to_vector(F.array(*FEATURE_STEPS))))
+    model = tree.fit(laid_out.withColumn("features", array_to_vector(F.array(*steps))))
     model.save(model_path)
     return True
 
 
-def predict(readings: DataFrame, test_from: datetime, model_path: str | None) -> DataFrame:
+def predict(readings: DataFrame, test_from: datetime, model_path: str | None, steps: Steps = FEATURE_STEPS) -> DataFrame:
     """The stored model's types for readings to 'fill', and for held-out ones to 'test' it on.
 
-    Without a model, every prediction is null.
+    `steps` must be those of `train`. Without a model, every prediction is null.
     """
     is_fill = F.col("precip_type").isNull()
     is_test = (F.col("observed_at") >= utc_literal(test_from)) & _label().isNotNull()
@@ -78,7 +80,7 @@ def predict(readings: DataFrame, test_from: datetime, model_path: str | None) ->
         "row_id",
         F.when(is_fill, "fill").otherwise("test").alias("row_use"),
         _label().alias("actual_type"),
-        array_to_vector(F.array(*_steps())).alias("features"),
+        array_to_vector(F.array(*_steps(steps))).alias("features"),
     )
     if model_path is None:
         scored = rows.withColumn("prediction", F.lit(None))

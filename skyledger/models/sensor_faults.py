@@ -22,8 +22,6 @@ ship_with_tasks(__name__)
 ORDINARY_SHARE = 0.75
 _REFITS = 4
 _MIN_DAYS_FOR_CYCLE = 60
-# Readings are limited to this magnitude, so that an infinite one is extreme but computable.
-_LARGEST_VALUE = 1e6
 
 # The least spread that a measure's features are credited with, in that measure's unit.
 _RESOLUTION = {
@@ -80,10 +78,11 @@ def _contributions(features: np.ndarray, day_no: np.ndarray, floors: np.ndarray)
     return shares
 
 
-def fault_scores(readings: DataFrame) -> DataFrame:
+def fault_scores(readings: DataFrame, largest_value: float = 1e6) -> DataFrame:
     """One row per station and day: its `fault_score`, its rank, and the measure most to blame.
 
     Ordinary days score about 1. `fault_rank` 1 is the station's most suspicious day.
+    A reading beyond `largest_value` counts as that, so an infinite one is extreme but computable.
     """
     by_measure = _day_features()
     measure_of = np.array([name for name, columns in by_measure.items() for _ in columns])
@@ -102,7 +101,7 @@ def fault_scores(readings: DataFrame) -> DataFrame:
         return scored.assign(fault_rank=rank.astype("int64"))
 
     limited = {
-        name: F.when(F.col(name).isNotNull(), clamp(name, -_LARGEST_VALUE, _LARGEST_VALUE))
+        name: F.when(F.col(name).isNotNull(), clamp(name, -largest_value, largest_value))
         for name in MEASURES
     }
     return (

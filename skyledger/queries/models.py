@@ -15,7 +15,7 @@ from skyledger.models import (
 )
 from skyledger.queries.inputs import TEST_FROM, readings
 from skyledger.sources.tables import observations, stations
-from skyledger.workspace import new_folder
+from skyledger.workspace import materialise, new_folder
 
 
 def apparent_temperature_model(
@@ -31,7 +31,7 @@ def precip_type_classifier(
     spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM
 ) -> DataFrame:
     """Train and store a model of precipitation type; predict missing and held-out types."""
-    clean, model_path = readings(spark, data_dir), new_folder(spark, "precip-model")
+    clean, model_path = materialise(readings(spark, data_dir)), new_folder(spark, "precip-model")
     is_trained = precipitation.train(clean, test_from, model_path)
     return precipitation.predict(clean, test_from, model_path if is_trained else None)
 

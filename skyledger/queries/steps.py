@@ -16,6 +16,7 @@ from skyledger.queries.inputs import readings
 from skyledger.schema import STATION
 from skyledger.sinks.staging import as_written
 from skyledger.sources.tables import observations
+from skyledger.workspace import materialise
 
 
 def parse_utc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,16 +50,23 @@ def daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.day_means(readings(spark, data_dir), keys=())
 
 
+def _attach_means(clean: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    start = F.col("utc_day").cast("timestamp_ntz").alias("observed_at")
+    means = rollups.day_means(clean, keys=()).select(start, *rollups.DAY_MEANS)
+    # One short row per calendar day.
+    return join_groups(rows, F.broadcast(means), ["observed_at"], how)
+
+
 def attach_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean reading with the means that start at its instant, so null except at midnight."""
-    start = F.col("utc_day").cast("timestamp_ntz").alias("observed_at")
-    means = daily_means(spark, data_dir).select(start, *rollups.DAY_MEANS)
-    return join_groups(readings(spark, data_dir), means, ["observed_at"], "left")
+    clean = materialise(readings(spark, data_dir))
+    return _attach_means(clean, clean, "left")
 
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of `attach_daily_means` without any null, which become the daily table."""
-    attached = attach_daily_means(spark, data_dir)
+    clean = materialise(readings(spark, data_dir))
+    attached = _attach_means(clean, clean.where(times.is_midnight()), "inner")
     return attached.where(cleaning.is_complete(attached.columns))
 
 
