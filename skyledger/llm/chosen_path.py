@@ -4,7 +4,8 @@ Each node of a tree selects on average `1 / threshold` of the minwise tokens, an
 to one child for each value that they have there, so a similar pair shares one child on average.
 A small node is compared exhaustively. A large one branches again, unless it is dense: its
 documents are then so alike that branching would not part them. All trees grow together, one level
-at a time, and a large node is only ever seen in random chunks of the size of a small one.
+at a time. A large node is known only by sums that combine before the shuffle, and its documents
+never meet in one task.
 """
 
 import math
@@ -22,8 +23,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import batches
 from skyledger.llm.forests import smallest_linked
 from skyledger.llm.shingles import SKETCH_TOKENS
-from skyledger.llm.words import mix
-from skyledger.operators.joins import join_salted
+from skyledger.operators.joins import join_stored
 from skyledger.tasks import ship_with_tasks
 from skyledger.workspace import materialise
 
@@ -57,7 +57,7 @@ class Similarity:
 class Candidates(NamedTuple):
     """Each `node` of `small` is a bounded group of `doc_id` that must be compared in full.
 
-    The nodes of `dense` may be of any size; `centrality` is a member's mean similarity to the rest.
+    The nodes of `dense` may be of any size; `centrality` tells how typical of one a member is.
     """
 
     small: DataFrame
@@ -97,86 +97,84 @@ def trees_needed(similarity: Similarity, depth: int) -> int:
 def _branch(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Send the documents of each `node` to its children. A node's id seeds its selection."""
     fan_out = 100 / similarity.percent
-
-    def branch(parts: Iterator[pa.RecordBatch]) -> batches.Outputs:
-        for batch in parts:
-            sketches = batches.matrix(batch["sketch"], np.uint32)
-            draws = batch["node"].to_numpy().view(np.uint64)
-            for selected in range(math.ceil(fan_out)):
-                draws = mix(draws + 1)
-                rows = np.flatnonzero((draws >> 32) / 2**32 < fan_out - selected)
-                children = mix(draws[rows] ^ sketches[rows, draws[rows] % SKETCH_TOKENS])
-                yield children.view(np.int64), batch["doc_id"].take(rows), batch["weight"].take(rows)
-
-    inputs = members.select("node", "doc_id", "weight", "sketch")
-    return batches.map_partitions(inputs, branch, "node long, doc_id long, weight long")
+    draw = F.xxhash64("node", "selection")
+    is_selected = F.shiftrightunsigned(draw, 32) / 2**32 < fan_out - F.col("selection")
+    token = F.substring("sketch", (F.pmod(draw, F.lit(SKETCH_TOKENS)) * 4 + 1).cast("int"), 4)
+    return (
+        members.withColumn("selection", F.explode(F.lit(list(range(math.ceil(fan_out))))))
+        .where(is_selected)
+        .withColumn("node", F.xxhash64(draw, token))
+        .drop("selection")
+    )
 
 
-def _visit(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare all sketches within each `small` node, and within each chunk of a large one.
+def _profiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Whether each node is `dense`, and the `consensus` of its members' signs.
 
-    A small node falls into groups of documents that may be similar. A group is named after its
-    members, so that it is confirmed only once however many trees find it.
+    Two documents agree on a sign more often than by chance exactly as much as they are similar. So
+    the squared mean of a sign, taken as 1 or -1, estimates the mean similarity of all pairs.
     """
-    least = _least_agreement(similarity)
-
-    def visit(batch: pa.RecordBatch, chunks: list[slice]) -> batches.Outputs:
-        sketches = batches.matrix(batch["sketch"], np.uint32)
-        nodes, ids = batch["node"].to_numpy(), batch["doc_id"].to_numpy()
-        small, names = batch["chunks"].to_numpy() == 1, mix(mix(ids.view(np.uint64)) + 1)
-        for rows in chunks:
-            agreement = (sketches[rows, None] == sketches[None, rows]).sum(axis=2, dtype=np.uint8)
-            size = len(agreement)
-            if not small[rows.start]:
-                centrality = (agreement.sum(axis=1) / SKETCH_TOKENS - 1) / max(size - 1, 1)
-                yield small[rows], nodes[rows], ids[rows], centrality
-            elif len((pairs := np.nonzero(agreement >= least))[0]) > size:
-                groups = smallest_linked(np.arange(size), *pairs)
-                group_names = np.zeros(size, np.int64)
-                np.add.at(group_names, groups, names[rows].view(np.int64))
-                paired = np.bincount(groups)[groups] > 1
-                found = small[rows], group_names[groups], ids[rows], np.zeros(size)
-                yield [column[paired] for column in found]
-
-    nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.sum("weight").alias("weight"))
-    chunks = F.ceil(F.col("weight") / similarity.node_limit).alias("chunks")
-    shared = nodes.where(F.col("size") > 1).select("node", chunks)
-    chunk = F.xxhash64("node", F.pmod(F.xxhash64("node", "doc_id"), F.col("chunks")))
-    placed = (
-        join_salted(members.drop("weight"), shared, ["node"], "doc_id")
-        .join(sets.select("doc_id", "sketch"), "doc_id")
-        .withColumn("chunk", chunk)
+    shares = ", ".join(f"avg(getbit(signs, {bit}))" for bit in reversed(range(SKETCH_TOKENS)))
+    squares = "aggregate(shares, 0D, (total, share) -> total + pow(2 * share - 1, 2))"
+    return (
+        members.groupBy("node")
+        .agg(F.expr(f"array({shares}) AS shares"))
+        .selectExpr(
+            "node",
+            f"{squares} / {SKETCH_TOKENS} >= {_DENSE_SHARE * similarity.percent / 100} AS dense",
+            "aggregate(shares, 0L, (bits, share) -> shiftleft(bits, 1) | bigint(share > 0.5)) AS consensus",
+        )
     )
-    schema = "small boolean, node long, doc_id long, centrality double"
-    return batches.map_groups(placed, "chunk", visit, schema)
 
 
-def _grow(sets: DataFrame, trees: range, similarity: Similarity) -> Iterator[DataFrame]:
-    """For each level of these trees, the rows of `_visit` whose nodes end there."""
-    branching = sets.withColumn("node", F.explode(F.lit(list(trees)).cast("array<long>")))
+def _grow(sets: DataFrame, trees: range, similarity: Similarity) -> Iterator[tuple[DataFrame, ...]]:
+    """For each level of these trees, the members of its small nodes and those of its dense ones."""
+    parents = sets.withColumn("node", F.explode(F.lit(list(trees)).cast("array<long>")))
+    centrality = (-F.bit_count(F.col("signs").bitwiseXOR(F.col("consensus")))).alias("centrality")
     while True:
-        visited = materialise(_visit(materialise(_branch(branching, similarity)), sets, similarity))
-        large = visited.where(~F.col("small"))
+        members = _branch(parents, similarity)
+        sizes = members.groupBy("node").agg(F.sum(weight(similarity)).alias("size"))
+        large = materialise(sizes.where(F.col("size") > similarity.node_limit).select("node"))
         if large.isEmpty():
-            yield visited
+            yield members, members.limit(0).selectExpr("node", "doc_id", "0 AS centrality")
             return
-        dense = F.avg("centrality") >= _DENSE_SHARE * similarity.percent / 100
-        verdicts = large.groupBy("node").agg(dense.alias("dense"))
-        judged = materialise(join_salted(large, verdicts, ["node"], "doc_id"))
-        yield visited.where("small").unionByName(judged.where("dense").drop("dense"))
-        sparse = judged.where(~F.col("dense"))
-        if sparse.isEmpty():
+        crowded = materialise(join_stored(members, large, ["node"], "doc_id", "semi"))
+        profiles = materialise(_profiles(crowded, similarity))
+        judged = join_stored(crowded, profiles, ["node"], "doc_id")
+        small = join_stored(members, large, ["node"], "doc_id", "anti")
+        yield small, judged.where("dense").select("node", "doc_id", centrality)
+        if profiles.where("NOT dense").isEmpty():
             return
-        branching = sparse.join(sets, "doc_id")
+        parents = judged.where("NOT dense").select(members.columns)
+
+
+def _compare_sketches(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Split each small node into groups of documents that may be similar, by all its sketches.
+
+    A group is named after its smallest id. Those that the trees find for one family thereby merge,
+    and the family is confirmed once.
+    """
+    least = _least_agreement(similarity)
+
+    def compare(batch: pa.RecordBatch, nodes: list[slice]) -> batches.Outputs:
+        packed, ids = batches.matrix(batch["digits"], np.uint8), batch["doc_id"].to_numpy()
+        digits = np.hstack([packed >> 4, packed & 15])
+        for rows in (rows for rows in nodes if rows.stop - rows.start > 1):
+            agreement = (digits[rows, None] == digits[None, rows]).sum(axis=2, dtype=np.uint8)
+            similar = agreement >= least
+            if np.count_nonzero(similar) > len(similar):
+                paired = similar.sum(axis=1) > 1
+                yield smallest_linked(ids[rows], *np.nonzero(similar))[paired], ids[rows][paired]
+
+    return batches.map_groups(members, "node", compare, "node long, doc_id long").distinct()
 
 
 def find_candidates(sets: DataFrame, similarity: Similarity) -> Candidates:
-    """Grow trees over stored `sets` (`doc_id`, `n_shingles`, `sketch`) until they meet the recall."""
-    sets = sets.select("doc_id", weight(similarity).alias("weight"), "sketch")
+    """Grow trees over stored `sets`, which are rows of `sketch_documents`, to meet the recall."""
     ended, grown, depth = [], 0, _EXPECTED_DEPTH
     while grown < (needed := trees_needed(similarity, depth)):
         levels = list(_grow(sets, range(grown, needed), similarity))
         ended, grown, depth = ended + levels, needed, max(depth, len(levels))
-    nodes = reduce(DataFrame.unionByName, ended)
-    small = nodes.where("small").select("node", "doc_id").distinct()
-    return Candidates(small, nodes.where(~F.col("small")).drop("small"))
+    small, dense = (reduce(DataFrame.unionByName, parts) for parts in zip(*ended))
+    groups = _compare_sketches(small.select("node", "doc_id", "digits"), similarity)
+    return Candidates(materialise(groups), materialise(dense))

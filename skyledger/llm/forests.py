@@ -1,11 +1,21 @@
-"""Reducing the links found inside one task to a forest, so that no group emits all its pairs."""
+"""Reducing links to forests inside a task, so that no group emits all its pairs."""
+
+import math
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from skyledger.llm import batches
+from skyledger.operators.components import connected_components
 from skyledger.tasks import ship_with_tasks
+from skyledger.workspace import materialise
 
 ship_with_tasks(__name__)
 
+LINKS_PER_PART = 1 << 20
+
 
 def smallest_linked(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of `ids`, the smallest one that links between places `left` and `right` lead to."""
@@ -19,3 +29,24 @@ def smallest_linked(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
     smallest = ids.copy()
     np.minimum.at(smallest, roots, ids)
     return smallest[roots]
+
+
+def classes_of(links: DataFrame) -> DataFrame:
+    """`connected_components` of stored `links` between integer ids, in fewer passes.
+
+    The links are first dealt into parts of bounded size, and each part is contracted to stars.
+    Passes over the whole graph are then needed only to connect the parts.
+    """
+
+    def contract(batch: pa.RecordBatch, parts: list[slice]) -> batches.Outputs:
+        ends = np.stack([batch["one"].to_numpy(), batch["other"].to_numpy()])
+        for rows in parts:
+            ids, places = np.unique(ends[:, rows], return_inverse=True)
+            roots = smallest_linked(ids, *places)
+            yield ids[roots != ids], roots[roots != ids]
+
+    edges = links.toDF("one", "other").where("one != other")
+    count = max(math.ceil(edges.count() / LINKS_PER_PART), 1)
+    dealt = edges.withColumn("part", F.pmod(F.xxhash64(F.greatest("one", "other")), F.lit(count)))
+    stars = batches.map_groups(dealt, "part", contract, "node long, component long")
+    return materialise(stars) if count == 1 else connected_components(stars)

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import batches
 from skyledger.llm.chosen_path import Similarity, find_candidates, weight
-from skyledger.llm.forests import smallest_linked
+from skyledger.llm.forests import classes_of, smallest_linked
 from skyledger.llm.shingles import shingle_documents, sketch_documents
-from skyledger.operators.components import connected_components
-from skyledger.operators.joins import broadcast_if_small, join_salted
+from skyledger.operators.joins import broadcast_if_small, join_salted, join_stored
 from skyledger.tasks import ship_with_tasks
 from skyledger.workspace import materialise, materialise_result
 
@@ -57,27 +56,21 @@ def _confirm(groups: DataFrame, full_sets: DataFrame, percent: int) -> DataFrame
     return batches.map_groups(members, "node", confirm, "doc_id long, other long")
 
 
-def _crowds(dense: DataFrame) -> DataFrame:
-    """Every tree finds a large family again. Merge such nodes into one `crowd`, to settle it once."""
-    homes = dense.groupBy("doc_id").agg(
-        F.min("node").alias("home"), F.max("centrality").alias("centrality")
-    )
-    merged = connected_components(dense.join(homes, "doc_id").select("node", "home"))
-    members = join_salted(homes.withColumnRenamed("home", "node"), merged, ["node"], "doc_id", "left")
-    return members.select(F.coalesce("component", "node").alias("crowd"), "doc_id", "centrality")
-
+def _compare_with_pivots(dense: DataFrame, full_sets: DataFrame, percent: int) -> DataFrame:
+    """Whether each member of a dense node is `linked` to the `pivot`, its most central document.
 
-def _compare_with_pivots(crowds: DataFrame, full_sets: DataFrame, percent: int) -> DataFrame:
-    """Whether each member is `linked` to the `pivot`, the most central document of its crowd."""
-    central = F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("doc_id")
-    pivots = crowds.groupBy("crowd").agg(central).join(full_sets, "doc_id")
-    pivots = pivots.selectExpr("crowd", "doc_id AS pivot", "shingles AS pivot_shingles")
+    Every tree finds a large family again. Nodes with the same pivot are settled as one crowd.
+    """
+    central = F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("pivot")
+    pivots = materialise(dense.groupBy("node").agg(central))
+    crowds = join_stored(dense, pivots, ["node"], "doc_id").select("pivot", "doc_id")
+    members = crowds.repartition("doc_id").distinct().join(full_sets, "doc_id")
+    centres = full_sets.toDF("pivot", "pivot_shingles").join(broadcast_if_small(pivots), "pivot", "semi")
     overlap = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
     both = F.size("shingles").cast("long") + F.size("pivot_shingles")
-    return join_salted(crowds.join(full_sets, "doc_id"), pivots, ["crowd"], "doc_id").select(
-        "crowd",
-        "doc_id",
+    return join_salted(members, centres, ["pivot"], "doc_id").select(
         "pivot",
+        "doc_id",
         F.size("shingles").alias("n_shingles"),
         ((100 + percent) * overlap >= percent * both).alias("linked"),
     )
@@ -95,28 +88,27 @@ def _tiles(compared: DataFrame, similarity: Similarity) -> DataFrame:
         return F.ceil(total / similarity.node_limit)
 
     linked, block, other = F.col("linked"), F.col("block"), F.col("other")
-    sizes = compared.groupBy("crowd").agg(blocks(~linked).alias("open"), blocks(linked).alias("done"))
+    sizes = compared.groupBy("pivot").agg(blocks(~linked).alias("open"), blocks(linked).alias("done"))
     draw, open_, done = F.xxhash64("doc_id"), F.col("open"), F.col("done")
-    members = join_salted(compared, sizes.where(open_ > 0), ["crowd"], "doc_id").select(
-        "crowd",
+    members = join_stored(compared, materialise(sizes.where(open_ > 0)), ["pivot"], "doc_id").select(
+        "pivot",
         "doc_id",
         F.when(linked, open_ + F.pmod(draw, done)).otherwise(F.pmod(draw, open_)).alias("block"),
         F.explode(F.sequence(F.lit(0), open_ + F.when(linked, 0).otherwise(done) - 1)).alias("other"),
     )
-    tile = F.xxhash64("crowd", F.least(block, other), F.greatest(block, other))
+    tile = F.xxhash64("pivot", F.least(block, other), F.greatest(block, other))
     return members.select(tile.alias("node"), "doc_id")
 
 
 def _links(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of `sets` that connect whatever their true links connect."""
     groups, dense = find_candidates(sets, similarity)
-    wanted = materialise(groups.select("doc_id").union(dense.select("doc_id")).distinct())
-    texts = batches.id_and_text(docs).join(broadcast_if_small(wanted), "doc_id", "semi")
+    wanted = broadcast_if_small(groups.select("doc_id").union(dense.select("doc_id")))
+    texts = batches.id_and_text(docs).join(wanted, "doc_id", "semi")
     full_sets = materialise(shingle_documents(texts, similarity.words).dropDuplicates(["doc_id"]))
     if dense.isEmpty():
         return _confirm(groups, full_sets, similarity.percent)
-    crowds = materialise(_crowds(dense))
-    compared = materialise(_compare_with_pivots(crowds, full_sets, similarity.percent))
+    compared = materialise(_compare_with_pivots(dense, full_sets, similarity.percent))
     forests = _confirm(groups.union(_tiles(compared, similarity)), full_sets, similarity.percent)
     return forests.union(compared.where("linked").select("doc_id", "pivot"))
 
@@ -134,9 +126,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     def classify() -> DataFrame:
         sketched = materialise(sketch_documents(docs, similarity.words))
         comparable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-        firsts = [F.min(name).alias(name) for name in ("doc_id", "n_shingles", "sketch")]
+        firsts = [F.min(name).alias(name) for name in sketched.drop("digest").columns]
         sets = materialise(sketched.where(comparable).groupBy("digest").agg(*firsts))
-        components = connected_components(_links(docs, sets, similarity))
+        components = classes_of(materialise(_links(docs, sets, similarity)))
         classes = sets.join(components, F.col("doc_id") == F.col("node"), "left").select(
             "digest", F.coalesce("component", "doc_id").alias("component")
         )

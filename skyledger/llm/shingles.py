@@ -48,15 +48,25 @@ def _sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
-    """For each document: `n_shingles`, a 128-bit `digest` of its set, and the set's `sketch`."""
+    """For each document: `n_shingles`, a 128-bit `digest` of its set, and the set's `sketch`.
+
+    The sketch has four bytes for each token. `digits` has four bits of each, and `signs` one.
+    """
 
     def summarise(part: pa.RecordBatch):
         sets = _sets(part["text"], width)
-        digests = [hashlib.blake2b(shingles, digest_size=16).digest() for shingles in sets]
-        sketches = batches.binary_column(np.stack([_sketch(shingles) for shingles in sets]))
-        return part["doc_id"], [len(shingles) for shingles in sets], digests, sketches
-
-    schema = "doc_id long, n_shingles long, digest binary, sketch binary"
+        sketches = np.stack([_sketch(shingles) for shingles in sets])
+        digits = (sketches[:, ::2] << 4 | sketches[:, 1::2] & 15).astype(np.uint8)
+        return (
+            part["doc_id"],
+            [len(shingles) for shingles in sets],
+            [hashlib.blake2b(shingles, digest_size=16).digest() for shingles in sets],
+            batches.binary_column(sketches),
+            batches.binary_column(digits),
+            np.packbits(sketches & 1).view(np.int64),
+        )
+
+    schema = "doc_id long, n_shingles long, digest binary, sketch binary, digits binary, signs long"
     return batches.map_texts(batches.id_and_text(docs), summarise, schema)
 
 

@@ -11,8 +11,9 @@ def few_partitions(settings):
 
 
 @pytest.fixture
-def as_at_scale(spark, settings):
-    """Nothing is broadcast for its size, and groups of rows straddle Arrow batches."""
+def as_at_scale(spark, settings, monkeypatch):
+    """Nothing is small enough for a broadcast or one part, and groups straddle Arrow batches."""
+    monkeypatch.setattr("skyledger.llm.forests.LINKS_PER_PART", 200)
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
