@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import batches
-from skyledger.llm.forests import smallest_linked
+from skyledger.llm.forests import classes_of, smallest_linked
 from skyledger.llm.quantisation import Index, fit_index, rescaled, unit
-from skyledger.operators.components import connected_components
 from skyledger.operators.joins import join_salted
 from skyledger.tasks import ship_with_tasks
 from skyledger.workspace import materialise, materialise_result
@@ -173,7 +172,7 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Dat
         for length, count in distinct.groupBy("length").count().where("count > 1").collect():
             found.append(_search(distinct.where(F.col("length") == length), count, search))
         links = materialise(reduce(DataFrame.union, found))
-        components = connected_components(links.select("vec_id", "root"))
+        components = classes_of(links.select("vec_id", "root"))
         classes = (
             distinct.join(links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links")), "vec_id")
             .join(components, F.col("vec_id") == F.col("node"), "left")
