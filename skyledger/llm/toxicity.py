@@ -1,8 +1,8 @@
 """Toxicity scores: gradient-boosted trees over dense features, with isotonic calibration."""
 
+import math
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -74,9 +74,10 @@ def train_toxicity_model(
 
         examples = texts.join(broadcast_if_small(chosen), "doc_id")
         lexicon = learn_lexicon(examples, toxic / count, lexicon_size)
-        sample = chosen.orderBy("draw").limit(max_examples)
+        lot = F.pmod(F.xxhash64("draw"), F.lit(count))
+        sample = chosen.where(lot < max_examples).orderBy(lot, "draw").limit(max_examples)
         described = with_features(texts.join(broadcast_if_small(sample), "doc_id"), lexicon)
-        tasks = int(np.ceil(min(count, max_examples) / _EXAMPLES_PER_TASK))
+        tasks = math.ceil(min(count, max_examples) / _EXAMPLES_PER_TASK)
         described = materialise(described.repartition(tasks, "draw").sortWithinPartitions("draw"))
         fitting = described.where(F.col("fold") > 0)
         if fitting.isEmpty():
