@@ -47,8 +47,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 def broadcast_if_small(rows: DataFrame, made_of: DataFrame | None = None) -> DataFrame:
     """Mark narrow `rows` for broadcast if they are few enough, else leave them to be shuffled.
 
-    If `rows` gathers the rows of a table into arrays, pass that as `made_of`. Whichever is counted
-    should be cheap to scan.
+    If `rows` is gathered or picked from the rows of another table, pass that as `made_of` to have
+    it counted instead. Whichever is counted should be cheap to scan.
     """
     limit = broadcast_limit(rows.sparkSession)
     return F.broadcast(rows) if (rows if made_of is None else made_of).count() <= limit else rows
