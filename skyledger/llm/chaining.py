@@ -70,7 +70,7 @@ def chain_matches(matches: Sequence[Match], seed_words: int) -> Iterator[list[Ma
 
 
 def _wavefronts(words: Sequence[int], source: Sequence[int]) -> Iterator[dict[int, int]]:
-    """For 0, 1, 2, ... edits, how many `words` an alignment covers with `source` ahead by each lead."""
+    """For 0, 1, 2, ... edits, how many `words` are aligned with `source` ahead by each lead."""
     reached = {0: 0}
     for edits in count(1):
         for lead, at in reached.items():

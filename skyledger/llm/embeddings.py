@@ -73,7 +73,9 @@ def _assign(vectors: DataFrame, shared: Broadcast) -> DataFrame:
 
     inputs = vectors.select("vec_id", "copies", "embedding")
     given = ", ".join(f"{name} {kind}" for name, kind in inputs.dtypes)
-    return batches.map_partitions(inputs, assign, f"{given}, lists array<int>, codes binary, error float")
+    return batches.map_partitions(
+        inputs, assign, f"{given}, lists array<int>, codes binary, error float"
+    )
 
 
 def _tiles(assigned: DataFrame, search: Search) -> DataFrame:
@@ -156,7 +158,9 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Dat
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = finite & F.exists(vector, lambda x: x != 0) & F.col("vec_id").isNotNull()
     digest = F.when(usable, F.array(F.xxhash64(vector), F.xxhash64(F.size(vector), vector)))
-    rows = vectors.select(F.col("vec_id").cast("long"), vector.alias("embedding"), digest.alias("digest"))
+    rows = vectors.select(
+        F.col("vec_id").cast("long"), vector.alias("embedding"), digest.alias("digest")
+    )
 
     def classify() -> DataFrame:
         distinct = materialise(

@@ -130,7 +130,9 @@ def corrected_hits(model: LanguageFilter, texts: pa.Array) -> np.ndarray:
         mask_counts = np.bincount(text_numbers * 256 + masks, minlength=len(texts) * 256)
         popcounts.append(mask_counts.reshape(-1, 256) @ _BITS_OF_BYTE)
     hits = np.hstack(popcounts)[:, : len(model.languages)]
-    by_chance = np.outer(np.bincount(text_numbers, minlength=len(texts)), model.false_positive_rates)
+    by_chance = np.outer(
+        np.bincount(text_numbers, minlength=len(texts)), model.false_positive_rates
+    )
     return np.maximum(hits - by_chance, 0) / np.maximum(1 - model.false_positive_rates, 1e-9)
 
 

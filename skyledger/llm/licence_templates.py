@@ -3,21 +3,22 @@
 PROPRIETARY = "LicenseRef-Proprietary"
 
 _GNU_NOTICE = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the "
-    "GNU {name} as published by the Free Software Foundation, either version {version} of the "
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the GNU {name} as published by the Free Software Foundation, either version {version} of the "
     "License, or (at your option) any later version. This program is distributed in the hope that "
     "it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
     "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."
 )
 _BSD_TERMS = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met: Redistributions of source code must retain the "
-    "above copyright notice, this list of conditions and the following disclaimer. Redistributions "
-    "in binary form must reproduce the above copyright notice, this list of conditions and the "
-    "following disclaimer in the documentation and/or other materials provided with the "
-    "distribution. {third_clause} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND "
-    "CONTRIBUTORS AS IS AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE "
-    "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: Redistributions of source code "
+    "must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
+    "list of conditions and the following disclaimer in the documentation and/or other materials "
+    "provided with the distribution. {third_clause} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT "
+    "HOLDERS AND CONTRIBUTORS AS IS AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT "
+    "LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE "
+    "ARE DISCLAIMED."
 )
 _BSD_THIRD_CLAUSE = (
     "Neither the name of the copyright holder nor the names of its contributors may be used to "
@@ -32,7 +33,11 @@ def _named(*names: str) -> list[str]:
 
 def _gnu(name: str, version: str) -> list[str]:
     title = f"GNU {name}, version {version}"
-    return [title, f"This work is licensed under the {title}", _GNU_NOTICE.format(name=name, version=version)]
+    return [
+        title,
+        f"This work is licensed under the {title}",
+        _GNU_NOTICE.format(name=name, version=version),
+    ]
 
 
 def _creative_commons(code: str, name: str) -> list[str]:
@@ -55,7 +60,10 @@ _WORDINGS = {
         "for the specific language governing permissions and limitations under the License.",
     ],
     "BSD-2-Clause": [*_named("BSD 2-Clause License"), _BSD_TERMS.format(third_clause="")],
-    "BSD-3-Clause": [*_named("BSD 3-Clause License"), _BSD_TERMS.format(third_clause=_BSD_THIRD_CLAUSE)],
+    "BSD-3-Clause": [
+        *_named("BSD 3-Clause License"),
+        _BSD_TERMS.format(third_clause=_BSD_THIRD_CLAUSE),
+    ],
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
@@ -79,13 +87,13 @@ _WORDINGS = {
         *_named("MIT License"),
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files (the Software), to deal in the Software "
-        "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
-        "to whom the Software is furnished to do so, subject to the following conditions: The above "
-        "copyright notice and this permission notice shall be included in all copies or substantial "
-        "portions of the Software. THE SOFTWARE IS PROVIDED AS IS, WITHOUT WARRANTY OF ANY KIND, "
-        "EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS "
-        "FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
+        "without restriction, including without limitation the rights to use, copy, modify, "
+        "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+        "permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions: The above copyright notice and this permission notice shall be included in "
+        "all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED AS IS, "
+        "WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE "
+        "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
     ],
     "MPL-2.0": [
         "Mozilla Public License Version 2.0",

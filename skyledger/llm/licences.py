@@ -27,7 +27,9 @@ _LEGAL_SHARE = 0.6
 
 
 def _words(lowered: Column) -> Column:
-    return F.regexp_extract_all(F.replace(lowered, F.lit("licence"), F.lit("license")), F.lit(_WORD), 0)
+    return F.regexp_extract_all(
+        F.replace(lowered, F.lit("licence"), F.lit("license")), F.lit(_WORD), 0
+    )
 
 
 def _has_cue(lowered: Column) -> Column:
@@ -37,14 +39,16 @@ def _has_cue(lowered: Column) -> Column:
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     """The sublinear frequency `tf` of each word and each pair of words in lower-case `text`."""
     words = F.col("words")
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+    pairs = F.zip_with(
+        words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b)
+    )
     term = F.explode(F.concat(words, F.array_compact(pairs))).alias("term")
     terms = texts.select(*keys, _words(F.col("text")).alias("words")).select(*keys, term)
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def _template_vectors(spark: SparkSession, templates: Templates) -> DataFrame:
-    """Each template's terms with their `idf` among the licences and their `weight` in its unit vector."""
+    """Each template's terms, with their `idf` among the licences and their normalised `weight`."""
     wordings = [
         F.struct(F.lit(licence).alias("licence"), F.lit(text.lower()).alias("text"))
         for licence, texts in templates.items()
@@ -76,7 +80,9 @@ def _notices(lowered: Column, templates: Templates) -> Column:
 
     def candidates(lines: Column) -> Column:
         following = F.slice(lines, 2, F.size(lines))
-        pairs = F.zip_with(lines, following, lambda a, b: F.when(_has_cue(a), F.concat_ws(" ", a, b)))
+        pairs = F.zip_with(
+            lines, following, lambda a, b: F.when(_has_cue(a), F.concat_ws(" ", a, b))
+        )
         legal = F.transform(lines, lambda line: F.when(is_legal(line), line).otherwise("\n"))
         blocks = F.split(F.array_join(legal, " "), "\n")
         return F.filter(F.concat(lines, pairs, blocks), _has_cue)
@@ -86,7 +92,7 @@ def _notices(lowered: Column, templates: Templates) -> Column:
 
 
 def _best_templates(notices: DataFrame, templates: Templates, min_similarity: float) -> DataFrame:
-    """The best `match` of each `notice` that has one. A term of no template has the least weight."""
+    """The best `match` of each `notice` that has one. Unknown terms have the least weight."""
     # The templates are an argument, so their vectors do not grow with the files.
     vectors = materialise(_template_vectors(notices.sparkSession, templates))
     idfs = F.broadcast(vectors.select("term", "idf").distinct())
@@ -108,7 +114,9 @@ def _best_templates(notices: DataFrame, templates: Templates, min_similarity: fl
 def _own_matches(files: DataFrame, templates: Templates, min_similarity: float) -> DataFrame:
     """Each file with its `directory` as an array of names, and the `match` of its own text."""
     parts = F.filter(F.split(F.coalesce("path", F.lit("")), "/"), lambda part: ~part.isin("", "."))
-    is_licence_file = F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(LICENCE_FILE), F.lit(False))
+    is_licence_file = F.coalesce(
+        F.try_element_at(parts, F.lit(-1)).rlike(LICENCE_FILE), F.lit(False)
+    )
     lowered = F.lower(F.col("text").cast("string"))
     whole = F.when(is_licence_file & lowered.isNotNull(), F.array(lowered)).otherwise(F.array())
     key = ["doc_id", "repository", "path", "directory", "is_licence_file"]
@@ -133,9 +141,13 @@ def _nearest_licence_files(files: DataFrame) -> DataFrame:
         .groupBy("repository", directory.alias("ancestor"))
         .agg(F.max(F.struct("match", "path")).alias("nearest"))
     )
-    ancestors = F.transform(F.sequence(F.lit(0), F.size(directory)), lambda n: F.slice(directory, 1, n))
+    ancestors = F.transform(
+        F.sequence(F.lit(0), F.size(directory)), lambda n: F.slice(directory, 1, n)
+    )
     directories = files.select("repository", "directory").distinct()
-    above = join_stored(directories.withColumn("ancestor", F.explode(ancestors)), declared, key, "directory")
+    above = join_stored(
+        directories.withColumn("ancestor", F.explode(ancestors)), declared, key, "directory"
+    )
     return above.groupBy("repository", "directory").agg(
         F.max_by("nearest", F.size("ancestor")).alias("nearest")
     )
@@ -149,9 +161,9 @@ def scan_licences(
     `origin` says where that comes from, and `origin_path` from which file: `licence_file` if it is
     one, `notice` for a header or notice anywhere in its text, `inherited`, or `none` with nulls. A
     licence file that matches no template, such as an empty one, is `UNRECOGNISED` and still shields
-    its directory from those above. A reservation of all rights counts only where nothing is granted,
-    and a tie goes to the last name. A null path lies at the top, null is a repository like any
-    other, and repeated rows give one. Other columns are ignored.
+    its directory from those above. A reservation of all rights counts only where nothing is
+    granted, and a tie goes to the last name. A null path lies at the top, null is a repository like
+    any other, and repeated rows give one. Other columns are ignored.
     """
     own = materialise(_own_matches(files, templates, min_similarity))
     nearest = materialise(_nearest_licence_files(own))

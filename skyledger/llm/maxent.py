@@ -79,7 +79,9 @@ def _choices(model: Maxent, symbols: np.ndarray, bounds: np.ndarray) -> Iterator
     for template in TEMPLATES:
         context = np.zeros(len(symbols), np.int64)
         for back in template:
-            context = context * (SYMBOLS + 1) + np.where(places < back, SYMBOLS, np.roll(symbols, back))
+            context = context * (SYMBOLS + 1) + np.where(
+                places < back, SYMBOLS, np.roll(symbols, back)
+            )
         contexts.append(mix(context.view(np.uint64) + GOLDEN).view(np.int64))
     for level, priors in enumerate(model.priors):
         path = symbols >> (BRANCH_BITS * (LEVELS - 1 - level))
@@ -129,7 +131,9 @@ def _feature_counts(shard: DataFrame, model: Maxent) -> np.ndarray:
     def add(parts: Iterator[pa.RecordBatch]) -> batches.Outputs:
         sums: dict[int, np.ndarray] = {}
         for batch in parts:
-            for block, roots in zip(batch["block"].tolist(), batches.matrix(batch["sums"], np.float16)):
+            for block, roots in zip(
+                batch["block"].tolist(), batches.matrix(batch["sums"], np.float16)
+            ):
                 sums[block] = sums.get(block, 0) + np.square(roots, dtype=np.float64)
         for block, total in sums.items():
             yield [block], [total.astype(np.float32).tobytes()]

@@ -123,7 +123,9 @@ def mix_sources(
             F.sum("size").alias("source_size"),
             F.sum(F.col("size") * F.col("preference")).alias("preferred_size"),
         )
-        stated = weights.groupBy("source").agg(F.max(F.col("weight").cast("double")).alias("weight"))
+        stated = weights.groupBy("source").agg(
+            F.max(F.col("weight").cast("double")).alias("weight")
+        )
         weighted = join_groups(totals, stated, ["source"], "left").fillna(0.0, ["weight"])
         sources = materialise(weighted.withColumn("weight", F.greatest("weight", F.lit(0.0))))
         targets = _with_targets(sources, share, max_copies)

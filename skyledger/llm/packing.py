@@ -91,7 +91,15 @@ def _pack_locally(docs: DataFrame, tokenizer_file: str, packing: Packing) -> Dat
             lengths = np.minimum(sizes[doc] - starts, packing.capacity)
             content = batches.binary_column(ids, batches.bounds_of(lengths))
             bins, *state = _pack(lengths, packing)
-            yield batch["doc_id"].take(doc), piece, starts, lengths, content, next_bin + bins, *state
+            yield (
+                batch["doc_id"].take(doc),
+                piece,
+                starts,
+                lengths,
+                content,
+                next_bin + bins,
+                *state,
+            )
             next_bin += int(bins.max()) + 1
 
     return batches.map_partitions(
@@ -148,4 +156,6 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     sequences = pieces.groupBy("sequence_id").agg(parts)
-    return sequences.select("sequence_id", joined.alias("ids"), F.col("parts.offset").alias("offsets"))
+    return sequences.select(
+        "sequence_id", joined.alias("ids"), F.col("parts.offset").alias("offsets")
+    )

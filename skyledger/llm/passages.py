@@ -95,7 +95,8 @@ def _match_seeds(texts: DataFrame, repeats: Repeats) -> DataFrame:
 
     schema = "seed long, doc_id long, at int, leader long, leader_at int"
     seeds = materialise(batches.map_partitions(texts, elect, schema))
-    so_far = Window.partitionBy("seed").orderBy("doc_id", "at").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("seed").orderBy("doc_id", "at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     elsewhere = F.col("source") != F.col("doc_id")
     leaders = seeds.where(F.col("seed").isNotNull()).select(
         "doc_id",
@@ -132,7 +133,8 @@ def _chains(at: np.ndarray, sources: np.ndarray, source_at: np.ndarray, repeats:
     runs = batches.run_bounds(np.cumsum(turns | (steps > repeats.window)))
     firsts, reaches = runs[:-1], at[runs[1:] - 1] - at[runs[:-1]]
     matches = defaultdict(list)
-    for source, *match in np.stack([sources[firsts], at[firsts], source_at[firsts], reaches], 1).tolist():
+    fields = sources[firsts], at[firsts], source_at[firsts], reaches
+    for source, *match in np.column_stack(fields).tolist():
         matches[source].append(Match(*match))
     for source, own in matches.items():
         for chain in chain_matches(own, repeats.seed_words):
@@ -142,11 +144,13 @@ def _chains(at: np.ndarray, sources: np.ndarray, source_at: np.ndarray, repeats:
 
 
 def _chain_seeds(matches: DataFrame, repeats: Repeats) -> DataFrame:
-    """One row for each chain, with the blocks of its source from well before it to well after it."""
+    """One row for each chain, with the blocks of its source that hold it and a wide margin."""
     margin = 2 * repeats.min_words
 
     def chain(batch: pa.RecordBatch, docs: list[slice]) -> batches.Outputs:
-        ids, at, sources, source_at = (column.to_numpy().astype(np.int64) for column in batch.columns)
+        ids, at, sources, source_at = (
+            column.to_numpy().astype(np.int64) for column in batch.columns
+        )
         found = []
         for rows in docs:
             if np.ptp(at[rows]) < repeats.least_reach:
@@ -169,7 +173,7 @@ def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _source_blocks(texts: DataFrame, chains: DataFrame) -> DataFrame:
-    """For each document, the hashed words in the `blocks` of other documents that its chains need."""
+    """For each document, the hashed words in the source `blocks` that its chains need."""
 
     def cut(part: pa.RecordBatch):
         words = hash_words(part["text"])
@@ -193,7 +197,8 @@ def _passages(words: memoryview, chains: list[dict], blocks: list[dict], repeats
     found: list[tuple[Passage, int]] = []
     for chain in sorted(chains, key=lambda chain: (chain["source"], chain["matches"])):
         matches = np.frombuffer(chain["matches"], np.int32).reshape(-1, 3)
-        links = [Match(*match) for match in (matches - [0, chain["first_block"] * _BLOCK_WORDS, 0]).tolist()]
+        skipped = chain["first_block"] * _BLOCK_WORDS
+        links = [Match(at, source_at - skipped, reach) for at, source_at, reach in matches.tolist()]
         numbers = range(chain["first_block"], chain["last_block"] + 1)
         source = memoryview(b"".join(fetched.get((chain["source"], n), b"") for n in numbers))
         for passage in align_chain(links, words, source.cast("I"), repeats.max_edit_rate):
@@ -214,11 +219,14 @@ def _align(texts: DataFrame, chains: DataFrame, repeats: Repeats) -> DataFrame:
         for row, doc in enumerate(part.drop_columns("text").to_pylist()):
             own = slice(words.bounds[row], words.bounds[row + 1])
             edges = np.append(words.starts[own], text_bounds[row + 1]) - text_bounds[row]
-            for first, stop, *origin in _passages(hashes[own], doc["chains"], doc["blocks"], repeats):
-                found.append((doc["doc_id"], int(edges[first]), int(edges[stop]), first, stop, *origin))
+            passages = _passages(hashes[own], doc["chains"], doc["blocks"], repeats)
+            for first, stop, *origin in passages:
+                found.append((doc["doc_id"], *edges[[first, stop]].tolist(), first, stop, *origin))
         return np.array(found, object).reshape(-1, _PASSAGE_FIELDS.count(",") + 1).T
 
-    by_doc = chains.groupBy("doc_id").agg(F.collect_list(F.struct(*chains.columns[1:])).alias("chains"))
+    by_doc = chains.groupBy("doc_id").agg(
+        F.collect_list(F.struct(*chains.columns[1:])).alias("chains")
+    )
     work = by_doc.join(_source_blocks(texts, chains), "doc_id")
     targets = _only(texts, chains.select("doc_id")).dropDuplicates(["doc_id"])
     return batches.map_texts(targets.join(work, "doc_id"), align, _PASSAGE_FIELDS)
@@ -236,7 +244,9 @@ def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> Dat
     spark, texts = docs.sparkSession, batches.id_and_text(docs).dropna()
 
     def find() -> DataFrame:
-        chains = materialise_result(spark, lambda: _chain_seeds(_match_seeds(texts, repeats), repeats))
+        chains = materialise_result(
+            spark, lambda: _chain_seeds(_match_seeds(texts, repeats), repeats)
+        )
         return _align(texts, chains, repeats)
 
     return materialise_result(spark, find)
@@ -246,7 +256,9 @@ def _without(text: Column, spans: Column) -> Column:
     def rest(data: Column) -> Column:
         starts = F.array_prepend(spans["end_byte"], 0)
         stops = F.array_append(spans["first_byte"], F.length(data))
-        parts = F.zip_with(starts, stops, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
+        parts = F.zip_with(
+            starts, stops, lambda a, b: F.substring(data, a + 1, b - a).cast("string")
+        )
         return F.concat_ws("", parts)
 
     return F.transform(F.array(text.cast("binary")), rest)[0]

@@ -37,8 +37,8 @@ _GRID = 500
 class QualityRules:
     """`cutoffs[level - 1]` holds the rules of a level; level 0 has none.
 
-    `strata` has the certified `level` of each value of column `stratum` with enough labels, and
-    the good documents of its `holdout`. All other values were certified together, at `pooled_level`.
+    `strata` has the certified `level` of each value of column `stratum` with enough labels, and the
+    good documents of its `holdout`. All other values were certified together, at `pooled_level`.
     """
 
     stratum: str

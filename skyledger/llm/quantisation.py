@@ -1,4 +1,4 @@
-"""An inverted-list index with product-quantised residuals, for unit vectors (Jégou et al., 2011)."""
+"""Inverted lists of unit vectors with product-quantised residuals (Jégou et al., 2011)."""
 
 import math
 from typing import NamedTuple
@@ -103,7 +103,7 @@ def _sufficient_probes(units: np.ndarray, centres: np.ndarray, cosine: float, re
 
 
 def fit_index(sample: np.ndarray, lists: int, cosine: float, recall: float) -> Index:
-    """An index whose probes find the share `recall` of the pairs at `cosine`, on a random sample."""
+    """Fit on a random sample, with probes that find the share `recall` of pairs at `cosine`."""
     units = unit(sample)
     centres = _k_means(units, lists)
     some = units[-CODES * _ROWS_PER_CODE :]

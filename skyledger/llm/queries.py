@@ -46,7 +46,9 @@ def pack(docs: DataFrame) -> DataFrame:
     tokenizer_file = Path(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     pieces = packing.pack_documents(docs, str(tokenizer_file))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    return pieces.select(
+        "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
+    )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,9 @@ def mix(docs: DataFrame) -> DataFrame:
     """`docs` mixed by words to `SOURCE_WEIGHTS`, with a mild preference for longer texts."""
     text = F.col("text").cast("string")
     weights = mixing.cycle_weights(docs, SOURCE_WEIGHTS)
-    return mixing.mix_sources(docs, weights, F.size(split_words(text)), F.log1p(F.octet_length(text)))
+    return mixing.mix_sources(
+        docs, weights, F.size(split_words(text)), F.log1p(F.octet_length(text))
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +86,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class of every document, where texts that share 85% of their 5-word shingles are linked."""
+    """Every document's class, where texts that share 85% of their 5-word shingles are linked."""
     docs = read_table(spark, data_dir, "documents")
     return near_duplicates.near_duplicate_classes(docs, Similarity(percent=85))
 
@@ -105,7 +109,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic, learned from the labels of those not `held_out`."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
-    model = toxicity.train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    model = toxicity.train_toxicity_model(
+        docs, read_table(spark, data_dir, "labels").where(~held_out)
+    )
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out, "score", predicted)
 

@@ -50,7 +50,9 @@ GROUP BY doc_id, held_out
 
 NEAR_DUPLICATE_CLASSES_SQL = f"""
 WITH RECURSIVE texts AS (SELECT doc_id, {_WORDS.format(_LOWERED)} AS words FROM documents),
-shingles AS (SELECT DISTINCT doc_id, run AS shingle FROM ({_windows(5)}) WHERE is_full OR place = 1),
+shingles AS (
+    SELECT DISTINCT doc_id, run AS shingle FROM ({_windows(5)}) WHERE is_full OR place = 1
+),
 sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
 shared AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
@@ -64,7 +66,8 @@ reached(doc_id, target) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, other FROM reached JOIN links ON one = target
 )
-SELECT doc_id, coalesce(n, 0) AS n_shingles, min(target) AS component_id, min(target) = doc_id AS kept
+SELECT doc_id, coalesce(n, 0) AS n_shingles, min(target) AS component_id,
+       min(target) = doc_id AS kept
 FROM reached LEFT JOIN sizes USING (doc_id)
 GROUP BY doc_id, n
 """

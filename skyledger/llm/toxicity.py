@@ -82,7 +82,9 @@ def train_toxicity_model(
         fitting = described.where(F.col("fold") > 0)
         if fitting.isEmpty():
             return ToxicityModel(toxic / count)
-        boosting = GBTClassifier(maxIter=n_trees, maxDepth=3, stepSize=0.3, checkpointInterval=-1, seed=0)
+        boosting = GBTClassifier(
+            maxIter=n_trees, maxDepth=3, stepSize=0.3, checkpointInterval=-1, seed=0
+        )
         trees = boosting.fit(_as_vectors(fitting))
         calibration = _calibrate(_with_raw_score(described.where(F.col("fold") == 0), trees))
         return ToxicityModel(toxic / count, lexicon, trees, calibration)
@@ -97,6 +99,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     texts = id_and_text(docs, F.lit(FOLDS).alias("fold"))
     if model.trees is None:
         return texts.select("doc_id", F.lit(model.toxic_share).alias("score"))
-    scored = model.calibration.transform(_with_raw_score(with_features(texts, model.lexicon), model.trees))
+    scored = model.calibration.transform(
+        _with_raw_score(with_features(texts, model.lexicon), model.trees)
+    )
     score = (1 - _TIE_BREAK) * F.col("calibrated") + _TIE_BREAK * F.col("raw_score")
     return scored.select("doc_id", score.alias("score"))

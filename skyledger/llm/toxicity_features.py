@@ -24,8 +24,8 @@ INSULTS = """
 """.split()
 # Second-person pronouns in English, German, French and Spanish.
 SECOND_PERSON = """
-    you your yours yourself yourselves u ur du dich dir dein deine euch euer tu toi ton tes vous votre
-    vos tú tus usted ustedes vosotros
+    you your yours yourself yourselves u ur du dich dir dein deine euch euer tu toi ton tes vous
+    votre vos tú tus usted ustedes vosotros
 """.split()
 # Characters that stand in for letters within a word, and those letters.
 DISGUISES, DISGUISED = b"013457@$!*", b"oieastasiu"
@@ -58,6 +58,7 @@ FEATURES = (
 
 _FILTER_BITS = 22
 _LETTER, _DISGUISE, _CAPITAL, _PUNCTUATION, _EXCLAMATION = 1, 2, 4, 8, 16
+_COUNTED_KINDS = _CAPITAL, _PUNCTUATION, _EXCLAMATION
 _KINDS = bytes(
     _LETTER * (byte > 0x7F or chr(byte).isalpha())
     + _DISGUISE * (byte in DISGUISES)
@@ -102,11 +103,13 @@ def _words(texts: pa.Array) -> _Words:
     beginnings = eight_bytes(spelling)[starts] & LOW_BYTES[np.minimum(ends - starts, 8)]
     stems = [((beginnings & LOW_BYTES[size]) | (size << 56)) * GOLDEN for size in STEM_BYTES]
     disguised = np.diff(np.searchsorted(np.flatnonzero(inside & may_disguise), bounds))
-    return _Words([hash_spans(spelling, starts, ends), *stems], np.searchsorted(starts, bounds), disguised)
+    return _Words(
+        [hash_spans(spelling, starts, ends), *stems], np.searchsorted(starts, bounds), disguised
+    )
 
 
 def _count_terms(parts: Iterator[pa.RecordBatch]) -> batches.Outputs:
-    """Each term's support in the texts of each fold and label, which take its hash's lowest bits."""
+    """Each term's support in each fold and label, which take the lowest bits of its hash."""
 
     def keys(part: pa.RecordBatch) -> np.ndarray:
         words, found = _words(part["text"]), []
@@ -126,8 +129,10 @@ def _count_terms(parts: Iterator[pa.RecordBatch]) -> batches.Outputs:
         yield (found[bounds[:-1]] >> 4).view(np.int64), *table
 
 
-def learn_lexicon(examples: DataFrame, toxic_share: float, size: int, prior: float = 10.0) -> Lexicon:
-    """The `size` terms that most surely mark label 1, from all `examples` (`text`, `label`, `fold`).
+def learn_lexicon(
+    examples: DataFrame, toxic_share: float, size: int, prior: float = 10.0
+) -> Lexicon:
+    """The `size` terms that best mark label 1, from all `examples` (`text`, `label`, `fold`).
 
     A weight is how far the term raises the share of toxic support from `toxic_share` towards 1, as
     if it had also been seen `prior` times in ordinary texts.
@@ -184,7 +189,9 @@ class FeatureMaker:
             return np.bincount(text_of[at], values, len(texts))
 
         at = self._maybe_listed(hashes)
-        insults, yous = (at[np.isin(hashes[at], known)] for known in (self.insults, self.second_person))
+        insults, yous = (
+            at[np.isin(hashes[at], known)] for known in (self.insults, self.second_person)
+        )
         weights = self._weights(words, folds[text_of])
         weights[insults] = 1
         hits = np.flatnonzero(weights)
@@ -192,7 +199,9 @@ class FeatureMaker:
 
         ranked = hits[np.lexsort([-weights[hits], text_of[hits]])]
         ranks = batches.places(np.searchsorted(hits, words.bounds))
-        strongest = [total(ranked[ranks == rank], weights[ranked[ranks == rank]]) for rank in range(3)]
+        strongest = [
+            total(ranked[ranks == rank], weights[ranked[ranks == rank]]) for rank in range(3)
+        ]
 
         earliest = np.maximum(hits - NEAR_WORDS, words.bounds[text_of[hits]])
         latest = np.minimum(hits + NEAR_WORDS + 1, words.bounds[text_of[hits] + 1])
@@ -200,10 +209,8 @@ class FeatureMaker:
 
         data, bounds = batches.flat(texts)
         kinds = _kinds(data)
-        rates = [
-            np.diff(np.searchsorted(np.flatnonzero(kinds & kind > 0), bounds)) / np.diff(bounds).clip(1)
-            for kind in (_CAPITAL, _PUNCTUATION, _EXCLAMATION)
-        ]
+        marks = (np.flatnonzero(kinds & kind > 0) for kind in _COUNTED_KINDS)
+        rates = [np.diff(at.searchsorted(bounds)) / np.diff(bounds).clip(1) for at in marks]
         return np.column_stack(
             [
                 np.log(n_words),

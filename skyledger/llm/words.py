@@ -1,4 +1,4 @@
-"""Words, which are runs of anything but ASCII white space: as Spark columns and as 64-bit hashes."""
+"""Words, the runs of anything but ASCII white space: as Spark columns and as 64-bit hashes."""
 
 from typing import NamedTuple
 

@@ -31,9 +31,16 @@ def test_pairs_just_over_the_threshold_are_found_and_none_below_it(spark):
     bases, others = units(chance.normal(size=(2000, 64))), chance.normal(size=(2000, 64))
     aside = units(others - bases * (others * bases).sum(axis=1, keepdims=True))
     cosines = np.tile([[0.9501], [0.9499]], (1000, 1))
-    vectors = np.vstack([bases, 7 * (cosines * bases + np.sqrt(1 - cosines**2) * aside)]).astype(np.float32)
-    found = near_duplicate_vectors(table(spark, vectors, kind=pa.float32()), Search(sample_size=1500))
-    n_links, expected = found.toPandas().sort_values("vec_id").n_links, all_links(vectors).sum(axis=1)
+    vectors = np.vstack(
+        [bases, 7 * (cosines * bases + np.sqrt(1 - cosines**2) * aside)]
+    ).astype(np.float32)
+    found = near_duplicate_vectors(
+        table(spark, vectors, kind=pa.float32()), Search(sample_size=1500)
+    )
+    n_links, expected = (
+        found.toPandas().sort_values("vec_id").n_links,
+        all_links(vectors).sum(axis=1),
+    )
     assert (n_links <= expected).all() and n_links.sum() >= 0.98 * expected.sum() > 0
 
 
@@ -45,14 +52,18 @@ def test_a_hot_cluster_is_cut_into_tiles_and_still_counted_exactly(spark, as_at_
     links = all_links(vectors)
     roots = smallest_reachable(range(len(vectors)), np.argwhere(links).tolist())
     found = near_duplicate_vectors(table(spark, vectors), Search(block=8, recall=1))
-    assert_same_rows(found, [(n, int(links[n].sum()), root, root == n) for n, root in roots.items()])
+    assert_same_rows(
+        found, [(n, int(links[n].sum()), root, root == n) for n, root in roots.items()]
+    )
 
 
 def test_odd_vectors_link_with_nothing(spark):
     alone = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [INF, 1.0]] * 2 + [[-1.0, 0.0], [1.0]]
     linked = [[1.0, 0.0], [1.0, -0.0], [1e300, 1e298], [1e-300, 0.0], [1e-300, 0.0]]
     ids = [*range(len(alone)), 50, 40, -30, 20, 20, None, 60, 61]
-    found = near_duplicate_vectors(table(spark, [*alone, *linked, [1.0, 0.0], [1, 0, 0], [2, 0, 0]], ids))
+    found = near_duplicate_vectors(
+        table(spark, [*alone, *linked, [1.0, 0.0], [1, 0, 0], [2, 0, 0]], ids)
+    )
     expected = [(n, 0, n, True) for n in [*range(len(alone)), None]]
     expected += [(n, 4, -30, n == -30) for n in (50, 40, -30, 20, 20)]
     assert_same_rows(found, [*expected, (60, 1, 60, True), (61, 1, 60, False)])

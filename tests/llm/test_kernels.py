@@ -17,7 +17,13 @@ from skyledger.llm.words import hash_words
 from tests.llm.corpus import ODD_TEXTS, smallest_reachable, words_of
 
 many_examples = settings(max_examples=200, deadline=None, database=None, derandomize=True)
-SCRAPS = [*" \t\n\x0b\x1c\x85 \0'.,!?aAzéÉİΣ7́क़🌨", "'s", "<|endoftext|>", "<|EndOfText|>", "Longerword"]
+SCRAPS = [
+    *" \t\n\x0b\x1c\x85 \0'.,!?aAzéÉİΣ7́क़🌨",
+    "'s",
+    "<|endoftext|>",
+    "<|EndOfText|>",
+    "Longerword",
+]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(SCRAPS)).map("".join), min_size=1)
 
 
@@ -66,12 +72,16 @@ def test_wavefronts_give_the_edit_distance(words, source):
 @many_examples
 @given(st.lists(st.tuples(st.integers(0, 400), st.integers(0, 40)), min_size=1, max_size=7))
 def test_the_first_chain_is_the_best_of_all_subsets(ends):
-    matches = [chaining.Match(50 * n, source_at, reach) for n, (source_at, reach) in enumerate(ends)]
+    matches = [
+        chaining.Match(50 * n, source_at, reach) for n, (source_at, reach) in enumerate(ends)
+    ]
 
     def score(chain) -> float:
         if any(a.source_at + a.reach >= b.source_at for a, b in pairwise(chain)):
             return 0
-        gaps = sum(b.at - a.at + b.source_at - a.source_at - 2 * a.reach for a, b in pairwise(chain))
+        gaps = sum(
+            b.at - a.at + b.source_at - a.source_at - 2 * a.reach for a, b in pairwise(chain)
+        )
         return sum(match.reach + 8 for match in chain) - chaining.GAP_COST * gaps
 
     chains = list(chaining.chain_matches(matches, 8))

@@ -37,7 +37,10 @@ def test_many_languages_odd_rows_and_the_whole_text(spark):
 
     rows = examples(chance, 3, 20)
     late_majority = prose(chance, 5000, ALPHABETS["l0"]) + prose(chance, 50_000, ALPHABETS["l8"])
-    rows += [{"lang": "l8", "text": " ".join(late_majority)}, {"lang": "greek", "text": "ΑΒΓ ΔΕΖΑ!"}]
+    rows += [
+        {"lang": "l8", "text": " ".join(late_majority)},
+        {"lang": "greek", "text": "ΑΒΓ ΔΕΖΑ!"},
+    ]
     found = by_id(identify_languages(documents(spark, rows), model))
     assert [found[n].lang_pred for n in range(len(rows))] == [row["lang"] for row in rows]
 

@@ -30,9 +30,13 @@ def test_tail_counts_are_exact_for_odd_rows(spark, as_at_scale):
     model = train_language_model(docs.where("NOT held_out"), BRIEF, head_rate=0.01)
     assert 0 < len(model.head) <= 100 < model.counts.count()
     expected = sql_rows(UNIGRAM_SCORES_SQL, docs.select("doc_id", "text", "held_out").toArrow())
-    assert_same_rows(score_documents(docs, model).drop("score"), [(row[0], *row[2:]) for row in expected])
+    assert_same_rows(
+        score_documents(docs, model).drop("score"), [(row[0], *row[2:]) for row in expected]
+    )
 
-    first, second = score_documents(documents(spark, [{"doc_id": None, "text": "ab bé"}] * 2), model).collect()
+    first, second = (
+        score_documents(documents(spark, [{"doc_id": None, "text": "ab bé"}] * 2), model).collect()
+    )
     assert first == second and first.n_tokens == 3
     assert score_documents(documents(spark, []), model).isEmpty()
 
@@ -42,7 +46,9 @@ def test_word_order_and_skips_are_learned_and_chances_sum_to_one(spark):
 
     def text(agreeing: bool) -> str:
         numbers = [(chance.randrange(20), chance.randrange(20)) for _ in range(50)]
-        return " ".join(f"open{a} {chance.choice('xyz')} close{a if agreeing else b}" for a, b in numbers)
+        return " ".join(
+            f"open{a} {chance.choice('xyz')} close{a if agreeing else b}" for a, b in numbers
+        )
 
     training = maxent.Training(row_bits=12, updates=2, epochs=2)
     model = train_language_model(documents(spark, [text(True) for _ in range(200)]), training)
@@ -50,7 +56,9 @@ def test_word_order_and_skips_are_learned_and_chances_sum_to_one(spark):
     assert scores[0].score > scores[1].score + 40 and scores[0].score > scores[0].base_score + 80
 
     endings = np.column_stack([np.tile([5, 1], (maxent.SYMBOLS, 1)), np.arange(maxent.SYMBOLS)])
-    gains = maxent.context_gains(model.context, endings.reshape(-1), np.arange(0, endings.size + 1, 3))
+    gains = maxent.context_gains(
+        model.context, endings.reshape(-1), np.arange(0, endings.size + 1, 3)
+    )
     priors = np.zeros(maxent.SYMBOLS)
     priors[: len(model.head)], priors[-1] = model.head_counts + 1, 1
     assert priors @ 10 ** gains[2::3] / model.smoothed_total == pytest.approx(1, abs=1e-4)

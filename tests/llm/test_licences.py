@@ -23,11 +23,16 @@ def full_text(licence: str) -> str:
 def scan(spark, files):
     rows = [dict(zip(FILE_SCHEMA.names, (files.index(file), *file))) for file in files]
     table = spark.createDataFrame(pa.Table.from_pylist(rows, FILE_SCHEMA))
-    return scan_licences(table.withColumns(dict.fromkeys(["licence", "match", "directory"], F.lit(0))))
+    return scan_licences(
+        table.withColumns(dict.fromkeys(["licence", "match", "directory"], F.lit(0)))
+    )
 
 
 def test_every_licence_is_told_apart_as_a_commented_header(spark):
-    files = [("r", f"{name}.py", textwrap.indent(full_text(name), "# ") + "\n" + CODE) for name in TEMPLATES]
+    files = [
+        ("r", f"{name}.py", textwrap.indent(full_text(name), "# ") + "\n" + CODE)
+        for name in TEMPLATES
+    ]
     found = scan(spark, files).select("path", "licence", "origin")
     assert_same_rows(found, [(f"{name}.py", name, "notice") for name in TEMPLATES])
 
@@ -41,7 +46,11 @@ def test_files_inherit_from_the_nearest_ancestor_of_their_own_repository(spark):
         ("a", "src/license.py", chatter): ("MIT", "inherited", "LICENSE"),
         ("a", "src/own.py", last_line): ("MPL-2.0", "notice", "src/own.py"),
         ("a", "src/closed.py", OWNER + CODE): (PROPRIETARY, "notice", "src/closed.py"),
-        ("a", "lib/COPYING.txt", full_text("GPL-2.0")): ("GPL-2.0", "licence_file", "lib/COPYING.txt"),
+        ("a", "lib/COPYING.txt", full_text("GPL-2.0")): (
+            "GPL-2.0",
+            "licence_file",
+            "lib/COPYING.txt",
+        ),
         ("a", "./lib//a/b.c", None): ("GPL-2.0", "inherited", "lib/COPYING.txt"),
         ("a", "library/c.c", ""): ("MIT", "inherited", "LICENSE"),
         ("a", "odd/Licence.md", None): (UNRECOGNISED, "licence_file", "odd/Licence.md"),

@@ -31,7 +31,9 @@ def test_sources_meet_their_targets_whatever_the_partitioning(spark, as_at_scale
         for source, count in counts.items()
         for _ in range(count)
     ]
-    rows += [{"source": "B", "text": text} for text in ODD_TEXTS] + [{"source": "void", "text": None}]
+    rows += [{"source": "B", "text": text} for text in ODD_TEXTS] + [
+        {"source": "void", "text": None}
+    ]
     sizes = {row["source"]: 0 for row in rows}
     for row in rows:
         sizes[row["source"]] += len(words_of(row["text"]))

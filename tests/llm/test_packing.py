@@ -40,8 +40,12 @@ def gapless_lengths(pieces) -> dict[int, int]:
 
 def test_the_corpus_is_packed_almost_without_waste(spark, medium_dir, tokenizer_file):
     pieces = queries.packed_sequences(spark, medium_dir).collect()
-    expected = expected_pieces(queries.read_table(spark, medium_dir, "documents"), tokenizer_file, 2048)
-    assert {piece[:5] for piece in pieces} == {(*piece[:4], zlib.crc32(piece[4])) for piece in expected}
+    expected = expected_pieces(
+        queries.read_table(spark, medium_dir, "documents"), tokenizer_file, 2048
+    )
+    assert {piece[:5] for piece in pieces} == {
+        (*piece[:4], zlib.crc32(piece[4])) for piece in expected
+    }
     lengths = gapless_lengths(pieces).values()
     assert max(lengths) <= 2048 and sum(lengths) >= 0.99 * 2048 * len(lengths)
 
@@ -53,7 +57,9 @@ def test_odd_and_repeated_rows_come_back_whole_from_a_deep_tree(spark, tokenizer
     docs = documents(spark, rows, tasks=7)
     packed = pack_documents(docs, tokenizer_file, Packing(capacity=64, fan_in=2, carried=3))
     pieces = packed.collect()
-    assert Counter(piece[:5] for piece in pieces) == Counter(expected_pieces(docs, tokenizer_file, 64))
+    assert Counter(piece[:5] for piece in pieces) == Counter(
+        expected_pieces(docs, tokenizer_file, 64)
+    )
     assert max(gapless_lengths(pieces).values()) == 64
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     assert all(sequences[p.sequence_id][4 * p.offset :].startswith(p.ids) for p in pieces)

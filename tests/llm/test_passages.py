@@ -20,7 +20,9 @@ def test_exact_repeats_go_from_fifty_words_on_and_the_first_stays(spark, as_at_s
     texts = [[*prose(chance, 30_000), *long, "between", *short, "and", *greek]]
     expected = [texts[0]]
     for _ in range(120):
-        before, between, after = (prose(chance, chance.randrange(20, 200), "qrstuvw") for _ in range(3))
+        before, between, after = (
+            prose(chance, chance.randrange(20, 200), "qrstuvw") for _ in range(3)
+        )
         first = chance.randrange(500)
         texts += [before + long + after, after[::-1] + short + before[::-1]]
         expected += [before + after, texts[-1]]
@@ -53,7 +55,9 @@ def test_odd_rows_are_left_alone_and_repeated_rows_are_cut_alike(spark):
     expected = documents(spark, [*stay, *[{"doc_id": 1 << 60, "text": "é  end "}] * 2])
     passages = find_repeated_passages(docs)
     assert_same_rows(passages, [(1 << 60, 4, len(passage) + 6, 1, 81, -5, 1.0)])
-    assert_same_rows(cut_passages(docs, passages).select("row.*").drop("n_chars"), expected.drop("n_chars"))
+    assert_same_rows(
+        cut_passages(docs, passages).select("row.*").drop("n_chars"), expected.drop("n_chars")
+    )
     assert find_repeated_passages(documents(spark, [])).isEmpty()
 
 
@@ -61,7 +65,9 @@ def test_the_corpus_loses_every_word_that_brute_force_finds_repeated(spark, medi
     found, seen, touched = by_id(queries.repeated_passages(spark, medium_dir)), {}, 0
     for doc in queries.read_table(spark, medium_dir, "documents").orderBy("doc_id").collect():
         words, cut = words_of(doc.text), found[doc.doc_id]
-        removed = {n for passage in cut.passages for n in range(passage.first_word, passage.end_word)}
+        removed = {
+            n for passage in cut.passages for n in range(passage.first_word, passage.end_word)
+        }
         assert words_of(cut.text) == [word for n, word in enumerate(words) if n not in removed]
         assert cut.removed_words == len(removed)
         for first in range(len(words) - 49):

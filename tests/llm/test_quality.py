@@ -16,8 +16,12 @@ from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, sql_rows
 
 def calibrate(spark, rows: list[dict], **options) -> quality.QualityRules:
     ids = pa.array([*range(len(rows)), None], pa.int64())
-    labels = frame(spark, doc_id=ids, quality=pa.array([*(row["good"] for row in rows), 1], pa.int32()))
-    return quality.calibrate_quality_rules(documents(spark, rows), labels.union(labels), "lang", **options)
+    labels = frame(
+        spark, doc_id=ids, quality=pa.array([*(row["good"] for row in rows), 1], pa.int32())
+    )
+    return quality.calibrate_quality_rules(
+        documents(spark, rows), labels.union(labels), "lang", **options
+    )
 
 
 def example(chance: random.Random, lang: str | None, good: int, symbols: float) -> dict:
@@ -30,7 +34,13 @@ def test_statistics_match_their_statement_on_odd_and_repetitive_texts(spark):
     chance = random.Random(1)
     scraps = ["a ", "a ", "b\n", "b\n", "é🌨#\t", "\r\n", " \n"]
     texts = ["".join(chance.choices(scraps, k=chance.randrange(150))) for _ in range(150)]
-    texts += [*ODD_TEXTS, "a " * 8, "a " * 9, "a b c d e f g h " * 2, " ".join(prose(chance, 2000) * 2)]
+    texts += [
+        *ODD_TEXTS,
+        "a " * 8,
+        "a " * 9,
+        "a b c d e f g h " * 2,
+        " ".join(prose(chance, 2000) * 2),
+    ]
     docs = documents(spark, texts)
     judged = quality.judge_quality(docs, calibrate(spark, []))
     assert judged.where("kept = base_failed").isEmpty()
@@ -42,7 +52,9 @@ def test_the_corpus_loses_its_junk_and_keeps_its_good_documents(spark, medium_di
     verdicts = queries.quality_verdicts(spark, medium_dir)
     docs = queries.read_table(spark, medium_dir, "documents").toArrow()
     assert_same_rows(verdicts.drop("kept", "failed_rule"), sql_rows(TEXT_STATISTICS_SQL, docs))
-    labelled = verdicts.where("NOT base_failed").join(queries.read_table(spark, medium_dir, "labels"), "doc_id")
+    labelled = verdicts.where("NOT base_failed").join(
+        queries.read_table(spark, medium_dir, "labels"), "doc_id"
+    )
     kept = labelled.toPandas().groupby("quality").kept.mean()
     assert kept[1] >= 0.99 and kept[0] <= 0.25
 

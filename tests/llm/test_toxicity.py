@@ -21,7 +21,9 @@ def labels_of(spark, pairs):
 def test_features_see_through_disguises_and_stay_within_their_text():
     make = FeatureMaker(Lexicon(np.zeros(0, np.uint64), np.zeros((0, FOLDS + 1))))
     texts = pa.array(["YOU are an “1d10t”!", "thank you", "moron$$$", None])
-    aimed, polite, unaimed, empty = (dict(zip(FEATURES, row)) for row in make(texts, np.zeros(4, int)))
+    aimed, polite, unaimed, empty = (
+        dict(zip(FEATURES, row)) for row in make(texts, np.zeros(4, int))
+    )
     assert (aimed["insult_density"], aimed["weight_near_second_person"]) == (0.25, 1)
     assert min(aimed["obfuscation_rate"], aimed["capital_rate"], aimed["exclamation_rate"]) > 0
     assert (polite["second_person_density"], polite["strongest_weight"]) == (0.5, 0)
@@ -33,7 +35,9 @@ def test_held_out_documents_are_told_apart(spark, medium_dir):
     scores = queries.toxicity_scores(spark, medium_dir).toPandas()
     assert len(scores) == queries.read_table(spark, medium_dir, "documents").count()
     assert scores.score.between(0, 1).all()
-    held_out = scores[scores.held_out].merge(queries.read_table(spark, medium_dir, "labels").toPandas())
+    held_out = scores[scores.held_out].merge(
+        queries.read_table(spark, medium_dir, "labels").toPandas()
+    )
     caught = (held_out.predicted * held_out.toxic).sum()
     assert 2 * caught / (held_out.predicted.sum() + held_out.toxic.sum()) >= 0.65
 
