@@ -16,8 +16,9 @@ _SPAN_MS = 4 * HOUR_MS
 def nearest_points(instants: DataFrame, points: DataFrame, reach_ms: int) -> DataFrame:
     """For each distinct station and `at` of `instants`, the nearest of `points` as its `partner`.
 
-    That is a struct of `at` and `value`, or null if none is within reach; a tie goes to the earlier.
-    Both tables are merged in time order span by span, and a point near an edge is in both spans.
+    That is a struct of `at` and `value`, or null if none is within reach; a tie goes to the
+    earlier. Both tables are merged in time order span by span, and a point near an edge is in both
+    spans.
     """
     at = F.col("at")
 
@@ -56,7 +57,9 @@ def reconcile_logs(
         file = F.lit(origin).alias("origin"), F.col(id_column).alias("origin_id"), STATION
         return usable_rows(records).select(*file, at, "temperature_c")
 
-    records = materialise(used(archived, "archive", "archive_id").union(used(uploaded, "csv", "file_id")))
+    records = materialise(
+        used(archived, "archive", "archive_id").union(used(uploaded, "csv", "file_id"))
+    )
     points = readings.groupBy(STATION, at).agg(F.avg("temperature_c").alias("value"))
     partners = nearest_points(records, points, reach_minutes * 60_000)
     difference = F.col("temperature_c") - F.col("partner.value")

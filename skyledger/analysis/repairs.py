@@ -50,10 +50,12 @@ def _celsius(fahrenheit: Column) -> Column:
 
 
 def _vote(expected: Column, tolerance_c: float) -> Column:
-    """1 if a day's median fits what is `expected` only as Fahrenheit, -1 if only as Celsius, else 0."""
+    """1 if a day's median fits `expected` only as Fahrenheit, -1 if only as Celsius, else 0."""
     as_sent, converted = (F.abs(m - expected) for m in (F.col("median"), _celsius(F.col("median"))))
     better, worse = F.least(as_sent, converted), F.greatest(as_sent, converted)
-    is_clear = (better <= 2 * tolerance_c) & (worse > F.greatest(better, F.lit(tolerance_c)) + tolerance_c)
+    is_clear = (better <= 2 * tolerance_c) & (
+        worse > F.greatest(better, F.lit(tolerance_c)) + tolerance_c
+    )
     return F.when(is_clear, F.signum(as_sent - converted)).otherwise(0)
 
 
@@ -75,7 +77,9 @@ def fahrenheit_spells(
     by_day = readings.where(is_finite("temperature_c")).groupBy(STATION, utc_day())
     median = F.percentile_approx("temperature_c", 0.5).alias("median")
     days = materialise(by_day.agg(F.avg("temperature_c").alias("mean"), median))
-    around = neighbour_medians(days, spots_within(located(stations), radius_km), "median").drop("median")
+    around = (
+        neighbour_medians(days, spots_within(located(stations), radius_km), "median").drop("median")
+    )
 
     normal = F.median("median").over(Window.partitionBy(STATION, F.month("utc_day")))
     theirs = F.col("neighbour_median_c")
@@ -90,7 +94,9 @@ def fahrenheit_spells(
     return (
         days.join(around, [STATION, "utc_day"], "left")
         .withColumns({"normal": normal, "expected": expected})
-        .withColumn("verdict", F.when((F.col("neighbours") >= 3) & (other != 0), other).otherwise(either))
+        .withColumn(
+            "verdict", F.when((F.col("neighbours") >= 3) & (other != 0), other).otherwise(either)
+        )
         .withColumn("is_wrong", F.when(verdict != 0, majority))
         .withColumn("stretch", F.count_if(~is_wrong).over(in_order))
         .withColumn("first_day", F.min(wrong_day).over(stretch))

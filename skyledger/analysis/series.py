@@ -86,15 +86,20 @@ def completeness(rows: DataFrame, slack: float = 0.125) -> DataFrame:
     """Each station's usual interval between reports, and the share of its slots that it filled.
 
     The interval is the commonest step between its instants, the shortest if tied, and null for a
-    single instant. Slots lie that far apart, in step with the first such step, from its first
-    instant to its last. A row fills a slot if it is within the share `slack` of an interval of it.
+    single instant. Slots lie that far apart, at the commonest phase of those steps, from its
+    first instant to its last. A row fills a slot that is at most `slack` intervals from it.
     """
     at, step, place = F.col("at"), F.col("step"), F.col("place")
-    instants = materialise(rows.select(STATION, epoch_millis(F.col("observed_at")).alias("at")).distinct())
+    timed = rows.select(STATION, epoch_millis(F.col("observed_at")).alias("at"))
+    instants = materialise(timed.distinct())
+    commonest_phase = F.max_by("anchor", F.struct("times", -F.col("anchor"))).alias("anchor")
     steps = (
         where_neighbours(instants, BY_STATION, ["at"], ["at"], F.lit(True))
-        .groupBy(STATION, (F.col("next.at") - at).alias("step"))
-        .agg(F.count("next").alias("times"), F.min(at).alias("anchor"))
+        .withColumn("step", F.col("next.at") - at)
+        .groupBy(STATION, step, F.pmod(at, step).alias("anchor"))
+        .agg(F.count(step).alias("times"))
+        .groupBy(STATION, step)
+        .agg(F.sum("times").alias("times"), commonest_phase)
     )
     usual = F.max_by(F.struct(step, "anchor"), F.struct("times", -step)).alias("usual")
     schedules = materialise(steps.groupBy(STATION).agg(usual).select(STATION, "usual.*"))

@@ -38,7 +38,12 @@ def _eligible_rows(observations: DataFrame) -> DataFrame:
     )
 
 
-def train(observations: DataFrame, until: datetime, model_path: str, strongest_wind_kmh: float = STRONGEST_WIND_KMH) -> None:
+def train(
+    observations: DataFrame,
+    until: datetime,
+    model_path: str,
+    strongest_wind_kmh: float = STRONGEST_WIND_KMH,
+) -> None:
     """Fit the model on plausible rows observed before `until`, and store it.
 
     A wind above `strongest_wind_kmh` counts as that, so that a wild reading can neither steer nor
@@ -48,10 +53,17 @@ def train(observations: DataFrame, until: datetime, model_path: str, strongest_w
     rows = _eligible_rows(observations).where(
         (F.col("observed_at") < utc_literal(until)) & label.between(*TEMPERATURE_RANGE)
     )
-    LinearModel.fit(rows, _features(strongest_wind_kmh), label).save(observations.sparkSession, model_path)
+    LinearModel.fit(rows, _features(strongest_wind_kmh), label).save(
+        observations.sparkSession, model_path
+    )
 
 
-def predict(observations: DataFrame, test_from: datetime, model_path: str, strongest_wind_kmh: float = STRONGEST_WIND_KMH) -> DataFrame:
+def predict(
+    observations: DataFrame,
+    test_from: datetime,
+    model_path: str,
+    strongest_wind_kmh: float = STRONGEST_WIND_KMH,
+) -> DataFrame:
     """The stored model's values for rows to 'fill', and for held-out rows to 'test' it on."""
     model = LinearModel.load(observations.sparkSession, model_path)
     label = F.col("apparent_temperature_c")

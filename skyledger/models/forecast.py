@@ -29,7 +29,9 @@ def _targets(readings: DataFrame, limit_c: float) -> DataFrame:
     finite = F.when(is_finite("avg_temperature_c"), F.col("avg_temperature_c"))
     latest = F.coalesce(F.last(finite, ignorenulls=True).over(earlier), F.lit(0.0))
     excesses = [
-        _limited(latest - F.avg(finite).over(by_day.rangeBetween(-days, -1)), limit_c).alias(f"over_{days}")
+        _limited(
+            latest - F.avg(finite).over(by_day.rangeBetween(-days, -1)), limit_c
+        ).alias(f"over_{days}")
         for days in LOOKBACK_DAYS
     ]
     return (
@@ -47,7 +49,9 @@ def _targets(readings: DataFrame, limit_c: float) -> DataFrame:
     )
 
 
-def next_day_forecasts(readings: DataFrame, test_from: date, largest_change_c: float = 8.0) -> DataFrame:
+def next_day_forecasts(
+    readings: DataFrame, test_from: date, largest_change_c: float = 8.0
+) -> DataFrame:
     """Train on the days before `test_from`, and forecast each later day from its own past.
 
     A difference beyond `largest_change_c` is a fault rather than weather, and counts as that much.

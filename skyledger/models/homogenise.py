@@ -10,7 +10,7 @@ days, which the calendar bounds.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.analysis.geography import neighbour_medians
@@ -34,7 +34,7 @@ def _by_day(rows: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
 
 
 def _anomalies(rows: pd.DataFrame) -> pd.DataFrame:
-    """Take a station's own level and yearly cycle out of its `value`; that is its first alignment."""
+    """Take a station's own level and yearly cycle out of its `value`, as a first alignment."""
     rows, days = _by_day(rows)
     values = rows["value"].to_numpy()
     anomalies = values - np.median(values)
@@ -83,10 +83,14 @@ def _strongest_nearby(compared: DataFrame, reach: DataFrame) -> DataFrame:
     strengths = compared.where("strength > 0").select(STATION, "strength").distinct()
     best = F.max(F.struct("strength", STATION, "spot")).alias("best")
     leaders = strengths.join(reach, STATION).groupBy("centre").agg(best)
-    return leaders.where("best.spot = centre").select("best.station_id", F.lit(True).alias("accepted"))
+    return leaders.where("best.spot = centre").select(
+        "best.station_id", F.lit(True).alias("accepted")
+    )
 
 
-def homogenise(readings: DataFrame, stations: DataFrame, test: ShiftTest = ShiftTest()) -> DataFrame:
+def homogenise(
+    readings: DataFrame, stations: DataFrame, test: ShiftTest = ShiftTest()
+) -> DataFrame:
     """Every station's daily mean temperatures, as measured and adjusted to its latest level.
 
     `shift_c` is set on the first day of each new level. With too few neighbours a station has none.
@@ -102,12 +106,15 @@ def homogenise(readings: DataFrame, stations: DataFrame, test: ShiftTest = Shift
         accepted = materialise(_strongest_nearby(compared, reach))
         if accepted.isEmpty():
             break
-        updates = (f"if(accepted, new_{name}, {name}) AS {name}" for name in ("aligned", "is_start"))
+        updates = (
+            f"if(accepted, new_{name}, {name}) AS {name}" for name in ("aligned", "is_start")
+        )
         series = compared.join(accepted, STATION, "left").selectExpr(*_KEY, "value", *updates)
 
-    later = f"PARTITION BY {STATION} ORDER BY utc_day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    newest_first = Window.partitionBy(STATION).orderBy(F.desc("utc_day"))
+    later = F.sum("shift_c").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
     return (
         days.join(compared.select(*_KEY, "shift_c").dropna(), _KEY, "left")
-        .withColumn("adjustment_c", F.expr(f"coalesce(sum(shift_c) OVER ({later}), 0D)"))
+        .withColumn("adjustment_c", F.coalesce(later, F.lit(0.0)))
         .withColumn("adjusted_temperature_c", F.col("avg_temperature_c") + F.col("adjustment_c"))
     )

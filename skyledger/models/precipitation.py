@@ -42,7 +42,9 @@ def _label() -> Column:
     return F.when(tidy_label("precip_type").isin(*PRECIP_TYPES), tidy_label("precip_type"))
 
 
-def train(readings: DataFrame, until: datetime, model_path: str, steps: Steps = FEATURE_STEPS) -> bool:
+def train(
+    readings: DataFrame, until: datetime, model_path: str, steps: Steps = FEATURE_STEPS
+) -> bool:
     """Fit a decision tree on the labelled readings before `until`; False if there are none.
 
     The tree makes several passes, so it is given one weighted row per combination of steps and
@@ -69,7 +71,9 @@ def train(readings: DataFrame, until: datetime, model_path: str, steps: Steps =
     return True
 
 
-def predict(readings: DataFrame, test_from: datetime, model_path: str | None, steps: Steps = FEATURE_STEPS) -> DataFrame:
+def predict(
+    readings: DataFrame, test_from: datetime, model_path: str | None, steps: Steps = FEATURE_STEPS
+) -> DataFrame:
     """The stored model's types for readings to 'fill', and for held-out ones to 'test' it on.
 
     `steps` must be those of `train`. Without a model, every prediction is null.

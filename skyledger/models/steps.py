@@ -75,8 +75,12 @@ class StepFit:
 
         It is read off the median change between blocks, so that steps not yet found add little.
         """
-        means = self.residuals[: len(self.residuals) // block * block].reshape(-1, block).mean(axis=1)
-        spreads = (np.median(np.abs(np.diff(series))) for series in (self.residuals, means * block**0.5))
+        means = (
+            self.residuals[: len(self.residuals) // block * block].reshape(-1, block).mean(axis=1)
+        )
+        spreads = (
+            np.median(np.abs(np.diff(series))) for series in (self.residuals, means * block**0.5)
+        )
         return (_SPREAD_PER_MEDIAN * max(spreads)) ** 2 / 2
 
 
@@ -108,7 +112,9 @@ def more_steps(days: np.ndarray, values: np.ndarray, starts: list[int], test: Sh
     return starts, strongest
 
 
-def lasting_steps(days: np.ndarray, values: np.ndarray, starts: list[int], test: ShiftTest) -> StepFit:
+def lasting_steps(
+    days: np.ndarray, values: np.ndarray, starts: list[int], test: ShiftTest
+) -> StepFit:
     """The fit without the days of passing faults, and without the steps that are then too small."""
     while starts := [start for start in starts if days[0] < start <= days[-1]]:
         fit = StepFit(days, values, starts)

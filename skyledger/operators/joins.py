@@ -40,7 +40,7 @@ def join_salted(
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most rows to broadcast. They are a few numbers wide, so the default is tens of megabytes."""
+    """The most rows to broadcast. At a few numbers each, the default is tens of megabytes."""
     return int(spark.conf.get(BROADCAST_ROWS, "500000"))
 
 

@@ -54,7 +54,7 @@ class ReadingLog:
         self.table = PartitionedTable(spark, path, f"{fields}, utc_day date, month date")
 
     def add(self, usable_rows: DataFrame) -> Scope:
-        """Store the readings that are new, and return the station days that the delivery touches."""
+        """Store the new readings, and return the station days that the delivery touches."""
         rows = with_calendar(usable_rows.select(*READING_IDENTITY))
         touched = touched_days(rows)
         self.table.append_new(rows.distinct(), READING_IDENTITY, touched)
@@ -95,7 +95,9 @@ class IncrementalSummary(ABC):
 class DayMeans(IncrementalSummary):
     """Count, means and wind class of each station's days."""
 
-    schema = f"station_id bigint, utc_day date, readings bigint, {DAY_MEAN_FIELDS}, wind_strength string"
+    schema = (
+        f"station_id bigint, utc_day date, readings bigint, {DAY_MEAN_FIELDS}, wind_strength string"
+    )
 
     def summarise(self, readings: DataFrame) -> DataFrame:
         return rollups.day_means(readings).select("*", wind_strength("avg_wind_speed_kmh"))

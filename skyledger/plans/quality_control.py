@@ -1,4 +1,4 @@
-"""The quality-control job: one corrected and flagged history, and the means of its good readings."""
+"""Quality control: one corrected and flagged history, and the means of its good readings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +37,9 @@ def with_flags(history: DataFrame) -> DataFrame:
     readings = history.withColumn("row_id", F.col("origin_id"))
     days = F.sequence(F.col("run_start").cast("date"), F.col("run_end").cast("date"))
     runs = stuck_runs(readings).select(
-        F.col(STATION).alias("run_station"), F.explode(days).alias("run_day"), "run_start", "run_end"
+        F.col(STATION).alias("run_station"), F.explode(days).alias(
+            "run_day"
+        ), "run_start", "run_end"
     )
     in_run = [
         F.col(STATION) == F.col("run_station"),
@@ -59,13 +61,16 @@ def with_flags(history: DataFrame) -> DataFrame:
 
 
 def flagged_months(flagged: DataFrame) -> DataFrame:
-    """For each station and month: its readings by flag and origin, and the means of the good ones."""
+    """For each station and month: its readings by flag and origin, and the good ones' means."""
     flag, origin = F.col("flag"), F.col("origin")
     return flagged.groupBy(STATION, month_start()).agg(
         *(F.count_if(flag == name).alias(f"n_{name}") for name in FLAGS),
         F.count_if(origin.isin("archive", "csv")).alias("from_logs"),
         F.count_if(origin == "correction").alias("corrected"),
-        *(F.avg(F.when(flag == "good", F.col(name))).alias(f"avg_{name}") for name in CORE_MEASURES),
+        *(
+            F.avg(F.when(flag == "good", F.col(name))).alias(f"avg_{name}")
+            for name in CORE_MEASURES
+        ),
     )
 
 

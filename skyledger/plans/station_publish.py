@@ -42,7 +42,9 @@ class StationPublisher:
         A station that passes has its rows replaced in both tables. One that fails keeps what it
         had, and its new rows are quarantined under this run with the first failed gate's message.
         """
-        candidates = materialise_tables(numbered_tables(store_digest(digest, BY_STATION), BY_STATION))
+        candidates = materialise_tables(
+            numbered_tables(store_digest(digest, BY_STATION), BY_STATION)
+        )
 
         bucket = station_bucket()
         status = F.when(F.col("passed"), "published").otherwise("held").alias("status")

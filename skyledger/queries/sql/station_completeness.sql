@@ -5,8 +5,12 @@ WITH instants AS (
     SELECT *, lead(ms) OVER (PARTITION BY station_id ORDER BY ms) - ms AS step FROM instants
 ), schedules AS (
     SELECT station_id, first(step ORDER BY votes DESC, step) AS every,
-           first(ms ORDER BY votes DESC, step, ms) AS anchor
-    FROM (SELECT *, count(step) OVER (PARTITION BY station_id, step) AS votes FROM steps)
+           first(phase ORDER BY votes DESC, step, phase_votes DESC, phase) AS anchor
+    FROM (
+        SELECT *, count(step) OVER (PARTITION BY station_id, step) AS votes,
+               count(step) OVER (PARTITION BY station_id, step, phase) AS phase_votes
+        FROM (SELECT *, (ms % step + step) % step AS phase FROM steps)
+    )
     GROUP BY station_id
 ), places AS (
     SELECT station_id, every, coalesce((ms - anchor) / every, 0) AS place

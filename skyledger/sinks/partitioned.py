@@ -67,7 +67,7 @@ class Scope:
         return cls(own, found[0], *({n: found[n] for n in names} for names in (listed, ranged)))
 
     def coarser(self, *columns: str) -> "Scope":
-        """The whole of each group of `columns` that has a key in this scope; its size is a bound."""
+        """Each whole group of `columns` that has a key in this scope; its size is a bound."""
         values, ranges = (
             {name: facts[name] for name in columns if name in facts}
             for facts in (self.values, self.ranges)
@@ -221,11 +221,13 @@ class PartitionedTable:
         return [f"{self.path}/{name}" for name in names if name.startswith(f"{self.partition}=")]
 
     def _scan(self, partitions: Collection | None) -> DataFrame:
-        """The stored rows of whole changes. Partitions that are being compacted come from their copy."""
+        """The stored rows of whole changes. Partitions under compaction come from their copy."""
         reader, folders = self.spark.read.schema(self._stored_schema), self._folders(partitions)
         stored = (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
         if (copy := self._whole_copy()) is not None:
-            stored = stored.join(copy.select(self.partition).distinct(), self.partition, "left_anti")
+            stored = stored.join(
+                copy.select(self.partition).distinct(), self.partition, "left_anti"
+            )
             wanted = F.lit(True) if partitions is None else F.col(self.partition).isin(*partitions)
             stored = stored.unionByName(copy.where(wanted))
         unfinished = self._changes("open")
@@ -243,4 +245,6 @@ class PartitionedTable:
         """Rebalancing gives each partition few files, yet splits a large one over many tasks."""
         order = [name for name in _FILE_ORDER if name in self.columns]
         balanced = rows.hint("rebalance", self.partition)
-        return balanced.sortWithinPartitions(self.partition, *order).write.partitionBy(self.partition)
+        return (
+            balanced.sortWithinPartitions(self.partition, *order).write.partitionBy(self.partition)
+        )

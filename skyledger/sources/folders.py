@@ -61,7 +61,9 @@ def _describe(files: DataFrame, id_column: str) -> DataFrame:
 def _safe_name(name: str) -> str:
     encoded = quote(name, safe="")
     starts = range(0, len(encoded), _NAME_LENGTH)
-    return _ENCODED * (encoded != name) + _CONTINUED.join(encoded[n : n + _NAME_LENGTH] for n in starts)
+    return _ENCODED * (encoded != name) + _CONTINUED.join(
+        encoded[n : n + _NAME_LENGTH] for n in starts
+    )
 
 
 def _arrow_uri(spark: SparkSession, folder: str) -> str:
@@ -106,7 +108,7 @@ def read_folder(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
 
 
 def watch_folder(spark: SparkSession, folder: str, id_column: str, batch_bytes: int) -> DataFrame:
-    """A stream of the files that land, about `batch_bytes` at a time, without `overlooked_files`."""
+    """A stream of landing files, about `batch_bytes` at a time, without `overlooked_files`."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader.options(maxBytesPerTrigger=batch_bytes, **WATCH_OPTIONS | _LISTING_OPTIONS)
     return _describe(reader.load(folder), id_column)

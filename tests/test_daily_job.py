@@ -126,19 +126,27 @@ def test_an_export_split_over_many_tasks_keeps_its_order(tmp_path, run, target,
 
 def test_an_overlong_record_is_quarantined_or_fails_a_strict_run(spark, tmp_path, run, target):
     overlong = SAMPLE_LOG.splitlines()[1].replace("2006", "2007") + ",overflow"
-    folder = write_files(tmp_path / "in", {"a.csv": SAMPLE_LOG.replace(",b,", ',"b\nc",') + overlong})
+    folder = write_files(
+        tmp_path / "in", {"a.csv": SAMPLE_LOG.replace(",b,", ',"b\nc",') + overlong}
+    )
     with pytest.raises(RejectError, match="record 12: too_many_fields"):
         run.from_export(f"{folder}/a.csv", strict=True)
     run.from_export(f"{folder}/a.csv")
     assert_tables(target.tables(), SAMPLE_TABLES)
-    assert [row.record_no for row in ingested_logs(spark, run.folder).quarantine().collect()] == [12]
+    assert [
+        row.record_no for row in ingested_logs(spark, run.folder).quarantine().collect()
+    ] == [12]
 
 
 ISO_LOG = re.sub(r" (\S+) ([+-]\d\d)(\d\d),", r"T\1\2:\3,", SAMPLE_LOG)
 
 
 def test_a_log_in_another_layout_is_refused_until_that_is_named(spark, tmp_path, target):
-    command = ["daily", write_files(tmp_path / "in", {"a.zip": zipped({MEMBER: ISO_LOG})}), target.folder]
+    command = [
+        "daily",
+        write_files(tmp_path / "in", {"a.zip": zipped({MEMBER: ISO_LOG})}),
+        target.folder,
+    ]
     cli.main([*command, "--time-layout", "iso-offset"])
     with pytest.raises(SystemExit, match="No time fits the layout 'station'"):
         cli.main(command)
@@ -152,7 +160,9 @@ def test_the_first_real_time_decides_the_layout_of_a_log(spark, tmp_path):
         3: ["yesterday"],
     }
     logs = {
-        f"{number}_{number}_log.csv": HEADER + "".join(f"\n{time},n,rain,1,2,0.5,3,4,5,6" for time in own)
+        f"{number}_{number}_log.csv": HEADER + "".join(
+            f"\n{time},n,rain,1,2,0.5,3,4,5,6" for time in own
+        )
         for number, own in times.items()
     }
     output = str(tmp_path / "out")
@@ -164,13 +174,19 @@ def test_the_first_real_time_decides_the_layout_of_a_log(spark, tmp_path):
             (3, None, 1, 1, 0, 0, 0, None, None),
         ],
     )
-    (lost,) = spark.read.parquet(f"{latest_version(spark, output)}/losses").where("lost_all").collect()
+    (lost,) = spark.read.parquet(
+        f"{latest_version(spark, output)}/losses"
+    ).where("lost_all").collect()
     assert lost.file_name.endswith("/3_3_log.csv")
 
 
 def test_the_first_copy_is_complete_by_the_columns_of_its_own_file(tmp_path, run, target):
     first, second = (f"2023-01-0{day} 00:00:00.000,n,rain,1,2,0.5,3,4,5,6" for day in (1, 2))
-    logs = [f"{HEADER},Battery\n{first},NA", f"{HEADER}\n{first}\n{second}", f"{HEADER},Battery\n{second},"]
+    logs = [
+        f"{HEADER},Battery\n{first},NA",
+        f"{HEADER}\n{first}\n{second}",
+        f"{HEADER},Battery\n{second},",
+    ]
     archives = {f"{number}_7_a.zip": zipped({MEMBER: log}) for number, log in enumerate(logs)}
     run.from_archives(write_files(tmp_path / "in", archives))
     assert_same_rows(target.read(DAILY).select("id", "formatted_date"), [(1, at("2023-01-02"))])
@@ -185,7 +201,9 @@ def test_all_landed_archives_are_published_as_one_series(spark, odd_dir, tmp_pat
 def test_a_later_failed_validation_leaves_no_outlier_report(spark, tmp_path, awkward_tables):
     staged, reports = str(tmp_path / "staged"), str(tmp_path / "reports")
     blank = F.when(F.col("id") > 1, F.col("avg_humidity"))
-    damaged = {name: rows.withColumn("avg_humidity", blank) for name, rows in awkward_tables.items()}
+    damaged = {
+        name: rows.withColumn("avg_humidity", blank) for name, rows in awkward_tables.items()
+    }
     for tables, failed_gates in ((awkward_tables, []), (damaged, [1, 3, 5, 8])):
         staging.stage_tables(spark, tables, staged)
         failures = validate_staged(spark, staged, reports).where("violations > 0")

@@ -78,7 +78,9 @@ def test_a_very_long_quoted_note_is_read_whole_from_any_source(spark, tmp_path,
         parse_archives(archive, piece_size),
         parse_exports(spark, write_files(tmp_path, {"a.csv": text}), piece_size),
     ):
-        assert_same_rows(rows.where(is_accepted()).select("record_no", "note"), [(1, note), (2, "short")])
+        assert_same_rows(
+            rows.where(is_accepted()).select("record_no", "note"), [(1, note), (2, "short")]
+        )
 
 
 def test_exports_are_cut_anywhere_without_losing_or_reordering_a_record(spark, tmp_path, request):

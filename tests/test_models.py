@@ -189,7 +189,9 @@ def test_large_and_close_shifts_are_found_and_a_yearly_difference_is_none(spark)
         for number in range(4)
         for day in range(len(weather))
     ]
-    places = table(spark, "stations", [station(number, 50 + number / 10, 8.0) for number in range(4)])
+    places = table(
+        spark, "stations", [station(number, 50 + number / 10, 8.0) for number in range(4)]
+    )
     found = homogenise(cleaned(spark, rows), places).dropna().collect()
     shifts = {(row.station_id, (row.utc_day - START.date()).days): row.shift_c for row in found}
     assert shifts == pytest.approx(planted, abs=0.3)

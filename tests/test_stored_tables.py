@@ -83,7 +83,9 @@ def test_a_compaction_that_dies_while_swapping_loses_no_row(spark, stored, monke
 def test_an_append_ignores_stored_rows_and_the_leftovers_of_a_killed_one(spark, stored):
     rows = frame(spark, part=[1, 1], key=[2, 9])
     leftovers = f"{stored.path}/_temporary/0/task_1_0000_m_000000"
-    rows.selectExpr("*", "false AS _hides", "1L AS _change").write.parquet(leftovers, partitionBy="part")
+    rows.selectExpr("*", "false AS _hides", "1L AS _change").write.parquet(
+        leftovers, partitionBy="part"
+    )
     stored.append_new(rows, ["key"], Scope.of(rows, ["key"], "part"))
     assert_same_rows(stored.read([1]), [(1, 1), (1, 2), (1, 9)])
 
@@ -122,7 +124,9 @@ def test_one_late_row_reads_and_writes_only_its_own_station_day(spark, tmp_path,
     settings({"spark.sql.maxMetadataStringLength": 2000})
     summary = MonthSummaries(spark, str(tmp_path))
     summary.merge(usable_rows(feed(spark, MONTH + FIRST[::2])), 1)
-    before, late = data_files(tmp_path), usable_rows(feed(spark, [observation("2023-03-09 06:00", 7)]))
+    before, late = data_files(tmp_path), usable_rows(
+        feed(spark, [observation("2023-03-09 06:00", 7)])
+    )
     summary.merge(late, 2)
     # The reading, and one row with its marker for each of its day and its month.
     assert before < data_files(tmp_path) and rows_in(data_files(tmp_path) - before) == 1 + 2 + 2

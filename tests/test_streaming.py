@@ -72,7 +72,14 @@ def test_archives_are_appended_once_and_bad_ones_are_listed(new_job):
     write_files(Path(job.inbox, "landed_archives"), {"_c.zip": archive, "4_7_d.zip": b""})
     crash_and_resume(job)
     assert_same_rows(job.result().groupBy("archive_id").count(), [(1, 11), (2, 11)])
-    assert_same_rows(job.skipped_files(), [(3, 7, "b.zip", "unreadable"), (None, None, "_c.zip", "hidden_name"), (4, 7, "d.zip", "unreadable")])
+    assert_same_rows(
+        job.skipped_files(),
+        [
+            (3, 7, "b.zip", "unreadable"),
+            (None, None, "_c.zip", "hidden_name"),
+            (4, 7, "d.zip", "unreadable"),
+        ],
+    )
 
 
 def test_a_copy_is_dropped_years_later_but_a_late_row_is_kept(new_job):
@@ -171,7 +178,11 @@ def test_feed_health_counts_every_row_after_a_clock_error_a_late_file_and_a_cras
     crash_and_resume(job)
     assert_same_rows(
         job.result(),
-        [(at("2020-01-01"), 1, 0, 0, 0), (at("2023-01-01"), 100, 0, 99, 0), (at("2999-01-01"), 1, 0, 0, 1)],
+        [
+            (at("2020-01-01"), 1, 0, 0, 0),
+            (at("2023-01-01"), 100, 0, 99, 0),
+            (at("2999-01-01"), 1, 0, 0, 1),
+        ],
     )
 
 

@@ -31,7 +31,9 @@ def on_the_equator(spark, *longitudes: float):
 
 
 def log_records(spark, id_column: str, rows: list[dict]):
-    return feed(spark, rows).selectExpr("*", f"station_id * 10 AS {id_column}", "row_id AS record_no")
+    return feed(spark, rows).selectExpr(
+        "*", f"station_id * 10 AS {id_column}", "row_id AS record_no"
+    )
 
 
 def test_a_storm_travels_across_the_date_line_but_not_over_a_gap(spark):
@@ -51,20 +53,30 @@ def test_a_storm_travels_across_the_date_line_but_not_over_a_gap(spark):
 def test_a_day_is_flagged_only_beyond_five_degrees_from_two_neighbours(spark):
     means = {0: [20.0, 10.0, 14.0, -40.0], 1: [17.0, 10.0, 14.0, -40.0], 2: [40.0, 10.0]}
     rows = [reading(n, day, temperature_c=c) for day in means for n, c in enumerate(means[day], 1)]
-    flagged = geography.neighbour_check(cleaned(spark, rows), on_the_equator(spark, 0.0, NEAR, -NEAR, 5.0))
+    flagged = geography.neighbour_check(
+        cleaned(spark, rows), on_the_equator(spark, 0.0, NEAR, -NEAR, 5.0)
+    )
     assert_same_rows(flagged, [(1, date(2023, 1, 1), 20.0, 2, 12.0, 8.0)])
 
 
 def test_a_station_three_times_as_far_weighs_a_ninth_on_the_grid(spark):
     rows = [reading(1, temperature_c=10.0), reading(2, temperature_c=20.0)]
-    grid = geography.gridded_monthly_means(cleaned(spark, rows), on_the_equator(spark, 179.8, -179.4))
+    grid = geography.gridded_monthly_means(
+        cleaned(spark, rows), on_the_equator(spark, 179.8, -179.4)
+    )
     equator = {row.grid_lon: row[-2:] for row in grid.where("grid_lat = 0").collect()}
-    assert equator == {179: (1, pytest.approx(10)), -180: (2, pytest.approx(11)), -179: (2, pytest.approx(19))}
+    assert equator == {
+        179: (1, pytest.approx(10)),
+        -180: (2, pytest.approx(11)),
+        -179: (2, pytest.approx(19)),
+    }
 
 
 def test_gaps_of_up_to_six_hours_are_interpolated(spark):
     points = [(-30, 0.0), (60, 2.0), (60, 4.0), (420, 9.0), (781, 0.0)]
-    grid = series.hourly_grid(cleaned(spark, [reading(minutes=m, temperature_c=c) for m, c in points]))
+    grid = series.hourly_grid(
+        cleaned(spark, [reading(minutes=m, temperature_c=c) for m, c in points])
+    )
     expected = [(0, 1.0, "interpolated"), (1, 3.0, "observed"), (7, 9.0, "observed")]
     expected += [(hour, hour + 2.0, "interpolated") for hour in range(2, 7)]
     expected += [(hour, None, "missing") for hour in range(8, 14)]
@@ -85,14 +97,25 @@ def test_delays_fall_into_classes_that_include_their_upper_end(spark):
         reading(minutes=minute, received_at=START + timedelta(minutes=minute, seconds=delay))
         for minute, delay in delays.items()
     ]
-    assert_same_rows(lateness.arrival_lateness(feed(spark, rows)), [(1, 1, 2, 2, 1, 3600.25, 86_401.0, 2)])
+    assert_same_rows(
+        lateness.arrival_lateness(feed(spark, rows)), [(1, 1, 2, 2, 1, 3600.25, 86_401.0, 2)]
+    )
 
 
 def test_north_is_the_middle_of_the_first_sector(spark):
-    rows = [reading(wind_bearing_deg=degrees) for degrees in (348.75, 360.0, 11.25, 348.7, 361.0, None)]
+    rows = [
+        reading(wind_bearing_deg=degrees) for degrees in (348.75, 360.0, 11.25, 348.7, 361.0, None)
+    ]
     assert_same_rows(
-        regions.wind_rose(cleaned(spark, [*rows, reading(9)]), on_the_equator(spark, 0.0)).drop("wind_strength"),
-        [("north", 0, 2, 0.5), ("north", 1, 1, 0.25), ("north", 15, 1, 0.25), ("unknown", 8, 1, 1.0)],
+        regions.wind_rose(
+            cleaned(spark, [*rows, reading(9)]), on_the_equator(spark, 0.0)
+        ).drop("wind_strength"),
+        [
+            ("north", 0, 2, 0.5),
+            ("north", 1, 1, 0.25),
+            ("north", 15, 1, 0.25),
+            ("unknown", 8, 1, 1.0),
+        ],
     )
 
 
@@ -121,10 +144,14 @@ def test_spells_in_the_wrong_unit_come_back_whole(spark, weather):
         return (weather[day] * 1.8 + 32 if day in planted[number] else weather[day]) + spike
 
     days = [day for day in range(len(weather)) if not 440 <= day < 450]
-    rows = [reading(number, day, temperature_c=sent(number, day)) for number in planted for day in days]
+    rows = [
+        reading(number, day, temperature_c=sent(number, day)) for number in planted for day in days
+    ]
     spells = repairs.fahrenheit_spells(cleaned(spark, rows), on_the_equator(spark, 0.0, 0.1, 50.0))
     ends = (F.datediff(name, F.lit(START.date())) for name in ("first_day", "last_day"))
-    assert_same_rows(spells.select("station_id", *ends), [(n, d[0], d[-1]) for n, d in planted.items()])
+    assert_same_rows(
+        spells.select("station_id", *ends), [(n, d[0], d[-1]) for n, d in planted.items()]
+    )
 
 
 def test_held_out_days_are_estimated_within_half_a_degree(spark, weather):
@@ -142,9 +169,13 @@ def test_held_out_days_are_estimated_within_half_a_degree(spark, weather):
 
 
 def test_versions_issued_together_get_empty_intervals(spark):
-    changes = [correction(n, "2023-01-01", issued) for n, issued in [(3, "2023-02-01"), (2, "2023-02-01")]]
+    changes = [
+        correction(n, "2023-01-01", issued) for n, issued in [(3, "2023-02-01"), (2, "2023-02-01")]
+    ]
     changes += [correction(1, "2023-01-01", "2023-03-01", "delete")] * 2
-    history = corrections.version_history(corrections.usable_corrections(table(spark, "corrections", changes)))
+    history = corrections.version_history(
+        corrections.usable_corrections(table(spark, "corrections", changes))
+    )
     assert_same_rows(
         history.select("correction_id", "version_no", "valid_to", "temperature_c"),
         [(2, 1, at("2023-02-01"), 10.0), (3, 2, at("2023-03-01"), 10.0), (1, 3, None, None)],
@@ -152,11 +183,17 @@ def test_versions_issued_together_get_empty_intervals(spark):
 
 
 def test_each_reading_is_either_accepted_or_quarantined(spark, tmp_path):
-    rows = [reading(temperature_c=50.0), reading(humidity=1.01, wind_speed_kmh=-1.0), reading(humidity=0.0)]
+    rows = [
+        reading(temperature_c=50.0),
+        reading(humidity=1.01, wind_speed_kmh=-1.0),
+        reading(humidity=0.0),
+    ]
     accepted, refused = str(tmp_path / "accepted"), str(tmp_path / "refused")
     split_by_range(cleaned(spark, rows), accepted, refused)
     assert_same_rows(spark.read.parquet(accepted).select("row_id"), [(1,), (3,)])
-    assert spark.read.parquet(refused).select("row_id", "failures.side").collect() == [(2, ["high", "low"])]
+    assert spark.read.parquet(refused).select(
+        "row_id", "failures.side"
+    ).collect() == [(2, ["high", "low"])]
 
 
 def test_the_forecast_report_holds_both_errors(spark, tmp_path):
@@ -167,19 +204,26 @@ def test_the_forecast_report_holds_both_errors(spark, tmp_path):
 
 def test_a_record_meets_the_nearest_point_and_a_tie_goes_to_the_earlier(spark):
     points = [(-20, 1.0), (-20, 3.0), (20, 7.0), (300, 9.0)]
-    readings = cleaned(spark, [reading(minutes=minute, temperature_c=value) for minute, value in points])
+    readings = cleaned(
+        spark, [reading(minutes=minute, temperature_c=value) for minute, value in points]
+    )
     archived = [reading(minutes=minute) for minute in (-20, -20, 0, 1, 270, 330.001)]
     uploaded = [reading(2), reading(3, humidity=None)]
     logs = log_records(spark, "archive_id", archived), log_records(spark, "file_id", uploaded)
     assert_same_rows(
         reconciling.reconcile_logs(readings, *logs),
-        [("archive", 10, 1, 2, 3, 1, (8 + 8 + 8 + 3 + 1) / 5, 8.0), ("csv", 20, 2, 0, 0, 1, None, None)],
+        [
+            ("archive", 10, 1, 2, 3, 1, (8 + 8 + 8 + 3 + 1) / 5, 8.0),
+            ("csv", 20, 2, 0, 0, 1, None, None),
+        ],
     )
 
 
 def test_the_controlled_history_flags_what_corrections_leave(spark, tmp_path):
     hourly = [5.0, 5.0, 5.0, 9.0, 5.0, 5.0, 5.0, 6.0, 30.0, 7.0, 60.0, 8.0]
-    rows = [reading(minutes=60 * (hour + 20), temperature_c=value) for hour, value in enumerate(hourly)]
+    rows = [
+        reading(minutes=60 * (hour + 20), temperature_c=value) for hour, value in enumerate(hourly)
+    ]
     rows[1]["humidity"] = 2.0
     uploaded = [reading(minutes=1200), reading(days=40, temperature_c=99.0)]
     logs = log_records(spark, "archive_id", rows[-1:]), log_records(spark, "file_id", uploaded)
