@@ -29,6 +29,8 @@ def test_features_see_through_disguises_and_stay_within_their_text():
     assert (polite["second_person_density"], polite["strongest_weight"]) == (0.5, 0)
     assert (unaimed["insult_density"], unaimed["weight_near_second_person"]) == (1, 0)
     assert not any(empty.values())
+    (long,) = make(pa.array(["fine " * 200_000 + "idiot"]), np.zeros(1, int))
+    assert long[FEATURES.index("strongest_weight")] == 1
 
 
 def test_held_out_documents_are_told_apart(spark, medium_dir):
@@ -47,7 +49,7 @@ def test_unknown_insults_are_learned_and_odd_rows_get_scores(spark, as_at_scale)
     vocabulary = prose(chance, 300)
 
     def text(toxic: bool, length: int = 60) -> str:
-        insults = [f"zrax{ending}" for ending in prose(chance, 3 * toxic)]
+        insults = [f"zrax{ending}" for ending in prose(chance, (3 + length // 50) * toxic)]
         return " ".join(chance.choices(vocabulary, k=length) + insults)
 
     texts = [text(number % 5 == 0, chance.randrange(200)) for number in range(400)]
