@@ -3,7 +3,8 @@
 A source whose target is 2.4 times its size gives two certain copies of every document. For the
 rest, its documents are ranked by random odds divided by their inclusion odds, and taken in that
 order until the sample has its fixed size. That size is counted in words, not in documents, so
-that a few long texts cannot throw the mix off. Only Spark expressions are used.
+that a few long texts cannot throw the mix off; the last place goes to whichever of the next
+documents fills it best. Only Spark expressions are used.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ from skyledger.operators.ordering import store_in_order, with_row_numbers
 from skyledger.workspace import materialise, materialise_result
 
 _LEAST_PREFERENCE = 1e-9
+_SORTED_BUCKETS = 8
 
 
 def cycle_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -63,7 +65,10 @@ def _ranked(docs: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
 
 
 def _cuts(ranked: DataFrame) -> DataFrame:
-    """The `last_bucket` and `last_rank` of each source's sample. Only that bucket is sorted."""
+    """The `last_bucket` and `last_rank` that fit into each source's sample, and its `closing_rank`.
+
+    Only the few buckets from that last one on are sorted.
+    """
     size, wanted = F.sum("size").alias("size"), F.col("wanted")
     drawn = ranked.where((F.col("size") > 0) & (wanted > 0))
 
@@ -74,15 +79,24 @@ def _cuts(ranked: DataFrame) -> DataFrame:
     last_buckets = materialise(
         buckets.withColumn("missing", wanted - size_before("bucket"))
         .where((F.col("missing") > 0) & (F.col("missing") <= F.col("size")))
-        .select("source", "bucket", "missing")
+        .select("source", F.col("bucket").alias("last_bucket"), "missing")
     )
-    undecided = join_groups(drawn, broadcast_if_small(last_buckets), ["source", "bucket"])
+    is_undecided = (F.col("bucket") - F.col("last_bucket")).between(0, _SORTED_BUCKETS - 1)
+    fits, rank, gap = F.col("fits"), F.col("rank"), F.col("gap")
+    fitted = F.sum(F.when(fits, F.col("size")).otherwise(0)).over(Window.partitionBy("source"))
+    miss = F.abs(F.col("size") - gap)
     return (
-        undecided.groupBy("source", "bucket", "missing", "rank")
+        join_groups(drawn, broadcast_if_small(last_buckets), ["source"])
+        .where(is_undecided)
+        .groupBy("source", "last_bucket", "missing", rank)
         .agg(size)
-        .withColumn("helps", size_before("rank") + F.col("size") / 2 <= F.col("missing"))
-        .groupBy("source", F.col("bucket").alias("last_bucket"))
-        .agg(F.max(F.when(F.col("helps"), F.col("rank"))).alias("last_rank"))
+        .withColumn("fits", size_before("rank") + F.col("size") <= F.col("missing"))
+        .withColumn("gap", F.col("missing") - fitted)
+        .groupBy("source", "last_bucket")
+        .agg(
+            F.max(F.when(fits, rank)).alias("last_rank"),
+            F.min_by(rank, F.when(~fits & (miss < gap), F.array(miss, rank))).alias("closing_rank"),
+        )
     )
 
 
@@ -132,7 +146,7 @@ def mix_sources(
         return join_groups(targets, _cuts(_ranked(sizes, targets, seed)), ["source"], "left")
 
     plan = materialise_result(docs.sparkSession, plan_sources)
-    sampled = (F.col("bucket") < F.col("last_bucket")) | (F.col("rank") <= F.col("last_rank"))
+    sampled = F.expr("bucket < last_bucket OR rank <= last_rank OR rank = closing_rank")
     copies = F.col("certain") + F.when(sampled, 1).otherwise(0)
     copies = F.when(F.col("size") > 0, copies).otherwise(0).cast("int").alias("copies")
     return _ranked(rows, plan, seed).select("row", "size", "source_size", "target", copies)
