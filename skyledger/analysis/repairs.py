@@ -53,9 +53,7 @@ def _vote(expected: Column, tolerance_c: float) -> Column:
     """1 if a day's median fits `expected` only as Fahrenheit, -1 if only as Celsius, else 0."""
     as_sent, converted = (F.abs(m - expected) for m in (F.col("median"), _celsius(F.col("median"))))
     better, worse = F.least(as_sent, converted), F.greatest(as_sent, converted)
-    is_clear = (better <= 2 * tolerance_c) & (
-        worse > F.greatest(better, F.lit(tolerance_c)) + tolerance_c
-    )
+    is_clear = (better <= tolerance_c) & (worse > better + tolerance_c)
     return F.when(is_clear, F.signum(as_sent - converted)).otherwise(0)
 
 
@@ -63,7 +61,7 @@ def fahrenheit_spells(
     readings: DataFrame,
     stations: DataFrame,
     radius_km: float = 100.0,
-    tolerance_c: float = 5.0,
+    tolerance_c: float = 10.0,
     min_days: int = 4,
 ) -> DataFrame:
     """The periods in which a station's temperatures make sense only if read as Fahrenheit.
