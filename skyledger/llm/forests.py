@@ -47,6 +47,6 @@ def classes_of(links: DataFrame) -> DataFrame:
 
     edges = links.toDF("one", "other").where("one != other")
     count = max(math.ceil(edges.count() / LINKS_PER_PART), 1)
-    dealt = edges.withColumn("part", F.pmod(F.xxhash64(F.greatest("one", "other")), F.lit(count)))
+    dealt = edges.withColumn("part", F.pmod(F.xxhash64("one", "other"), F.lit(count)))
     stars = batches.map_groups(dealt, "part", contract, "node long, component long")
     return materialise(stars) if count == 1 else connected_components(stars)
