@@ -1,18 +1,20 @@
 """Candidates for a set similarity join, by chosen paths (Christiani, Pagh and Sivertsen, 2018).
 
-Each node of a tree selects on average `1 / threshold` of the minwise tokens, and its documents go
+The root of a tree selects on average `1 / threshold` of the minwise tokens, and its documents go
 to one child for each value that they have there, so a similar pair shares one child on average.
 A small node is compared exhaustively. A large one branches again, unless it is dense: its
-documents are then so alike that branching would not part them. All trees grow together, one level
-at a time. A large node is known only by sums that combine before the shuffle, and its documents
-never meet in one task.
+documents are then so alike that branching would not part them. Below the root, nodes select as
+many tokens as they can without adding to the work. A similar pair then survives to any depth with
+a fixed chance, so the number of trees follows from the recall alone.
+
+All trees grow together. A large node is known only by sums that combine before the shuffle, and
+its documents never meet in one task.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import batches
 from skyledger.llm.forests import smallest_linked
-from skyledger.llm.shingles import SKETCH_TOKENS
+from skyledger.llm.shingles import SHORT_TOKENS, SKETCH_TOKENS
 from skyledger.operators.joins import join_stored
 from skyledger.tasks import ship_with_tasks
 from skyledger.workspace import materialise
@@ -31,8 +33,10 @@ ship_with_tasks(__name__)
 
 # A node is dense if the mean similarity of its documents reaches this share of the threshold.
 _DENSE_SHARE = 0.75
-# The first trees are planned for this depth; more follow if they turn out deeper.
-_EXPECTED_DEPTH = 3
+_LEVELS_PER_PASS = 2
+_MOST_TREES = 200
+# This share of the misses that the recall allows is spent on comparing sketches.
+_SKETCH_MISSES = 0.01
 _SHINGLES_PER_WEIGHT = 4096
 
 
@@ -70,33 +74,40 @@ def weight(similarity: Similarity) -> Column:
     return F.least(whole, F.lit(similarity.node_limit // 8))
 
 
-def _agreement_odds(similarity: Similarity) -> np.ndarray:
-    """The chance that a pair at the threshold agrees on 0, 1, 2, ... tokens."""
-    p, n = similarity.percent / 100, SKETCH_TOKENS
+def _agreement_odds(similarity: Similarity, tokens: int) -> np.ndarray:
+    """The chance that a pair at the threshold agrees on 0, 1, 2, ... of so many `tokens`."""
+    p, n = similarity.percent / 100, tokens
     return np.array([math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)])
 
 
 def _least_agreement(similarity: Similarity) -> int:
-    """Pairs that agree on fewer tokens are passed over, which spends a hundredth of the misses."""
-    return int(np.cumsum(_agreement_odds(similarity)).searchsorted((1 - similarity.recall) / 100))
+    """Pairs that agree on fewer digits are passed over."""
+    at_most = np.cumsum(_agreement_odds(similarity, SHORT_TOKENS))
+    return int(at_most.searchsorted((1 - similarity.recall) * _SKETCH_MISSES))
 
 
-def trees_needed(similarity: Similarity, depth: int) -> int:
-    """How many trees of this depth reach the recall, by the odds that a shared path dies out."""
-    least = _least_agreement(similarity)
-    agreement = np.arange(least, SKETCH_TOKENS + 1) / SKETCH_TOKENS
-    chance, certain = math.modf(100 / similarity.percent)
+def _fan_outs(similarity: Similarity) -> tuple[float, float]:
+    """How many tokens a root selects on average, and how many any other node."""
+    return 100 / similarity.percent, 100 / (_DENSE_SHARE * similarity.percent)
+
+
+def trees_needed(similarity: Similarity) -> int:
+    """How many trees reach the recall, by the odds that a pair's shared paths never die out."""
+    agreement = np.linspace(0, 1, SKETCH_TOKENS + 1)
+    at_root, below = _fan_outs(similarity)
     survives = 1.0
-    for _ in range(depth):
-        shared = agreement * survives
+    for fan_out in [*[below] * 1000, at_root]:
+        (chance, certain), shared = math.modf(fan_out), agreement * survives
         survives = 1 - (1 - shared) ** certain * (1 - chance * shared)
-    odds = _agreement_odds(similarity)[least:]
-    return next(n for n in count(1) if odds @ (1 - (1 - survives) ** n) >= similarity.recall)
+    odds = _agreement_odds(similarity, SKETCH_TOKENS)
+    for trees in range(1, _MOST_TREES):
+        if odds @ (1 - survives) ** trees <= (1 - similarity.recall) * (1 - _SKETCH_MISSES):
+            return trees
+    raise ValueError(f"The sketches are too short for this recall at {similarity.percent}%")
 
 
-def _branch(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _branch(members: DataFrame, fan_out: float) -> DataFrame:
     """Send the documents of each `node` to its children. A node's id seeds its selection."""
-    fan_out = 100 / similarity.percent
     draw = F.xxhash64("node", "selection")
     is_selected = F.shiftrightunsigned(draw, 32) / 2**32 < fan_out - F.col("selection")
     token = F.substring("sketch", (F.pmod(draw, F.lit(SKETCH_TOKENS)) * 4 + 1).cast("int"), 4)
@@ -114,38 +125,41 @@ def _profiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     Two documents agree on a sign more often than by chance exactly as much as they are similar. So
     the squared mean of a sign, taken as 1 or -1, estimates the mean similarity of all pairs.
     """
-    shares = ", ".join(f"avg(getbit(signs, {bit}))" for bit in reversed(range(SKETCH_TOKENS)))
+    shares = ", ".join(f"avg(getbit(signs, {bit}))" for bit in reversed(range(SHORT_TOKENS)))
     squares = "aggregate(shares, 0D, (total, share) -> total + pow(2 * share - 1, 2))"
+    majority = "aggregate(shares, 0L, (bits, share) -> shiftleft(bits, 1) | bigint(share > 0.5))"
     return (
         members.groupBy("node")
         .agg(F.expr(f"array({shares}) AS shares"))
         .selectExpr(
             "node",
-            f"{squares} / {SKETCH_TOKENS} >= {_DENSE_SHARE * similarity.percent / 100} AS dense",
-            "aggregate(shares, 0L, (bits, share) -> shiftleft(bits, 1) | bigint(share > 0.5)) AS consensus",
+            f"{squares} / {SHORT_TOKENS} >= {_DENSE_SHARE * similarity.percent / 100} AS dense",
+            f"{majority} AS consensus",
         )
     )
 
 
-def _grow(sets: DataFrame, trees: range, similarity: Similarity) -> Iterator[tuple[DataFrame, ...]]:
-    """For each level of these trees, the members of its small nodes and those of its dense ones."""
-    parents = sets.withColumn("node", F.explode(F.lit(list(trees)).cast("array<long>")))
+def _grow(sets: DataFrame, similarity: Similarity) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For each pass over the trees, the members of the small nodes and those of the dense ones."""
+    at_root, below = _fan_outs(similarity)
+    roots = F.explode(F.sequence(F.lit(1), F.lit(trees_needed(similarity))))
+    members = _branch(sets.withColumn("node", roots), at_root)
     centrality = (-F.bit_count(F.col("signs").bitwiseXOR(F.col("consensus")))).alias("centrality")
     while True:
-        members = _branch(parents, similarity)
         sizes = members.groupBy("node").agg(F.sum(weight(similarity)).alias("size"))
         large = materialise(sizes.where(F.col("size") > similarity.node_limit).select("node"))
         if large.isEmpty():
             yield members, members.limit(0).selectExpr("node", "doc_id", "0 AS centrality")
             return
-        crowded = materialise(join_stored(members, large, ["node"], "doc_id", "semi"))
+        crowded = join_stored(members, large, ["node"], "doc_id", "semi")
         profiles = materialise(_profiles(crowded, similarity))
-        judged = join_stored(crowded, profiles, ["node"], "doc_id")
+        judged = materialise(join_stored(members, profiles, ["node"], "doc_id"))
         small = join_stored(members, large, ["node"], "doc_id", "anti")
         yield small, judged.where("dense").select("node", "doc_id", centrality)
         if profiles.where("NOT dense").isEmpty():
             return
         parents = judged.where("NOT dense").select(members.columns)
+        members = reduce(_branch, [below] * _LEVELS_PER_PASS, parents)
 
 
 def _compare_sketches(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -171,10 +185,6 @@ def _compare_sketches(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 def find_candidates(sets: DataFrame, similarity: Similarity) -> Candidates:
     """Grow trees over stored `sets`, which are rows of `sketch_documents`, to meet the recall."""
-    ended, grown, depth = [], 0, _EXPECTED_DEPTH
-    while grown < (needed := trees_needed(similarity, depth)):
-        levels = list(_grow(sets, range(grown, needed), similarity))
-        ended, grown, depth = ended + levels, needed, max(depth, len(levels))
-    small, dense = (reduce(DataFrame.unionByName, parts) for parts in zip(*ended))
+    small, dense = (reduce(DataFrame.unionByName, parts) for parts in zip(*_grow(sets, similarity)))
     groups = _compare_sketches(small.select("node", "doc_id", "digits"), similarity)
     return Candidates(materialise(groups), materialise(dense))

@@ -24,7 +24,7 @@ _MATRIX_CELLS = 1 << 22
 
 
 def _overlaps(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The size of the intersection of any two different sets, as a product of incidence matrices."""
+    """How much any two different sets share, as a product of incidence matrices."""
     _, kinds, counts = np.unique(shingles, return_inverse=True, return_counts=True)
     shared = counts[kinds] > 1
     rows, columns = batches.owners(bounds)[shared], (np.cumsum(counts > 1) - 1)[kinds[shared]]
@@ -52,7 +52,7 @@ def _confirm(groups: DataFrame, full_sets: DataFrame, percent: int) -> DataFrame
             below = roots != ids[rows]
             yield ids[rows][below], roots[below]
 
-    members = groups.join(full_sets, "doc_id")
+    members = full_sets.join(broadcast_if_small(groups), "doc_id")
     return batches.map_groups(members, "node", confirm, "doc_id long, other long")
 
 
@@ -64,8 +64,10 @@ def _compare_with_pivots(dense: DataFrame, full_sets: DataFrame, percent: int) -
     central = F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("pivot")
     pivots = materialise(dense.groupBy("node").agg(central))
     crowds = join_stored(dense, pivots, ["node"], "doc_id").select("pivot", "doc_id")
-    members = crowds.repartition("doc_id").distinct().join(full_sets, "doc_id")
-    centres = full_sets.toDF("pivot", "pivot_shingles").join(broadcast_if_small(pivots), "pivot", "semi")
+    members = full_sets.join(broadcast_if_small(crowds.distinct(), made_of=dense), "doc_id")
+    centres = full_sets.toDF("pivot", "pivot_shingles").join(
+        broadcast_if_small(pivots), "pivot", "semi"
+    )
     overlap = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
     both = F.size("shingles").cast("long") + F.size("pivot_shingles")
     return join_salted(members, centres, ["pivot"], "doc_id").select(
@@ -88,13 +90,15 @@ def _tiles(compared: DataFrame, similarity: Similarity) -> DataFrame:
         return F.ceil(total / similarity.node_limit)
 
     linked, block, other = F.col("linked"), F.col("block"), F.col("other")
-    sizes = compared.groupBy("pivot").agg(blocks(~linked).alias("open"), blocks(linked).alias("done"))
+    counts = blocks(~linked).alias("open"), blocks(linked).alias("done")
     draw, open_, done = F.xxhash64("doc_id"), F.col("open"), F.col("done")
-    members = join_stored(compared, materialise(sizes.where(open_ > 0)), ["pivot"], "doc_id").select(
+    sizes = materialise(compared.groupBy("pivot").agg(*counts).where(open_ > 0))
+    partners = open_ + F.when(linked, 0).otherwise(done)
+    members = join_stored(compared, sizes, ["pivot"], "doc_id").select(
         "pivot",
         "doc_id",
         F.when(linked, open_ + F.pmod(draw, done)).otherwise(F.pmod(draw, open_)).alias("block"),
-        F.explode(F.sequence(F.lit(0), open_ + F.when(linked, 0).otherwise(done) - 1)).alias("other"),
+        F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"),
     )
     tile = F.xxhash64("pivot", F.least(block, other), F.greatest(block, other))
     return members.select(tile.alias("node"), "doc_id")

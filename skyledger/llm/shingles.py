@@ -13,7 +13,9 @@ from skyledger.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SKETCH_TOKENS = 64
+SKETCH_TOKENS = 128
+# The first so many tokens also have short forms, which are cheap to shuffle and to compare.
+SHORT_TOKENS = 64
 _BIN_SHIFT = 64 - (SKETCH_TOKENS.bit_length() - 1)
 _BINS = np.arange(SKETCH_TOKENS, dtype=np.uint64)
 
@@ -50,20 +52,21 @@ def _sketch(shingles: np.ndarray) -> np.ndarray:
 def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
     """For each document: `n_shingles`, a 128-bit `digest` of its set, and the set's `sketch`.
 
-    The sketch has four bytes for each token. `digits` has four bits of each, and `signs` one.
+    The sketch has four bytes for each token. Its short forms are `digits`, with four bits for each,
+    and `signs`, with one.
     """
 
     def summarise(part: pa.RecordBatch):
         sets = _sets(part["text"], width)
         sketches = np.stack([_sketch(shingles) for shingles in sets])
-        digits = (sketches[:, ::2] << 4 | sketches[:, 1::2] & 15).astype(np.uint8)
+        short = sketches[:, :SHORT_TOKENS].astype(np.uint8)
         return (
             part["doc_id"],
             [len(shingles) for shingles in sets],
             [hashlib.blake2b(shingles, digest_size=16).digest() for shingles in sets],
             batches.binary_column(sketches),
-            batches.binary_column(digits),
-            np.packbits(sketches & 1).view(np.int64),
+            batches.binary_column(short[:, ::2] << 4 | short[:, 1::2] & 15),
+            np.packbits(short & 1).view(np.int64),
         )
 
     schema = "doc_id long, n_shingles long, digest binary, sketch binary, digits binary, signs long"
@@ -76,4 +79,6 @@ def shingle_documents(docs: DataFrame, width: int) -> DataFrame:
     def shingle(part: pa.RecordBatch):
         return part["doc_id"], [shingles.view(np.int64) for shingles in _sets(part["text"], width)]
 
-    return batches.map_texts(batches.id_and_text(docs), shingle, "doc_id long, shingles array<long>")
+    return batches.map_texts(
+        batches.id_and_text(docs), shingle, "doc_id long, shingles array<long>"
+    )

@@ -32,7 +32,9 @@ def test_pairs_at_the_threshold_chains_and_odd_texts(spark):
         texts += [" ".join(words), " ".join(words[:89]), " ".join(words[16:])]
     drifting, long = prose(chance, 600), prose(chance, 6000)
     texts += [" ".join(drifting[first : first + 150]) for first in range(450, 0, -10)]
-    assert_matches_all_pairs(spark, [*texts, " ".join(long), " ".join(long[300:]), " ".join(long[:3000])])
+    assert_matches_all_pairs(
+        spark, [*texts, " ".join(long), " ".join(long[300:]), " ".join(long[:3000])]
+    )
 
 
 def test_large_families_and_templates_lose_no_link(spark, as_at_scale):
@@ -58,9 +60,9 @@ def test_no_documents_give_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
 
 
-def test_deeper_trees_and_higher_recall_take_more_trees():
-    usual, surer = Similarity(), Similarity(recall=0.999999)
-    assert trees_needed(usual, 1) < trees_needed(usual, 6) < trees_needed(surer, 6)
-    assert trees_needed(Similarity(percent=100), 6) == 1
+def test_a_lower_threshold_and_a_higher_recall_take_more_trees():
+    high, usual, surer = Similarity(percent=90), Similarity(), Similarity(recall=0.999999)
+    assert trees_needed(high) < trees_needed(usual) < trees_needed(surer)
+    assert trees_needed(Similarity(percent=100)) == 1
     with pytest.raises(ValueError, match="recall"):
         Similarity(recall=1)
