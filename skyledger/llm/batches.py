@@ -1,5 +1,6 @@
 """Running numpy code over the Arrow batches of a DataFrame, in pieces of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -25,6 +26,13 @@ def id_and_text(docs: DataFrame, *more) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would each keep their peak."""
+    gc.collect(1)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Outputs], schema: str
 ) -> DataFrame:
@@ -33,9 +41,9 @@ def map_partitions(
     arrow_fields = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(batch for batch in batches if batch.num_rows):
-            yield pa.record_batch(list(columns), schema=arrow_fields)
-        pa.default_memory_pool().release_unused()
+        outputs = function(batch for batch in batches if batch.num_rows)
+        yield from (pa.record_batch(list(columns), schema=arrow_fields) for columns in outputs)
+        release_memory()
 
     return rows.mapInArrow(run, fields)
 

@@ -5,6 +5,7 @@ ever shuffled. Underfull bins climb a tree over the partitions as single items,
 are best-fitted again with those of the sibling partitions.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,8 +24,10 @@ from skyledger.workspace import materialise
 
 ship_with_tasks(__name__)
 
-# A bin's id is the number of its partition, followed by this many bits that count its bins.
+# A bin's id is the number of its partition, followed by this many bits that tell its bins apart.
 _BIN_BITS = 36
+# This much text is tokenised and packed together, which takes a few times as much memory.
+_PACKED_BYTES = 16 << 20
 _PIECE_FIELDS = "doc_id long, piece int, start long, length long, ids binary"
 _BIN_FIELDS = "bin long, offset long, filled long, climbs boolean"
 
@@ -76,31 +79,33 @@ def _pack(lengths: np.ndarray, packing: Packing) -> tuple[np.ndarray, ...]:
     return bins, offsets, filled[bins], climbs[bins]
 
 
+def _pieces(part: pa.RecordBatch, tokenizer: Tokenizer, packing: Packing, first_bin: int) -> list:
+    """The values of `_PIECE_FIELDS` and `_BIN_FIELDS` for all pieces of these documents."""
+    ids, bounds = tokens.encode(tokenizer, part["text"])
+    batches.release_memory()
+    ids, sizes = np.insert(ids, bounds[1:], packing.end_id), np.diff(bounds) + 1
+    piece_bounds = batches.bounds_of(-(-sizes // packing.capacity))
+    doc, piece = batches.owners(piece_bounds), batches.places(piece_bounds)
+    starts = piece * packing.capacity
+    lengths = np.minimum(sizes[doc] - starts, packing.capacity)
+    content = batches.binary_column(ids, batches.bounds_of(lengths))
+    bins, *state = _pack(lengths, packing)
+    return [part["doc_id"].take(doc), piece, starts, lengths, content, first_bin + bins, *state]
+
+
 def _pack_locally(docs: DataFrame, tokenizer_file: str, packing: Packing) -> DataFrame:
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
 
     def pack(parts: Iterator[pa.RecordBatch]) -> batches.Outputs:
         tokenizer, next_bin = None, TaskContext.get().partitionId() << _BIN_BITS
         for batch in parts:
-            tokenizer = tokenizer or Tokenizer.from_str(definition.value)
-            ids, bounds = tokens.encode(tokenizer, batch["text"])
-            ids, sizes = np.insert(ids, bounds[1:], packing.end_id), np.diff(bounds) + 1
-            piece_bounds = batches.bounds_of(-(-sizes // packing.capacity))
-            doc, piece = batches.owners(piece_bounds), batches.places(piece_bounds)
-            starts = piece * packing.capacity
-            lengths = np.minimum(sizes[doc] - starts, packing.capacity)
-            content = batches.binary_column(ids, batches.bounds_of(lengths))
-            bins, *state = _pack(lengths, packing)
-            yield (
-                batch["doc_id"].take(doc),
-                piece,
-                starts,
-                lengths,
-                content,
-                next_bin + bins,
-                *state,
-            )
-            next_bin += int(bins.max()) + 1
+            tokenizer = tokenizer or Tokenizer.from_buffer(definition.value)
+            even_size = batch.nbytes // math.ceil(batch.nbytes / _PACKED_BYTES) + 1
+            for part in batches.slices(batch, size=even_size):
+                columns = _pieces(part, tokenizer, packing, next_bin)
+                next_bin += len(columns[0])
+                yield columns
+                columns.clear()
 
     return batches.map_partitions(
         batches.id_and_text(docs), pack, f"{_PIECE_FIELDS}, {_BIN_FIELDS}"

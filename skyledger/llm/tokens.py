@@ -11,8 +11,9 @@ from skyledger.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 ID_TYPE = np.dtype("<u4")
-_WORDS_PER_CALL = 1024
-_WORD_AND_STOP = "^([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]+)$"
+_WORDS_PER_CALL = 128
+_TEXTS_PER_CHUNK = 256
+_WORD_AND_STOP = "^([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=>?@|]+)$"
 
 
 def _works_by_word(tokenizer: Tokenizer) -> bool:
@@ -38,11 +39,16 @@ def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
 
 
 def _encode_fragments(tokenizer: Tokenizer, fragments: pa.Array) -> pa.LargeListArray:
-    """Runs of a to z need no normalising, which is most of the cost, and go straight to the model."""
+    """Runs of a to z go straight to the model, for normalising them is most of the cost."""
+    if hasattr(tokenizer.model, "_resize_cache"):
+        # Distinct words never hit the model's cache, and it outlives the model in a reused worker.
+        tokenizer.model._resize_cache(0)
     bare = Tokenizer(tokenizer.model)
     bare.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
     plain = pc.ascii_is_alpha(fragments).to_numpy(zero_copy_only=False)
-    ids = _encode_each(bare, fragments.filter(plain)), _encode_each(tokenizer, fragments.filter(~plain))
+    ids = _encode_each(bare, fragments.filter(plain)), _encode_each(
+        tokenizer, fragments.filter(~plain)
+    )
     return pa.concat_arrays(ids).take(np.argsort(np.argsort(~plain, kind="stable")))
 
 
@@ -52,15 +58,26 @@ def _joined(ids: pa.LargeListArray, coded: pa.DictionaryArray, bounds: pa.Array)
     return pa.LargeListArray.from_arrays(spelled.offsets.take(bounds), spelled.values)
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeListArray:
-    words = pc.ascii_split_whitespace(texts)
-    word_bounds, words = words.offsets, words.flatten().dictionary_encode()
-    parted = pc.replace_substring_regex(words.dictionary, _WORD_AND_STOP, r"\1 \2")
-    parts = pc.split_pattern(parted, " ")
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
+    parts = pc.split_pattern(pc.replace_substring_regex(words, _WORD_AND_STOP, r"\1 \2"), " ")
     cased = parts.flatten()
-    fragments = pc.if_else(pc.utf8_is_alpha(cased), pc.ascii_lower(cased), cased).dictionary_encode()
-    word_ids = _joined(_encode_fragments(tokenizer, fragments.dictionary), fragments, parts.offsets)
-    return _joined(word_ids, words, word_bounds)
+    fragments = (
+        pc.if_else(pc.utf8_is_alpha(cased), pc.ascii_lower(cased), cased).dictionary_encode()
+    )
+    return _joined(_encode_fragments(tokenizer, fragments.dictionary), fragments, parts.offsets)
+
+
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeListArray:
+    """Working in chunks keeps Arrow from growing any large buffer by doubling."""
+    firsts = range(0, len(texts), _TEXTS_PER_CHUNK)
+    split = [pc.ascii_split_whitespace(texts.slice(first, _TEXTS_PER_CHUNK)) for first in firsts]
+    bounds = [pa.array(chunk.offsets.to_numpy().copy()) for chunk in split]
+    coded = pa.chunked_array([chunk.flatten() for chunk in split]).dictionary_encode().chunks
+    del split
+    word_ids = _encode_words(tokenizer, coded[-1].dictionary)
+    return pa.concat_arrays(
+        [_joined(word_ids, *chunk) for chunk in zip(coded, bounds, strict=True)]
+    )
 
 
 def encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
