@@ -12,6 +12,7 @@ from skyledger.queries.inputs import FIRST_RUN
 from skyledger.queries.sql import statement
 from skyledger.queries.stations import station_gated_publish
 from skyledger.schema import DAILY, MONTHLY
+from skyledger.sinks.partitioned import BUCKETS_SETTING
 from tests import brute_force
 from tests.building import NAN, feed, frame, observation, write_tables
 from tests.comparing import assert_same_rows, database
@@ -82,14 +83,15 @@ def test_outliers_lie_strictly_beyond_their_limits(spark):
     )
 
 
-def test_a_failing_station_keeps_its_last_good_rows(spark, tmp_path):
+def test_a_failing_station_keeps_its_last_good_rows(spark, settings, tmp_path):
+    settings({BUCKETS_SETTING: "1"})
     first = [observation("2023-01-01", station_id) for station_id in (1, 2)]
     later = [
         observation("2023-02-01", 1),
         observation("2023-02-01", 2, humidity=1.5),
         observation("2023-02-01", 3, wind_speed_kmh=-1.0),
     ]
-    publisher = StationPublisher(spark, str(tmp_path), buckets=1)
+    publisher = StationPublisher(spark, str(tmp_path))
     publisher.publish_observations(feed(spark, first), run_no=1)
     publisher.publish_observations(feed(spark, first + later), run_no=2)
     for name, published in publisher.published.items():
