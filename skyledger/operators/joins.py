@@ -4,10 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from skyledger.tasks import shuffle_partitions
 
 BROADCAST_ROWS = "spark.skyledger.broadcastRows"
+BROADCAST_BYTES = "spark.skyledger.broadcastBytes"
+
+_UNBOUNDED_TYPES = (ArrayType, BinaryType, MapType, StringType, StructType)
 
 
 def join_groups(
@@ -54,10 +58,22 @@ def broadcast_if_small(rows: DataFrame, made_of: DataFrame | None = None) -> Dat
     return F.broadcast(rows) if (rows if made_of is None else made_of).count() <= limit else rows
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` are few, and their texts, arrays and structs are small when spelled as JSON."""
+    spark = rows.sparkSession
+    if rows.count() > broadcast_limit(spark):
+        return False
+    wide = [field.name for field in rows.schema if isinstance(field.dataType, _UNBOUNDED_TYPES)]
+    if not wide:
+        return True
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct(*wide))))).first()[0] or 0
+    return size <= int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
+
+
 def join_stored(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """`join_salted` for `groups` that are cheap to count: if they are few they are broadcast."""
-    if groups.count() <= broadcast_limit(rows.sparkSession):
+    """`join_salted` for `groups` that are cheap to scan: if they are small they are broadcast."""
+    if _fits_broadcast(groups):
         return join_groups(rows, F.broadcast(groups), keys, how)
     return join_salted(rows, groups, keys, spread_by, how)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import ordering
 from skyledger.operators.components import connected_components
-from skyledger.operators.joins import join_groups
+from skyledger.operators.joins import BROADCAST_BYTES, join_groups, join_stored
 from skyledger.operators.medians import exact_median
 from skyledger.operators.spatial import located, nearest_neighbours
 from tests.building import frame, station, table
@@ -110,6 +110,18 @@ def test_a_hot_key_is_split_when_the_groups_are_too_large_to_broadcast(spark, se
     assert joined._jdf.queryExecution().executedPlan().toString().count("skew=true") == 2
 
 
+@pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (1000, False)])
+def test_few_groups_are_broadcast_only_if_they_are_small(spark, settings, length, is_broadcast):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES: "2000"})
+    groups = spark.range(3).selectExpr("id AS key", f"array(repeat('a', {length} + id)) AS names")
+    joined = join_stored(spark.range(20).selectExpr("id % 4 AS key", "id"), groups, KEYS, "id")
+    assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+    assert_same_rows(
+        joined.selectExpr("id", "length(names[0])"),
+        [(number, length + number % 4) for number in range(20) if number % 4 < 3],
+    )
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = random.Random(4).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600)), (700, 700)]
