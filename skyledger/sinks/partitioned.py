@@ -19,7 +19,7 @@ from skyledger.operators.joins import broadcast_limit, join_groups
 from skyledger.schema import STATION
 from skyledger.workspace import materialise
 
-# How many partitions a table of stations has. It must stay the same for the table's lifetime.
+# How many partitions a table of stations has. A table refuses any but its first number.
 BUCKETS_SETTING = "spark.skyledger.stationBuckets"
 # After every so many changes, the partitions of the last one are compacted if they need it.
 COMPACT_EVERY = 16
@@ -27,12 +27,16 @@ COMPACT_EVERY = 16
 SPARE_FILES = 100
 _WORTHWHILE_FILE_BYTES = 4 << 20
 _FILE_ORDER = ("utc_day", STATION, "observed_at")
+_BUCKETS_MARKER = "_buckets-"
+
+
+def _bucket_count() -> int:
+    return int(SparkSession.active().conf.get(BUCKETS_SETTING, "8"))
 
 
 def station_bucket() -> Column:
     """A partition column for tables that change station by station."""
-    buckets = int(SparkSession.active().conf.get(BUCKETS_SETTING, "8"))
-    return F.expr(f"pmod(hash({STATION}), {buckets}) AS station_bucket")
+    return F.expr(f"pmod(hash({STATION}), {_bucket_count()}) AS station_bucket")
 
 
 @dataclass(frozen=True)
@@ -199,6 +203,8 @@ class PartitionedTable:
         return rows.selectExpr(*self.columns, "false AS _hides")
 
     def _append(self, change: DataFrame, partitions: Collection = ()) -> None:
+        if self._buckets_marker and self._buckets_marker not in self._child_names():
+            filesystem.touch(self.spark, f"{self.path}/{self._buckets_marker}")
         self._finish_compaction()
         done, markers = self._changes("done"), f"{self.path}/_changes"
         number = max([0, *done, *self._changes("open")]) + 1
@@ -214,8 +220,21 @@ class PartitionedTable:
         if number % COMPACT_EVERY == 0:
             self.compact(partitions)
 
-    def _folders(self, partitions: Collection | None) -> list[str]:
+    @property
+    def _buckets_marker(self) -> str | None:
+        return f"{_BUCKETS_MARKER}{_bucket_count()}" if self.partition == "station_bucket" else None
+
+    def _child_names(self) -> set[str]:
+        """Under another bucket count a station's rows would be missed, and so stored twice."""
         names = set(filesystem.child_names(self.spark, self.path))
+        for name in names:
+            if name.startswith(_BUCKETS_MARKER) and name != self._buckets_marker:
+                count = name.removeprefix(_BUCKETS_MARKER)
+                raise ValueError(f"{self.path} needs {BUCKETS_SETTING}={count}")
+        return names
+
+    def _folders(self, partitions: Collection | None) -> list[str]:
+        names = self._child_names()
         if partitions is not None:
             names &= {f"{self.partition}={value}" for value in partitions}
         return [f"{self.path}/{name}" for name in names if name.startswith(f"{self.partition}=")]

@@ -103,6 +103,20 @@ def test_a_failing_station_keeps_its_last_good_rows(spark, settings, tmp_path):
         )
 
 
+def test_published_tables_refuse_another_bucket_count(spark, settings, tmp_path):
+    rows = feed(spark, [observation("2023-01-01", station_id) for station_id in range(6)])
+    settings({BUCKETS_SETTING: "1"})
+    StationPublisher(spark, str(tmp_path)).publish_observations(rows, run_no=1)
+    settings({BUCKETS_SETTING: "5"})
+    publisher = StationPublisher(spark, str(tmp_path))
+    with pytest.raises(ValueError, match=f"{BUCKETS_SETTING}=1"):
+        publisher.publish_observations(rows, run_no=2)
+    settings({BUCKETS_SETTING: "1"})
+    for published in publisher.published.values():
+        runs = published.read().select("station_id", "run_no")
+        assert_same_rows(runs, [(station_id, 1) for station_id in range(6)])
+
+
 def test_each_station_is_published_from_its_last_passing_run(spark, odd_dir, tmp_path):
     rows = brute_force.files_of(odd_dir, "observations")
     early = write_tables(tmp_path, observations=[r for r in rows if r["received_at"] < FIRST_RUN])
