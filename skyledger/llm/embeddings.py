@@ -35,8 +35,9 @@ _ROUNDING_MARGIN = 1e-4
 class Search:
     """Vectors are linked from `cosine` on; a pair right there is found with probability `recall`.
 
-    The index is fitted on at most `sample_size` vectors. It has as many lists as the square root of
-    all vectors, if the sample has eight for each. `block` members meet `block` queries at a time.
+    The index is fitted on at most `sample_size` vectors, and its probes are measured on as many
+    others. It has as many lists as the square root of all vectors, if the sample has eight for
+    each. `block` members meet `block` queries at a time.
     """
 
     cosine: float = 0.95
@@ -53,10 +54,12 @@ def _vectors(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
 
 def _fit(vectors: DataFrame, count: int, search: Search) -> Index:
     draw = F.pmod(F.xxhash64("vec_id"), F.lit(count))
-    drawn = vectors.where(draw < search.sample_size).orderBy(draw, "vec_id")
-    sample = _vectors(drawn.limit(search.sample_size).select("embedding").toArrow())
+    wanted = 2 * search.sample_size
+    drawn = vectors.where(draw < wanted).orderBy(draw, "vec_id")
+    both = _vectors(drawn.limit(wanted).select("embedding").toArrow())
+    sample, held_out = np.array_split(both, 2)
     lists = max(min(math.isqrt(count), len(sample) // _SAMPLE_PER_LIST), 1)
-    return fit_index(sample, lists, search.cosine, search.recall)
+    return fit_index(sample, held_out, lists, search.cosine, search.recall)
 
 
 def _assign(vectors: DataFrame, shared: Broadcast) -> DataFrame:

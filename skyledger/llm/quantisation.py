@@ -102,11 +102,17 @@ def _sufficient_probes(units: np.ndarray, centres: np.ndarray, cosine: float, re
     return int(np.quantile(np.concatenate(needed), recall, method="higher"))
 
 
-def fit_index(sample: np.ndarray, lists: int, cosine: float, recall: float) -> Index:
-    """Fit on a random sample, with probes that find the share `recall` of pairs at `cosine`."""
+def fit_index(
+    sample: np.ndarray, held_out: np.ndarray, lists: int, cosine: float, recall: float
+) -> Index:
+    """Fit on a random sample, with probes that find the share `recall` of pairs at `cosine`.
+
+    The probes are measured on `held_out`, which takes no part in the fit. A vector of the sample
+    pulls its centre towards itself, and so needs fewer probes than the rest of the table.
+    """
     units = unit(sample)
     centres = _k_means(units, lists)
     some = units[-CODES * _ROWS_PER_CODE :]
     residuals = some - centres[_nearest(some, centres)]
     codebooks = np.stack([_k_means(part, CODES) for part in _subspaces(residuals)])
-    return Index(centres, codebooks, _sufficient_probes(units, centres, cosine, recall))
+    return Index(centres, codebooks, _sufficient_probes(unit(held_out), centres, cosine, recall))

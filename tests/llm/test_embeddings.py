@@ -44,6 +44,16 @@ def test_pairs_just_over_the_threshold_are_found_and_none_below_it(spark):
     assert (n_links <= expected).all() and n_links.sum() >= 0.98 * expected.sum() > 0
 
 
+def test_recall_holds_on_a_table_much_larger_than_the_sample(spark):
+    chance, pairs, cosine = np.random.default_rng(3), 5000, 0.9501
+    bases, others = units(chance.normal(size=(pairs, 256))), chance.normal(size=(pairs, 256))
+    aside = units(others - bases * (others * bases).sum(axis=1, keepdims=True))
+    vectors = np.vstack([bases, cosine * bases + np.sqrt(1 - cosine**2) * aside])
+    # 100 lists, with eight sample vectors for each.
+    found = near_duplicate_vectors(table(spark, vectors), Search(sample_size=800))
+    assert found.where("n_links = 1").count() / len(vectors) >= 0.985
+
+
 def test_a_hot_cluster_is_cut_into_tiles_and_still_counted_exactly(spark, as_at_scale):
     chance = np.random.default_rng(2)
     cluster = 1 + 0.12 * chance.normal(size=(400, 21))
