@@ -2,7 +2,7 @@
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import count
+from itertools import accumulate, count
 from typing import NamedTuple
 
 from skyledger.tasks import ship_with_tasks
@@ -18,6 +18,8 @@ FRUITLESS_EDITS = 4
 # A gap between two matches that takes more edits than this holds text of its own.
 GAP_EDITS = 16
 
+_ROUNDING_MARGIN = 1e-6
+
 
 class Match(NamedTuple):
     """Seeds on one diagonal: the first is `at` and `source_at`, the last `reach` words on."""
@@ -35,6 +37,14 @@ class Passage(NamedTuple):
     edits: int
 
 
+class _Run(NamedTuple):
+    """Unchanged words `first` up to `stop` of an alignment, which has `edits` before them."""
+
+    first: int
+    stop: int
+    edits: int
+
+
 def chain_matches(matches: Sequence[Match], seed_words: int) -> Iterator[list[Match]]:
     """Split `matches`, given in text order, into the best chains that ascend in both texts.
 
@@ -84,48 +94,106 @@ def _wavefronts(words: Sequence[int], source: Sequence[int]) -> Iterator[dict[in
         reached = {lead: min(at, len(words), len(source) - lead) for lead, at in furthest}
 
 
-def edit_distance(words: Sequence[int], source: Sequence[int], limit: int) -> int | None:
-    """The fewest words to replace, insert or delete, or None if that is more than `limit`."""
-    for edits, reached in zip(range(limit + 1), _wavefronts(words, source)):
-        if reached.get(len(source) - len(words)) == len(words):
-            return edits
-    return None
+def _trace(fronts: list[dict[int, int]], lead: int) -> list[_Run]:
+    """The runs of the alignment that ends on `lead` in the last of `fronts`. Some may be empty."""
+    runs = []
+    for edits in range(len(fronts) - 1, 0, -1):
+        stop, before = fronts[edits][lead], fronts[edits - 1]
+        steps = (lead, 1), (lead + 1, 1), (lead - 1, 0)
+        first, lead = max((before[n] + step, n) for n, step in steps if n in before)
+        runs.append(_Run(min(first, stop), stop, edits))
+    return [_Run(0, fronts[0][0], 0), *runs[::-1]]
 
 
-def _extension(words: Sequence[int], source: Sequence[int]) -> tuple[int, int]:
-    """The length and edits of the best alignment of a beginning of `words` with one of `source`."""
-    length, spent = 0, 0
+def _extension(words: Sequence[int], source: Sequence[int]) -> list[_Run]:
+    """The best alignment of a beginning of `words` with one of `source`."""
+    length, spent, fronts = 0, 0, []
     for edits, reached in enumerate(_wavefronts(words, source)):
+        fronts.append(reached)
         furthest = max(reached.values())
         if furthest - EDIT_COST * edits > length - EDIT_COST * spent:
             length, spent = furthest, edits
         elif edits - spent >= FRUITLESS_EDITS:
-            return length, spent
+            return _trace(fronts[: spent + 1], max(fronts[spent], key=fronts[spent].get))
+
+
+def _bridge(words: Sequence[int], source: Sequence[int], limit: int) -> list[_Run] | None:
+    """The best alignment of all `words` with all of `source`, if it is within `limit` edits."""
+    fronts, lead = [], len(source) - len(words)
+    for _, reached in zip(range(limit + 1), _wavefronts(words, source)):
+        fronts.append(reached)
+        if reached.get(lead) == len(words):
+            return _trace(fronts, lead)
+    return None
+
+
+def edit_distance(words: Sequence[int], source: Sequence[int], limit: int) -> int | None:
+    """The fewest words to replace, insert or delete, or None if that is more than `limit`."""
+    runs = _bridge(words, source, limit)
+    return runs[-1].edits if runs else None
+
+
+def _append(runs: list[_Run], more: list[_Run]) -> None:
+    """Continue `runs` with an alignment that starts where they end."""
+    first, at, edits = runs.pop()
+    runs.append(_Run(first, at + more[0].stop, edits))
+    runs.extend(_Run(at + run.first, at + run.stop, edits + run.edits) for run in more[1:])
+
+
+def _parts(runs: list[_Run], min_words: int, max_edit_rate: float) -> Iterator[Passage]:
+    """Every part of an alignment that is long and close enough, and lies in no other such part."""
+    runs = [run for run in runs if run.first < run.stop]
+    slack = list(accumulate((max_edit_rate * run.stop - run.edits for run in runs[::-1]), max))
+    covered = 0
+    for first, _, edits in runs:
+        last = runs[-1 - bisect_left(slack, max_edit_rate * first - edits - _ROUNDING_MARGIN)]
+        if last.stop - first >= min_words and last.stop > covered:
+            yield Passage(first, last.stop, last.edits - edits)
+            covered = last.stop
+
+
+def _exact_runs(
+    chain: Sequence[Match], words: Sequence[int], source: Sequence[int]
+) -> Iterator[Passage]:
+    """The unchanged words around each match, which a chain may leave before they end."""
+    stops: dict[int, int] = {}
+    for at, source_at, reach in chain:
+        if at >= stops.get(source_at - at, 0):
+            back = next(_wavefronts(words[:at][::-1], source[:source_at][::-1]))[0]
+            on = next(_wavefronts(words[at + reach :], source[source_at + reach :]))[0]
+            stops[source_at - at] = at + reach + on
+            yield Passage(at - back, at + reach + on, 0)
 
 
 def align_chain(
-    chain: Sequence[Match], words: Sequence[int], source: Sequence[int], max_edit_rate: float
+    chain: Sequence[Match],
+    words: Sequence[int],
+    source: Sequence[int],
+    min_words: int,
+    max_edit_rate: float,
 ) -> Iterator[Passage]:
-    """The stretches of `words` that align with `source` along `chain`, extended at both ends.
+    """The repeats of `source` in `words` along `chain`, extended at both ends. They may overlap.
 
     A gap between two matches is bridged if its edits stay within `GAP_EDITS` and twice
     `max_edit_rate`. Any other ends the passage, so a long match takes no unrelated text with it.
+    Of an alignment with too many edits, every part of `min_words` that meets the rate is kept.
     """
-    first, edits = None, 0
+    chain = [m for m in chain if words[m.at :][: m.reach] == source[m.source_at :][: m.reach]]
+    exact = _exact_runs(chain, words, source)
+    yield from (run for run in exact if run.stop - run.first >= min_words)
+    runs: list[_Run] = []
     for match, following in zip(chain, [*chain[1:], None]):
-        if first is None:
-            length, edits = _extension(words[: match.at][::-1], source[: match.source_at][::-1])
-            first = match.at - length
+        if not runs:
+            back = _extension(words[: match.at][::-1], source[: match.source_at][::-1])
+            runs = [_Run(match.at - b.stop, match.at - b.first, -b.edits) for b in back[::-1]]
         at, source_at = match.at + match.reach, match.source_at + match.reach
-        own, theirs = words[match.at : at], source[match.source_at : source_at]
-        if own != theirs:
-            edits += sum(word != other for word, other in zip(own, theirs))
+        runs[-1] = runs[-1]._replace(stop=at)
         if following:
             gap, source_gap = words[at : following.at], source[source_at : following.source_at]
             limit = min(int(2 * max_edit_rate * max(len(gap), len(source_gap))), GAP_EDITS)
-            if (bridge := edit_distance(gap, source_gap, limit)) is not None:
-                edits += bridge
+            if bridge := _bridge(gap, source_gap, limit):
+                _append(runs, bridge)
                 continue
-        length, more = _extension(words[at:], source[source_at:])
-        yield Passage(first, min(at + length, len(words)), edits + more)
-        first = None
+        _append(runs, _extension(words[at:], source[source_at:]))
+        yield from _parts(runs, min_words, max_edit_rate)
+        runs = []

@@ -201,10 +201,9 @@ def _passages(words: memoryview, chains: list[dict], blocks: list[dict], repeats
         links = [Match(at, source_at - skipped, reach) for at, source_at, reach in matches.tolist()]
         numbers = range(chain["first_block"], chain["last_block"] + 1)
         source = memoryview(b"".join(fetched.get((chain["source"], n), b"") for n in numbers))
-        for passage in align_chain(links, words, source.cast("I"), repeats.max_edit_rate):
-            length = passage.stop - passage.first
-            if length >= repeats.min_words and passage.edits <= repeats.max_edit_rate * length:
-                found.append((passage, chain["source"]))
+        limits = repeats.min_words, repeats.max_edit_rate
+        for passage in align_chain(links, words, source.cast("I"), *limits):
+            found.append((passage, chain["source"]))
     covered = 0
     for (first, stop, edits), source in sorted(found, key=lambda f: (f[0].first, -f[0].stop)):
         if stop > covered:

@@ -47,6 +47,17 @@ def test_a_passage_is_found_even_if_its_parts_came_first_elsewhere(spark):
     assert remaining_words(spark, texts) == [*texts[:3], []]
 
 
+def test_an_exact_passage_goes_even_if_the_text_around_it_is_only_similar(spark):
+    source = prose(random.Random(5), 295)
+    # Made up for the test: every fifth word is changed, except in words 120 to 174.
+    changed = {*range(4, 120, 5), *range(175, 295, 5)}
+    spun = ["changed" if n in changed else word for n, word in enumerate(source)]
+    found = find_repeated_passages(documents(spark, map(" ".join, [source, spun]))).collect()
+    removed = {n for passage in found for n in range(passage.first_word, passage.end_word)}
+    assert removed.issuperset(range(120, 175))
+    assert all(passage.doc_id == 1 and passage.identity >= 0.85 for passage in found)
+
+
 def test_odd_rows_are_left_alone_and_repeated_rows_are_cut_alike(spark):
     passage = "\n".join(prose(random.Random(4), 80))
     stay = [*ODD_TEXTS, *ODD_TEXTS, {"doc_id": None, "text": passage}]
