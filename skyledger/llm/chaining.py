@@ -174,8 +174,8 @@ def align_chain(
 ) -> Iterator[Passage]:
     """The repeats of `source` in `words` along `chain`, extended at both ends. They may overlap.
 
-    A gap between two matches is bridged if its edits stay within `GAP_EDITS` and twice
-    `max_edit_rate`. Any other ends the passage, so a long match takes no unrelated text with it.
+    A gap between two matches is bridged if its edits stay within `GAP_EDITS`. Where both sides are
+    long enough alone they must also stay within twice `max_edit_rate`, to spare unrelated text.
     Of an alignment with too many edits, every part of `min_words` that meets the rate is kept.
     """
     chain = [m for m in chain if words[m.at :][: m.reach] == source[m.source_at :][: m.reach]]
@@ -191,6 +191,8 @@ def align_chain(
         if following:
             gap, source_gap = words[at : following.at], source[source_at : following.source_at]
             limit = min(int(2 * max_edit_rate * max(len(gap), len(source_gap))), GAP_EDITS)
+            if min(at - runs[0].first, chain[-1].at + chain[-1].reach - following.at) < min_words:
+                limit = GAP_EDITS
             if bridge := _bridge(gap, source_gap, limit):
                 _append(runs, bridge)
                 continue

@@ -1,35 +1,42 @@
 """Passages that repeat across documents, word for word or nearly so, found by collinear chaining.
 
-1. Seeds are the minimisers among a document's k-mers of words.
+1. Every k-mer of words is a seed, and k is so small that the edits of a repeat leave some whole.
 2. Each seed is matched with its first occurrence in the corpus, so a passage in n documents makes
    n matches and not n squared.
 3. A document's matches with one source are chained.
 4. Only for chains that may be long enough are the source's words fetched and aligned.
 
-No group holds more than one row for each batch of the input, or more than one document's worth.
+No task holds more of a seed than one occurrence for each slice of the input.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import batches
 from skyledger.llm.chaining import Match, Passage, align_chain, chain_matches
 from skyledger.llm.words import hash_windows, hash_words
 from skyledger.operators.joins import broadcast_if_small, join_salted
-from skyledger.tasks import ship_with_tasks
+from skyledger.tasks import ship_with_tasks, spread
 from skyledger.workspace import materialise, materialise_result
 
 ship_with_tasks(__name__)
 
 # A source's words are fetched in blocks of this many.
 _BLOCK_WORDS = 128
+# Seeds are dealt out from slices of this much text, into as many buckets as there are slices.
+_BUCKET_BYTES = 4 << 20
+# So many bits tell the seeds of one bucket apart. A false match fails when the words are aligned.
+_KEY_BITS = 40
 _PASSAGE_FIELDS = (
     "doc_id long, first_byte int, end_byte int, first_word int, end_word int, "
     "source_id long, identity double"
@@ -40,110 +47,121 @@ _PASSAGE_FIELDS = (
 class Repeats:
     """A repeat has `min_words` or more, and at most `max_edit_rate` edits for each of them.
 
-    Of any `window` consecutive k-mers of `seed_words` words one is a seed, so two texts that share
-    `seed_words + window - 1` words in a row are sure to share a seed.
+    It ends where going on would gain too few words for each edit; see `chaining.EDIT_COST`.
     """
 
     min_words: int = 50
     max_edit_rate: float = 0.15
-    seed_words: int = 8
-    window: int = 12
 
     def __post_init__(self):
-        if self.least_reach < 0:
-            raise ValueError("min_words is too small for this seed_words and window")
-
-    @property
+        if not 0 <= self.max_edit_rate < 0.5 or self._whole_kmers(1) < 2:
+            raise ValueError("min_words is too small, or max_edit_rate is not from 0 to below 0.5")
+
+    def _whole_kmers(self, width: int) -> int:
+        """The fewest k-mers that a repeat shares with its source. An edit spoils `width` at most."""
+        if width * self.max_edit_rate >= 1:
+            return 0
+        lengths = range(self.min_words, 2 * self.min_words + 1)
+        return min(n - width + 1 - width * int(self.max_edit_rate * n + 1e-9) for n in lengths)
+
+    @cached_property
+    def seed_words(self) -> int:
+        """The longest k-mer of which every repeat shares several, so that a lone one is chance."""
+        return max(k for k in range(1, self.min_words + 1) if self._whole_kmers(k) > 1)
+
+    @cached_property
     def least_reach(self) -> int:
-        """How far the last seed of an exact repeat lies from its first, at least."""
-        return self.min_words - self.seed_words - 2 * (self.window - 1)
+        """How far the last shared seed of a repeat lies from its first, at least."""
+        return self._whole_kmers(self.seed_words) - 1
 
 
-def _minimisers(part: pa.RecordBatch, repeats: Repeats) -> tuple[np.ndarray, ...]:
-    """The hash, document and place of each seed."""
+def _seeds(part: pa.RecordBatch, repeats: Repeats) -> np.ndarray:
+    """The hash, document and place of each seed, as three rows."""
     words = hash_words(part["text"])
-    kmers = np.pad(hash_windows(words.hashes, repeats.seed_words), (0, repeats.window))
-    text_numbers = batches.owners(words.bounds)
-    words_left = words.bounds[1:][text_numbers] - np.arange(len(text_numbers))
-    starts = np.flatnonzero(words_left >= repeats.seed_words + repeats.window - 1)
-    at = starts + sliding_window_view(kmers, repeats.window).argmin(axis=1)[starts]
-    # In periodic text every place is a minimiser; one in each window of places is enough.
-    rows = text_numbers[at]
-    seeds, at = kmers[at].view(np.int64), at - words.bounds[rows]
-    keys = np.stack([seeds, rows, at // repeats.window])
-    fresh = np.diff(keys, prepend=-1).any(axis=0)
-    return seeds[fresh], part["doc_id"].to_numpy()[rows[fresh]], at[fresh]
+    kmers = hash_windows(words.hashes, repeats.seed_words).view(np.int64)
+    bounds = batches.bounds_of((np.diff(words.bounds) - repeats.seed_words + 1).clip(0))
+    rows, at = batches.owners(bounds), batches.places(bounds)
+    return np.stack([kmers[words.bounds[rows] + at], part["doc_id"].to_numpy()[rows], at])
 
 
-def _match_seeds(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Each seed whose first occurrence is in another document, with that `source` and `source_at`.
+def _pack(seeds: np.ndarray) -> bytes:
+    """Bytes of equal significance are put together, where they compress well."""
+    planes = np.ascontiguousarray(seeds).view(np.uint8).reshape(3, -1, 8).swapaxes(1, 2)
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
-    Only its first occurrence in each batch, the leader, is shuffled by seed. The others follow it.
-    """
 
-    def elect(parts: Iterator[pa.RecordBatch]) -> batches.Outputs:
-        for batch in parts:
-            found = [_minimisers(part, repeats) for part in batches.slices(batch)]
-            seeds, ids, at = (np.concatenate(column) for column in zip(*found))
-            by_place = np.argsort(ids, kind="stable")
-            _, firsts, kinds = np.unique(seeds[by_place], return_index=True, return_inverse=True)
-            leaders = np.empty(len(seeds), np.int64)
-            leaders[by_place] = by_place[firsts[kinds]]
-            leads = leaders == np.arange(len(seeds))
-            followed = (pa.array(column[leaders], mask=leads) for column in (ids, at))
-            yield pa.array(seeds, mask=~leads), ids, at, *followed
-
-    schema = "seed long, doc_id long, at int, leader long, leader_at int"
-    seeds = materialise(batches.map_partitions(texts, elect, schema))
-    in_order = Window.partitionBy("seed").orderBy("doc_id", "at")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    elsewhere = F.col("source") != F.col("doc_id")
-    leaders = seeds.where(F.col("seed").isNotNull()).select(
-        "doc_id",
-        "at",
-        F.first("doc_id").over(so_far).alias("source"),
-        F.first("at").over(so_far).alias("source_at"),
-    )
-    matched = materialise(leaders.where(elsewhere).distinct())
-    followed = matched.withColumnsRenamed({"doc_id": "leader", "at": "leader_at"})
-    followers = (
-        seeds.where(F.col("seed").isNull())
-        .join(followed, ["leader", "leader_at"], "left")
-        .select(
-            "doc_id",
-            "at",
-            F.coalesce("source", "leader").alias("source"),
-            F.coalesce("source_at", "leader_at").alias("source_at"),
-        )
-    )
-    return matched.union(followers.where(elsewhere).distinct())
+def _unpack(row: dict) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(row["seeds"], 24 * row["size"], "zstd"), np.uint8)
+    return planes.reshape(3, 8, -1).swapaxes(1, 2).copy().view(np.int64)[..., 0]
 
 
-def _chains(at: np.ndarray, sources: np.ndarray, source_at: np.ndarray, repeats: Repeats):
-    """The sources and chains worth aligning, for one document's matched seeds in text order.
+def _match_seeds(texts: DataFrame, repeats: Repeats) -> DataFrame:
+    """Each seed whose first occurrence is in another document, with that `source` and `source_at`.
 
-    A short chain is kept within a long stretch of matched seeds, since the other seeds of its
-    passage may merely have occurred first in some other source.
+    Seeds travel packed, by bucket. Only the first occurrence in each slice, the leader, is held
+    while a bucket is matched. The others follow it, one pack at a time.
     """
-    steps = np.diff(at, prepend=at[0])
-    stretches = batches.run_bounds(np.cumsum(steps > 2 * repeats.window))
-    is_long = at[stretches[1:] - 1] - at[stretches[:-1]] >= repeats.least_reach
-    backed = set(at[is_long[batches.owners(stretches)]].tolist())
-    turns = np.diff(np.stack([sources, source_at - at]), prepend=0).any(axis=0)
-    runs = batches.run_bounds(np.cumsum(turns | (steps > repeats.window)))
-    firsts, reaches = runs[:-1], at[runs[1:] - 1] - at[runs[:-1]]
-    matches = defaultdict(list)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    buckets = math.ceil(size / _BUCKET_BYTES)
+
+    def deal(parts: Iterator[pa.RecordBatch]) -> batches.Outputs:
+        for part in (part for batch in parts for part in batches.slices(batch, size=_BUCKET_BYTES)):
+            by_id = part.take(np.unique(part["doc_id"].to_numpy(), return_index=True)[1])
+            seeds = np.hstack([_seeds(piece, repeats) for piece in batches.slices(by_id)])
+            packs = 2 * (seeds[0] % buckets)
+            packs += pd.Index(seeds[0]).duplicated()
+            seeds[0] = seeds[0].view(np.uint64) >> (64 - _KEY_BITS)
+            order = np.argsort(packs.astype(np.min_scalar_type(2 * buckets)), kind="stable")
+            if len(order):
+                seeds, bounds = seeds.take(order, axis=1), batches.run_bounds(packs[order])
+                packed = [_pack(seeds[:, first:stop]) for first, stop in pairwise(bounds)]
+                yield *np.divmod(packs[order[bounds[:-1]]], 2), np.diff(bounds), packed
+
+    def match(parts: Iterator[pa.RecordBatch]) -> batches.Outputs:
+        pieces = (piece for batch in parts for piece in batches.slices(batch, "seeds"))
+        rows = (row for piece in pieces for row in piece.to_pylist())
+        for (_, follows), group in groupby(rows, lambda row: (row["bucket"], row["follows"])):
+            packs = map(_unpack, group)
+            for keys, ids, at in packs if follows else [np.hstack(list(packs))]:
+                if not follows:
+                    kinds, known = pd.Index(keys).factorize()
+                    source, source_at = np.full((2, len(known)), np.iinfo(np.int64).max)
+                    np.minimum.at(source, kinds, ids)
+                    own = source[kinds] == ids
+                    np.minimum.at(source_at, kinds[own], at[own])
+                else:
+                    kinds = known.get_indexer(keys)
+                later = source[kinds] != ids
+                yield ids[later], at[later], source[kinds[later]], source_at[kinds[later]]
+
+    dealt = batches.map_partitions(texts, deal, "bucket int, follows int, size int, seeds binary")
+    in_order = spread(dealt, "bucket").sortWithinPartitions("bucket", "follows")
+    schema = "doc_id long, at int, source long, source_at int"
+    return batches.map_partitions(in_order, match, schema)
+
+
+def _chains(at: np.ndarray, sources: np.ndarray, source_at: np.ndarray, width: int, reach: int):
+    """The sources and chains of at least `reach`, for one document's seeds of `width` words."""
+    order = np.lexsort([at, source_at - at, sources])
+    at, sources, source_at = at[order], sources[order], source_at[order]
+    turns = (sources[1:] != sources[:-1]) | (np.diff(source_at - at) != 0) | (np.diff(at) > 1)
+    firsts = np.flatnonzero(np.append(True, turns))
+    reaches = at[np.append(firsts[1:], len(at)) - 1] - at[firsts]
     fields = sources[firsts], at[firsts], source_at[firsts], reaches
-    for source, *match in np.column_stack(fields).tolist():
-        matches[source].append(Match(*match))
+    matches = defaultdict(list)
+    for source, *values in sorted(np.column_stack(fields).tolist()):
+        own, match = matches[source], Match(*values)
+        if not own or match.at > own[-1].at + own[-1].reach:
+            own.append(match)
+        elif match.reach >= reach:
+            yield source, [match]
     for source, own in matches.items():
-        for chain in chain_matches(own, repeats.seed_words):
-            reach = chain[-1].at + chain[-1].reach - chain[0].at
-            if reach >= repeats.least_reach or any(match.at in backed for match in chain):
+        for chain in chain_matches(own, width) if len(own) > 1 else [own]:
+            if chain[-1].at + chain[-1].reach - chain[0].at >= reach:
                 yield source, chain
 
 
-def _chain_seeds(matches: DataFrame, repeats: Repeats) -> DataFrame:
+def _chain_seeds(matches: DataFrame, repeats: Repeats, reach: int) -> DataFrame:
     """One row for each chain, with the blocks of its source that hold it and a wide margin."""
     margin = 2 * repeats.min_words
 
@@ -153,10 +171,10 @@ def _chain_seeds(matches: DataFrame, repeats: Repeats) -> DataFrame:
         )
         found = []
         for rows in docs:
-            if np.ptp(at[rows]) < repeats.least_reach:
+            if rows.stop - rows.start <= reach:
                 continue
-            order = rows.start + np.unique(at[rows], return_index=True)[1]
-            for source, links in _chains(at[order], sources[order], source_at[order], repeats):
+            own = at[rows], sources[rows], source_at[rows]
+            for source, links in _chains(*own, repeats.seed_words, reach):
                 first = max(links[0].source_at - margin, 0) // _BLOCK_WORDS
                 last = (links[-1].source_at + links[-1].reach + margin) // _BLOCK_WORDS
                 packed = np.array(links, np.int32).tobytes()
@@ -244,7 +262,7 @@ def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> Dat
 
     def find() -> DataFrame:
         chains = materialise_result(
-            spark, lambda: _chain_seeds(_match_seeds(texts, repeats), repeats)
+            spark, lambda: _chain_seeds(_match_seeds(texts, repeats), repeats, repeats.least_reach)
         )
         return _align(texts, chains, repeats)
 

@@ -1,6 +1,7 @@
 """Repeated passages, planted in made-up documents."""
 
 import random
+from itertools import product
 
 from skyledger.llm import queries
 from skyledger.llm.passages import cut_passages, find_repeated_passages
@@ -58,6 +59,20 @@ def test_an_exact_passage_goes_even_if_the_text_around_it_is_only_similar(spark)
     assert all(passage.doc_id == 1 and passage.identity >= 0.85 for passage in found)
 
 
+def test_short_passages_are_found_up_to_the_edit_rate(spark):
+    chance, texts = random.Random(6), []
+    # Made up for the test: copies with evenly spaced, scattered or adjacent words changed.
+    for length, percent, _ in product((50, 54, 60, 80, 100), (5, 10, 15), range(10)):
+        edits = length * percent // 100
+        even = [(n + 1) * length // (edits + 1) for n in range(edits)]
+        for places in even, chance.sample(range(5, length - 5), edits), range(20, 20 + edits):
+            source = prose(chance, length)
+            texts += [source, ["changed" if n in places else w for n, w in enumerate(source)]]
+    left = remaining_words(spark, texts)
+    assert left[::2] == texts[::2]
+    assert left[1::2].count([]) == len(texts) // 2
+
+
 def test_odd_rows_are_left_alone_and_repeated_rows_are_cut_alike(spark):
     passage = "\n".join(prose(random.Random(4), 80))
     stay = [*ODD_TEXTS, *ODD_TEXTS, {"doc_id": None, "text": passage}]
