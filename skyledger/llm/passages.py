@@ -5,6 +5,9 @@
    n matches and not n squared.
 3. A document's matches with one source are chained.
 4. Only for chains that may be long enough are the source's words fetched and aligned.
+5. Where a long stretch of matched seeds is left uncut, its seeds go on to their next occurrences,
+   ever more at a time, until it is cut or no long stretch has an earlier occurrence left to try.
+   Its windows of `min_words` go to their first occurrence too, so no exact repeat is missed.
 
 No task holds more of a seed than one occurrence for each slice of the input.
 """
@@ -19,12 +22,12 @@ from itertools import groupby, pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm import batches
 from skyledger.llm.chaining import Match, Passage, align_chain, chain_matches
-from skyledger.llm.words import hash_windows, hash_words
+from skyledger.llm.words import Words, hash_windows, hash_words
 from skyledger.operators.joins import broadcast_if_small, join_salted
 from skyledger.tasks import ship_with_tasks, spread
 from skyledger.workspace import materialise, materialise_result
@@ -37,6 +40,13 @@ _BLOCK_WORDS = 128
 _BUCKET_BYTES = 4 << 20
 # So many bits tell the seeds of one bucket apart. A false match fails when the words are aligned.
 _KEY_BITS = 40
+# A stretch of matched seeds goes on across the seeds that so many edits in a row can spoil.
+_STRETCH_EDITS = 3
+# Each pass takes an unsettled seed this many times as far through its occurrences.
+_PARTNER_GROWTH = 32
+# The size of the bitmap that keeps most other seeds out of the search for those occurrences.
+_FILTER_WORDS = 1 << 20
+_KMER_FIELDS = "seed long, doc_id long, at int, width int, leads boolean, context array<long>"
 _PASSAGE_FIELDS = (
     "doc_id long, first_byte int, end_byte int, first_word int, end_word int, "
     "source_id long, identity double"
@@ -75,13 +85,19 @@ class Repeats:
         return self._whole_kmers(self.seed_words) - 1
 
 
+def _kmers(words: Words, width: int) -> np.ndarray:
+    """The hash, text number and place of every `width` words, as three rows."""
+    kmers = hash_windows(words.hashes, width).view(np.int64)
+    bounds = batches.bounds_of((np.diff(words.bounds) - width + 1).clip(0))
+    rows, at = batches.owners(bounds), batches.places(bounds)
+    return np.stack([kmers[words.bounds[rows] + at], rows, at])
+
+
 def _seeds(part: pa.RecordBatch, repeats: Repeats) -> np.ndarray:
     """The hash, document and place of each seed, as three rows."""
-    words = hash_words(part["text"])
-    kmers = hash_windows(words.hashes, repeats.seed_words).view(np.int64)
-    bounds = batches.bounds_of((np.diff(words.bounds) - repeats.seed_words + 1).clip(0))
-    rows, at = batches.owners(bounds), batches.places(bounds)
-    return np.stack([kmers[words.bounds[rows] + at], part["doc_id"].to_numpy()[rows], at])
+    seeds = _kmers(hash_words(part["text"]), repeats.seed_words)
+    seeds[1] = part["doc_id"].to_numpy()[seeds[1]]
+    return seeds
 
 
 def _pack(seeds: np.ndarray) -> bytes:
@@ -161,8 +177,19 @@ def _chains(at: np.ndarray, sources: np.ndarray, source_at: np.ndarray, width: i
                 yield source, chain
 
 
+def _in_stretches(at: np.ndarray, repeats: Repeats) -> np.ndarray:
+    """Those of the ascending places `at` whose seeds lie in a stretch as long as a repeat."""
+    breaks = np.diff(at, prepend=at[:1]) > _STRETCH_EDITS * repeats.seed_words + 1
+    bounds = batches.run_bounds(np.cumsum(breaks))
+    is_long = at[bounds[1:] - 1] - at[bounds[:-1]] + repeats.seed_words >= repeats.min_words
+    return at[is_long[batches.owners(bounds)]]
+
+
 def _chain_seeds(matches: DataFrame, repeats: Repeats, reach: int) -> DataFrame:
-    """One row for each chain, with the blocks of its source that hold it and a wide margin."""
+    """One row for each chain, with the blocks of its source that hold it and a wide margin.
+
+    A row without a `source` has the document's seeds in long stretches, one bit for each place.
+    """
     margin = 2 * repeats.min_words
 
     def chain(batch: pa.RecordBatch, docs: list[slice]) -> batches.Outputs:
@@ -179,6 +206,9 @@ def _chain_seeds(matches: DataFrame, repeats: Repeats, reach: int) -> DataFrame:
                 last = (links[-1].source_at + links[-1].reach + margin) // _BLOCK_WORDS
                 packed = np.array(links, np.int32).tobytes()
                 found.append((int(ids[rows.start]), source, first, last, packed))
+            if len(places := _in_stretches(np.sort(at[rows]), repeats)):
+                bits = np.packbits(np.bincount(places) > 0).tobytes()
+                found.append((int(ids[rows.start]), None, None, None, bits))
         if found:
             yield np.array(found, object).T
 
@@ -210,7 +240,7 @@ def _source_blocks(texts: DataFrame, chains: DataFrame) -> DataFrame:
 
 
 def _passages(words: memoryview, chains: list[dict], blocks: list[dict], repeats: Repeats):
-    """One document's repeats in text order, trimmed not to overlap, with source and identity."""
+    """One document's repeats that lie in no other, in text order, with source and identity."""
     fetched = {(block["source"], block["block"]): block["words"] for block in blocks}
     found: list[tuple[Passage, int]] = []
     for chain in sorted(chains, key=lambda chain: (chain["source"], chain["matches"])):
@@ -225,7 +255,7 @@ def _passages(words: memoryview, chains: list[dict], blocks: list[dict], repeats
     covered = 0
     for (first, stop, edits), source in sorted(found, key=lambda f: (f[0].first, -f[0].stop)):
         if stop > covered:
-            yield max(first, covered), stop, source, 1 - edits / (stop - first)
+            yield first, stop, source, 1 - edits / (stop - first)
             covered = stop
 
 
@@ -241,14 +271,174 @@ def _align(texts: DataFrame, chains: DataFrame, repeats: Repeats) -> DataFrame:
                 found.append((doc["doc_id"], *edges[[first, stop]].tolist(), first, stop, *origin))
         return np.array(found, object).reshape(-1, _PASSAGE_FIELDS.count(",") + 1).T
 
+    chains = chains.where(F.col("source").isNotNull())
     by_doc = chains.groupBy("doc_id").agg(
         F.collect_list(F.struct(*chains.columns[1:])).alias("chains")
     )
     work = by_doc.join(_source_blocks(texts, chains), "doc_id")
-    targets = _only(texts, chains.select("doc_id")).dropDuplicates(["doc_id"])
+    targets = spread(_only(texts, chains.select("doc_id")), "doc_id").dropDuplicates(["doc_id"])
     return batches.map_texts(targets.join(work, "doc_id"), align, _PASSAGE_FIELDS)
 
 
+def _unsettled(
+    stretches: DataFrame, found: DataFrame, spent: DataFrame | None, repeats: Repeats
+) -> DataFrame:
+    """The seeds with a word outside all `found`, in what stays long without the `spent` ones."""
+
+    def pick(batch: pa.RecordBatch, docs: list[slice]) -> batches.Outputs:
+        for doc in docs:
+            rows = batch.slice(doc.start, doc.stop - doc.start).to_pylist()
+            bits = b"".join(row["matches"] or b"" for row in rows)
+            alive = np.unpackbits(np.frombuffer(bits, np.uint8))
+            uncut = np.ones(len(alive) + repeats.seed_words, bool)
+            for row in rows:
+                if row["end_word"]:
+                    uncut[row["first_word"] : row["end_word"]] = False
+                elif row.get("at") is not None:
+                    alive[row["at"]] = 0
+            at, before = _in_stretches(np.flatnonzero(alive), repeats), batches.bounds_of(uncut)
+            at = at[before[at + repeats.seed_words] > before[at]]
+            yield np.full(len(at), rows[0]["doc_id"]), at
+
+    facts = stretches.unionByName(found.select("doc_id", "first_word", "end_word"), True)
+    if spent is not None:
+        facts = facts.unionByName(spent.select("doc_id", "at"), True)
+    return batches.map_groups(facts, "doc_id", pick, "doc_id long, at int")
+
+
+def _describe(part: pa.RecordBatch, words: Words, kmers: np.ndarray, width: int, repeats: Repeats):
+    """The `_KMER_FIELDS` of `kmers`.
+
+    In periodic text a k-mer recurs, and the first of each run `leads` it. Such a seed says little,
+    so it comes with the words of its `context`, numbered so that equal ones stay distinct.
+    """
+    seeds, rows, at = kmers[:, np.lexsort(kmers[::-1])]
+    leads = np.ones(len(at) + 1, bool)
+    leads[1:-1] = (np.diff(seeds) != 0) | (np.diff(rows) != 0) | (np.diff(at) > repeats.seed_words)
+    contexts = [None] * len(at)
+    for n in np.flatnonzero(leads[:-1] & ~leads[1:] & (width < repeats.min_words)):
+        own = words.hashes[words.bounds[rows[n]] : words.bounds[rows[n] + 1]]
+        near = np.sort(own[max(at[n] - repeats.min_words, 0) : at[n] + width + repeats.min_words])
+        contexts[n] = near.view(np.int64) + np.arange(len(near)) - np.searchsorted(near, near)
+    ids, widths = part["doc_id"].to_numpy()[rows], np.full(len(at), width)
+    return seeds, ids, at, widths, leads[:-1], pa.array(contexts, pa.list_(pa.int64()))
+
+
+def _kmers_over(texts: DataFrame, places: DataFrame, repeats: Repeats) -> DataFrame:
+    """The seeds at `places`, and the windows of `min_words` that hold one of them."""
+
+    def pick(parts: Iterator[pa.RecordBatch]) -> batches.Outputs:
+        for part in (part for batch in parts for part in batches.slices(batch)):
+            words, at = hash_words(part["text"]), part["at"]
+            starts = np.repeat(words.bounds[:-1], at.value_lengths().to_numpy())
+            marks = np.bincount(starts + at.flatten().to_numpy(), minlength=len(words.hashes))
+            before = batches.bounds_of(marks)
+            for width in repeats.seed_words, repeats.min_words:
+                kmers = _kmers(words, width)
+                first = words.bounds[kmers[1]] + kmers[2]
+                holds = before[first + width - repeats.seed_words + 1] > before[first]
+                yield _describe(part, words, kmers[:, holds], width, repeats)
+
+    by_doc = places.groupBy("doc_id").agg(F.collect_list("at").alias("at"))
+    holders = _only(texts, places.select("doc_id")).dropDuplicates(["doc_id"])
+    return batches.map_partitions(holders.join(by_doc, "doc_id"), pick, _KMER_FIELDS)
+
+
+def _occurrences(texts: DataFrame, wanted: DataFrame, repeats: Repeats) -> DataFrame:
+    """Each occurrence of the `wanted` k-mers, its `turn`, and how many `earlier` documents hold."""
+    word = F.pmod(F.shiftright("seed", 6), F.lit(_FILTER_WORDS))
+    marks = wanted.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(seed & 63)))")).toArrow()
+    bitmap = np.zeros(_FILTER_WORDS, np.int64)
+    bitmap[marks[0].to_numpy()] = marks[1].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+
+    def likely(parts: Iterator[pa.RecordBatch]) -> batches.Outputs:
+        for part in (part for batch in parts for part in batches.slices(batch)):
+            words = hash_words(part["text"])
+            for width in repeats.seed_words, repeats.min_words:
+                kmers = _kmers(words, width)
+                bits = shared.value[(kmers[0] >> 6) & (_FILTER_WORDS - 1)] >> (kmers[0] & 63)
+                yield _describe(part, words, kmers.compress(bits & 1, axis=1), width, repeats)
+
+    seeds = batches.map_partitions(texts, likely, _KMER_FIELDS).where("leads")
+    seeds = seeds.join(wanted.select("seed").distinct(), "seed", "semi")
+    by_seed = Window.partitionBy("seed")
+    return seeds.distinct().select(
+        "*",
+        F.row_number().over(by_seed.orderBy("doc_id", "at")).alias("turn"),
+        (F.rank().over(by_seed.orderBy("doc_id")) - 1).alias("earlier"),
+    )
+
+
+def _exact_matches(windows: DataFrame, firsts: DataFrame, repeats: Repeats) -> DataFrame:
+    """Of the repeated `windows` that start close together, the outer two, which cover the rest."""
+    match = F.struct("at", "source", "source_at")
+    return (
+        windows.join(firsts, "seed")
+        .where(F.col("source") < F.col("doc_id"))
+        .groupBy("doc_id", F.floor(F.col("at") / repeats.min_words))
+        .agg(F.array_distinct(F.array(F.min(match), F.max(match))).alias("outer"))
+        .select("doc_id", F.inline("outer"))
+    )
+
+
+def _settle(texts: DataFrame, stretches: DataFrame, found: DataFrame, repeats: Repeats):
+    """Add to `found` the repeats of sources that are not the first to hold their seeds."""
+    places, tried = materialise(_unsettled(stretches, found, None, repeats)), 0
+    if places.isEmpty():
+        return found
+    wanted = materialise(_kmers_over(texts, places, repeats))
+    occurrences = materialise(_occurrences(texts, wanted, repeats))
+    is_window = F.col("width") == repeats.min_words
+    partners = occurrences.selectExpr(
+        "seed", "doc_id AS source", "at AS source_at", "context AS source_context", "turn"
+    )
+    common = F.array_size(F.array_intersect("context", "source_context"))
+    may_repeat = common >= math.floor(repeats.min_words * (1 - repeats.max_edit_rate))
+    while not places.isEmpty():
+        until = max(tried * _PARTNER_GROWTH, 2)
+        matches = (
+            wanted.where(F.col("leads") & ~is_window)
+            .join(places, ["doc_id", "at"], "semi")
+            .join(partners.where(F.col("turn").between(tried + 1, until)), "seed")
+            .where((F.col("source") < F.col("doc_id")) & F.coalesce(may_repeat, F.lit(True)))
+            .select("doc_id", "at", "source", "source_at")
+        )
+        if not tried:
+            firsts = partners.where(F.col("turn") == 1)
+            matches = matches.union(_exact_matches(wanted.where(is_window), firsts, repeats))
+        chains = materialise(_chain_seeds(matches, repeats, 0))
+        found, tried = found.union(materialise(_align(texts, chains, repeats))), until
+        exhausted = occurrences.where(F.col("earlier") <= tried)
+        spent = wanted.where(~is_window).join(exhausted, ["seed", "doc_id"], "semi")
+        places = materialise(_unsettled(stretches, found, spent, repeats))
+    return found
+
+
+def _disjoint(found: DataFrame) -> DataFrame:
+    """The fewest of each document's passages that cover them all, trimmed not to overlap."""
+
+    def trim(batch: pa.RecordBatch, docs: list[slice]) -> batches.Outputs:
+        rows, kept = batch.to_pylist(), []
+        for doc in docs:
+            cover: list[dict] = []
+            for row in sorted(
+                rows[doc],
+                key=lambda r: (r["first_word"], -r["end_word"], r["source_id"], -r["identity"]),
+            ):
+                if cover and row["end_word"] <= cover[-1]["end_word"]:
+                    continue
+                if len(cover) > 1 and row["first_word"] <= cover[-2]["end_word"]:
+                    cover.pop()
+                if cover and row["first_word"] < cover[-1]["end_word"]:
+                    row.update(first_word=cover[-1]["end_word"], first_byte=cover[-1]["end_byte"])
+                cover.append(row)
+            kept += [tuple(row.values()) for row in cover]
+        yield np.array(kept, object).T
+
+    return batches.map_groups(found, "doc_id", trim, _PASSAGE_FIELDS)
+
+
 def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """One row for each passage that repeats one of `source_id`, a document with a smaller id.
 
@@ -264,7 +454,9 @@ def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> Dat
         chains = materialise_result(
             spark, lambda: _chain_seeds(_match_seeds(texts, repeats), repeats, repeats.least_reach)
         )
-        return _align(texts, chains, repeats)
+        stretches = chains.where(F.col("source").isNull()).select("doc_id", "matches")
+        found = materialise(_align(texts, chains, repeats))
+        return _disjoint(_settle(texts, stretches, found, repeats))
 
     return materialise_result(spark, find)
 

@@ -15,6 +15,17 @@ def remaining_words(spark, texts: list[list[str]]) -> list[list[str]]:
     return [words_of(cut[number].text) for number in range(len(texts))]
 
 
+def without_repeated_windows(texts: list[list[str]]) -> list[list[str]]:
+    seen, left = {}, []
+    for number, words in enumerate(texts):
+        removed = set()
+        for first in range(len(words) - 49):
+            if seen.setdefault(tuple(words[first : first + 50]), number) < number:
+                removed.update(range(first, first + 50))
+        left.append([word for n, word in enumerate(words) if n not in removed])
+    return left
+
+
 def test_exact_repeats_go_from_fifty_words_on_and_the_first_stays(spark, as_at_scale):
     chance = random.Random(1)
     long, short, greek = prose(chance, 50), prose(chance, 49), prose(chance, 700, "αβγδεζη")
@@ -29,7 +40,11 @@ def test_exact_repeats_go_from_fifty_words_on_and_the_first_stays(spark, as_at_s
         expected += [before + after, texts[-1]]
         texts.append(greek[first : first + 90] + between + greek[first + 120 : first + 200])
         expected.append(between)
-    assert remaining_words(spark, texts) == expected
+    exact = without_repeated_windows(texts)
+    # Three times `after` starts like an earlier one, which makes both passages a word longer.
+    longer = [n for n, words in enumerate(exact) if words != expected[n]]
+    assert longer == [250, 251, 265, 266, 271, 272]
+    assert remaining_words(spark, texts) == exact
 
 
 def test_edited_moved_and_periodic_passages_are_found(spark):
@@ -48,6 +63,17 @@ def test_a_passage_is_found_even_if_its_parts_came_first_elsewhere(spark):
     assert remaining_words(spark, texts) == [*texts[:3], []]
 
 
+def test_copies_meet_although_overlapping_fragments_came_first(spark, as_at_scale):
+    chance = random.Random(7)
+    passage, other, left, right = (prose(chance, 60) for _ in range(4))
+    # Made up for the test: a copy with every tenth word changed.
+    edited = ["changed" if n % 10 == 5 and n < 50 else word for n, word in enumerate(other)]
+    firsts = [passage[:45], passage[15:]] * 20
+    firsts += [other[:45], other[15:], left, right, passage, other, ["la"] * 9, ["la"] * 50]
+    copies = [passage, passage, edited, left + right, left[30:] + right[:30], ["la"] * 333]
+    assert remaining_words(spark, firsts + copies) == firsts + [[]] * len(copies)
+
+
 def test_an_exact_passage_goes_even_if_the_text_around_it_is_only_similar(spark):
     source = prose(random.Random(5), 295)
     # Made up for the test: every fifth word is changed, except in words 120 to 174.
