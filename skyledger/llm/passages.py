@@ -8,8 +8,11 @@
 5. Where a long stretch of matched seeds is left uncut, its seeds go on to their next occurrences,
    ever more at a time, until it is cut or no long stretch has an earlier occurrence left to try.
    Its windows of `min_words` go to their first occurrence too, so no exact repeat is missed.
+6. A source that shares a long stretch has its rarest seed too. So only the rarest seeds go through
+   all their occurrences, and a common one, as of boilerplate, is looked up in the sources they meet.
 
-No task holds more of a seed than one occurrence for each slice of the input.
+No task holds more of a seed than one occurrence for each slice of the input. Tables of seeds and
+words are joined by merging: they compress so well that Spark would broadcast far too large ones.
 """
 
 import math
@@ -44,6 +47,8 @@ _KEY_BITS = 40
 _STRETCH_EDITS = 3
 # Each pass takes an unsettled seed this many times as far through its occurrences.
 _PARTNER_GROWTH = 32
+# Every unsettled seed meets so many of its occurrences before the rarest ones guide the others.
+_UNGUIDED_TURNS = 2 * _PARTNER_GROWTH
 # The size of the bitmap that keeps most other seeds out of the search for those occurrences.
 _FILTER_WORDS = 1 << 20
 _KMER_FIELDS = "seed long, doc_id long, at int, width int, leads boolean, context array<long>"
@@ -84,6 +89,16 @@ class Repeats:
         """How far the last shared seed of a repeat lies from its first, at least."""
         return self._whole_kmers(self.seed_words) - 1
 
+    @cached_property
+    def widest_gap(self) -> int:
+        """How far a seed of a stretch lies from the next, at most."""
+        return _STRETCH_EDITS * self.seed_words + 1
+
+    @cached_property
+    def vicinity(self) -> int:
+        """Within this distance of any seed of a long stretch lies a part of it that is long too."""
+        return self.min_words - self.seed_words + self.widest_gap
+
 
 def _kmers(words: Words, width: int) -> np.ndarray:
     """The hash, text number and place of every `width` words, as three rows."""
@@ -177,11 +192,15 @@ def _chains(at: np.ndarray, sources: np.ndarray, source_at: np.ndarray, width: i
                 yield source, chain
 
 
+def _stretches(at: np.ndarray, repeats: Repeats) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of the stretches among ascending places `at`, and which are as long as a repeat."""
+    bounds = batches.run_bounds(np.cumsum(np.diff(at, prepend=at[:1]) > repeats.widest_gap))
+    return bounds, at[bounds[1:] - 1] - at[bounds[:-1]] + repeats.seed_words >= repeats.min_words
+
+
 def _in_stretches(at: np.ndarray, repeats: Repeats) -> np.ndarray:
     """Those of the ascending places `at` whose seeds lie in a stretch as long as a repeat."""
-    breaks = np.diff(at, prepend=at[:1]) > _STRETCH_EDITS * repeats.seed_words + 1
-    bounds = batches.run_bounds(np.cumsum(breaks))
-    is_long = at[bounds[1:] - 1] - at[bounds[:-1]] + repeats.seed_words >= repeats.min_words
+    bounds, is_long = _stretches(at, repeats)
     return at[is_long[batches.owners(bounds)]]
 
 
@@ -235,7 +254,7 @@ def _source_blocks(texts: DataFrame, chains: DataFrame) -> DataFrame:
     blocks = batches.map_texts(sources, cut, "source long, block int, words binary")
     block = F.explode(F.sequence("first_block", "last_block")).alias("block")
     needs, key = chains.select("doc_id", "source", block).distinct(), ["source", "block"]
-    fetched = join_salted(needs, blocks.dropDuplicates(key), key, "doc_id")
+    fetched = join_salted(needs.hint("merge"), blocks.dropDuplicates(key), key, "doc_id")
     return fetched.groupBy("doc_id").agg(F.collect_list(F.struct(*key, "words")).alias("blocks"))
 
 
@@ -275,35 +294,62 @@ def _align(texts: DataFrame, chains: DataFrame, repeats: Repeats) -> DataFrame:
     by_doc = chains.groupBy("doc_id").agg(
         F.collect_list(F.struct(*chains.columns[1:])).alias("chains")
     )
-    work = by_doc.join(_source_blocks(texts, chains), "doc_id")
+    work = by_doc.join(_source_blocks(texts, chains).hint("merge"), "doc_id").hint("merge")
     targets = spread(_only(texts, chains.select("doc_id")), "doc_id").dropDuplicates(["doc_id"])
     return batches.map_texts(targets.join(work, "doc_id"), align, _PASSAGE_FIELDS)
 
 
-def _unsettled(
-    stretches: DataFrame, found: DataFrame, spent: DataFrame | None, repeats: Repeats
-) -> DataFrame:
-    """The seeds with a word outside all `found`, in what stays long without the `spent` ones."""
+def _rarest(at: np.ndarray, earlier: np.ndarray, is_open: np.ndarray, repeats: Repeats):
+    """Which seeds are, within a factor of two, the rarest of some long stretch with an open one."""
+    levels, is_rarest = np.frexp(earlier)[1], np.zeros(len(at), bool)
+    for level in np.unique(levels):
+        kept = np.flatnonzero(levels >= level)
+        bounds, is_long = _stretches(at[kept], repeats)
+        matters = is_long & np.logical_or.reduceat(is_open[kept], bounds[:-1])
+        is_rarest[kept] |= matters[batches.owners(bounds)] & (levels[kept] == level)
+    return is_rarest
+
+
+def _open_seeds(doc: dict, tried: int, repeats: Repeats) -> tuple[np.ndarray, np.ndarray]:
+    """The `open` seeds and the `guides` of one document; see `_unsettled`."""
+    alive = np.unpackbits(np.frombuffer(doc["matches"], np.uint8))
+    matched, earlier = np.flatnonzero(alive), np.zeros(len(alive), np.int64)
+    if tried:
+        earlier[doc["counted"]] = doc["earlier"]
+        alive[doc["searched"]] = earlier[doc["searched"]] > tried
+    uncut = np.ones(len(alive) + repeats.seed_words, bool)
+    for first, stop in doc["cuts"] or ():
+        uncut[first:stop] = False
+    at, before = _in_stretches(np.flatnonzero(alive), repeats), batches.bounds_of(uncut)
+    at = at[before[at + repeats.seed_words] > before[at]]
+    ends = np.searchsorted(at, [matched - repeats.vicinity, matched + repeats.vicinity + 1])
+    guides = matched[ends[0] < ends[1]]
+    if tried >= _UNGUIDED_TURNS:
+        guides = guides[_rarest(guides, earlier[guides], np.isin(guides, at), repeats)]
+    if tried > _UNGUIDED_TURNS:
+        guides = guides[earlier[guides] > tried]
+    return at, guides
+
+
+def _unsettled(stretches: DataFrame, found: DataFrame, tried: int, repeats: Repeats) -> DataFrame:
+    """For each document whose search goes on after `tried` turns, the places of two sets of seeds.
+
+    The `open` ones have a word outside all `found`, and lie in what stays long without the seeds
+    that have met all their earlier occurrences. The `guides` are the seeds in their vicinity, and
+    from `_UNGUIDED_TURNS` on only the rarest of those.
+    """
 
-    def pick(batch: pa.RecordBatch, docs: list[slice]) -> batches.Outputs:
-        for doc in docs:
-            rows = batch.slice(doc.start, doc.stop - doc.start).to_pylist()
-            bits = b"".join(row["matches"] or b"" for row in rows)
-            alive = np.unpackbits(np.frombuffer(bits, np.uint8))
-            uncut = np.ones(len(alive) + repeats.seed_words, bool)
-            for row in rows:
-                if row["end_word"]:
-                    uncut[row["first_word"] : row["end_word"]] = False
-                elif row.get("at") is not None:
-                    alive[row["at"]] = 0
-            at, before = _in_stretches(np.flatnonzero(alive), repeats), batches.bounds_of(uncut)
-            at = at[before[at + repeats.seed_words] > before[at]]
-            yield np.full(len(at), rows[0]["doc_id"]), at
-
-    facts = stretches.unionByName(found.select("doc_id", "first_word", "end_word"), True)
-    if spent is not None:
-        facts = facts.unionByName(spent.select("doc_id", "at"), True)
-    return batches.map_groups(facts, "doc_id", pick, "doc_id long, at int")
+    def pick(parts: Iterator[pa.RecordBatch]) -> batches.Outputs:
+        size = batches.SLICE_BYTES // 64
+        for part in (part for batch in parts for part in batches.slices(batch, "matches", size)):
+            docs = [(doc["doc_id"], *_open_seeds(doc, tried, repeats)) for doc in part.to_pylist()]
+            if left := [(n, at.tolist(), guides.tolist()) for n, at, guides in docs if len(guides)]:
+                yield [list(column) for column in zip(*left)]
+
+    cuts = F.collect_list(F.array("first_word", "end_word")).alias("cuts")
+    by_doc = found.groupBy("doc_id").agg(cuts).hint("merge")
+    facts = spread(stretches, "doc_id").join(by_doc, "doc_id", "left")
+    return batches.map_partitions(facts, pick, "doc_id long, open array<int>, guides array<int>")
 
 
 def _describe(part: pa.RecordBatch, words: Words, kmers: np.ndarray, width: int, repeats: Repeats):
@@ -325,23 +371,30 @@ def _describe(part: pa.RecordBatch, words: Words, kmers: np.ndarray, width: int,
 
 
 def _kmers_over(texts: DataFrame, places: DataFrame, repeats: Repeats) -> DataFrame:
-    """The seeds at `places`, and the windows of `min_words` that hold one of them."""
+    """The guides of `places`, and the windows of `min_words` that hold an open seed.
+
+    A window with an unmatched seed has no earlier occurrence, and is left out.
+    """
+    in_window = repeats.min_words - repeats.seed_words + 1
+
+    def count(at: pa.Array, words: Words, kmers: np.ndarray, span: int) -> np.ndarray:
+        starts = np.repeat(words.bounds[:-1], at.value_lengths().to_numpy())
+        marks = np.bincount(starts + at.flatten().to_numpy(), minlength=len(words.hashes))
+        before, first = batches.bounds_of(marks), words.bounds[kmers[1]] + kmers[2]
+        return before[first + span] - before[first]
 
     def pick(parts: Iterator[pa.RecordBatch]) -> batches.Outputs:
         for part in (part for batch in parts for part in batches.slices(batch)):
-            words, at = hash_words(part["text"]), part["at"]
-            starts = np.repeat(words.bounds[:-1], at.value_lengths().to_numpy())
-            marks = np.bincount(starts + at.flatten().to_numpy(), minlength=len(words.hashes))
-            before = batches.bounds_of(marks)
-            for width in repeats.seed_words, repeats.min_words:
-                kmers = _kmers(words, width)
-                first = words.bounds[kmers[1]] + kmers[2]
-                holds = before[first + width - repeats.seed_words + 1] > before[first]
-                yield _describe(part, words, kmers[:, holds], width, repeats)
+            words = hash_words(part["text"])
+            seeds, windows = _kmers(words, repeats.seed_words), _kmers(words, repeats.min_words)
+            seeds = seeds[:, count(part["guides"], words, seeds, 1) > 0]
+            windows = windows[:, count(part["guides"], words, windows, in_window) == in_window]
+            windows = windows[:, count(part["open"], words, windows, in_window) > 0]
+            yield _describe(part, words, seeds, repeats.seed_words, repeats)
+            yield _describe(part, words, windows, repeats.min_words, repeats)
 
-    by_doc = places.groupBy("doc_id").agg(F.collect_list("at").alias("at"))
-    holders = _only(texts, places.select("doc_id")).dropDuplicates(["doc_id"])
-    return batches.map_partitions(holders.join(by_doc, "doc_id"), pick, _KMER_FIELDS)
+    holders = spread(_only(texts, places.select("doc_id")), "doc_id").dropDuplicates(["doc_id"])
+    return batches.map_partitions(holders.join(places.hint("merge"), "doc_id"), pick, _KMER_FIELDS)
 
 
 def _occurrences(texts: DataFrame, wanted: DataFrame, repeats: Repeats) -> DataFrame:
@@ -361,7 +414,7 @@ def _occurrences(texts: DataFrame, wanted: DataFrame, repeats: Repeats) -> DataF
                 yield _describe(part, words, kmers.compress(bits & 1, axis=1), width, repeats)
 
     seeds = batches.map_partitions(texts, likely, _KMER_FIELDS).where("leads")
-    seeds = seeds.join(wanted.select("seed").distinct(), "seed", "semi")
+    seeds = seeds.join(wanted.select("seed").distinct().hint("merge"), "seed", "semi")
     by_seed = Window.partitionBy("seed")
     return seeds.distinct().select(
         "*",
@@ -374,7 +427,7 @@ def _exact_matches(windows: DataFrame, firsts: DataFrame, repeats: Repeats) -> D
     """Of the repeated `windows` that start close together, the outer two, which cover the rest."""
     match = F.struct("at", "source", "source_at")
     return (
-        windows.join(firsts, "seed")
+        windows.join(firsts.hint("merge"), "seed")
         .where(F.col("source") < F.col("doc_id"))
         .groupBy("doc_id", F.floor(F.col("at") / repeats.min_words))
         .agg(F.array_distinct(F.array(F.min(match), F.max(match))).alias("outer"))
@@ -382,36 +435,88 @@ def _exact_matches(windows: DataFrame, firsts: DataFrame, repeats: Repeats) -> D
     )
 
 
+def _seeds_at(seeds: DataFrame, places: DataFrame, at: Column | str) -> DataFrame:
+    chosen = places.select("doc_id", F.explode(at).alias("at"))
+    return seeds.join(chosen.hint("merge"), ["doc_id", "at"], "semi")
+
+
+def _meet(seeds: DataFrame, partners: DataFrame, repeats: Repeats, *keys: str) -> DataFrame:
+    """The matches of `seeds` with those `partners` in earlier documents that agree in `keys`."""
+    common = F.array_size(F.array_intersect("context", "source_context"))
+    may_repeat = common >= math.floor(repeats.min_words * (1 - repeats.max_edit_rate))
+    return (
+        seeds.join(partners.hint("merge"), ["seed", *keys])
+        .where((F.col("source") < F.col("doc_id")) & F.coalesce(may_repeat, F.lit(True)))
+        .select("doc_id", "at", "source", "source_at")
+    )
+
+
+def _next_matches(
+    seeds: DataFrame,
+    places: DataFrame,
+    partners: DataFrame,
+    tried: int,
+    until: int,
+    repeats: Repeats,
+) -> DataFrame:
+    """The matches of the open seeds in the pass that goes on from turn `tried` to `until`."""
+    turn = F.col("turn")
+    due = partners.where(turn.between(tried + 1, until))
+    if tried < _UNGUIDED_TURNS:
+        return _meet(_seeds_at(seeds, places, "open"), due, repeats)
+    own = _meet(_seeds_at(seeds, places, F.array_intersect("open", "guides")), due, repeats)
+
+    others = F.array_except("open", "guides")
+    guides = _seeds_at(seeds, places.where(F.array_size(others) > 0), "guides")
+    unmet = due if tried > _UNGUIDED_TURNS else partners.where(turn <= until)
+    zone = F.floor(F.col("at") / repeats.vicinity)
+    around = F.explode(F.sequence(zone - 1, zone + 1)).alias("zone")
+    sources = _meet(guides, unmet, repeats).select("doc_id", around, "source").distinct()
+    # A context would be copied for every source, and the guides have tested theirs.
+    guided = _seeds_at(seeds, places, others).withColumns(
+        {"zone": zone, "context": F.lit(None).cast("array<long>")}
+    )
+    asked = guided.join(sources.hint("merge"), ["doc_id", "zone"])
+    return own.union(_meet(asked, partners.where(turn > _UNGUIDED_TURNS), repeats, "source"))
+
+
+def _with_counts(places: DataFrame, seeds: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Each document's `searched` places, and the `earlier` occurrences of its `counted` seeds."""
+    key = ["seed", "doc_id"]
+    counts = (
+        seeds.join(occurrences.groupBy(*key).agg(F.min("earlier").alias("n")).hint("merge"), key)
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("at", "n")).alias("counts"))
+    )
+    return places.join(counts.hint("merge"), "doc_id").selectExpr(
+        "doc_id", "open AS searched", "counts.at AS counted", "counts.n AS earlier"
+    )
+
+
 def _settle(texts: DataFrame, stretches: DataFrame, found: DataFrame, repeats: Repeats):
     """Add to `found` the repeats of sources that are not the first to hold their seeds."""
-    places, tried = materialise(_unsettled(stretches, found, None, repeats)), 0
+    places, tried = materialise(_unsettled(stretches, found, 0, repeats)), 0
     if places.isEmpty():
         return found
     wanted = materialise(_kmers_over(texts, places, repeats))
     occurrences = materialise(_occurrences(texts, wanted, repeats))
     is_window = F.col("width") == repeats.min_words
+    counts = _with_counts(places, wanted.where(~is_window), occurrences.where(~is_window))
+    stretches = materialise(stretches.join(counts.hint("merge"), "doc_id"))
+    seeds = wanted.where(F.col("leads") & ~is_window)
     partners = occurrences.selectExpr(
         "seed", "doc_id AS source", "at AS source_at", "context AS source_context", "turn"
     )
-    common = F.array_size(F.array_intersect("context", "source_context"))
-    may_repeat = common >= math.floor(repeats.min_words * (1 - repeats.max_edit_rate))
     while not places.isEmpty():
         until = max(tried * _PARTNER_GROWTH, 2)
-        matches = (
-            wanted.where(F.col("leads") & ~is_window)
-            .join(places, ["doc_id", "at"], "semi")
-            .join(partners.where(F.col("turn").between(tried + 1, until)), "seed")
-            .where((F.col("source") < F.col("doc_id")) & F.coalesce(may_repeat, F.lit(True)))
-            .select("doc_id", "at", "source", "source_at")
-        )
+        matches = _next_matches(seeds, places, partners, tried, until, repeats)
         if not tried:
             firsts = partners.where(F.col("turn") == 1)
             matches = matches.union(_exact_matches(wanted.where(is_window), firsts, repeats))
-        chains = materialise(_chain_seeds(matches, repeats, 0))
-        found, tried = found.union(materialise(_align(texts, chains, repeats))), until
-        exhausted = occurrences.where(F.col("earlier") <= tried)
-        spent = wanted.where(~is_window).join(exhausted, ["seed", "doc_id"], "semi")
-        places = materialise(_unsettled(stretches, found, spent, repeats))
+        chains, tried = materialise(_chain_seeds(matches, repeats, 0)), until
+        if not chains.isEmpty():
+            found = found.union(materialise(_align(texts, chains, repeats)))
+        places = materialise(_unsettled(stretches, found, tried, repeats))
     return found
 
 

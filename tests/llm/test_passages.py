@@ -3,8 +3,10 @@
 import random
 from itertools import product
 
+from skyledger import workspace
 from skyledger.llm import queries
 from skyledger.llm.passages import cut_passages, find_repeated_passages
+from skyledger.operators.joins import BROADCAST_ROWS
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words_of
 
@@ -127,3 +129,27 @@ def test_the_corpus_loses_every_word_that_brute_force_finds_repeated(spark, medi
                 assert removed.issuperset(range(first, first + 50))
         touched += bool(removed)
     assert 0 < touched < len(found) / 5
+
+
+def test_a_common_line_meets_only_the_sources_of_its_rarer_neighbours(spark, settings, monkeypatch):
+    settings({BROADCAST_ROWS: "-1"})
+    chance, plans, chains = random.Random(8), [], []
+    store = workspace._store
+
+    def watch(rows, *place):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        stored = store(rows, *place)
+        if "first_block" in stored.columns:
+            chains.append(stored.dropna().count())
+        return stored
+
+    monkeypatch.setattr(workspace, "_store", watch)
+    line, late = prose(chance, 13), prose(chance, 60)
+    bodies = [prose(chance, 60) for _ in range(40)]
+    firsts = [line] * 400 + bodies + [late]
+    copies = [body + line for body in bodies] + [[*late, word, *line] for word in ("one", "two")]
+    left = [line] * 40 + [["one", *line], []]
+    assert remaining_words(spark, firsts + copies) == firsts + left
+    assert sum(chains) < 40 * 100
+    broadcasts = [row for plan in plans for row in plan.splitlines() if "BroadcastHashJoin" in row]
+    assert not [row for row in broadcasts if "seed#" in row or "at#" in row or "Inner" in row]
