@@ -49,8 +49,10 @@ _STRETCH_EDITS = 3
 _PARTNER_GROWTH = 32
 # Every unsettled seed meets so many of its occurrences before the rarest ones guide the others.
 _UNGUIDED_TURNS = 2 * _PARTNER_GROWTH
-# The size of the bitmap that keeps most other seeds out of the search for those occurrences.
-_FILTER_WORDS = 1 << 20
+# The largest Bloom filter that keeps other seeds out of the search for those occurrences. A seed
+# sets so many bits, all in one of its 64-bit words.
+_FILTER_WORDS = 1 << 21
+_FILTER_BITS = 3
 _KMER_FIELDS = "seed long, doc_id long, at int, width int, leads boolean, context array<long>"
 _PASSAGE_FIELDS = (
     "doc_id long, first_byte int, end_byte int, first_word int, end_word int, "
@@ -126,11 +128,24 @@ def _unpack(row: dict) -> np.ndarray:
     return planes.reshape(3, 8, -1).swapaxes(1, 2).copy().view(np.int64)[..., 0]
 
 
+def _gathered(packs: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Consecutive `packs` joined up to the size of a slice. The more buckets, the smaller a pack."""
+    held, size = [], 0
+    for pack in packs:
+        held.append(pack)
+        size += pack.nbytes
+        if size >= batches.SLICE_BYTES:
+            yield np.hstack(held)
+            held, size = [], 0
+    if held:
+        yield np.hstack(held)
+
+
 def _match_seeds(texts: DataFrame, repeats: Repeats) -> DataFrame:
     """Each seed whose first occurrence is in another document, with that `source` and `source_at`.
 
     Seeds travel packed, by bucket. Only the first occurrence in each slice, the leader, is held
-    while a bucket is matched. The others follow it, one pack at a time.
+    while a bucket is matched. The others follow it, a few packs at a time.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     buckets = math.ceil(size / _BUCKET_BYTES)
@@ -153,7 +168,7 @@ def _match_seeds(texts: DataFrame, repeats: Repeats) -> DataFrame:
         rows = (row for piece in pieces for row in piece.to_pylist())
         for (_, follows), group in groupby(rows, lambda row: (row["bucket"], row["follows"])):
             packs = map(_unpack, group)
-            for keys, ids, at in packs if follows else [np.hstack(list(packs))]:
+            for keys, ids, at in _gathered(packs) if follows else [np.hstack(list(packs))]:
                 if not follows:
                     kinds, known = pd.Index(keys).factorize()
                     source, source_at = np.full((2, len(known)), np.iinfo(np.int64).max)
@@ -397,21 +412,39 @@ def _kmers_over(texts: DataFrame, places: DataFrame, repeats: Repeats) -> DataFr
     return batches.map_partitions(holders.join(places.hint("merge"), "doc_id"), pick, _KMER_FIELDS)
 
 
+def _bloom_filter(seeds: DataFrame) -> np.ndarray:
+    """A filter that is sized for the distinct values of `seed`, and that all of them pass."""
+    (count,) = seeds.agg(F.approx_count_distinct("seed")).first()
+    bloom = np.zeros(min(1 << (count // 4).bit_length(), _FILTER_WORDS), np.int64)
+    word = F.shiftright("seed", 6 * _FILTER_BITS).bitwiseAND(len(bloom) - 1).cast("int")
+    bits = (f"shiftleft(1L, int(shiftright(seed, {6 * n}) & 63))" for n in range(_FILTER_BITS))
+    marks = seeds.groupBy(word).agg(F.expr(f"bit_or({' | '.join(bits)})")).toArrow()
+    for part in marks.to_batches():
+        bloom[part[0].to_numpy()] = part[1].to_numpy()
+    return bloom
+
+
+def _passing(seeds: np.ndarray, bloom: np.ndarray) -> np.ndarray:
+    """The numbers of those `seeds` that pass a `_bloom_filter`."""
+    words, left = bloom[(seeds >> 6 * _FILTER_BITS) & (len(bloom) - 1)], np.arange(len(seeds))
+    for _ in range(_FILTER_BITS):
+        kept = np.flatnonzero((words >> (seeds & 63)) & 1 > 0)
+        words, seeds, left = words[kept], seeds[kept] >> 6, left[kept]
+    return left
+
+
 def _occurrences(texts: DataFrame, wanted: DataFrame, repeats: Repeats) -> DataFrame:
     """Each occurrence of the `wanted` k-mers, its `turn`, and how many `earlier` documents hold."""
-    word = F.pmod(F.shiftright("seed", 6), F.lit(_FILTER_WORDS))
-    marks = wanted.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(seed & 63)))")).toArrow()
-    bitmap = np.zeros(_FILTER_WORDS, np.int64)
-    bitmap[marks[0].to_numpy()] = marks[1].to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+    shared = texts.sparkSession.sparkContext.broadcast(_bloom_filter(wanted))
+    batches.release_memory()
 
     def likely(parts: Iterator[pa.RecordBatch]) -> batches.Outputs:
         for part in (part for batch in parts for part in batches.slices(batch)):
             words = hash_words(part["text"])
             for width in repeats.seed_words, repeats.min_words:
                 kmers = _kmers(words, width)
-                bits = shared.value[(kmers[0] >> 6) & (_FILTER_WORDS - 1)] >> (kmers[0] & 63)
-                yield _describe(part, words, kmers.compress(bits & 1, axis=1), width, repeats)
+                kmers = kmers[:, _passing(kmers[0], shared.value)]
+                yield _describe(part, words, kmers, width, repeats)
 
     seeds = batches.map_partitions(texts, likely, _KMER_FIELDS).where("leads")
     seeds = seeds.join(wanted.select("seed").distinct().hint("merge"), "seed", "semi")

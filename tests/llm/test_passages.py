@@ -3,10 +3,13 @@
 import random
 from itertools import product
 
+import numpy as np
+
 from skyledger import workspace
 from skyledger.llm import queries
-from skyledger.llm.passages import cut_passages, find_repeated_passages
+from skyledger.llm.passages import _bloom_filter, _passing, cut_passages, find_repeated_passages
 from skyledger.operators.joins import BROADCAST_ROWS
+from tests.building import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words_of
 
@@ -153,3 +156,11 @@ def test_a_common_line_meets_only_the_sources_of_its_rarer_neighbours(spark, set
     assert sum(chains) < 40 * 100
     broadcasts = [row for plan in plans for row in plan.splitlines() if "BroadcastHashJoin" in row]
     assert not [row for row in broadcasts if "seed#" in row or "at#" in row or "Inner" in row]
+
+
+def test_the_seed_filter_passes_all_wanted_seeds_and_few_others(spark):
+    wanted, others = np.random.default_rng(9).integers(-(1 << 63), 1 << 63, (2, 60_000))
+    bloom = _bloom_filter(frame(spark, seed=wanted))
+    assert bloom.nbytes < 5 * len(wanted)
+    assert len(_passing(wanted, bloom)) == len(wanted)
+    assert len(_passing(others, bloom)) < len(others) / 100
