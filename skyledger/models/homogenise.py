@@ -4,83 +4,139 @@ Weather moves nearby stations together, so a station differs from its reference
 level and a yearly cycle, unless it was moved or recalibrated. The reference is the median of all
 its neighbours, each less its own known differences. A shift also shows, more weakly, in the
 references of those neighbours. So each pass accepts new steps only at the stations where they are
-strongest in the neighbourhood, and passes follow until none is found. A task holds one station's
-days, which the calendar bounds.
+strongest in the neighbourhood, and passes follow until none is found.
+
+A task compares a tile of nearby stations, and holds the days of those and of their neighbours. So a
+series travels once for each tile in its reach, and a pass stores only each station's few weights.
 """
 
+from collections import defaultdict
+from datetime import date
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.analysis.geography import neighbour_medians
 from skyledger.functions.values import is_finite
-from skyledger.models.steps import ShiftTest, StepFit, is_steady, lasting_steps, more_steps
+from skyledger.models.steps import (
+    ShiftTest,
+    StepFit,
+    is_steady,
+    lasting_steps,
+    more_steps,
+    step_columns,
+)
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.rollups import day_means
-from skyledger.operators.spatial import located, spots_within
+from skyledger.operators.spatial import grid_cell, located, spots_within
 from skyledger.schema import STATION
-from skyledger.tasks import ship_with_tasks
+from skyledger.tasks import ship_with_tasks, spread
 from skyledger.workspace import materialise
 
 ship_with_tasks(__name__)
 
 _KEY = [STATION, "utc_day"]
-_KEY_FIELDS = "station_id bigint, utc_day date"
-
-
-def _by_day(rows: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
-    ordered = rows.sort_values("utc_day", ignore_index=True)
-    return ordered, np.array([day.toordinal() for day in ordered["utc_day"]])
+# A tile has at most so many spots, from one cube whose side is so many times the radius.
+TILE_SPOTS = 512
+_TILE_RADII = 8
+_EPOCH_DAY = date(1970, 1, 1).toordinal()
+_FIT = "struct<starts: array<int>, weights: array<double>>"
+_COMPARED = {
+    STATION: "bigint",
+    "fit": _FIT,
+    "new_fit": _FIT,
+    "strength": "double",
+    "shifts": "map<int, double>",
+}
 
 
 def _anomalies(rows: pd.DataFrame) -> pd.DataFrame:
-    """Take a station's own level and yearly cycle out of its `value`, as a first alignment."""
-    rows, days = _by_day(rows)
-    values = rows["value"].to_numpy()
+    """A station's series as one row, less its own level and yearly cycle as a first alignment."""
+    rows = rows.sort_values("utc_day")
+    days, values = np.array([day.toordinal() for day in rows["utc_day"]]), rows["value"].to_numpy()
     anomalies = values - np.median(values)
     for _ in range(3):
         usual = np.abs(anomalies) <= 3 * np.median(np.abs(anomalies))
         anomalies = values - StepFit(days[usual], values[usual], [])(days)
-    return rows.assign(value=anomalies, aligned=anomalies, is_start=False)
-
+    gaps = np.diff(days, prepend=0).astype(np.int32)
+    return rows[[STATION]].head(1).assign(gaps=[gaps.tobytes()], anomalies=[anomalies.tobytes()])
 
-def _compare(series: DataFrame, reach: DataFrame, test: ShiftTest) -> DataFrame:
-    """Fit each station to its reference, with its known steps and with `new_` ones as well."""
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows, all_days = _by_day(rows)
-        result = rows[[*_KEY, "value", "aligned", "is_start"]].assign(
-            new_aligned=rows["aligned"], new_is_start=rows["is_start"], strength=0.0, shift_c=np.nan
-        )
-        differences = (rows["value"] - rows["reference"]).dropna()
-        if len(differences) < 2 * test.min_level_days:
-            return result
-        differences = differences[is_steady(differences.to_numpy(), test)]
-        days, values = all_days[differences.index], differences.to_numpy()
-        known = all_days[rows["is_start"]].tolist()
-        found, strength = more_steps(days, values, known, test)
-        for prefix, starts in (("", known), ("new_", found)):
-            result[f"{prefix}aligned"] = rows["value"] - StepFit(days, values, starts)(all_days)
-            result[f"{prefix}is_start"] = np.isin(all_days, starts)
-        lasting = lasting_steps(days, values, known, test)
-        result.loc[np.searchsorted(all_days, lasting.starts), "shift_c"] = lasting.sizes
-        return result.assign(strength=strength)
-
-    references = (
-        neighbour_medians(series, reach, "aligned")
-        .where(F.col("neighbours") >= test.min_neighbours)
-        .select(*_KEY, F.col("neighbour_median_c").alias("reference"))
-    )
-    schema = (
-        f"{_KEY_FIELDS}, value double, aligned double, is_start boolean, new_aligned double, "
-        "new_is_start boolean, strength double, shift_c double"
+def _tiles(places: DataFrame, reach: DataFrame, radius_km: float) -> DataFrame:
+    """Each station and its `spot` once for every `tile`, with the `centres` there that it reaches."""
+    spots = places.groupBy("position").agg(F.min(STATION).alias("centre"))
+    cube = grid_cell(_TILE_RADII * radius_km)
+    ever_finer = [grid_cell(_TILE_RADII * radius_km / 2**level) for level in range(1, 7)]
+    place = F.row_number().over(Window.partitionBy(cube).orderBy(*ever_finer, "centre")) - 1
+    tiles = spots.select("centre", F.xxhash64(cube, F.floor(place / TILE_SPOTS)).alias("tile"))
+    return (
+        reach.join(broadcast_if_small(tiles, places), "centre")
+        .groupBy("tile", STATION, "spot")
+        .agg(F.collect_set("centre").alias("centres"))
     )
-    return series.join(references, _KEY, "left").groupBy(STATION).applyInPandas(compare, schema)
+
+
+def _median_of_others(ordered: np.ndarray, others: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The median of each sorted column without its `own` value, which leaves so many `others`."""
+    columns, middles = np.arange(len(own)), []
+    for place in (others - 1) // 2, others // 2:
+        at, after = (ordered[(place + n).clip(0, len(ordered) - 1), columns] for n in (0, 1))
+        middles.append(np.where(at < own, at, after))
+    return (middles[0] + middles[1]) / 2
+
+
+def _refit(days: np.ndarray, differences: np.ndarray, fit: dict | None, test: ShiftTest) -> tuple:
+    """A station's fit with its known steps and with new ones, their strength, and its shifts."""
+    days, differences = days[~np.isnan(differences)], differences[~np.isnan(differences)]
+    if len(days) < 2 * test.min_level_days:
+        return fit, fit, 0.0, {}
+    steady = is_steady(differences, test)
+    days, values = days[steady], differences[steady]
+    known = np.unique(fit["starts"]).tolist() if fit else []
+    found, strength = more_steps(days, values, known, test)
+    fits = (StepFit(days, values, starts) for starts in (known, found))
+    lasting = lasting_steps(days, values, known, test)
+    shifts = dict(zip(lasting.starts, lasting.sizes.tolist()))
+    return *({"starts": f.starts, "weights": f.weights.tolist()} for f in fits), strength, shifts
+
+
+def _compare(members: DataFrame, test: ShiftTest) -> DataFrame:
+    """`_refit` each station to the median of its neighbours, each less its own last `fit`."""
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        stations = tile.to_dict("records")
+        days = [np.cumsum(np.frombuffer(row["gaps"], np.int32)) for row in stations]
+        calendar = np.sort(pd.unique(np.concatenate(days)))
+        aligned = np.full((len(stations), len(calendar)), np.nan)
+        around, residents = defaultdict(list), defaultdict(list)
+        for n, row in enumerate(stations):
+            values = np.frombuffer(row["anomalies"])
+            if fit := row["fit"]:
+                values = values - step_columns(days[n], fit["starts"]) @ fit["weights"]
+            aligned[n, np.searchsorted(calendar, days[n])] = values
+            residents[row["spot"]].append(n)
+            for centre in row["centres"].tolist():
+                around[centre].append(n)
+        results = []
+        for centre, neighbourhood in around.items():
+            ordered = np.sort(aligned[neighbourhood], axis=0)
+            others = np.count_nonzero(~np.isnan(ordered), axis=0) - 1
+            for n in residents[centre]:
+                reference = _median_of_others(ordered, others, aligned[n])
+                reference[others < max(test.min_neighbours, 1)] = np.nan
+                row, own = stations[n], np.searchsorted(calendar, days[n])
+                differences = np.frombuffer(row["anomalies"]) - reference[own]
+                results.append((row[STATION], *_refit(days[n], differences, row["fit"], test)))
+        return pd.DataFrame(results, columns=list(_COMPARED))
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in _COMPARED.items())
+    return spread(members, "tile").groupBy("tile").applyInPandas(compare, schema)
 
 
 def _strongest_nearby(compared: DataFrame, reach: DataFrame) -> DataFrame:
     """The stations with new steps that no neighbour outdoes, marked as `accepted`."""
-    strengths = compared.where("strength > 0").select(STATION, "strength").distinct()
+    strengths = broadcast_if_small(compared.where("strength > 0").select(STATION, "strength"))
     best = F.max(F.struct("strength", STATION, "spot")).alias("best")
     leaders = strengths.join(reach, STATION).groupBy("centre").agg(best)
     return leaders.where("best.spot = centre").select(
@@ -96,25 +152,31 @@ def homogenise(
     `shift_c` is set on the first day of each new level. With too few neighbours a station has none.
     Each pass adds a step and none is taken back before the end, so the passes come to an end.
     """
-    reach = materialise(spots_within(located(stations), test.radius_km))
+    places = located(stations)
+    reach = materialise(spots_within(places, test.radius_km))
     days = materialise(day_means(readings).select(*_KEY, "avg_temperature_c"))
     finite = days.where(is_finite("avg_temperature_c")).toDF(*_KEY, "value")
-    fields = f"{_KEY_FIELDS}, value double, aligned double, is_start boolean"
-    series = materialise(finite.groupBy(STATION).applyInPandas(_anomalies, fields))
+    fields = "station_id bigint, gaps binary, anomalies binary"
+    series = finite.groupBy(STATION).applyInPandas(_anomalies, fields)
+    tiles = materialise(_tiles(places, reach, test.radius_km).join(series.hint("merge"), STATION))
+    members = tiles.withColumn("fit", F.lit(None).cast(_FIT))
     while True:
-        compared = materialise(_compare(series, reach, test))
+        compared = materialise(_compare(members, test))
         accepted = materialise(_strongest_nearby(compared, reach))
         if accepted.isEmpty():
             break
-        updates = (
-            f"if(accepted, new_{name}, {name}) AS {name}" for name in ("aligned", "is_start")
+        fits = compared.join(accepted, STATION, "left").selectExpr(
+            STATION, "if(accepted, new_fit, fit) AS fit"
         )
-        series = compared.join(accepted, STATION, "left").selectExpr(*_KEY, "value", *updates)
+        members = tiles.join(broadcast_if_small(fits, compared), STATION)
 
+    shifts = compared.select(STATION, F.explode("shifts").alias("day", "shift_c")).select(
+        STATION, F.date_from_unix_date(F.col("day") - _EPOCH_DAY).alias("utc_day"), "shift_c"
+    )
     newest_first = Window.partitionBy(STATION).orderBy(F.desc("utc_day"))
     later = F.sum("shift_c").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        days.join(compared.select(*_KEY, "shift_c").dropna(), _KEY, "left")
+        days.join(broadcast_if_small(shifts.dropna()), _KEY, "left")
         .withColumn("adjustment_c", F.coalesce(later, F.lit(0.0)))
         .withColumn("adjusted_temperature_c", F.col("avg_temperature_c") + F.col("adjustment_c"))
     )

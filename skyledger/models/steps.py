@@ -37,24 +37,26 @@ def yearly_cycle(days: np.ndarray) -> np.ndarray:
     return np.hstack([np.cos(angles), np.sin(angles)])
 
 
+def step_columns(days: np.ndarray, starts: list[int]) -> np.ndarray:
+    """The yearly cycle, the level and the steps on `starts` at each day number."""
+    return np.column_stack([yearly_cycle(days), days[:, None] >= [-np.inf, *starts]])
+
+
 class StepFit:
     """Least squares of `values` on a yearly cycle, a level, and a step on each day of `starts`."""
 
     def __init__(self, days: np.ndarray, values: np.ndarray, starts: list[int]):
         self.days, self.starts = days, sorted(starts)
-        columns = self._columns(days)
+        columns = step_columns(days, self.starts)
         prior = np.sqrt(_CYCLE_PRIOR_DAYS) * np.eye(4, columns.shape[1])
         basis, triangle = np.linalg.qr(np.vstack([columns, prior]))
         self._basis = basis[: len(days)]
-        self._weights = np.linalg.lstsq(triangle, self._basis.T @ values)[0]
-        self.sizes = self._weights[5:]
+        self.weights = np.linalg.lstsq(triangle, self._basis.T @ values)[0]
+        self.sizes = self.weights[5:]
         self.residuals = values - self(days)
 
-    def _columns(self, days: np.ndarray) -> np.ndarray:
-        return np.column_stack([yearly_cycle(days), days[:, None] >= [-np.inf, *self.starts]])
-
     def __call__(self, days: np.ndarray) -> np.ndarray:
-        return self._columns(days) @ self._weights
+        return step_columns(days, self.starts) @ self.weights
 
     def best_new_step(self, margin: int) -> tuple[int, float, float]:
         """The day and size of the further step that would explain most, and that sum of squares.
