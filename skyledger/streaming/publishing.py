@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.cleaning import clean_readings, drop_repeats, usable_rows
+from skyledger.operators.cleaning import drop_repeats_by_day, usable_rows
 from skyledger.operators.rollups import TOTAL_FIELDS
 from skyledger.operators.weather_tables import day_digest
 from skyledger.plans.incremental import STATION_DAY, station_table, touched_days, with_calendar
 from skyledger.plans.station_publish import StationPublisher
-from skyledger.schema import BY_STATION, DAILY, MONTHLY, STATION, VALUE_FIELDS
+from skyledger.schema import BY_STATION, DAILY, MONTHLY, READING_IDENTITY, STATION, VALUE_FIELDS
 from skyledger.sinks.partitioned import PartitionedTable, station_bucket
 from skyledger.streaming.job import StreamJob
 
@@ -33,10 +33,11 @@ class GatedPublishStream(StreamJob):
         self.digest = station_table(spark, f"{folder}/digest", fields, STATION_DAY)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        days = touched_days(with_calendar(usable_rows(batch)))
-        # A later batch may bring a copy with a smaller row id, so each batch's first copy is kept.
-        self.readings.append_new(with_calendar(clean_readings(batch)), ["row_id"], days)
-        digest = day_digest(drop_repeats(self.readings.read_within(days)), BY_STATION)
+        rows = with_calendar(usable_rows(batch))
+        days = touched_days(rows)
+        # A later batch may bring a copy with a smaller row id, which is stored beside the first.
+        self.readings.append_distinct(rows, READING_IDENTITY, days, "row_id")
+        digest = day_digest(drop_repeats_by_day(self.readings.read_within(days)), BY_STATION)
         self.digest.replace(digest.select("*", station_bucket()), days)
         histories = self.digest.read_within(days.coarser(STATION, "station_bucket"))
         self.publisher.publish(histories, batch_no)

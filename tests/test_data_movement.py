@@ -4,9 +4,12 @@ import random
 from datetime import timedelta
 
 from skyledger.models.homogenise import homogenise
-from tests.building import at, cleaned, observation, station, table
+from skyledger.operators.cleaning import usable_rows
+from skyledger.operators.joins import BROADCAST_ROWS
+from skyledger.plans import incremental
+from tests.building import at, cleaned, feed, observation, station, table
 from tests.comparing import assert_same_rows
-from tests.watching import written_plans
+from tests.watching import plan_text, written_plans
 
 
 def test_homogenising_pairs_no_station_days_and_sees_across_tiles(spark, monkeypatch):
@@ -25,3 +28,18 @@ def test_homogenising_pairs_no_station_days_and_sees_across_tiles(spark, monkeyp
     found = shifts.selectExpr("station_id", "utc_day", "round(shift_c)")
     assert_same_rows(found, [(2, first.date() + timedelta(300), 3.0)])
     assert not [row for row in "".join(plans).splitlines() if "centre" in row and "utc_day" in row]
+
+
+def test_many_days_or_months_of_few_stations_are_selected_without_a_shuffle(spark, settings):
+    settings({BROADCAST_ROWS: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    first, chance = at("1969-06-01"), random.Random(2)
+    all_rows = [observation(first + timedelta(day), n) for n in (1, -2) for day in range(2500)]
+    rows, some = (
+        incremental.with_calendar(usable_rows(feed(spark, part)))
+        for part in (all_rows, chance.sample(all_rows, 150))
+    )
+    days = incremental.touched_days(some)
+    for scope, period in (days, "utc_day"), (days.coarser("station_id", "month"), "month"):
+        selected = scope.within(rows).select("row_id")
+        assert "hashpartitioning" not in plan_text(selected)
+        assert_same_rows(selected, rows.join(some, ["station_id", period], "semi").select("row_id"))
