@@ -6,8 +6,9 @@ from datetime import timedelta
 from skyledger.models.homogenise import homogenise
 from skyledger.operators.cleaning import usable_rows
 from skyledger.operators.joins import BROADCAST_ROWS
+from skyledger.operators.time_layouts import DETECT, in_station_layout
 from skyledger.plans import incremental
-from tests.building import at, cleaned, feed, observation, station, table
+from tests.building import at, cleaned, feed, frame, observation, station, table
 from tests.comparing import assert_same_rows
 from tests.watching import plan_text, written_plans
 
@@ -43,3 +44,12 @@ def test_many_days_or_months_of_few_stations_are_selected_without_a_shuffle(spar
         selected = scope.within(rows).select("row_id")
         assert "hashpartitioning" not in plan_text(selected)
         assert_same_rows(selected, rows.join(some, ["station_id", period], "semi").select("row_id"))
+
+
+def test_records_get_the_layout_of_their_log_without_a_shuffle(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    times = ["junk", "03/05/2023 13:00", "2023-03-05T13:00:00Z", "junk"]
+    records = frame(spark, log=[1, 1, 2, 3], record_no=[1, 2, 1, 1], formatted_date=times)
+    respelled = in_station_layout(records, DETECT, ["log"])
+    assert "hashpartitioning" not in plan_text(respelled)
+    assert_same_rows(respelled.select("log", "layout_no"), [(1, 4), (1, 4), (2, 3), (3, None)])
