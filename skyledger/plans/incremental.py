@@ -57,7 +57,7 @@ class ReadingLog:
         """Store the new readings, and return the station days that the delivery touches."""
         rows = with_calendar(usable_rows.select(*READING_IDENTITY))
         touched = touched_days(rows)
-        self.table.append_new(rows.distinct(), READING_IDENTITY, touched)
+        self.table.append_distinct(rows, READING_IDENTITY, touched)
         return touched
 
     def read(self) -> DataFrame:

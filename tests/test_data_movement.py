@@ -13,6 +13,10 @@ from tests.comparing import assert_same_rows
 from tests.watching import plan_text, written_plans
 
 
+def shuffles(plan: str) -> int:
+    return plan.count("Exchange hashpartitioning") + plan.count("Exchange rangepartitioning")
+
+
 def test_homogenising_pairs_no_station_days_and_sees_across_tiles(spark, monkeypatch):
     monkeypatch.setattr("skyledger.models.homogenise.TILE_SPOTS", 2, raising=False)
     chance, first = random.Random(1), at("2022-01-01")
@@ -53,3 +57,13 @@ def test_records_get_the_layout_of_their_log_without_a_shuffle(spark, settings):
     respelled = in_station_layout(records, DETECT, ["log"])
     assert "hashpartitioning" not in plan_text(respelled)
     assert_same_rows(respelled.select("log", "layout_no"), [(1, 4), (1, 4), (2, 3), (3, None)])
+
+
+def test_a_delivery_is_compared_with_the_log_and_written_in_one_shuffle(spark, tmp_path):
+    log = incremental.ReadingLog(spark, str(tmp_path))
+    rows = [observation("2023-01-01", temperature_c=t, note=None) for t in (0.0, -0.0, 1.0, 1.0)]
+    log.add(usable_rows(feed(spark, rows[:1])))
+    with written_plans() as plans:
+        log.add(usable_rows(feed(spark, rows[1:])))
+    assert shuffles(plans[-1]) == 1
+    assert_same_rows(log.read().select("temperature_c"), [(0.0,), (1.0,)])
