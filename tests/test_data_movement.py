@@ -67,3 +67,13 @@ def test_a_delivery_is_compared_with_the_log_and_written_in_one_shuffle(spark, t
         log.add(usable_rows(feed(spark, rows[1:])))
     assert shuffles(plans[-1]) == 1
     assert_same_rows(log.read().select("temperature_c"), [(0.0,), (1.0,)])
+
+
+def test_months_are_added_up_from_stored_days_in_one_shuffle(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    summary = incremental.MonthSummaries(spark, str(tmp_path))
+    for hour in (1, 2):
+        summary.merge(usable_rows(feed(spark, [observation(f"2023-01-01 0{hour}:00")])), hour)
+    months = summary.days.read().groupBy("station_id", "month").sum("readings").drop("month")
+    assert shuffles(plan_text(months)) == 1
+    assert_same_rows(months, [(1, 2)])
