@@ -8,6 +8,7 @@ from skyledger.operators.cleaning import usable_rows
 from skyledger.operators.joins import BROADCAST_ROWS
 from skyledger.operators.time_layouts import DETECT, in_station_layout
 from skyledger.plans import incremental
+from skyledger.sinks.partitioned import station_bucket
 from tests.building import at, cleaned, feed, frame, observation, station, table
 from tests.comparing import assert_same_rows
 from tests.watching import plan_text, written_plans
@@ -77,3 +78,11 @@ def test_months_are_added_up_from_stored_days_in_one_shuffle(spark, tmp_path, se
     months = summary.days.read().groupBy("station_id", "month").sum("readings").drop("month")
     assert shuffles(plan_text(months)) == 1
     assert_same_rows(months, [(1, 2)])
+
+
+def test_summaries_are_written_into_few_buckets_without_a_shuffle(spark, tmp_path):
+    stored = incremental.station_table(spark, str(tmp_path), "station_id bigint", ["station_id"])
+    with written_plans() as plans:
+        stored.upsert(frame(spark, station_id=range(30)).select("*", station_bucket()))
+    assert shuffles(plans[-1]) == 0
+    assert stored.read().count() == 30
