@@ -33,9 +33,15 @@ def cleaning_funnel(observations: DataFrame) -> DataFrame:
 
 
 def measure_profile(observations: DataFrame) -> DataFrame:
-    """For each station and raw measure: missing values, exact variety, range and mean."""
+    """For each station and raw measure: missing values, exact variety, range and mean.
+
+    A station repeats its values, but a split of the feed has few rows of each. So the rows are
+    first brought together by station, in parts of bounded size, and only then counted by value.
+    """
     histogram = (
-        observations.select(STATION, F.posexplode(F.array(*MEASURES)).alias("index", "raw"))
+        observations.select(STATION, *MEASURES)
+        .hint("rebalance", STATION)
+        .select(STATION, F.posexplode(F.array(*MEASURES)).alias("index", "raw"))
         .groupBy(STATION, "index", "raw")
         .count()
     )

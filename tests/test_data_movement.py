@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 
+from skyledger.analysis.quality import measure_profile
 from skyledger.models.homogenise import homogenise
 from skyledger.operators.cleaning import usable_rows
 from skyledger.operators.joins import BROADCAST_ROWS
@@ -86,3 +87,9 @@ def test_summaries_are_written_into_few_buckets_without_a_shuffle(spark, tmp_pat
         stored.upsert(frame(spark, station_id=range(30)).select("*", station_bucket()))
     assert shuffles(plans[-1]) == 0
     assert stored.read().count() == 30
+
+
+def test_the_profile_counts_values_only_once_a_station_is_together(spark):
+    plan = plan_text(measure_profile(feed(spark, [observation("2023-01-01")])))
+    _, rebalance, before = plan.partition("REBALANCE_PARTITIONS_BY_COL")
+    assert rebalance and "Aggregate" not in before
