@@ -12,6 +12,7 @@ from skyledger.operators.corrections import (
     usable_corrections,
     winning_corrections,
 )
+from skyledger.operators.joins import broadcast_if_fitting
 from skyledger.plans.quarantine import READING_RANGES
 from skyledger.schema import CORE_MEASURES, STATION
 from skyledger.sinks.versions import new_version
@@ -32,30 +33,29 @@ def with_flags(history: DataFrame) -> DataFrame:
     """Add the first `flag` that applies: out of range, in a stuck run, a spike, or else good.
 
     `history` has one reading per station and instant and is read three times. Each check sees all
-    of it, flagged or not. A run lasts hours, so few of them meet the readings of any one day.
+    of it, flagged or not. Runs and spikes are few, and meet it in one join by station and day.
     """
     readings = history.withColumn("row_id", F.col("origin_id"))
     days = F.sequence(F.col("run_start").cast("date"), F.col("run_end").cast("date"))
-    runs = stuck_runs(readings).select(
-        F.col(STATION).alias("run_station"), F.explode(days).alias(
-            "run_day"
-        ), "run_start", "run_end"
+    run = F.struct("run_start", "run_end").alias("run")
+    runs = stuck_runs(readings).select(STATION, F.explode(days).alias("utc_day"), run)
+    jumps = spikes(readings).select(STATION, utc_day(), F.col("observed_at").alias("spike"))
+    faults = materialise(
+        runs.unionByName(jumps, allowMissingColumns=True)
+        .groupBy(STATION, "utc_day")
+        .agg(F.collect_list("run").alias("runs"), F.collect_list("spike").alias("spikes"))
     )
-    in_run = [
-        F.col(STATION) == F.col("run_station"),
-        utc_day() == F.col("run_day"),
-        F.col("observed_at").between(F.col("run_start"), F.col("run_end")),
-    ]
+    instant = F.col("observed_at")
     in_range = all_of(F.col(name).between(*ends) for name, ends in READING_RANGES.items())
     flag = (
         F.when(~in_range, "range")
-        .when(F.col("run_start").isNotNull(), "stuck")
-        .when(F.col("direction").isNotNull(), "spike")
+        .when(F.exists("runs", lambda run: instant.between(run.run_start, run.run_end)), "stuck")
+        .when(F.array_contains("spikes", instant), "spike")
         .otherwise("good")
     )
     return (
-        history.join(runs, in_run, "left")
-        .join(spikes(readings).select(*ADDRESS, "direction"), list(ADDRESS), "left")
+        history.select("*", utc_day())
+        .join(broadcast_if_fitting(faults), [STATION, "utc_day"], "left")
         .select(*_READING, flag.alias("flag"))
     )
 

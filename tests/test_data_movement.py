@@ -9,6 +9,7 @@ from skyledger.operators.cleaning import usable_rows
 from skyledger.operators.joins import BROADCAST_ROWS
 from skyledger.operators.time_layouts import DETECT, in_station_layout
 from skyledger.plans import incremental
+from skyledger.plans.quality_control import with_flags
 from skyledger.sinks.partitioned import station_bucket
 from tests.building import at, cleaned, feed, frame, observation, station, table
 from tests.comparing import assert_same_rows
@@ -93,3 +94,14 @@ def test_the_profile_counts_values_only_once_a_station_is_together(spark):
     plan = plan_text(measure_profile(feed(spark, [observation("2023-01-01")])))
     _, rebalance, before = plan.partition("REBALANCE_PARTITIONS_BY_COL")
     assert rebalance and "Aggregate" not in before
+
+
+def test_the_history_gets_its_flags_without_a_shuffle(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    first, values = at("2023-01-01 20:00"), [5.0] * 7 + [6.0, 30.0, 7.0]
+    rows = [observation(first + timedelta(hours=n), temperature_c=t) for n, t in enumerate(values)]
+    origin = "'feed' AS origin", "row_id AS origin_id"
+    flagged = with_flags(usable_rows(feed(spark, rows)).selectExpr("*", *origin))
+    assert shuffles(plan_text(flagged)) == 0
+    flags = ["stuck"] * 7 + ["good", "spike", "good"]
+    assert_same_rows(flagged.select("origin_id", "flag"), enumerate(flags, 1))
