@@ -10,6 +10,7 @@ from skyledger.operators.joins import BROADCAST_ROWS
 from skyledger.operators.time_layouts import DETECT, in_station_layout
 from skyledger.plans import incremental
 from skyledger.plans.quality_control import with_flags
+from skyledger.plans.station_publish import StationPublisher
 from skyledger.sinks.partitioned import station_bucket
 from tests.building import at, cleaned, feed, frame, observation, station, table
 from tests.comparing import assert_same_rows
@@ -105,3 +106,14 @@ def test_the_history_gets_its_flags_without_a_shuffle(spark, settings):
     assert shuffles(plan_text(flagged)) == 0
     flags = ["stuck"] * 7 + ["good", "spike", "good"]
     assert_same_rows(flagged.select("origin_id", "flag"), enumerate(flags, 1))
+
+
+def test_publishing_shuffles_readings_and_digest_once_and_daily_rows_never(spark, tmp_path):
+    rows = feed(spark, [observation("2023-01-02"), observation("2023-01-01")])
+    publisher = StationPublisher(spark, str(tmp_path))
+    with written_plans() as plans:
+        publisher.publish_observations(rows, 1)
+    assert shuffles(plans[0]) == 2
+    assert not any(shuffles(plan) for plan in plans if "run_no#" in plan)
+    daily = publisher.published["daily_weather"].read()
+    assert_same_rows(daily.selectExpr("id", "day(formatted_date)"), [(1, 2), (2, 1)])
