@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 
+from skyledger import session
 from skyledger.analysis.quality import measure_profile
 from skyledger.models.homogenise import homogenise
 from skyledger.operators.cleaning import usable_rows
@@ -12,7 +13,8 @@ from skyledger.plans import incremental
 from skyledger.plans.quality_control import with_flags
 from skyledger.plans.station_publish import StationPublisher
 from skyledger.sinks.partitioned import station_bucket
-from tests.building import at, cleaned, feed, frame, observation, station, table
+from skyledger.sources.tables import observations
+from tests.building import at, cleaned, feed, frame, observation, station, table, write_tables
 from tests.comparing import assert_same_rows
 from tests.watching import plan_text, written_plans
 
@@ -117,3 +119,14 @@ def test_publishing_shuffles_readings_and_digest_once_and_daily_rows_never(spark
     assert not any(shuffles(plan) for plan in plans if "run_no#" in plan)
     daily = publisher.published["daily_weather"].read()
     assert_same_rows(daily.selectExpr("id", "day(formatted_date)"), [(1, 2), (2, 1)])
+
+
+def test_the_feed_is_read_in_bounded_splits_unless_a_size_was_chosen(
+    spark, settings, monkeypatch, tmp_path
+):
+    folder = write_tables(tmp_path, observations=[observation("2023-01-01")])
+    monkeypatch.setattr(session, "SPLIT_SIZE", "1k")
+    settings({session.SPLIT_SETTING: "1g", "spark.sql.files.minPartitionNum": "1"})
+    assert observations(spark, folder).rdd.getNumPartitions() == 1
+    spark.conf.unset(session.SPLIT_SETTING)
+    assert observations(spark, folder).rdd.getNumPartitions() > 1
