@@ -12,7 +12,7 @@ from skyledger.operators.time_layouts import DETECT, in_station_layout
 from skyledger.plans import incremental
 from skyledger.plans.quality_control import with_flags
 from skyledger.plans.station_publish import StationPublisher
-from skyledger.sinks.partitioned import station_bucket
+from skyledger.sinks.partitioned import PartitionedTable, Scope, station_bucket
 from skyledger.sources.tables import observations
 from tests.building import at, cleaned, feed, frame, observation, station, table, write_tables
 from tests.comparing import assert_same_rows
@@ -130,3 +130,14 @@ def test_the_feed_is_read_in_bounded_splits_unless_a_size_was_chosen(
     assert observations(spark, folder).rdd.getNumPartitions() == 1
     spark.conf.unset(session.SPLIT_SETTING)
     assert observations(spark, folder).rdd.getNumPartitions() > 1
+
+
+def test_rows_with_new_ids_are_appended_in_one_shuffle(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = PartitionedTable(spark, str(tmp_path), "part bigint, key bigint", "part")
+    stored.create(frame(spark, part=[1], key=[1]))
+    rows = frame(spark, part=[1, 1, 1], key=[1, 2, 2])
+    with written_plans() as plans:
+        stored.append_new(rows, ["key"], Scope.of(rows, ["key"], "part"))
+    assert shuffles(plans[-1]) == 1
+    assert_same_rows(stored.read(), rows)
