@@ -19,6 +19,8 @@ FRUITLESS_EDITS = 4
 GAP_EDITS = 16
 
 _ROUNDING_MARGIN = 1e-6
+# A long run of unchanged words is compared so many at a time.
+_STRIDE = 16
 
 
 class Match(NamedTuple):
@@ -87,6 +89,10 @@ def _wavefronts(words: Sequence[int], source: Sequence[int]) -> Iterator[dict[in
             stop = min(len(words), len(source) - lead)
             while at < stop and words[at] == source[at + lead]:
                 at += 1
+                while not at % _STRIDE and (end := at + _STRIDE) <= stop:
+                    if words[at:end] != source[at + lead : end + lead]:
+                        break
+                    at = end
             reached[lead] = at
         yield reached
         get, leads = reached.get, range(-min(edits, len(words)), min(edits, len(source)) + 1)

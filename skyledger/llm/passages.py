@@ -10,6 +10,8 @@
    Its windows of `min_words` go to their first occurrence too, so no exact repeat is missed.
 6. A source that shares a long stretch has its rarest seed too. So only the rarest seeds go through
    all their occurrences, and a common one, as of boilerplate, is looked up in the sources they meet.
+7. Counts spare most of that search. An occurrence with too few sought seeds around it takes no turn,
+   and two occurrences match only if enough pairs of words around them can be the same.
 
 No task holds more of a seed than one occurrence for each slice of the input. Tables of seeds and
 words are joined by merging: they compress so well that Spark would broadcast far too large ones.
@@ -53,7 +55,12 @@ _UNGUIDED_TURNS = 2 * _PARTNER_GROWTH
 # sets so many bits, all in one of its 64-bit words.
 _FILTER_WORDS = 1 << 21
 _FILTER_BITS = 3
-_KMER_FIELDS = "seed long, doc_id long, at int, width int, leads boolean, context array<long>"
+# A context is a set of bits in so many 64-bit words. So many contexts are computed at a time.
+_CONTEXT_WORDS = 16
+_CONTEXTS_AT_ONCE = 512
+_KMER_FIELDS = (
+    "seed long, doc_id long, at int, width int, leads boolean, before int, context array<long>"
+)
 _PASSAGE_FIELDS = (
     "doc_id long, first_byte int, end_byte int, first_word int, end_word int, "
     "source_id long, identity double"
@@ -91,6 +98,11 @@ class Repeats:
         """How far the last shared seed of a repeat lies from its first, at least."""
         return self._whole_kmers(self.seed_words) - 1
 
+    @cached_property
+    def least_pairs(self) -> int:
+        """The fewest pairs of adjacent words that a repeat shares with its source."""
+        return self._whole_kmers(2)
+
     @cached_property
     def widest_gap(self) -> int:
         """How far a seed of a stretch lies from the next, at most."""
@@ -367,22 +379,67 @@ def _unsettled(stretches: DataFrame, found: DataFrame, tried: int, repeats: Repe
     return batches.map_partitions(facts, pick, "doc_id long, open array<int>, guides array<int>")
 
 
-def _describe(part: pa.RecordBatch, words: Words, kmers: np.ndarray, width: int, repeats: Repeats):
-    """The `_KMER_FIELDS` of `kmers`.
+def _context_bits(pairs: np.ndarray) -> np.ndarray:
+    """For each row of odd hashes, padded with zeros: their bits, and how many found theirs taken.
+
+    Equal hashes are numbered, so that each sets a bit of its own.
+    """
+    pairs, columns, size = np.sort(pairs), np.arange(pairs.shape[1]), 64 * _CONTEXT_WORDS
+    firsts = np.maximum.accumulate(np.where(np.diff(pairs, prepend=0), columns, 0), axis=1)
+    bits = ((pairs >> 20) + (columns - firsts) * pairs) & (size - 1)
+    marks = np.zeros((len(pairs), size + 1), bool)
+    np.put_along_axis(marks, np.where(pairs, bits, size), True, axis=1)
+    packed = np.packbits(marks[:, :size], axis=1).view(np.uint64)
+    hidden = np.count_nonzero(pairs, axis=1) - np.bitwise_count(packed).sum(axis=1, dtype=np.int64)
+    return np.column_stack([packed.view(np.int64), hidden])
+
+
+def _contexts(words: Words, kmers: np.ndarray, chosen: np.ndarray, repeats: Repeats) -> pa.Array:
+    """The `_context_bits` of the word pairs within `min_words` of the `chosen` seeds, else null."""
+    _, rows, at = kmers[:, chosen, None]
+    contexts = np.zeros((len(at), _CONTEXT_WORDS + 1), np.int64)
+    steps = np.arange(-repeats.min_words, repeats.seed_words + repeats.min_words - 1)
+    pairs = hash_windows(words.hashes, 2).astype(np.uint32) | 1 if len(at) else None
+    for first in range(0, len(at), _CONTEXTS_AT_ONCE):
+        some = slice(first, first + _CONTEXTS_AT_ONCE)
+        start, stop = words.bounds[rows[some]], words.bounds[rows[some] + 1]
+        near = start + at[some] + steps
+        is_inside = (near >= start) & (near < stop - 1)
+        contexts[some] = _context_bits(pairs.take(near, mode="clip") * is_inside)
+    bounds = batches.bounds_of(chosen * contexts.shape[1])
+    return pa.ListArray.from_arrays(bounds, contexts.ravel(), mask=pa.array(~chosen))
+
+
+def _may_repeat(repeats: Repeats) -> Column:
+    """Whether two contexts can share as many pairs as a repeat does. An unknown one always can."""
+    common = (f"bit_count(context[{n}] & source_context[{n}])" for n in range(_CONTEXT_WORDS))
+    hidden = f"least(context[{_CONTEXT_WORDS}], source_context[{_CONTEXT_WORDS}])"
+    return F.expr(f"coalesce({' + '.join(common)} + {hidden} >= {repeats.least_pairs}, true)")
+
+
+def _describe(
+    part: pa.RecordBatch,
+    words: Words,
+    kmers: np.ndarray,
+    width: int,
+    repeats: Repeats,
+    compared: np.ndarray | None = None,
+):
+    """The `_KMER_FIELDS` of `kmers`: the word `before` each, and the `context` of the `compared`.
 
     In periodic text a k-mer recurs, and the first of each run `leads` it. Such a seed says little,
-    so it comes with the words of its `context`, numbered so that equal ones stay distinct.
+    so it always has a context.
     """
-    seeds, rows, at = kmers[:, np.lexsort(kmers[::-1])]
+    chosen, order = np.zeros(kmers.shape[1], bool), np.lexsort(kmers[::-1])
+    seeds, rows, at = kmers = kmers[:, order]
     leads = np.ones(len(at) + 1, bool)
     leads[1:-1] = (np.diff(seeds) != 0) | (np.diff(rows) != 0) | (np.diff(at) > repeats.seed_words)
-    contexts = [None] * len(at)
-    for n in np.flatnonzero(leads[:-1] & ~leads[1:] & (width < repeats.min_words)):
-        own = words.hashes[words.bounds[rows[n]] : words.bounds[rows[n] + 1]]
-        near = np.sort(own[max(at[n] - repeats.min_words, 0) : at[n] + width + repeats.min_words])
-        contexts[n] = near.view(np.int64) + np.arange(len(near)) - np.searchsorted(near, near)
+    if compared is not None:
+        chosen[compared] = True
+        chosen = leads[:-1] & (chosen[order] | ~leads[1:])
     ids, widths = part["doc_id"].to_numpy()[rows], np.full(len(at), width)
-    return seeds, ids, at, widths, leads[:-1], pa.array(contexts, pa.list_(pa.int64()))
+    before = words.hashes[words.bounds[rows] + at - 1].astype(np.int32) * (at > 0)
+    return seeds, ids, at, widths, leads[:-1], before, _contexts(words, kmers, chosen, repeats)
 
 
 def _kmers_over(texts: DataFrame, places: DataFrame, repeats: Repeats) -> DataFrame:
@@ -405,7 +462,8 @@ def _kmers_over(texts: DataFrame, places: DataFrame, repeats: Repeats) -> DataFr
             seeds = seeds[:, count(part["guides"], words, seeds, 1) > 0]
             windows = windows[:, count(part["guides"], words, windows, in_window) == in_window]
             windows = windows[:, count(part["open"], words, windows, in_window) > 0]
-            yield _describe(part, words, seeds, repeats.seed_words, repeats)
+            is_open = count(part["open"], words, seeds, 1) > 0
+            yield _describe(part, words, seeds, repeats.seed_words, repeats, is_open)
             yield _describe(part, words, windows, repeats.min_words, repeats)
 
     holders = spread(_only(texts, places.select("doc_id")), "doc_id").dropDuplicates(["doc_id"])
@@ -433,18 +491,45 @@ def _passing(seeds: np.ndarray, bloom: np.ndarray) -> np.ndarray:
     return left
 
 
+def _in_company(seeds: np.ndarray, words: Words, repeats: Repeats) -> np.ndarray:
+    """Those runs of `seeds`, given in text order, that have as many around as a repeat shares."""
+    places = words.bounds[seeds[1]] + seeds[1] * repeats.min_words + seeds[2]
+    first, stop = np.searchsorted(
+        places, [places - repeats.min_words, places + repeats.min_words + 1]
+    )
+    runs = batches.run_bounds(places - np.arange(len(places)))
+    has_enough = np.logical_or.reduceat(stop - first > repeats.least_reach, runs[:-1])
+    return seeds[:, has_enough[batches.owners(runs)]]
+
+
+def _windows_from(seeds: np.ndarray, words: Words, width: int) -> np.ndarray:
+    """The k-mers of `width` words that start where one of `seeds` does."""
+    _, rows, at = seeds[:, seeds[2] + width <= np.diff(words.bounds)[seeds[1]]]
+    hashes = hash_windows(words.hashes, width).view(np.int64)
+    return np.stack([hashes[words.bounds[rows] + at], rows, at])
+
+
 def _occurrences(texts: DataFrame, wanted: DataFrame, repeats: Repeats) -> DataFrame:
-    """Each occurrence of the `wanted` k-mers, its `turn`, and how many `earlier` documents hold."""
-    shared = texts.sparkSession.sparkContext.broadcast(_bloom_filter(wanted))
+    """Each occurrence of the `wanted` k-mers, its `turn`, and how many `earlier` documents hold.
+
+    One that is too far from other wanted seeds to lie in their repeat does not count.
+    """
+    # The filter also holds the complement of each seed whose context will be compared.
+    with_context = wanted.where(F.col("context").isNotNull()).select(F.bitwise_not("seed"))
+    keys = wanted.select("seed").where("leads").union(with_context)
+    shared = texts.sparkSession.sparkContext.broadcast(_bloom_filter(keys))
     batches.release_memory()
 
     def likely(parts: Iterator[pa.RecordBatch]) -> batches.Outputs:
         for part in (part for batch in parts for part in batches.slices(batch)):
-            words = hash_words(part["text"])
-            for width in repeats.seed_words, repeats.min_words:
-                kmers = _kmers(words, width)
-                kmers = kmers[:, _passing(kmers[0], shared.value)]
-                yield _describe(part, words, kmers, width, repeats)
+            words, bloom = hash_words(part["text"]), shared.value
+            seeds = _kmers(words, repeats.seed_words)
+            seeds = _in_company(seeds[:, _passing(seeds[0], bloom)], words, repeats)
+            compared = _passing(~seeds[0], bloom)
+            yield _describe(part, words, seeds, repeats.seed_words, repeats, compared)
+            windows = _windows_from(seeds, words, repeats.min_words)
+            windows = windows[:, _passing(windows[0], bloom)]
+            yield _describe(part, words, windows, repeats.min_words, repeats)
 
     seeds = batches.map_partitions(texts, likely, _KMER_FIELDS).where("leads")
     seeds = seeds.join(wanted.select("seed").distinct().hint("merge"), "seed", "semi")
@@ -473,17 +558,28 @@ def _seeds_at(seeds: DataFrame, places: DataFrame, at: Column | str) -> DataFram
     return seeds.join(chosen.hint("merge"), ["doc_id", "at"], "semi")
 
 
-def _meet(seeds: DataFrame, partners: DataFrame, repeats: Repeats, *keys: str) -> DataFrame:
+def _meet(
+    seeds: DataFrame, partners: DataFrame, repeats: Repeats, *keys: str, where: str = "true"
+) -> DataFrame:
     """The matches of `seeds` with those `partners` in earlier documents that agree in `keys`."""
-    common = F.array_size(F.array_intersect("context", "source_context"))
-    may_repeat = common >= math.floor(repeats.min_words * (1 - repeats.max_edit_rate))
     return (
         seeds.join(partners.hint("merge"), ["seed", *keys])
-        .where((F.col("source") < F.col("doc_id")) & F.coalesce(may_repeat, F.lit(True)))
+        .where((F.col("source") < F.col("doc_id")) & _may_repeat(repeats) & F.expr(where))
         .select("doc_id", "at", "source", "source_at")
     )
 
 
+def _first_meetings(
+    guides: DataFrame, partners: DataFrame, zone: Column, repeats: Repeats
+) -> DataFrame:
+    """The matches of `guides`, without those that only continue the one before in their `zone`."""
+    in_order = Window.partitionBy("doc_id", zone).orderBy("at")
+    # A guide with a context may turn a source down, and so cannot stand for the next.
+    previous = F.lag(F.when(F.col("context").isNull(), F.col("at"))).over(in_order)
+    marked = guides.withColumn("follows", previous.eqNullSafe(F.col("at") - 1))
+    return _meet(marked, partners, repeats, where="NOT follows OR before != source_before")
+
+
 def _next_matches(
     seeds: DataFrame,
     places: DataFrame,
@@ -503,8 +599,9 @@ def _next_matches(
     guides = _seeds_at(seeds, places.where(F.array_size(others) > 0), "guides")
     unmet = due if tried > _UNGUIDED_TURNS else partners.where(turn <= until)
     zone = F.floor(F.col("at") / repeats.vicinity)
-    around = F.explode(F.sequence(zone - 1, zone + 1)).alias("zone")
-    sources = _meet(guides, unmet, repeats).select("doc_id", around, "source").distinct()
+    met = _first_meetings(guides, unmet, zone, repeats).groupBy("doc_id", "source")
+    around = F.array_distinct(F.flatten(F.collect_set(F.sequence(zone - 1, zone + 1))))
+    sources = met.agg(around.alias("zone")).withColumn("zone", F.explode("zone"))
     # A context would be copied for every source, and the guides have tested theirs.
     guided = _seeds_at(seeds, places, others).withColumns(
         {"zone": zone, "context": F.lit(None).cast("array<long>")}
@@ -516,8 +613,9 @@ def _next_matches(
 def _with_counts(places: DataFrame, seeds: DataFrame, occurrences: DataFrame) -> DataFrame:
     """Each document's `searched` places, and the `earlier` occurrences of its `counted` seeds."""
     key = ["seed", "doc_id"]
+    own = _only(occurrences, places.select("doc_id"))
     counts = (
-        seeds.join(occurrences.groupBy(*key).agg(F.min("earlier").alias("n")).hint("merge"), key)
+        seeds.join(own.groupBy(*key).agg(F.min("earlier").alias("n")).hint("merge"), key)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("at", "n")).alias("counts"))
     )
@@ -538,7 +636,10 @@ def _settle(texts: DataFrame, stretches: DataFrame, found: DataFrame, repeats: R
     stretches = materialise(stretches.join(counts.hint("merge"), "doc_id"))
     seeds = wanted.where(F.col("leads") & ~is_window)
     partners = occurrences.selectExpr(
-        "seed", "doc_id AS source", "at AS source_at", "context AS source_context", "turn"
+        "seed",
+        "doc_id AS source",
+        *(f"{name} AS source_{name}" for name in ("at", "before", "context")),
+        "turn",
     )
     while not places.isEmpty():
         until = max(tried * _PARTNER_GROWTH, 2)

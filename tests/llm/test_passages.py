@@ -6,6 +6,7 @@ from itertools import product
 import numpy as np
 
 from skyledger import workspace
+from skyledger.llm import passages as search
 from skyledger.llm import queries
 from skyledger.llm.passages import _bloom_filter, _passing, cut_passages, find_repeated_passages
 from skyledger.operators.joins import BROADCAST_ROWS
@@ -164,3 +165,40 @@ def test_the_seed_filter_passes_all_wanted_seeds_and_few_others(spark):
     assert bloom.nbytes < 5 * len(wanted)
     assert len(_passing(wanted, bloom)) == len(wanted)
     assert len(_passing(others, bloom)) < len(others) / 100
+
+
+def test_common_lines_in_other_company_are_never_aligned(spark, monkeypatch):
+    chance, chains = random.Random(10), []
+    align = search._align
+
+    def watch(texts, found, repeats):
+        chains.append(found.dropna().count())
+        return align(texts, found, repeats)
+
+    monkeypatch.setattr(search, "_align", watch)
+    lines = [prose(chance, 15) for _ in range(28)]
+    firsts = [[*line, *prose(chance, 40)] for line in lines for _ in range(10)]
+    # No two of these have more than one line in common.
+    mixed = [
+        [word for n in range(4) for word in lines[7 * n + (first + n * step) % 7]]
+        for first, step in product(range(7), repeat=2)
+    ]
+    assert remaining_words(spark, firsts + mixed) == firsts + mixed
+    assert sum(chains[1:]) < len(mixed)
+
+
+def test_a_run_of_guides_meets_each_source_once(spark, monkeypatch):
+    chance, rows = random.Random(11), []
+    meet = search._meet
+
+    def watch(*arguments, **options):
+        matches = meet(*arguments, **options)
+        rows.append(matches.count())
+        return matches
+
+    monkeypatch.setattr(search, "_meet", watch)
+    line, body = prose(chance, 15), prose(chance, 60)
+    firsts = [line] * 600 + [body]
+    copies = [body] * 100 + [[*body, word, *line] for word in ("one", "two")]
+    assert remaining_words(spark, firsts + copies) == firsts + [[]] * 100 + [["one", *line], []]
+    assert sum(rows) < 5 * len(copies)
