@@ -144,7 +144,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
             component.eqNullSafe(F.col("doc_id")).alias("kept"),
         )
 
-    return materialise_result(docs.sparkSession, classify)
+    with batches.bounded(docs.sparkSession):
+        return materialise_result(docs.sparkSession, classify)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -5,10 +5,10 @@ ever shuffled. Underfull bins climb a tree over the partitions as single items,
 are best-fitted again with those of the sibling partitions.
 """
 
-import math
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -98,14 +98,14 @@ def _pack_locally(docs: DataFrame, tokenizer_file: str, packing: Packing) -> Dat
 
     def pack(parts: Iterator[pa.RecordBatch]) -> batches.Outputs:
         tokenizer, next_bin = None, TaskContext.get().partitionId() << _BIN_BITS
-        for batch in parts:
+        for part in batches.gathered(parts, _PACKED_BYTES):
             tokenizer = tokenizer or Tokenizer.from_buffer(definition.value)
-            even_size = batch.nbytes // math.ceil(batch.nbytes / _PACKED_BYTES) + 1
-            for part in batches.slices(batch, size=even_size):
-                columns = _pieces(part, tokenizer, packing, next_bin)
-                next_bin += len(columns[0])
-                yield columns
-                columns.clear()
+            columns = _pieces(part, tokenizer, packing, next_bin)
+            next_bin += len(columns[0])
+            ends = np.cumsum(columns[3]) * tokens.ID_TYPE.itemsize
+            for first, stop in pairwise(batches.run_bounds(ends // batches.SLICE_BYTES)):
+                yield [column.take(np.arange(first, stop)) for column in columns]
+            del part, columns
 
     return batches.map_partitions(
         batches.id_and_text(docs), pack, f"{_PIECE_FIELDS}, {_BIN_FIELDS}"
@@ -151,7 +151,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
     often as it occurs, and `doc_id` may be null. Of equally long pieces the earlier row is placed
     first. No documents give no pieces.
     """
-    pieces = materialise(_pack_locally(docs, tokenizer_file, packing))
+    with batches.bounded(docs.sparkSession):
+        pieces = materialise(_pack_locally(docs, tokenizer_file, packing))
     placed = _merge_upwards(pieces, packing, packing.fan_in)
     return placed.withColumnRenamed("bin", "sequence_id").drop("filled", "climbs")
 

@@ -697,7 +697,8 @@ def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> Dat
         found = materialise(_align(texts, chains, repeats))
         return _disjoint(_settle(texts, stretches, found, repeats))
 
-    return materialise_result(spark, find)
+    with batches.bounded(spark):
+        return materialise_result(spark, find)
 
 
 def _without(text: Column, spans: Column) -> Column:
