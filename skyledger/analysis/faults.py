@@ -1,6 +1,6 @@
 """Thermometer faults that no fixed range can see."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import hours, utc_day
@@ -14,9 +14,15 @@ _TIME_ORDER = ("observed_at", "row_id")
 _READING = ("row_id", STATION, "observed_at", "temperature_c")
 
 
-def stuck_runs(readings: DataFrame, min_readings: int = 6, min_hours: int = 6) -> DataFrame:
-    """The long stretches in which a station's consecutive readings repeat one temperature."""
-    runs = repeated_runs(readings.select(*_READING), "temperature_c", BY_STATION, _TIME_ORDER)
+def stuck_runs(
+    readings: DataFrame, min_readings: int = 6, min_hours: int = 6, period: Column | None = None
+) -> DataFrame:
+    """The long stretches in which a station's consecutive readings repeat one temperature.
+
+    A `period` in which a station's readings fit a task spares a shuffle, and changes no result.
+    """
+    rows = readings.select(*_READING)
+    runs = repeated_runs(rows, "temperature_c", BY_STATION, _TIME_ORDER, period)
     start, end = F.col("first.observed_at"), F.col("last.observed_at")
     return runs.where((F.col("length") >= min_readings) & (end >= start + hours(min_hours))).select(
         STATION,
@@ -28,8 +34,13 @@ def stuck_runs(readings: DataFrame, min_readings: int = 6, min_hours: int = 6) -
     )
 
 
-def spikes(readings: DataFrame, jump_c: float = 10.0, max_hours: int = 6) -> DataFrame:
-    """The readings that jump the same way from both the reading before and the reading after."""
+def spikes(
+    readings: DataFrame, jump_c: float = 10.0, max_hours: int = 6, period: Column | None = None
+) -> DataFrame:
+    """The readings that jump the same way from both the reading before and the reading after.
+
+    `period` is as in `stuck_runs`.
+    """
     instant, own = F.col("observed_at"), F.col("temperature_c")
     previous, following = F.col("previous.temperature_c"), F.col("next.temperature_c")
     is_close = (instant <= F.col("previous.observed_at") + hours(max_hours)) & (
@@ -43,6 +54,7 @@ def spikes(readings: DataFrame, jump_c: float = 10.0, max_hours: int = 6) -> Dat
         _TIME_ORDER,
         ["observed_at", "temperature_c"],
         (is_up | is_down) & is_close,
+        period,
     )
     return found.select(
         *_READING,

@@ -35,11 +35,13 @@ def with_flags(history: DataFrame) -> DataFrame:
     `history` has one reading per station and instant and is read three times. Each check sees all
     of it, flagged or not. Runs and spikes are few, and meet it in one join by station and day.
     """
-    readings = history.withColumn("row_id", F.col("origin_id"))
+    # Instants are distinct, so no id breaks a tie, and the clock bounds a station's month.
+    readings, month = history.withColumn("row_id", F.lit(0)), month_start()
     days = F.sequence(F.col("run_start").cast("date"), F.col("run_end").cast("date"))
     run = F.struct("run_start", "run_end").alias("run")
-    runs = stuck_runs(readings).select(STATION, F.explode(days).alias("utc_day"), run)
-    jumps = spikes(readings).select(STATION, utc_day(), F.col("observed_at").alias("spike"))
+    stuck, jumping = stuck_runs(readings, period=month), spikes(readings, period=month)
+    runs = stuck.select(STATION, F.explode(days).alias("utc_day"), run)
+    jumps = jumping.select(STATION, utc_day(), F.col("observed_at").alias("spike"))
     faults = materialise(
         runs.unionByName(jumps, allowMissingColumns=True)
         .groupBy(STATION, "utc_day")
