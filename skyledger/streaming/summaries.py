@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import hours, utc_day
+from skyledger.functions.times import hours, utc_day, written_day
 from skyledger.functions.wind import wind_strength
 from skyledger.operators.cleaning import usable_rows
 from skyledger.operators.rollups import DAY_MEASURES, MONTH_VALUES
@@ -33,11 +33,15 @@ class DailyMeansStream(StreamJob):
         rows = usable_rows(batch)
         deadline = utc_day().cast("timestamp_ntz") + hours(24 + self.allowed_lateness_hours)
         is_late = F.col("received_at") > deadline
+        # An offset moves a time by less than a day, so most rows are timely without being parsed.
+        as_written = written_day(F.col("formatted_date")).cast("timestamp_ntz")
+        may_be_late = F.col("received_at") > as_written + hours(self.allowed_lateness_hours)
+        late = usable_rows(batch.where(may_be_late)).where(is_late)
         side_table = f"{self.folder}/too_late/batch_no={batch_no}"
         concurrently(
             self.spark,
             partial(self.means.merge, rows.where(~is_late), batch_no),
-            partial(rows.where(is_late).write.parquet, side_table, mode="overwrite"),
+            partial(late.write.parquet, side_table, mode="overwrite"),
         )
 
     def result(self) -> DataFrame:
