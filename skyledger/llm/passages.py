@@ -12,6 +12,8 @@
    all their occurrences, and a common one, as of boilerplate, is looked up in the sources they meet.
 7. Counts spare most of that search. An occurrence with too few sought seeds around it takes no turn,
    and two occurrences match only if enough pairs of words around them can be the same.
+8. Occurrences with the same words far around them, as in copies of a text or in the rounds of a
+   refrain, would all align alike. The first of them takes one turn for all.
 
 No task holds more of a seed than one occurrence for each slice of the input. Tables of seeds and
 words are joined by merging: they compress so well that Spark would broadcast far too large ones.
@@ -32,7 +34,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import batches
 from skyledger.llm.chaining import Match, Passage, align_chain, chain_matches
-from skyledger.llm.words import Words, hash_windows, hash_words
+from skyledger.llm.words import Words, hash_ranges, hash_windows, hash_words
 from skyledger.operators.joins import broadcast_if_small, join_salted
 from skyledger.tasks import ship_with_tasks, spread
 from skyledger.workspace import materialise, materialise_result
@@ -59,7 +61,8 @@ _FILTER_BITS = 3
 _CONTEXT_WORDS = 16
 _CONTEXTS_AT_ONCE = 512
 _KMER_FIELDS = (
-    "seed long, doc_id long, at int, width int, leads boolean, before int, context array<long>"
+    "seed long, doc_id long, at int, width int, leads boolean, before int, around long, "
+    "context array<long>"
 )
 _PASSAGE_FIELDS = (
     "doc_id long, first_byte int, end_byte int, first_word int, end_word int, "
@@ -113,6 +116,11 @@ class Repeats:
         """Within this distance of any seed of a long stretch lies a part of it that is long too."""
         return self.min_words - self.seed_words + self.widest_gap
 
+    @cached_property
+    def margin(self) -> int:
+        """So many words on either side of its seeds are sure to be at hand for an alignment."""
+        return 2 * self.min_words
+
 
 def _kmers(words: Words, width: int) -> np.ndarray:
     """The hash, text number and place of every `width` words, as three rows."""
@@ -236,7 +244,7 @@ def _chain_seeds(matches: DataFrame, repeats: Repeats, reach: int) -> DataFrame:
 
     A row without a `source` has the document's seeds in long stretches, one bit for each place.
     """
-    margin = 2 * repeats.min_words
+    margin = repeats.margin
 
     def chain(batch: pa.RecordBatch, docs: list[slice]) -> batches.Outputs:
         ids, at, sources, source_at = (
@@ -417,6 +425,14 @@ def _may_repeat(repeats: Repeats) -> Column:
     return F.expr(f"coalesce({' + '.join(common)} + {hidden} >= {repeats.least_pairs}, true)")
 
 
+def _surroundings(words: Words, kmers: np.ndarray, width: int, repeats: Repeats) -> np.ndarray:
+    """For each of `kmers`, a hash of the words within the `margin` and of its place among them."""
+    _, rows, at = kmers
+    place, lead = words.bounds[rows] + at, np.minimum(at, repeats.margin)
+    stop = np.minimum(place + width + repeats.margin, words.bounds[rows + 1])
+    return hash_ranges(words.hashes, place - lead, stop).view(np.int64) + lead
+
+
 def _describe(
     part: pa.RecordBatch,
     words: Words,
@@ -428,7 +444,7 @@ def _describe(
     """The `_KMER_FIELDS` of `kmers`: the word `before` each, and the `context` of the `compared`.
 
     In periodic text a k-mer recurs, and the first of each run `leads` it. Such a seed says little,
-    so it always has a context.
+    so it always has a context. `around` holds the `_surroundings`.
     """
     chosen, order = np.zeros(kmers.shape[1], bool), np.lexsort(kmers[::-1])
     seeds, rows, at = kmers = kmers[:, order]
@@ -439,7 +455,9 @@ def _describe(
         chosen = leads[:-1] & (chosen[order] | ~leads[1:])
     ids, widths = part["doc_id"].to_numpy()[rows], np.full(len(at), width)
     before = words.hashes[words.bounds[rows] + at - 1].astype(np.int32) * (at > 0)
-    return seeds, ids, at, widths, leads[:-1], before, _contexts(words, kmers, chosen, repeats)
+    around = _surroundings(words, kmers, width, repeats)
+    contexts = _contexts(words, kmers, chosen, repeats)
+    return seeds, ids, at, widths, leads[:-1], before, around, contexts
 
 
 def _kmers_over(texts: DataFrame, places: DataFrame, repeats: Repeats) -> DataFrame:
@@ -467,7 +485,8 @@ def _kmers_over(texts: DataFrame, places: DataFrame, repeats: Repeats) -> DataFr
             yield _describe(part, words, windows, repeats.min_words, repeats)
 
     holders = spread(_only(texts, places.select("doc_id")), "doc_id").dropDuplicates(["doc_id"])
-    return batches.map_partitions(holders.join(places.hint("merge"), "doc_id"), pick, _KMER_FIELDS)
+    kmers = batches.map_partitions(holders.join(places.hint("merge"), "doc_id"), pick, _KMER_FIELDS)
+    return kmers.drop("around")
 
 
 def _bloom_filter(seeds: DataFrame) -> np.ndarray:
@@ -512,7 +531,8 @@ def _windows_from(seeds: np.ndarray, words: Words, width: int) -> np.ndarray:
 def _occurrences(texts: DataFrame, wanted: DataFrame, repeats: Repeats) -> DataFrame:
     """Each occurrence of the `wanted` k-mers, its `turn`, and how many `earlier` documents hold.
 
-    One that is too far from other wanted seeds to lie in their repeat does not count.
+    One that is too far from other wanted seeds to lie in their repeat does not count, nor does one
+    that has the `_surroundings` of an earlier one.
     """
     # The filter also holds the complement of each seed whose context will be compared.
     with_context = wanted.where(F.col("context").isNotNull()).select(F.bitwise_not("seed"))
@@ -533,8 +553,10 @@ def _occurrences(texts: DataFrame, wanted: DataFrame, repeats: Repeats) -> DataF
 
     seeds = batches.map_partitions(texts, likely, _KMER_FIELDS).where("leads")
     seeds = seeds.join(wanted.select("seed").distinct().hint("merge"), "seed", "semi")
-    by_seed = Window.partitionBy("seed")
-    return seeds.distinct().select(
+    by_seed, alike = Window.partitionBy("seed"), Window.partitionBy("seed", "around")
+    numbered = seeds.withColumn("copy", F.row_number().over(alike.orderBy("doc_id", "at")))
+    distinct = numbered.where(F.col("copy") == 1).drop("around", "copy")
+    return distinct.select(
         "*",
         F.row_number().over(by_seed.orderBy("doc_id", "at")).alias("turn"),
         (F.rank().over(by_seed.orderBy("doc_id")) - 1).alias("earlier"),

@@ -83,3 +83,11 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
         windows *= GOLDEN
         windows += hashes[shift : shift + count]
     return mix(windows)
+
+
+def hash_ranges(hashes: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of each non-empty range of `hashes`, at a cost that does not depend on its length."""
+    count, inverse = stops.max(initial=0), pow(int(GOLDEN), -1, 1 << 64)
+    powers, inverses = (np.full(count, base, np.uint64).cumprod() for base in (GOLDEN, inverse))
+    sums = np.append(np.uint64(0), (hashes[:count] * powers).cumsum())
+    return mix((sums[stops] - sums[firsts]) * inverses[firsts])

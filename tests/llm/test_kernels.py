@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from skyledger.llm import chaining, tokens
 from skyledger.llm.forests import smallest_linked
-from skyledger.llm.words import hash_words
+from skyledger.llm.words import hash_ranges, hash_words
 from tests.llm.corpus import ODD_TEXTS, smallest_reachable, words_of
 
 many_examples = settings(max_examples=200, deadline=None, database=None, derandomize=True)
@@ -88,3 +88,14 @@ def test_the_first_chain_is_the_best_of_all_subsets(ends):
     subsets = (subset for size in range(len(matches)) for subset in combinations(matches, size + 1))
     assert score(chains[0]) == pytest.approx(max(map(score, subsets)))
     assert sorted(match for chain in chains for match in chain) == matches
+
+
+@many_examples
+@given(st.lists(st.lists(st.sampled_from("ab"), max_size=12), max_size=3))
+def test_ranges_of_words_have_equal_hashes_only_if_they_are_equal(texts):
+    pairs = set()
+    for words in texts:
+        firsts, stops = np.triu_indices(len(words) + 1, 1)
+        hashes = hash_ranges(hash_words(pa.array([" ".join(words)])).hashes, firsts, stops)
+        pairs.update(zip((tuple(words[a:b]) for a, b in zip(firsts, stops)), hashes.tolist()))
+    assert len(pairs) == len({words for words, _ in pairs}) == len({code for _, code in pairs})

@@ -202,3 +202,52 @@ def test_a_run_of_guides_meets_each_source_once(spark, monkeypatch):
     copies = [body] * 100 + [[*body, word, *line] for word in ("one", "two")]
     assert remaining_words(spark, firsts + copies) == firsts + [[]] * 100 + [["one", *line], []]
     assert sum(rows) < 5 * len(copies)
+
+
+def seed_matches(spark, monkeypatch, texts: list[list[str]]) -> tuple[int, list[list[str]]]:
+    """How many matches the search through later occurrences makes, and the words that remain."""
+    rows, meet = [], search._meet
+
+    def watch(*arguments, **options):
+        matches = meet(*arguments, **options)
+        rows.append(matches.count())
+        return matches
+
+    with monkeypatch.context() as patch:
+        patch.setattr(search, "_meet", watch)
+        left = remaining_words(spark, texts)
+    return sum(rows), left
+
+
+def test_copies_of_a_near_miss_add_no_matches_and_hide_no_source(spark, monkeypatch):
+    chance = random.Random(12)
+    passage, preface = prose(chance, 60), prose(chance, 150)
+    # Made up for the test: a copy with every tenth word changed.
+    edited = ["changed" if n % 10 == 5 and n < 50 else word for n, word in enumerate(passage)]
+    misses, counts = [preface + passage[:45], passage[15:]], []
+    for copies in 1, 100:
+        texts = [*misses * copies, preface + passage, edited]
+        count, left = seed_matches(spark, monkeypatch, texts)
+        assert left == [*misses, *[[], misses[1]] * (copies - 1), passage[45:], []]
+        counts.append(count)
+    assert 0 < counts[1] == counts[0]
+
+
+def test_matches_grow_in_proportion_to_the_rounds_of_a_refrain(spark, monkeypatch):
+    chance, counts = random.Random(13), []
+    refrain, one, other = prose(chance, 30), prose(chance, 12), prose(chance, 12)
+    for rounds in 10, 40:
+        texts = [line * rounds for line in (refrain[:18] + one, other + refrain[12:], refrain)]
+        count, left = seed_matches(spark, monkeypatch, texts)
+        assert left == texts
+        counts.append(count)
+    assert 0 < counts[1] < 5 * counts[0]
+
+
+def test_a_source_is_found_behind_many_near_misses_that_all_differ(spark):
+    chance = random.Random(14)
+    passage = prose(chance, 60)
+    # Made up for the test: a copy with every tenth word changed.
+    edited = ["changed" if n % 10 == 5 and n < 50 else word for n, word in enumerate(passage)]
+    firsts = [[*part, f"end{n}"] for n in range(100) for part in (passage[:45], passage[15:])]
+    assert remaining_words(spark, [*firsts, passage, edited]) == [*firsts, passage, []]
